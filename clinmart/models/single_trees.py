@@ -1,0 +1,128 @@
+"""Single decision trees for a 0/1 `label`: a shallow one to read, and an unpruned one."""
+
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from clinmart.models.bins import Bins
+from clinmart.models.training import grow_trees
+from clinmart.models.tree import TREE_SCHEMA, Grower, Rules, Tree
+from clinmart.operators.batches import cogroup_in_shards
+from clinmart.operators.frames import small_frame
+from clinmart.session import task_count
+from clinmart.sources.scratch import materialize
+
+TREE_BINS = 1024
+MIN_BRANCH_ROWS = 5_000
+MAX_BRANCH_ROWS = 500_000
+UNPRUNED_DEPTH = 200
+
+NODE_SCHEMA = (
+    "node_id int, depth int, feature string, threshold double, "
+    "train_rows bigint, healthy bigint, diseased bigint, entropy double, majority int"
+)
+
+
+@dataclass(frozen=True)
+class ShallowTree:
+    """A tree small enough to read. The root is node 1, and node k has the children 2k and 2k + 1."""
+
+    bins: Bins
+    tree: Tree
+
+    @classmethod
+    def fit(cls, examples: DataFrame, key: str, rules: Rules) -> "ShallowTree":
+        if rules.max_depth > 10:
+            raise ValueError("a shallow tree has at most 10 levels")
+        bins = Bins.fit(examples, TREE_BINS)
+        return cls(bins, *grow_trees(examples, key, {"label": 2}, bins, rules))
+
+    def _rule(self, node: int) -> tuple[int, float] | None:
+        feature = int(self.tree.feature[node])
+        return None if self.tree.left[node] == node else (feature, self.bins.thresholds[feature][self.tree.cut[node]])
+
+    def nodes(self, spark: SparkSession, feature_names: Sequence[str]) -> DataFrame:
+        """Each node's rule, training rows per label, entropy in bits and majority label."""
+        rows, ids = [], {0: 1}
+        for node, (healthy, diseased) in enumerate(self.tree.counts.astype(np.int64).tolist()):
+            node_id, total, rule = ids[node], healthy + diseased, self._rule(node)
+            if rule:
+                ids[self.tree.left[node]], ids[self.tree.left[node] + 1] = 2 * node_id, 2 * node_id + 1
+            question = (feature_names[rule[0]], rule[1]) if rule else (None, None)
+            entropy = sum(count / total * math.log2(total / count) for count in (healthy, diseased) if count)
+            depth = node_id.bit_length() - 1
+            rows.append((node_id, depth, *question, total, healthy, diseased, entropy, int(diseased > healthy)))
+        return small_frame(spark, rows, NODE_SCHEMA)
+
+    def _leaf_sql(self, node: int, node_id: int) -> str:
+        if rule := self._rule(node):
+            low, high = (self._leaf_sql(self.tree.left[node] + side, 2 * node_id + side) for side in (0, 1))
+            return f"IF(features[{rule[0]}] <= {rule[1]!r}D, {low}, {high})"
+        return f"named_struct('leaf_id', {node_id}, 'prediction', {self.tree.counts[node].argmax()})"
+
+    def predict(self, df: DataFrame) -> DataFrame:
+        """Add each row's `leaf_id` and `prediction`, the leaf's majority label, 0 on a tie."""
+        return df.withColumn("_leaf", F.expr(self._leaf_sql(0, 1))).select(*df.columns, "_leaf.*")
+
+
+def _branch_of(spark: SparkSession, bins: Bins, crown: Tree) -> Column:
+    shared = spark.sparkContext.broadcast(crown)
+
+    @F.arrow_udf("int")
+    def crown_leaf(features: pa.Array) -> pa.Array:
+        return pa.array(shared.value.leaves(bins.apply(features)), pa.int32())
+
+    return crown_leaf("features")
+
+
+@dataclass(frozen=True)
+class UnprunedTree:
+    """A Gini tree grown until its leaves are pure, which makes it about as large as its training data.
+
+    Only the `crown` is held locally: the top levels, grown from distributed counts until each node's
+    rows fit in a task. Rows are then shuffled to those nodes and each task finishes one branch.
+    The `branches` stay in a table, and rows to predict are sent to them the same way.
+    """
+
+    bins: Bins
+    crown: Tree
+    branches: DataFrame
+
+    @classmethod
+    def fit(cls, examples: DataFrame, key: str) -> "UnprunedTree":
+        spark, bins = examples.sparkSession, Bins.fit(examples, TREE_BINS)
+        tasks = task_count(spark, bins.rows, MIN_BRANCH_ROWS, MAX_BRANCH_ROWS // 2)
+        branch_rows = 2 * bins.rows // max(tasks, 2)
+        (crown,) = grow_trees(examples, key, {"label": 2}, bins, Rules(UNPRUNED_DEPTH, min_split=branch_rows))
+        grower = Grower(Rules(UNPRUNED_DEPTH), bins.width, bins.count)
+
+        def finish(rows: pa.Table) -> pa.Table:
+            root, labels = Tree.root(rows["number"][0].as_py(), 2, bins.count), rows["label"].to_numpy()
+            return Tree.to_table([grower.finish(root, bins.apply(rows["features"]), labels, labels)])
+
+        # A crown leaf that is still large is pure or holds copies of one point; it needs no branch.
+        unfinished = np.flatnonzero((crown.counts.sum(axis=1) < branch_rows) & crown.counts.all(axis=1))
+        wanted = small_frame(spark, zip(unfinished.tolist()), "number int")
+        routed = examples.select(_branch_of(spark, bins, crown).alias("number"), "label", "features")
+        grouped = routed.join(wanted, "number").repartition(max(1, len(unfinished)), "number").groupBy("number")
+        return cls(bins, crown, materialize(grouped.applyInArrow(finish, TREE_SCHEMA)))
+
+    def predict(self, df: DataFrame) -> DataFrame:
+        """Add the `probability` of label 1: its share of the training rows in the row's leaf."""
+        bins, crown_shares = self.bins, df.sparkSession.sparkContext.broadcast(self.crown.shares()[:, 1])
+
+        def descend(rows: pa.Table, branch: pa.Table) -> pa.Table:
+            shares = np.full(len(rows), crown_shares.value[rows["number"][0].as_py()])
+            for tree in Tree.from_table(branch):
+                shares = tree.shares()[tree.leaves(bins.apply(rows["features"])), 1]
+            return rows.drop_columns("number").append_column("probability", pa.array(shares))
+
+        routed = materialize(df.withColumn("number", _branch_of(df.sparkSession, bins, self.crown)))
+        schema = StructType(list(df.schema.toNullable())).add("probability", "double")
+        return cogroup_in_shards(routed, self.branches, "number", MAX_BRANCH_ROWS, descend, schema)

@@ -1,0 +1,134 @@
+"""Growing many trees on Spark at once.
+
+Rows are binned and packed into blocks of a few bytes per row. Trees then grow level by level: each
+partition counts its rows per node, bin and class, the counts are shuffled by tree and summed, and
+the best splits come back. Only counts and trees move, however many rows there are.
+
+For a forest on few rows the counts would outweigh the rows, so below a checked size the blocks are
+copied to each task instead and the trees are divided among the tasks. Both ways give the same trees,
+as all randomness comes from hashes of the row keys and tree numbers.
+"""
+
+import math
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from clinmart.functions import seeded_hash
+from clinmart.models.bins import Bins
+from clinmart.models.tree import TREE_SCHEMA, Grower, Rules, Tree, tally
+from clinmart.operators.batches import to_matrix
+from clinmart.sources.scratch import ship_package
+
+MAX_COPIED_ROWS = 500_000
+MERGE_FAN_IN = 64
+
+_BLOCK = "binned binary, labels binary, hashes binary"
+_COUNTS = "number bigint, part bigint, keys array<bigint>, sums array<double>"
+
+
+def _counts_row(number: int, part: int, keys: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch({"number": [number], "part": [part], "keys": [keys], "sums": [sums]})
+
+
+def _summed(counts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return tally(*(counts[name].combine_chunks().flatten().to_numpy() for name in ("keys", "sums")))
+
+
+def _merge(counts: pa.Table) -> pa.Table:
+    return pa.table(_counts_row(counts["number"][0].as_py(), counts["part"][0].as_py(), *_summed(counts)))
+
+
+@dataclass(frozen=True)
+class _Job:
+    """What tasks need to know. Tree n learns the label column n modulo `targets`."""
+
+    bins: Bins
+    grower: Grower
+    targets: int
+
+    def pack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            arrays = {
+                "binned": self.bins.apply(batch["features"]),
+                "labels": to_matrix(batch["labels"], self.targets).astype(np.int16),
+                "hashes": batch["hash"].to_numpy(),
+            }
+            yield pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
+
+    def _unpack(self, blocks: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        def joined(name: str, kind: type) -> np.ndarray:
+            return np.frombuffer(b"".join(blocks[name].to_pylist()), kind)
+
+        labels = joined("labels", np.int16).reshape(-1, self.targets).T.astype(np.intp, order="C")
+        return joined("binned", np.int16).reshape(-1, self.bins.width), labels, joined("hashes", np.uint64)
+
+    def finish_share(self, roots: list[Tree], tasks: int, blocks: pa.Table) -> pa.Table:
+        binned, labels, hashes = self._unpack(blocks)
+        task = blocks["task"][0].as_py()
+        share = roots[len(roots) * task // tasks : len(roots) * (task + 1) // tasks]
+        return Tree.to_table([self.grower.finish(t, binned, labels[t.number % self.targets], hashes) for t in share])
+
+    def count(self, growing: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            binned, labels, hashes = self._unpack(batch)
+            for tree in growing.value.values():
+                rows, weights = self.grower.sample(tree, hashes)
+                starts, nodes = rows * self.bins.width, tree.leaves(binned, rows)
+                own_labels = labels[tree.number % self.targets, rows]
+                counted = self.grower.count(tree, binned.ravel(), starts, nodes, own_labels, weights)
+                yield _counts_row(tree.number, TaskContext.get().partitionId(), *counted)
+
+    def split(self, growing: Broadcast, counts: pa.Table) -> pa.Table:
+        return Tree.to_table([self.grower.split(growing.value[counts["number"][0].as_py()], *_summed(counts))])
+
+
+def _grow_by_tree(blocks: DataFrame, job: _Job, roots: list[Tree]) -> list[Tree]:
+    tasks = min(len(roots), blocks.sparkSession.sparkContext.defaultParallelism)
+    copies = blocks.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1)))).repartitionById(tasks, "task")
+    grown = copies.groupBy("task").applyInArrow(lambda share: job.finish_share(roots, tasks, share), TREE_SCHEMA)
+    return Tree.from_table(grown.toArrow())
+
+
+def _grow_one_level(blocks: DataFrame, job: _Job, trees: dict[int, Tree], partitions: int) -> list[Tree]:
+    context = blocks.sparkSession.sparkContext
+    growing = context.broadcast(trees)
+    counts = blocks.mapInArrow(partial(job.count, growing), _COUNTS)
+    while (partitions := math.ceil(partitions / MERGE_FAN_IN)) > 1:
+        regrouped = counts.withColumn("part", F.col("part") % partitions)
+        counts = regrouped.groupBy("number", "part").applyInArrow(_merge, _COUNTS)
+    by_tree = counts.repartition(min(len(trees), context.defaultParallelism), "number").groupBy("number")
+    grown = by_tree.applyInArrow(lambda counted: job.split(growing, counted), TREE_SCHEMA).toArrow()
+    growing.unpersist()
+    return Tree.from_table(grown)
+
+
+def _grow_by_level(blocks: DataFrame, job: _Job, roots: list[Tree]) -> list[Tree]:
+    trees = {tree.number: tree for tree in roots}
+    partitions = blocks.persist().rdd.getNumPartitions()
+    try:
+        while growing := {number: tree for number, tree in trees.items() if len(tree.open)}:
+            trees |= {tree.number: tree for tree in _grow_one_level(blocks, job, growing, partitions)}
+    finally:
+        blocks.unpersist()
+    return list(trees.values())
+
+
+def grow_trees(
+    examples: DataFrame, key: str, classes: Mapping[str, int], bins: Bins, rules: Rules, per_label: int = 1
+) -> list[Tree]:
+    """Grow `per_label` trees for each label column of `classes`, which gives its number of classes."""
+    ship_package(examples.sparkSession)
+    job = _Job(bins, Grower(rules, bins.width, bins.count), len(classes))
+    roots = [Tree.root(number, size, bins.count) for number, size in enumerate([*classes.values()] * per_label)]
+    # Hashing twice keeps the bootstrap independent of a split made with the same seed.
+    row_hash = seeded_hash(seeded_hash(F.col(key), rules.seed), rules.seed)
+    rows = examples.select("features", F.array(*classes).alias("labels"), row_hash.alias("hash"))
+    grow = _grow_by_tree if len(roots) > 1 and bins.rows <= MAX_COPIED_ROWS else _grow_by_level
+    return grow(rows.mapInArrow(job.pack, _BLOCK), job, roots)

@@ -64,6 +64,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
+def side_by_side(*one_row_frames: DataFrame) -> DataFrame:
+    """One row with the columns of several one-row tables."""
+    stacked = union_all(one_row_frames)
+    return stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named columns, with null matching null."""
     twins = {name: f"_right_{name}" for name in on}

@@ -1,0 +1,168 @@
+"""A k-d tree over points with gaps (NaN), used to cut a neighbour search into tasks and inside each task.
+
+The squared distance of two points is the sum over the coordinates both have, scaled up to all
+coordinates and rounded to 6 places. Points that share no coordinate have no distance.
+"""
+
+from collections.abc import Iterator
+
+import numpy as np
+
+LEAF_ROWS = 256
+
+_ROUNDING_SLACK = 2e-6
+_PAIRS_AT_ONCE = 1 << 17
+
+
+def _split(points: np.ndarray, axes: np.ndarray) -> tuple[int, float] | None:
+    """Halve the widest axis. Points that lack it are first set apart by an infinite cut."""
+    present = ~np.isnan(points)
+    values = np.where(present, points, 0.0)
+    deviations = (values - values.sum(axis=0) / present.sum(axis=0).clip(1)) * present
+    spread = np.einsum("ij,ij->j", deviations, deviations)
+    for axis in axes[np.argsort(-spread[axes], kind="stable")]:
+        ordered = np.sort(points[present[:, axis], axis])
+        if len(ordered) and ordered[0] < ordered[-1]:
+            middle = min(len(ordered) // 2, np.searchsorted(ordered, ordered[-1])) - 1
+            return axis, np.inf if len(ordered) < len(points) else ordered[middle]
+    return None
+
+
+def groups(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each label with the positions that hold it."""
+    order = np.argsort(labels, kind="stable")
+    names, starts = np.unique(labels[order], return_index=True)
+    return zip(names, np.split(order, starts[1:]))
+
+
+class KdTree:
+    """Node i sends a point to `left[i]` if it is at most `cut[i]` on `axis[i]`, else to `left[i] + 1`.
+
+    After `enclose`, `low` and `high` bound each node's points, or are NaN on an axis that some
+    lack, and `have` counts its points that have each column.
+    """
+
+    def __init__(self, points: np.ndarray, axes: np.ndarray, leaf_rows: int):
+        nodes, members = [], [np.arange(len(points))]
+        for node, rows in enumerate(members):
+            split = _split(points[rows], axes) if len(rows) > leaf_rows else None
+            nodes.append((*split, len(members), len(rows)) if split else (0, np.inf, 0, len(rows)))
+            if split:
+                below = points[rows, split[0]] <= split[1]
+                members += [rows[below], rows[~below]]
+            members[node] = None
+        self.axis, self.cut, self.left, self.rows = map(np.array, zip(*nodes))
+
+    def __len__(self) -> int:
+        return len(self.left)
+
+    def _inner_nodes_upwards(self) -> Iterator[tuple[int, int, int]]:
+        return ((node, self.left[node], self.left[node] + 1) for node in np.flatnonzero(self.left)[::-1])
+
+    def enclose(self, low: np.ndarray, high: np.ndarray, have: np.ndarray) -> None:
+        """Take the leaves' boxes and counts, one line per node, and fill in those of the inner nodes."""
+        self.low, self.high, self.have = low, high, have
+        for node, a, b in self._inner_nodes_upwards():
+            low[node], high[node] = np.minimum(low[a], low[b]), np.maximum(high[a], high[b])
+            have[node] = have[a] + have[b]
+
+    def leaves_crossed(self, lacking: np.ndarray) -> np.ndarray:
+        """For each line of missing-axis flags, how many leaves a typical point with those gaps lies in."""
+        crossed = np.ones((len(self), len(lacking)))
+        for node, a, b in self._inner_nodes_upwards():
+            either = (crossed[a] * self.rows[a] + crossed[b] * self.rows[b]) / self.rows[node]
+            crossed[node] = np.where(lacking[:, self.axis[node]], crossed[a] + crossed[b], either)
+        return crossed[0]
+
+    def leaf_of(self, points: np.ndarray, wanted: np.ndarray | None = None, k: int = 0) -> np.ndarray:
+        """The leaf each point falls in. Given the column each one wants, a near leaf with `k` points that have it."""
+        leaves = np.zeros(len(points), np.intp)
+        while len(moving := np.flatnonzero(self.left[leaves])):
+            node = leaves[moving]
+            value = points[moving, self.axis[node]]
+            below = value <= self.cut[node]
+            if wanted is not None:
+                a, b = (self.have[self.left[node] + side, wanted[moving]] for side in (0, 1))
+                below = np.where((a < k) | (b < k) | np.isnan(value), a >= b, below)
+            leaves[moving] = self.left[node] + ~below
+        return leaves
+
+    def leaves_within(
+        self, queries: np.ndarray, wanted: np.ndarray, radius: np.ndarray, slack: float
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each leaf with the queries for which it may hold a point within `radius / slack`.
+
+        The caller may shrink `radius` between leaves.
+        """
+        width, present = queries.shape[1], 1.0 - np.isnan(queries)
+        pending = [(0, np.arange(len(queries)))]
+        while pending:
+            node, asking = pending.pop()
+            asking = asking[self.have[node, wanted[asking]] > 0]
+            points = queries[asking]
+            outside = np.fmax(np.fmax(self.low[node, :width] - points, points - self.high[node, :width]), 0.0)
+            shared = present[asking] @ (self.have[node, :width] > 0)
+            nearest = np.einsum("ij,ij->i", outside, outside) * width * slack * (1 - 1e-12)
+            asking = asking[(shared > 0) & (nearest / shared.clip(1) <= radius[asking] + _ROUNDING_SLACK)]
+            if len(asking) and self.left[node]:
+                pending += [(self.left[node], asking), (self.left[node] + 1, asking)]
+            elif len(asking):
+                yield node, asking
+
+
+def _terms(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    present = ~np.isnan(points)
+    return np.where(present, points, 0.0), present.astype(float)
+
+
+def nearest(
+    points: np.ndarray, ids: np.ndarray, queries: np.ndarray, radius: np.ndarray, k: int, slack: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Up to `k` nearest points within each query's radius, the smaller id first on ties.
+
+    Returns the positions of query and point and their distance, sorted by query and then by rank.
+    """
+    width, limit, radius = points.shape[1], radius, radius.copy()
+    tree = KdTree(points, np.arange(width), LEAF_ROWS)
+    members = dict(groups(tree.leaf_of(points)))
+    low, high, have = np.empty((len(tree), width)), np.empty((len(tree), width)), np.empty((len(tree), width + 1))
+    for leaf, rows in members.items():
+        low[leaf], high[leaf] = points[rows].min(axis=0), points[rows].max(axis=0)
+        have[leaf] = *(~np.isnan(points[rows])).sum(axis=0), len(rows)
+    tree.enclose(low, high, have)
+
+    # Expanding (x - y)^2 turns all distances to a leaf into one matrix product. That loses a few digits,
+    # so it only shortlists, with a margin, and the shortlist is measured directly.
+    (x, has_x), (y, has_y) = _terms(queries), _terms(points)
+    asked, offered = np.hstack([x * x, -2 * x, has_x]) * width, np.hstack([has_y, y, y * y])
+    shortlist = [(np.empty(0, np.intp), np.empty(0, np.intp))]
+
+    def scan(rows: np.ndarray, asking: np.ndarray) -> None:
+        step = max(1, _PAIRS_AT_ONCE // len(rows))
+        for chunk in (asking[start : start + step] for start in range(0, len(asking), step)):
+            left, right = asked[chunk], offered[rows]
+            margin = _ROUNDING_SLACK + 1e-12 * (left.max() + width * right.max())
+            with np.errstate(invalid="ignore"):
+                rough = (left @ right.T) / (has_x[chunk] @ has_y[rows].T)
+            close = rough <= radius[chunk, None] + margin
+            if len(crowded := np.flatnonzero(np.count_nonzero(close, axis=1) > k)):
+                kth = np.partition(rough[crowded], k - 1, axis=1)[:, k - 1]
+                radius[chunk[crowded]] = np.minimum(radius[chunk[crowded]], kth + margin)
+                close[crowded] = rough[crowded] <= radius[chunk[crowded], None] + margin
+            query, point = np.divmod(np.flatnonzero(close), len(rows))
+            shortlist.append((chunk[query], rows[point]))
+
+    any_point = np.full(len(queries), width)
+    home = tree.leaf_of(queries, any_point, k)
+    for leaf, asking in groups(home):
+        scan(members[leaf], asking)
+    for leaf, asking in tree.leaves_within(queries, any_point, radius, slack):
+        scan(members[leaf], asking[home[asking] != leaf])
+
+    query, point = map(np.concatenate, zip(*shortlist))
+    both = has_x[query] * has_y[point]
+    distance = np.round(((x[query] - y[point]) ** 2 * both).sum(axis=1) * width / both.sum(axis=1), 6)
+    order = np.lexsort((ids[point], distance, query))
+    query, point, distance = query[order], point[order], distance[order]
+    kept = (np.arange(len(query)) - np.searchsorted(query, query) < k) & (distance <= limit[query])
+    return query[kept], point[kept], distance[kept]

@@ -1,0 +1,267 @@
+"""Filling gaps from the nearest rows, exactly and without comparing all pairs.
+
+1. Rows with equal features collapse to one receiver and at most k donors, which removes hot groups.
+2. A k-d tree, drawn from a sample, cuts the donors into cells of one task's size.
+3. Each gap searches its own cell. The k-th distance found there bounds the true one.
+4. The gap is sent to just those other cells whose bounding box lies within that bound.
+5. The k best candidates of each gap are kept.
+
+The sample only balances the work; every donor is placed in a cell and the result is the same for
+any sample. Cells that still come out too large, in donors or in gaps, are split by hash.
+"""
+
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from clinmart.operators.batches import cogroup_in_shards, to_lists, to_matrix
+from clinmart.operators.frames import nan_to_null, small_frame
+from clinmart.operators.kdtree import KdTree, groups, nearest
+from clinmart.operators.moments import column_extents
+from clinmart.session import task_count, together
+from clinmart.sources.scratch import materialize, ship_package
+
+NEIGHBOURS = 5
+
+MIN_CELL_ROWS = 2_000
+MAX_CELL_ROWS = 400_000
+SAMPLE_ROWS_PER_CELL = 200
+MAX_SAMPLE_ROWS = 4_000_000
+MIN_SAMPLE_ROWS_PER_CELL = 24
+
+# A 128-bit fingerprint of a row's features and gaps. Rows that agree in it have the same neighbours.
+_POINT = ("_point_high", "_point_low")
+_GAP = "_point_high bigint, _point_low bigint, target int"
+_VISIT = f"{_GAP}, block int, vector array<double>, radius double"
+_FIND = "distance double, donor bigint, value double"
+
+
+class _Cells:
+    """The cells of all donors, and the blocks of bounded size that they are stored in.
+
+    A receiver that lacks a coordinate lies in every cell along that axis. Where a gap pattern is so
+    common that copying its receivers would cost more than copying the donors, it gets a tree of its
+    own that is never cut along its missing axes.
+    """
+
+    def __init__(self, donors: np.ndarray, receivers: np.ndarray, width: int, leaf_rows: int):
+        self.width = width
+        self.trees = [KdTree(donors, np.arange(width), leaf_rows)]
+        patterns, counts = np.unique(np.isnan(receivers[:, :width]), axis=0, return_counts=True)
+        self.patterns = patterns[counts * (self.trees[0].leaves_crossed(patterns) - 1) > len(donors)]
+        self.trees += [KdTree(donors, np.flatnonzero(~pattern), leaf_rows) for pattern in self.patterns]
+        self.starts = np.cumsum([0, *map(len, self.trees)])
+
+    def measure(self, boxes: pa.Table, columns: int, block_rows: int) -> None:
+        """Take each cell's true extent and size, one row per cell and axis."""
+        shape, where = (self.starts[-1], columns), (boxes["cell"].to_numpy(), boxes["axis"].to_numpy())
+        low, high, have, rows = np.full(shape, np.inf), np.full(shape, -np.inf), np.zeros(shape), np.zeros(shape[0])
+        low[where], high[where], have[where] = (boxes[name].to_numpy() for name in ("low", "high", "have"))
+        low[np.isnan(high)] = np.nan
+        rows[where[0]] = boxes["rows"].to_numpy()
+        for tree, start, end in zip(self.trees, self.starts, self.starts[1:]):
+            tree.enclose(low[start:end], high[start:end], have[start:end])
+        self.blocks = np.ceil(rows / block_rows).clip(1).astype(np.int32)
+        self.first_block = (np.cumsum(self.blocks) - self.blocks).astype(np.int32)
+
+    def _by_tree(self, receivers: np.ndarray) -> Iterator[tuple[KdTree, int, np.ndarray]]:
+        chosen = np.zeros(len(receivers), np.intp)
+        for number, pattern in enumerate(self.patterns, 1):
+            chosen[(np.isnan(receivers) == pattern).all(axis=1)] = number
+        return ((self.trees[number], self.starts[number], rows) for number, rows in groups(chosen))
+
+    def home_blocks(self, receivers: np.ndarray, targets: np.ndarray, k: int) -> np.ndarray:
+        cells = np.zeros(len(receivers), np.intp)
+        for tree, start, rows in self._by_tree(receivers):
+            cells[rows] = start + tree.leaf_of(receivers[rows], targets[rows], k)
+        return self.first_block[cells]
+
+    def blocks_within(
+        self, receivers: np.ndarray, targets: np.ndarray, radius: np.ndarray, slack: float
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        for tree, start, rows in self._by_tree(receivers):
+            for leaf, asking in tree.leaves_within(receivers[rows], targets[rows], radius[rows], slack):
+                first = self.first_block[start + leaf]
+                yield from ((block, rows[asking]) for block in range(first, first + self.blocks[start + leaf]))
+
+
+@dataclass(frozen=True)
+class NeighbourSearch:
+    """Finds, for each gap in `targets`, the `k` rows nearest on `features` that have the value.
+
+    With `slack` above 1 the search skips cells that could improve the k-th squared distance by less
+    than that factor, so the farthest donor is within that factor of the true k-th one.
+    """
+
+    features: Sequence[str]
+    targets: Sequence[str]
+    k: int = NEIGHBOURS
+    slack: float = 1.0
+
+    @property
+    def _columns(self) -> list[str]:
+        return [*self.features, *(name for name in self.targets if name not in self.features)]
+
+    def _point(self) -> dict[str, Column]:
+        parts = [f"coalesce(double(`{name}`), double('NaN'))" for name in self.features]
+        parts += [f"isnull(`{name}`)" for name in self.targets]
+        return {name: F.expr(f"xxhash64({seed}L, {', '.join(parts)})") for seed, name in enumerate(_POINT)}
+
+    def _collapsed(self, df: DataFrame, key: Column, copies: int) -> DataFrame:
+        """The first `copies` rows of each point by key. Spark applies that limit before the shuffle too."""
+        vector = ", ".join(f"coalesce(double(`{name}`), double('NaN'))" for name in self._columns)
+        points = df.withColumns({**self._point(), "donor": key.cast("bigint"), "vector": F.expr(f"array({vector})")})
+        copy = F.row_number().over(Window.partitionBy(*_POINT).orderBy("donor"))
+        return materialize(points.select(*_POINT, "donor", "vector", copy.alias("copy")).where(f"copy <= {copies}"))
+
+    def _draw_cells(self, donors: DataFrame, receivers: DataFrame) -> tuple[_Cells, int]:
+        spark = donors.sparkSession
+        rows = max(1, *together(spark, donors.count, receivers.count))
+        cell_rows = math.ceil(rows / task_count(spark, rows, MIN_CELL_ROWS, MAX_CELL_ROWS))
+        share = min(1.0, SAMPLE_ROWS_PER_CELL / cell_rows, MAX_SAMPLE_ROWS / rows)
+
+        def sample(points: DataFrame) -> np.ndarray:
+            return to_matrix(points.sample(share, seed=0).select("vector").toArrow()["vector"], len(self._columns))
+
+        leaf_rows = max(math.ceil(cell_rows * share), MIN_SAMPLE_ROWS_PER_CELL)
+        samples = together(spark, partial(sample, donors), partial(sample, receivers))
+        return _Cells(*samples, len(self.features), leaf_rows), cell_rows
+
+    def _place_donors(self, cells: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = to_matrix(batch["vector"], len(self._columns))
+            for tree, start in zip(cells.value.trees, cells.value.starts):
+                yield batch.append_column("cell", pa.array(start + tree.leaf_of(points), pa.int32()))
+
+    def _store_in_blocks(self, donors: DataFrame, cells: _Cells, block_rows: int) -> DataFrame:
+        """The donors with their `block`; `cells` learns its true boxes on the way."""
+        spark = donors.sparkSession
+        place = partial(self._place_donors, spark.sparkContext.broadcast(cells))
+        placed = materialize(
+            donors.select("donor", "vector").mapInArrow(place, "donor bigint, vector array<double>, cell int")
+        )
+        # Spark ranks NaN above all numbers, so `high` is NaN exactly where some donor has a gap.
+        boxes = (
+            placed.selectExpr("cell", "posexplode(vector) AS (axis, value)")
+            .groupBy("cell", "axis")
+            .agg(*map(F.expr, ["min(value) low", "max(value) high", "count_if(NOT isnan(value)) have", "count(*) rows"]))
+        )
+        cells.measure(boxes.toArrow(), len(self._columns), block_rows)
+        ranges = zip(range(len(cells.blocks)), cells.first_block.tolist(), cells.blocks.tolist())
+        return placed.join(F.broadcast(small_frame(spark, ranges, "cell int, first int, blocks int")), "cell").selectExpr(
+            "int(first + pmod(xxhash64(donor, vector), blocks)) AS block", "donor", "vector"
+        )
+
+    def _first_visits(self, cells: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One visit per gap, to a block near it, without a bound yet."""
+        positions = np.array([self._columns.index(name) for name in self.targets], np.int32)
+        for batch in batches:
+            points = to_matrix(batch["vector"], len(self._columns))
+            rows, gaps = np.nonzero(np.isnan(points[:, positions]))
+            receivers, targets = points[rows, : len(self.features)], positions[gaps]
+            yield pa.record_batch(
+                {
+                    **{name: batch[name].take(rows) for name in _POINT},
+                    "target": targets,
+                    "block": cells.value.home_blocks(receivers, targets, self.k),
+                    "vector": to_lists(receivers),
+                    "radius": np.full(len(rows), np.inf),
+                }
+            )
+
+    def _search_block(self, visits: pa.Table, donors: pa.Table) -> pa.Table:
+        """The visits with their `finds` in this block, nearest first, and their radius shrunk to the k-th."""
+        receivers, radius = to_matrix(visits["vector"], len(self.features)), visits["radius"].to_numpy().copy()
+        points, ids = to_matrix(donors["vector"], len(self._columns)), donors["donor"].to_numpy()
+        distances, values = np.full((2, len(visits), self.k), np.inf)
+        donor_ids = np.zeros(distances.shape, np.int64)
+        for target, asking in groups(visits["target"].to_numpy()):
+            if len(able := np.flatnonzero(~np.isnan(points[:, target]))):
+                offered = points[able, : len(self.features)]
+                who, point, distance = nearest(offered, ids[able], receivers[asking], radius[asking], self.k, self.slack)
+                slots, point = (asking[who], np.arange(len(who)) - np.searchsorted(who, who)), able[point]
+                distances[slots], donor_ids[slots], values[slots] = distance, ids[point], points[point, target]
+        found = np.isfinite(distances)
+        finds = pa.StructArray.from_arrays(
+            [distances[found], donor_ids[found], values[found]], ["distance", "donor", "value"]
+        )
+        offsets = np.append(0, found.sum(axis=1).cumsum()).astype(np.int32)
+        narrowed = visits.drop_columns("radius").append_column("radius", pa.array(np.minimum(radius, distances[:, -1])))
+        return narrowed.append_column("finds", pa.ListArray.from_arrays(offsets, finds))
+
+    def _further_visits(self, cells: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For searched gaps, a visit to every other block that could hold a nearer donor."""
+        for batch in batches:
+            home, targets, radius = (batch[name].to_numpy() for name in ("block", "target", "radius"))
+            receivers = to_matrix(batch["vector"], len(self.features))
+            if reached := list(cells.value.blocks_within(receivers, targets, radius, self.slack)):
+                rows = np.concatenate([asking for _, asking in reached])
+                blocks = np.concatenate([np.full(len(asking), block, np.int32) for block, asking in reached])
+                away = blocks != home[rows]
+                yield batch.take(rows[away]).set_column(batch.schema.get_field_index("block"), "block", blocks[away])
+
+    def _candidates(self, receivers: DataFrame, donors: DataFrame, key: str) -> DataFrame:
+        spark = receivers.sparkSession
+        ship_package(spark)
+        has_gap = F.greatest(F.lit(False), *map(F.isnull, self.targets))
+        donors, receivers = together(
+            spark,
+            partial(self._collapsed, donors.dropna("all", subset=list(self.targets)), F.col(key), self.k),
+            partial(self._collapsed, receivers.where(has_gap), self._point()[_POINT[0]], 1),
+        )
+        cells, cell_rows = self._draw_cells(donors, receivers)
+        blocks = self._store_in_blocks(donors, cells, 2 * cell_rows)
+        measured = spark.sparkContext.broadcast(cells)
+
+        def search(visits: DataFrame) -> DataFrame:
+            schema = f"{_VISIT}, finds array<struct<{_FIND}>>"
+            return cogroup_in_shards(materialize(visits), blocks, "block", cell_rows, self._search_block, schema)
+
+        near = materialize(search(receivers.mapInArrow(partial(self._first_visits, measured), _VISIT)))
+        far = search(near.drop("finds").mapInArrow(partial(self._further_visits, measured), _VISIT))
+        return near.union(far).select(*_POINT, "target", F.inline("finds"))
+
+    def _chosen(self, receivers: DataFrame, donors: DataFrame, key: str) -> DataFrame:
+        """Per point and `column_name`, the mean `value` and the sorted `donor_ids` of its nearest donors."""
+        rank = F.row_number().over(Window.partitionBy(*_POINT, "target").orderBy("distance", "donor", "value"))
+        return (
+            self._candidates(receivers, nan_to_null(donors), key)
+            .repartition(*_POINT)
+            .withColumn("rank", rank)
+            .where(F.col("rank") <= self.k)
+            .groupBy(*_POINT, "target")
+            .agg(F.avg("value").alias("value"), F.sort_array(F.collect_list("donor")).alias("donor_ids"))
+            .withColumn("column_name", F.lit(self._columns)[F.col("target")])
+        )
+
+    def donors_of(self, receivers: DataFrame, donors: DataFrame, key: str) -> DataFrame:
+        """One row per distinct gap: `key`, `column_name`, the donors' mean `value` and their `donor_ids`."""
+        receivers = nan_to_null(receivers)
+        lacking = F.array_compact(F.array(*[F.when(F.isnull(name), name) for name in self.targets]))
+        gaps = receivers.withColumns(self._point()).select(key, *_POINT, F.explode(lacking).alias("column_name"))
+        chosen = materialize(self._chosen(receivers, donors, key))
+        answered = materialize(gaps.distinct()).join(chosen, [*_POINT, "column_name"], "left")
+        return answered.selectExpr(key, "column_name", "value", "coalesce(donor_ids, array()) AS donor_ids")
+
+    def impute(self, receivers: DataFrame, donors: DataFrame, key: str) -> DataFrame:
+        """Fill each gap with the mean of its nearest donors; ties go to the donor with the smaller integer `key`.
+
+        A gap with no usable donor takes the mean of all donors, and stays null if there are none.
+        """
+        receivers = nan_to_null(receivers)
+        per_target = [F.expr(f"max(value) FILTER (WHERE column_name = '{name}') `_{name}`") for name in self.targets]
+        fills, extents = together(
+            receivers.sparkSession,
+            lambda: materialize(self._chosen(receivers, donors, key).groupBy(*_POINT).agg(*per_target)),
+            partial(column_extents, donors, self.targets),
+        )
+        filled = {name: F.coalesce(name, f"_{name}", F.lit(extents[name].mean)) for name in self.targets}
+        joined = receivers.withColumns(self._point()).join(fills, list(_POINT), "left")
+        return joined.withColumns(filled).select(*receivers.columns)

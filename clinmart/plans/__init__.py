@@ -1,6 +1,6 @@
 """The jobs and reports that a data team runs.
 
 Each takes a session and the folder that holds its input tables, and returns a DataFrame. Jobs that
-store something also take an `output` folder; without one they write to scratch space. `sql/` restates
-many of them as plain DuckDB SQL, which the tests hold them to.
+store something also take an `output` folder; without one they write to scratch space. The `*_sql`
+modules restate many results in plain DuckDB SQL, which the tests hold the jobs to.
 """

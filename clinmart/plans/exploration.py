@@ -7,15 +7,12 @@ from pyspark.sql import functions as F
 
 from clinmart.functions import disease_label, sentinel_to_null
 from clinmart.operators import distribution, metrics, moments, profile
-from clinmart.operators.frames import (
-    drop_sentinel_rows,
-    is_complete,
-    numeric_columns,
-    union_all,
-)
+from clinmart.operators.frames import drop_sentinel_rows, is_complete, numeric_columns, union_all
 from clinmart.plans.inputs import read_assessments
 from clinmart.schema import CATEGORICAL_FEATURES, CONTINUOUS, OUTCOME
 from clinmart.session import together
+from clinmart.sources.csv import infer_kinds, read_csv, write_csv
+from clinmart.sources.scratch import scratch_path
 
 # The two readings in which 0 stands for an error or a gap.
 SENTINEL_COLUMNS = ("trestbps", "chol")
@@ -31,6 +28,13 @@ def profile_assessments(spark: SparkSession, folder: str) -> DataFrame:
     return profile.profile(read_assessments(spark, folder))
 
 
+def csv_infer_types(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Export the assessments as CSV, and report the column types that a reader without a schema finds there."""
+    output = output or scratch_path(spark, "export")
+    write_csv(read_assessments(spark, folder), output)
+    return infer_kinds(read_csv(spark, output))
+
+
 def null_map(spark: SparkSession, folder: str, bucket_size: int = 1000) -> DataFrame:
     """The missing-value heatmap as a table: each column's missing share along the id range."""
     return profile.null_map(read_assessments(spark, folder), "id", bucket_size)

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clinmart.operators.frames import nan_to_null
-from clinmart.schema import ASSESSMENT, require_schema
+from clinmart.schema import ASSESSMENT, FEATURES, require_schema
 from clinmart.sources.tables import read_table
 
+DELIVERY_LINES = "delivery_lines"
+REQUESTS = "scoring_requests"
+
 
 def read_assessments(spark: SparkSession, folder: str, keep_event_time: bool = False) -> DataFrame:
     """The 16 assessment columns, checked for name and type, with NaN turned into null."""
@@ -17,9 +20,15 @@ def read_assessments(spark: SparkSession, folder: str, keep_event_time: bool = F
 
 def read_requests(spark: SparkSession, folder: str) -> DataFrame:
     """The scoring requests with whatever columns they have, retries included, NaN turned into null."""
-    return nan_to_null(read_table(spark, folder, "scoring_requests"))
+    return nan_to_null(read_table(spark, folder, REQUESTS))
+
+
+def read_distinct_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Each request once, with its id and those of the 13 features that the table has."""
+    requests = read_requests(spark, folder)
+    return requests.select("request_id", *[name for name in FEATURES if name in requests.columns]).distinct()
 
 
 def read_delivery_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The archive of delivered CSV files, one row per line."""
-    return read_table(spark, folder, "delivery_lines")
+    return read_table(spark, folder, DELIVERY_LINES)

@@ -30,10 +30,6 @@ TRIAL_LOAD_TIME = datetime(2025, 1, 1, tzinfo=timezone.utc)
 DASHBOARD_REPORTS = (reports.rate_by_sex_and_pain, reports.top_risk_patients, reports.rate_by_age_band)
 
 
-class LoadIncomplete(RuntimeError):
-    """A load ended without every loadable staged row having a fact."""
-
-
 def staging_load(
     spark: SparkSession, folder: str, output: str | None = None, loaded_at: datetime = TRIAL_LOAD_TIME
 ) -> DataFrame:
@@ -158,11 +154,7 @@ def refresh_reports(spark: SparkSession, location: str, loaded_at: datetime | No
     They are published under `reports` in the warehouse; any failure leaves the earlier ones there.
     Returns the stored `rate_by_sex_and_pain`.
     """
-    warehouse = Warehouse(spark, location)
-    load.load(warehouse, loaded_at)
-    balance = load.reconcile(warehouse).first()
-    if balance.unexplained:
-        raise LoadIncomplete(f"{balance.unexplained} staged rows did not reach the star: {balance}")
+    load.load_and_reconcile(Warehouse(spark, location), loaded_at)
     tables = {report.__name__: report(spark, location) for report in DASHBOARD_REPORTS}
     return publish(spark, f"{location}/reports", tables)["rate_by_sex_and_pain"]
 

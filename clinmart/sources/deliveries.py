@@ -5,10 +5,13 @@ assessment schema by column expressions. Spark's CSV reader would trim and coerc
 could not say why it refused a line.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinmart.schema import ASSESSMENT
+from clinmart.sources.tables import WATCH_OPTIONS
 
 HEADER = ",".join(ASSESSMENT.names)
 
@@ -21,14 +24,16 @@ _VALUE_PATTERNS = {
 }
 
 
-def unpack_deliveries(lines: DataFrame, folder: str) -> None:
+def unpack_deliveries(lines: DataFrame, folder: str, grouped_by: Sequence[str] = ()) -> None:
     """Restore archived lines (`file_name`, `line_no`, `line_text`) as CSV text under `folder`.
 
     Each delivery gets a folder `delivery=NAME`, in which a large one is written as several parts.
+    Columns in `grouped_by` add folder levels above it.
     """
     named = lines.withColumn("delivery", F.concat(F.url_encode("file_name"), F.lit(".d")))
-    ordered = named.hint("rebalance", "delivery").sortWithinPartitions("delivery", "line_no")
-    ordered.select("delivery", "line_text").write.mode("append").partitionBy("delivery").text(folder)
+    levels = [*grouped_by, "delivery"]
+    ordered = named.hint("rebalance", "delivery").sortWithinPartitions(*levels, "line_no")
+    ordered.select(*levels, "line_text").write.partitionBy(*levels).text(folder)
 
 
 def _named_lines(text: DataFrame) -> DataFrame:
@@ -47,10 +52,9 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return _named_lines(spark.read.text(folder, lineSep="\n", recursiveFileLookup=True))
 
 
-def watch_deliveries(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
-    """`read_deliveries` as a stream that takes every new file, however old its modification time."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return _named_lines(reader.text(folder, lineSep="\n", recursiveFileLookup=True))
+def watch_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """`read_deliveries` as a stream of the files that arrive."""
+    return _named_lines(spark.readStream.options(**WATCH_OPTIONS).text(folder, lineSep="\n"))
 
 
 def _once(value: Column) -> Column:
@@ -65,6 +69,8 @@ def _text(position: int) -> str:
 
 
 def _typed(text: str, kind: str) -> str:
+    if kind == "string":
+        return text
     value = rf"IF({text} RLIKE r'\A{_VALUE_PATTERNS[kind]}\z', try_cast({text} AS {kind}), NULL)"
     if kind == "double":
         return f"IF(length({text}) > 308 AND abs(try_cast({text} AS double)) = double('inf'), NULL, {value})"

@@ -54,6 +54,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def materialize_spread(df: DataFrame) -> DataFrame:
+    """`materialize` for rows that face heavy work: a table of few files is dealt out to all cores."""
+    stored, cores = materialize(df), df.sparkSession.sparkContext.defaultParallelism
+    return stored if len(stored.inputFiles()) >= cores else stored.repartition(cores)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, whether or not executors have it installed."""
     context = spark.sparkContext

@@ -22,6 +22,9 @@ from clinmart.session import together
 from clinmart.sources.files import StoragePath
 from clinmart.sources.scratch import scratch_path
 
+# A watched folder is taken in batches of bounded size, and no file is too old to be taken.
+WATCH_OPTIONS = {"recursiveFileLookup": True, "maxBytesPerTrigger": 64 << 30, "maxFileAge": "36500d"}
+
 _EDITION = re.compile(r"edition-(\d+)")
 
 
@@ -42,6 +45,11 @@ def read_table(spark: SparkSession, folder: str, name: str, schema: StructType |
     return read_paths(spark, table_path(folder, name), schema=schema)
 
 
+def watch_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The rows of the Parquet files that arrive under `path`, as a stream."""
+    return spark.readStream.options(**WATCH_OPTIONS).schema(schema).parquet(path)
+
+
 def _pending(folder: str) -> str:
     return f"{folder}/_pending/{uuid.uuid4().hex}"
 

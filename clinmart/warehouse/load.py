@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clinmart.functions import business_key, date_parts, load_stamp, utc_date
 from clinmart.operators.constraints import ConstraintViolation, enforce
 from clinmart.operators.dimensions import lookup_keys, new_members
-from clinmart.operators.frames import stack, union_all
+from clinmart.operators.frames import side_by_side, stack, union_all
 from clinmart.operators.ranking import number_rows
 from clinmart.schema import DATES, FACTS, LOOKUPS, PATIENTS, STAGING, WAREHOUSE_TABLES
 from clinmart.session import together
@@ -30,6 +30,10 @@ LOOKUP_TABLES = tuple(f"dim_{name}" for name in LOOKUPS)
 log = logging.getLogger(__name__)
 
 
+class LoadIncomplete(RuntimeError):
+    """A load ended without every loadable staged row having a fact."""
+
+
 @dataclass(frozen=True)
 class LoadReport:
     """Row counts after a load. The facts it added have ids from `first_fact_id` on."""
@@ -205,5 +209,15 @@ def reconcile(warehouse: Warehouse) -> DataFrame:
     facts = warehouse.read(FACTS).selectExpr(
         "count(*) AS facts", "count(*) - count(DISTINCT patient_key) AS surplus_facts"
     )
-    names = ("staged", "facts", "staged_no_patient", "staged_no_fact", "staged_loaded", "surplus_facts", "unexplained")
-    return union_all([staging, facts]).agg(*[F.max(name).alias(name) for name in names])
+    return side_by_side(staging, facts).select(
+        "staged", "facts", "staged_no_patient", "staged_no_fact", "staged_loaded", "surplus_facts", "unexplained"
+    )
+
+
+def load_and_reconcile(warehouse: Warehouse, loaded_at: datetime | None = None) -> LoadReport:
+    """`load`, then check from storage that every loadable staged row has a fact."""
+    report = load(warehouse, loaded_at)
+    balance = reconcile(warehouse).first()
+    if balance.unexplained:
+        raise LoadIncomplete(f"{balance.unexplained} staged rows did not reach the star: {balance}")
+    return report
