@@ -1,5 +1,6 @@
 """Logistic regression with an L2 penalty, fitted by MLlib."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -17,9 +18,11 @@ class LogisticModel:
     @classmethod
     def fit(cls, examples: DataFrame, max_iterations: int = 1000, inverse_penalty: float = 1.0) -> "LogisticModel":
         """Minimise the summed log loss of `label` plus half the squared weights over `inverse_penalty`."""
-        rows = examples.count()
+        rows, positives = examples.agg(F.count("*"), F.sum("label")).first()
         if not rows:
             raise ValueError("there are no rows to learn from")
+        if positives in (0, rows):
+            return cls(math.inf if positives else -math.inf, [0.0] * len(examples.first().features))
         # MLlib averages the loss, so the penalty is divided by the row count.
         learner = LogisticRegression(
             family="binomial",
@@ -28,8 +31,7 @@ class LogisticModel:
             standardization=False,
             tol=1e-12,
         )
-        label = F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
-        model = learner.fit(examples.select(label, array_to_vector("features").alias("features")))
+        model = learner.fit(examples.select("label", array_to_vector("features").alias("features")))
         return cls(model.intercept, model.coefficients.toArray().tolist())
 
     def predict(self, df: DataFrame) -> DataFrame:

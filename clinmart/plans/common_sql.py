@@ -1,12 +1,19 @@
 """Fragments shared by the DuckDB statements of the jobs' results."""
 
-RAW = """
-raw AS (
-    SELECT * REPLACE (
-        nullif(trestbps, 'NaN') AS trestbps, nullif(chol, 'NaN') AS chol, nullif(thalch, 'NaN') AS thalch,
-        nullif(oldpeak, 'NaN') AS oldpeak, nullif(ca, 'NaN') AS ca)
-    FROM assessments
-)"""
+
+def without_nan(table: str, heart_rate: str = "thalch") -> str:
+    """The table with null for NaN.
+
+    Parquet statistics leave NaN out, so DuckDB folds a numeric test for it away; a test on the text stays.
+    """
+    readings = ("trestbps", "chol", heart_rate, "oldpeak", "ca")
+    replaced = ", ".join(f"IF({name}::VARCHAR LIKE '%nan', NULL, {name}) AS {name}" for name in readings)
+    return f"(SELECT * REPLACE ({replaced}) FROM {table})"
+
+
+RAW = f"raw AS {without_nan('assessments')}"
+REQUESTS = without_nan("scoring_requests")
+FACTS = without_nan("fact_assessment", "thalach")
 
 IS_COMPLETE = """(age + trestbps + chol + thalch + oldpeak + ca + num IS NOT NULL
     AND sex || dataset || cp || fbs || restecg || exang || slope || thal IS NOT NULL)"""

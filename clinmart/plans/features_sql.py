@@ -1,6 +1,6 @@
 """The encoded and scaled tables, stated in DuckDB SQL."""
 
-from clinmart.plans.common_sql import IS_COMPLETE, RAW, for_each
+from clinmart.plans.common_sql import IS_COMPLETE, RAW, REQUESTS, for_each
 from clinmart.schema import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
 
 # 'false' and 'true' sort on either side of 'nan', so booleans need their capital letters.
@@ -14,7 +14,7 @@ _LABEL = "coalesce(num > 0, false)::INT AS label"
 _CATEGORIES = for_each("list_sort(list_distinct(list({0}))) AS {0}_values", CATEGORICAL_FEATURES)
 _BLOCKS = for_each("[(v IS NOT DISTINCT FROM {0})::INT FOR v IN {0}_values]", CATEGORICAL_FEATURES, " || ")
 _RANGES = for_each("min({0}) AS {0}_lo, coalesce(nullif(max({0}) - min({0}), 0), 1) AS {0}_span", NUMERIC_FEATURES)
-_RESCALED = for_each("(nullif({0}::DOUBLE, 'NaN') - {0}_lo) / {0}_span AS {0}", NUMERIC_FEATURES)
+_RESCALED = for_each("({0}::DOUBLE - {0}_lo) / {0}_span AS {0}", NUMERIC_FEATURES)
 
 _MODE = "(SELECT {0} FROM raw WHERE {0} IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS {0}_fill"
 _MOMENTS = "avg(coalesce({0}, {0}_fill)) AS {0}_mean, stddev_pop(coalesce({0}, {0}_fill)) AS {0}_std"
@@ -28,7 +28,7 @@ scales AS (SELECT {for_each(_MOMENTS, NUMERIC_FEATURES)} FROM raw, fills)"""
 
 _CODE = "coalesce(list_position({0}_values, coalesce({0}, {0}_fill)) - 1, len({0}_values))::INT AS {0}"
 _SCORE = (
-    "coalesce((coalesce(nullif({0}::DOUBLE, 'NaN'), {0}_fill) - {0}_mean) / coalesce(nullif({0}_std, 0), 1), 0) AS {0}"
+    "coalesce((coalesce({0}::DOUBLE, {0}_fill) - {0}_mean) / coalesce(nullif({0}_std, 0), 1), 0) AS {0}"
 )
 _PREPARED = ", ".join((_SCORE if name in NUMERIC_FEATURES else _CODE).format(name) for name in FEATURES)
 
@@ -43,12 +43,12 @@ SCALE_STANDARD = f"WITH {RAW} SELECT id, {for_each(_STANDARDISED, NUMERIC_FEATUR
 SCALE_MINMAX_REQUESTS = f"""
 WITH {RAW}, ranges AS (SELECT {_RANGES} FROM raw)
 SELECT 'assessment' AS source, id AS row_key, {_RESCALED} FROM raw, ranges
-UNION ALL SELECT 'request', request_id, {_RESCALED} FROM scoring_requests, ranges
+UNION ALL SELECT 'request', request_id, {_RESCALED} FROM {REQUESTS}, ranges
 """
 
 PREPROCESS_FEATURES = f"WITH {_FITTED} SELECT id, {_LABEL}, {_PREPARED} FROM raw, fills, scales"
 
-PREPARE_REQUESTS = f"WITH {_FITTED} SELECT DISTINCT request_id, {_PREPARED} FROM scoring_requests, fills, scales"
+PREPARE_REQUESTS = f"WITH {_FITTED} SELECT DISTINCT request_id, {_PREPARED} FROM {REQUESTS}, fills, scales"
 
 PREPROCESS_COMPLETE_ROWS = f"""
 WITH {RAW}, kept AS (SELECT * FROM raw WHERE {IS_COMPLETE})

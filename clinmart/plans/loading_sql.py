@@ -93,7 +93,7 @@ def _audit(table: str) -> str:
     rules += [(column, "unique", "count({0}) - count(DISTINCT {0})") for column in spec.unique]
     rules += [(column, "not_null", "count(*) - count({0})") for column in spec.not_null]
     rules += [
-        (column, "foreign_key", f"count({{0}}) FILTER ({{0}} NOT IN (SELECT {{0}} FROM {parent}))")
+        (column, "foreign_key", f"count({{0}}) - count(*) FILTER ({{0}} IN (SELECT {{0}} FROM {parent}))")
         for column, parent in spec.foreign_keys.items()
     ]
     return _UNION.join(

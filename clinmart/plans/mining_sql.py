@@ -1,10 +1,11 @@
 """The mining extract, stated in DuckDB SQL."""
 
-MINING_EXTRACT = """
-SELECT fact_id, nullif(trestbps, 'NaN') AS trestbps, fbs, nullif(thalach, 'NaN') AS thalach, exang,
-       nullif(oldpeak, 'NaN') AS oldpeak, ca, target_num, sex, age,
+from clinmart.plans.common_sql import FACTS
+
+MINING_EXTRACT = f"""
+SELECT fact_id, trestbps, fbs, thalach, exang, oldpeak, ca, target_num, sex, age,
        cp_name, restecg_name, thal_name, slope_name, origin_name
-FROM fact_assessment JOIN dim_patient USING (patient_key)
+FROM {FACTS} JOIN dim_patient USING (patient_key)
 JOIN dim_origin USING (origin_key) JOIN dim_cp USING (cp_key) JOIN dim_restecg USING (restecg_key)
 JOIN dim_slope USING (slope_key) JOIN dim_thal USING (thal_key)
 """

@@ -1,16 +1,15 @@
 """The reports, stated in DuckDB SQL over the star's tables."""
 
-from clinmart.plans.common_sql import disease_rate, percent_half_even, percent_half_up
+from clinmart.plans.common_sql import FACTS, disease_rate, percent_half_even, percent_half_up
 
 _AGE_GROUP = "CASE WHEN age < 40 THEN 'Dưới 40' WHEN age <= 55 THEN '40-55' ELSE 'Trên 55' END AS age_group"
-_WITH_PATIENT = "fact_assessment JOIN dim_patient USING (patient_key)"
+_WITH_PATIENT = f"{FACTS} JOIN dim_patient USING (patient_key)"
 _RATE = disease_rate("target_num")
 _DISEASED = "count(*) FILTER (target_num > 0) AS diseased"
 
 
 def _mean(column: str) -> str:
-    value = f"nullif({column}, 'NaN')"
-    return f"count(*) AS total, count({value}) AS measured, avg({value}) AS avg_{column}"
+    return f"count(*) AS total, count({column}) AS measured, avg({column}) AS avg_{column}"
 
 
 RATE_BY_SEX_AND_PAIN = f"""
@@ -43,10 +42,10 @@ FROM fact_assessment JOIN dim_date USING (date_key) GROUP BY 1, 2
 """
 
 AVG_CHOL_BY_PAIN = f"""
-SELECT cp_name AS cp_type, {_mean("chol")} FROM fact_assessment JOIN dim_cp USING (cp_key) GROUP BY 1
+SELECT cp_name AS cp_type, {_mean("chol")} FROM {FACTS} JOIN dim_cp USING (cp_key) GROUP BY 1
 """
 
-AVG_CHOL_BY_OUTCOME = f"SELECT target_num, {_mean('chol')} FROM fact_assessment GROUP BY 1"
+AVG_CHOL_BY_OUTCOME = f"SELECT target_num, {_mean('chol')} FROM {FACTS} GROUP BY 1"
 
 AVG_BP_BY_AGE_BAND = f"SELECT {_AGE_GROUP}, {_mean('trestbps')} FROM {_WITH_PATIENT} GROUP BY 1"
 
@@ -63,9 +62,7 @@ FROM fact_assessment JOIN dim_thal USING (thal_key) WHERE thal_name = 'reversabl
 
 TOP_RISK_PATIENTS = f"""
 WITH diseased AS (
-    SELECT fact_id, age, sex, nullif(trestbps, 'NaN') AS trestbps, nullif(chol, 'NaN') AS chol,
-           nullif(oldpeak, 'NaN') AS oldpeak, target_num AS num
-    FROM {_WITH_PATIENT} WHERE target_num > 0
+    SELECT fact_id, age, sex, trestbps, chol, oldpeak, target_num AS num FROM {_WITH_PATIENT} WHERE target_num > 0
 )
 SELECT true AS nulls_first,
        row_number() OVER (ORDER BY oldpeak DESC NULLS FIRST, trestbps DESC NULLS FIRST, fact_id)::INT AS risk_rank, *
@@ -78,6 +75,7 @@ FROM diseased QUALIFY risk_rank <= 10
 
 FACT_PREVIEW = f"""
 SELECT fact_id, unique_id, trestbps, chol, origin_name, cp_name
-FROM {_WITH_PATIENT} LEFT JOIN dim_origin USING (origin_key) LEFT JOIN dim_cp USING (cp_key)
+FROM fact_assessment JOIN dim_patient USING (patient_key)
+LEFT JOIN dim_origin USING (origin_key) LEFT JOIN dim_cp USING (cp_key)
 ORDER BY fact_id LIMIT 5
 """

@@ -40,6 +40,10 @@ CONTINUOUS = ("age", "trestbps", "chol", "thalch", "oldpeak")
 NUMERIC_FEATURES = (*CONTINUOUS, "ca")
 CATEGORICAL_FEATURES = tuple(name for name in FEATURES if name not in NUMERIC_FEATURES)
 
+SCORING_REQUEST = record(
+    request_id=BIGINT, requested_at=TIMESTAMP, **{name: ASSESSMENT[name].dataType for name in FEATURES}
+)
+
 STAGING = "staging_rows"
 FACTS = "fact_assessment"
 PATIENTS = "dim_patient"

@@ -41,8 +41,9 @@ def _named_lines(text: DataFrame) -> DataFrame:
     is_part = parent.like("delivery=%.d")
     # The name was escaped three times: by `unpack_deliveries`, as a partition value, and in the file's URI.
     unpacked = F.url_decode(F.url_decode(F.url_decode(F.regexp_extract(parent, r"=(.*)\.d", 1))))
+    plain = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     return text.select(
-        F.when(is_part, unpacked).otherwise(F.col("_metadata.file_name")).alias("file_name"),
+        F.when(is_part, unpacked).otherwise(plain).alias("file_name"),
         F.when(is_part, F.col("value")).otherwise(F.regexp_replace("value", r"\r\z", "")).alias("line_text"),
     )
 

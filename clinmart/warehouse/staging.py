@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clinmart.functions import SEED, load_stamp, random_event_time
+from clinmart.operators.constraints import ConstraintViolation
+from clinmart.operators.frames import incomplete_rows
 from clinmart.operators.ranking import number_rows
 from clinmart.schema import STAGING, STAGING_NAMES, WAREHOUSE_TABLES
 from clinmart.session import together
@@ -44,10 +46,12 @@ def load_bulk_files(
 ) -> None:
     """Append a folder of bulk files to staging, with consecutive row ids.
 
-    Every file is parsed before the first row is appended, so a malformed one changes nothing.
+    Every file is parsed and checked before the first row is appended, so a malformed one changes nothing.
     """
     first_id = warehouse.highest_keys([STAGING])[STAGING] + 1
     numbered, _ = number_rows(read_csv(warehouse.spark, folder, BULK_FILE), "row_id", start=first_id)
+    if not incomplete_rows(numbered.select(*WAREHOUSE_TABLES[STAGING].not_null)).isEmpty():
+        raise ConstraintViolation(f"the files in {folder} have rows that break a not_null rule of {STAGING}")
     warehouse.append(STAGING, numbered.withColumn("created_at", load_stamp(loaded_at)), batch)
 
 

@@ -17,8 +17,8 @@ _INHERITED = "_inherited.json"
 class Warehouse:
     """The tables at a location. They only ever gain rows, so a key that was handed out never changes."""
 
-    def __init__(self, spark: SparkSession, location: str):
-        self.spark, self.location = spark, location
+    def __init__(self, spark: SparkSession, location: str, namespace: str | None = None):
+        self.spark, self.location, self.namespace = spark, location, namespace
         inherited = StoragePath(spark, f"{location}/{_INHERITED}")
         self._inherited: dict[str, list[str]] = inherited.read_json() if inherited.exists() else {}
 
@@ -36,7 +36,7 @@ class Warehouse:
             StoragePath(spark, path).make_folder()
             if namespace and not spark.catalog.tableExists(entry):
                 spark.catalog.createTable(entry, path, "parquet", spec.schema, recursiveFileLookup="true")
-        return cls(spark, location)
+        return cls(spark, location, namespace)
 
     @classmethod
     def clone(
@@ -64,6 +64,8 @@ class Warehouse:
     def append(self, name: str, rows: DataFrame, batch: str | None = None) -> None:
         """Append all rows or none, in the table's columns and types."""
         append_batch(rows.to(WAREHOUSE_TABLES[name].schema), self.location, name, batch)
+        if self.namespace:
+            self.spark.catalog.refreshTable(f"`{self.namespace}`.{name}")
 
     def row_counts(self, names: Sequence[str]) -> dict[str, int]:
         counts = union_all(self.read(name).agg(F.lit(name).alias("name"), F.count("*")) for name in names)
