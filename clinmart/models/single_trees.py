@@ -108,9 +108,9 @@ class UnprunedTree:
 
         # A crown leaf that is still large is pure or holds copies of one point; it needs no branch.
         unfinished = np.flatnonzero((crown.counts.sum(axis=1) < branch_rows) & crown.counts.all(axis=1))
-        wanted = small_frame(spark, zip(unfinished.tolist()), "number int")
+        task_of = small_frame(spark, enumerate(unfinished.tolist()), "task int, number int")
         routed = examples.select(_branch_of(spark, bins, crown).alias("number"), "label", "features")
-        grouped = routed.join(wanted, "number").repartition(max(1, len(unfinished)), "number").groupBy("number")
+        grouped = routed.join(task_of, "number").repartitionById(max(1, len(unfinished)), "task").groupBy("task")
         return cls(bins, crown, materialize(grouped.applyInArrow(finish, TREE_SCHEMA)))
 
     def predict(self, df: DataFrame) -> DataFrame:

@@ -2,10 +2,11 @@
 
 import math
 from collections.abc import Callable
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -39,16 +40,16 @@ def cogroup_in_shards(
     even identical rows and is the same when a task is retried. Keys stand for whole tasks' worth of
     data; their counts are held locally.
     """
-    spark = rows.sparkSession
-    counts = [(value, math.ceil(count / shard_rows)) for value, count in rows.groupBy(key).count().collect()]
-    tasks = max(1, sum(shards for _, shards in counts))
+    counts = sorted(rows.groupBy(key).count().collect(), key=lambda row: -row["count"])
+    shards = [math.ceil(count / shard_rows) for _, count in counts]
+    ranges = zip((value for value, _ in counts), accumulate(shards, initial=0), shards)
+    ranges = F.broadcast(small_frame(rows.sparkSession, ranges, f"{key} int, _first int, _shards int"))
 
-    def sharded(df: DataFrame, shard: str) -> DataFrame:
-        joined = df.join(F.broadcast(small_frame(spark, counts, f"{key} int, _shards int")), key)
-        return joined.withColumn("_shard", F.expr(shard)).drop("_shards", "_salt").repartition(tasks, key, "_shard")
+    def by_shard(df: DataFrame, shard: str) -> GroupedData:
+        numbered = df.join(ranges, key).withColumn("_shard", F.expr(shard)).drop("_first", "_shards", "_salt")
+        return numbered.repartitionById(max(1, sum(shards)), "_shard").groupBy("_shard")
 
     salt = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    salted = sharded(rows.withColumn("_salt", salt), "int(pmod(_salt, _shards))")
-    copied = sharded(side, "explode(sequence(0, _shards - 1))")
-    pairs = salted.groupBy(key, "_shard").cogroup(copied.groupBy(key, "_shard"))
-    return pairs.applyInArrow(lambda left, right: work(left.drop_columns("_shard"), right), schema)
+    salted = by_shard(rows.withColumn("_salt", salt), "int(_first + pmod(_salt, _shards))")
+    copied = by_shard(side, "explode(sequence(_first, _first + _shards - 1))")
+    return salted.cogroup(copied).applyInArrow(lambda left, right: work(left.drop_columns("_shard"), right), schema)

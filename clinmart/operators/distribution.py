@@ -78,22 +78,18 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return for_every_column(summary, columns, ["total_rows", "present", "mode_rows"])
 
 
-def _sketch(name: str) -> Column:
-    value = F.col(name).cast("double")
-    quartiles = F.percentile_approx(value, list(QUARTILES.values()), SKETCH_ACCURACY)
-    return F.struct(
-        F.count(value).alias("present"),
-        F.avg(value).alias("mean"),
-        F.min(value).alias("min_value"),
-        *[quartiles[index].alias(quartile) for index, quartile in enumerate(QUARTILES)],
-        F.max(value).alias("max_value"),
-    ).alias(name)
-
-
 def describe_approx(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Exact count, mean and extremes with sketched quartiles, in one scan and fixed memory per group."""
-    sketches = nan_to_null(df).groupBy(*by).agg(*map(_sketch, columns))
-    return sketches.unpivot(list(by), list(columns), "column_name", "figures").select(*by, "column_name", "figures.*")
+    quartiles = f"percentile_approx({{0}}, array{tuple(QUARTILES.values())}, {SKETCH_ACCURACY})"
+    figures = f"(count({{0}}) present, avg({{0}}) mean, min({{0}}) min_value, max({{0}}) max_value, {quartiles} q)"
+    sketches = nan_to_null(df).groupBy(*by).agg(*[F.expr(figures.format(f"double(`{c}`)")).alias(c) for c in columns])
+    return sketches.unpivot(list(by), list(columns), "column_name", "f").selectExpr(
+        "column_name",
+        *by,
+        *("f.present", "f.mean", "f.min_value"),
+        *[f"f.q[{index}] AS {name}" for index, name in enumerate(QUARTILES)],
+        "f.max_value",
+    )
 
 
 def with_fences(quartiles: DataFrame, factor: float = FENCE_FACTOR) -> DataFrame:

@@ -26,7 +26,7 @@ def categorical_columns(df: DataFrame) -> list[str]:
 def nan_to_null(df: DataFrame) -> DataFrame:
     """Make null the only marker of a missing value; Spark would sort NaN above every number."""
     floating = _columns_of(df, T.DoubleType, T.FloatType)
-    return df.replace(float("nan"), None, floating) if floating else df
+    return df.withColumns({name: F.expr(f"nanvl(`{name}`, NULL)") for name in floating}) if floating else df
 
 
 def is_complete(df: DataFrame) -> Column:

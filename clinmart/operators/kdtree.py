@@ -8,31 +8,42 @@ from collections.abc import Iterator
 
 import numpy as np
 
-LEAF_ROWS = 256
+LEAF_ROWS = 128
 
 _ROUNDING_SLACK = 2e-6
-_PAIRS_AT_ONCE = 1 << 17
+_PAIRS_AT_ONCE = 1 << 16
 
 
-def _split(points: np.ndarray, axes: np.ndarray) -> tuple[int, float] | None:
-    """Halve the widest axis. Points that lack it are first set apart by an infinite cut."""
+def groups(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each label with the positions that hold it."""
+    order = np.argsort(labels, kind="stable")
+    names, starts = np.unique(labels[order], return_index=True)
+    return zip(names, np.split(order, starts[1:]))
+
+
+def _zero_filled(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The points with 0 in their gaps, and 1 or 0 for each coordinate that is present or not."""
     present = ~np.isnan(points)
-    values = np.where(present, points, 0.0)
-    deviations = (values - values.sum(axis=0) / present.sum(axis=0).clip(1)) * present
-    spread = np.einsum("ij,ij->j", deviations, deviations)
-    for axis in axes[np.argsort(-spread[axes], kind="stable")]:
-        ordered = np.sort(points[present[:, axis], axis])
+    return np.where(present, points, 0.0), present.astype(float)
+
+
+def _split(points: np.ndarray, rows: np.ndarray, weights: np.ndarray) -> tuple[int, float] | None:
+    """Halve the rows on the axis of widest weighted spread. Rows that lack it are first set apart by an infinite cut."""
+    values, present = _zero_filled(points[rows[:: 1 + len(rows) // 200]])
+    deviations = (values - values.sum(axis=0) / np.maximum(present.sum(axis=0), 1)) * present
+    axes = np.argsort(-(deviations**2).sum(axis=0) * weights, kind="stable")
+    for axis in axes[weights[axes] > 0]:
+        ordered = np.sort(points[rows, axis])
+        ordered = ordered[: np.searchsorted(ordered, np.nan)]
         if len(ordered) and ordered[0] < ordered[-1]:
             middle = min(len(ordered) // 2, np.searchsorted(ordered, ordered[-1])) - 1
-            return axis, np.inf if len(ordered) < len(points) else ordered[middle]
+            return axis, np.inf if len(ordered) < len(rows) else ordered[middle]
     return None
 
 
-def groups(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each label with the positions that hold it."""
-    order = np.argsort(labels, kind="stable")
-    names, starts = np.unique(labels[order], return_index=True)
-    return zip(names, np.split(order, starts[1:]))
+def _squared_gap(values: np.ndarray, low: np.ndarray | float, high: np.ndarray | float) -> np.ndarray:
+    """The squared distance of values to a range; 0 where the value or the range is NaN."""
+    return np.fmax(np.fmax(low - values, values - high), 0.0) ** 2
 
 
 class KdTree:
@@ -42,10 +53,10 @@ class KdTree:
     lack, and `have` counts its points that have each column.
     """
 
-    def __init__(self, points: np.ndarray, axes: np.ndarray, leaf_rows: int):
+    def __init__(self, points: np.ndarray, axis_weights: np.ndarray, leaf_rows: int):
         nodes, members = [], [np.arange(len(points))]
         for node, rows in enumerate(members):
-            split = _split(points[rows], axes) if len(rows) > leaf_rows else None
+            split = _split(points, rows, axis_weights) if len(rows) > leaf_rows else None
             nodes.append((*split, len(members), len(rows)) if split else (0, np.inf, 0, len(rows)))
             if split:
                 below = points[rows, split[0]] <= split[1]
@@ -87,82 +98,98 @@ class KdTree:
             leaves[moving] = self.left[node] + ~below
         return leaves
 
-    def leaves_within(
-        self, queries: np.ndarray, wanted: np.ndarray, radius: np.ndarray, slack: float
-    ) -> Iterator[tuple[int, np.ndarray]]:
+    def leaves_within(self, queries: np.ndarray, radius: np.ndarray, slack: float) -> Iterator[tuple[int, np.ndarray]]:
         """Each leaf with the queries for which it may hold a point within `radius / slack`.
 
+        A query's least squared distance is updated along the axis of each split on the way down.
         The caller may shrink `radius` between leaves.
         """
-        width, present = queries.shape[1], 1.0 - np.isnan(queries)
-        pending = [(0, np.arange(len(queries)))]
+        width, columns = queries.shape[1], np.ascontiguousarray(queries.T)
+        scale = width * slack * (1 - 1e-9) / np.maximum((~np.isnan(queries)).sum(axis=1), 1)
+        outside = _squared_gap(queries, self.low[0, :width], self.high[0, :width]).sum(axis=1)
+        pending = [(0, {}, np.arange(len(queries)), outside)] if self.have[0].any() else []
         while pending:
-            node, asking = pending.pop()
-            asking = asking[self.have[node, wanted[asking]] > 0]
-            points = queries[asking]
-            outside = np.fmax(np.fmax(self.low[node, :width] - points, points - self.high[node, :width]), 0.0)
-            shared = present[asking] @ (self.have[node, :width] > 0)
-            nearest = np.einsum("ij,ij->i", outside, outside) * width * slack * (1 - 1e-12)
-            asking = asking[(shared > 0) & (nearest / shared.clip(1) <= radius[asking] + _ROUNDING_SLACK)]
+            node, last_split, asking, least = pending.pop()
+            close = np.flatnonzero(least * scale.take(asking) <= radius.take(asking) + _ROUNDING_SLACK)
+            asking, axis = asking.take(close), self.axis[node]
             if len(asking) and self.left[node]:
-                pending += [(self.left[node], asking), (self.left[node] + 1, asking)]
+                values, counted = columns[axis].take(asking), last_split.get(axis, 0)
+                others = least.take(close) - _squared_gap(values, self.low[counted, axis], self.high[counted, axis])
+                for child in (self.left[node], self.left[node] + 1):
+                    if self.have[child].any():
+                        gap = _squared_gap(values, self.low[child, axis], self.high[child, axis])
+                        pending.append((child, last_split | {axis: child}, asking, others + gap))
             elif len(asking):
                 yield node, asking
 
 
-def _terms(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    present = ~np.isnan(points)
-    return np.where(present, points, 0.0), present.astype(float)
-
-
-def nearest(
-    points: np.ndarray, ids: np.ndarray, queries: np.ndarray, radius: np.ndarray, k: int, slack: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Up to `k` nearest points within each query's radius, the smaller id first on ties.
-
-    Returns the positions of query and point and their distance, sorted by query and then by rank.
-    """
-    width, limit, radius = points.shape[1], radius, radius.copy()
-    tree = KdTree(points, np.arange(width), LEAF_ROWS)
+def _local_tree(points: np.ndarray, axis_weights: np.ndarray) -> tuple[KdTree, dict[int, np.ndarray]]:
+    """An enclosed tree and its leaves' rows. `have` has a single column, which counts all points."""
+    tree, width = KdTree(points, axis_weights, LEAF_ROWS), points.shape[1]
     members = dict(groups(tree.leaf_of(points)))
-    low, high, have = np.empty((len(tree), width)), np.empty((len(tree), width)), np.empty((len(tree), width + 1))
+    low, high, have = np.empty((len(tree), width)), np.empty((len(tree), width)), np.empty((len(tree), 1))
     for leaf, rows in members.items():
-        low[leaf], high[leaf] = points[rows].min(axis=0), points[rows].max(axis=0)
-        have[leaf] = *(~np.isnan(points[rows])).sum(axis=0), len(rows)
+        inside = points[rows]
+        low[leaf], high[leaf], have[leaf] = inside.min(axis=0), inside.max(axis=0), len(rows)
     tree.enclose(low, high, have)
+    return tree, members
+
+
+def _shortlist(
+    points: np.ndarray, queries: np.ndarray, radius: np.ndarray, k: int, slack: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of query and point that include each query's `k` nearest within its radius.
 
-    # Expanding (x - y)^2 turns all distances to a leaf into one matrix product. That loses a few digits,
-    # so it only shortlists, with a margin, and the shortlist is measured directly.
-    (x, has_x), (y, has_y) = _terms(queries), _terms(points)
-    asked, offered = np.hstack([x * x, -2 * x, has_x]) * width, np.hstack([has_y, y, y * y])
-    shortlist = [(np.empty(0, np.intp), np.empty(0, np.intp))]
+    Expanding (x - y)^2 turns all distances to a leaf into one matrix product. That loses a few
+    digits, so every comparison here allows a margin.
+    """
+    width, radius = points.shape[1], radius.copy()
+    x, has_x = _zero_filled(queries)
+    asked = np.hstack([x * x, -2 * x, has_x]) * width
+    query_sizes = asked.max(axis=1)
+    tree, members = _local_tree(points, has_x.mean(axis=0) ** 2)
+    found = [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))]
 
     def scan(rows: np.ndarray, asking: np.ndarray) -> None:
-        step = max(1, _PAIRS_AT_ONCE // len(rows))
+        y, has_y = _zero_filled(points[rows].T)
+        offered, step = np.vstack([has_y, y, y * y]), max(1, _PAIRS_AT_ONCE // len(rows))
+        has_y = has_y[:, :1] if (has_y == has_y[:, :1]).all() else has_y
         for chunk in (asking[start : start + step] for start in range(0, len(asking), step)):
-            left, right = asked[chunk], offered[rows]
-            margin = _ROUNDING_SLACK + 1e-12 * (left.max() + width * right.max())
-            with np.errstate(invalid="ignore"):
-                rough = (left @ right.T) / (has_x[chunk] @ has_y[rows].T)
-            close = rough <= radius[chunk, None] + margin
-            if len(crowded := np.flatnonzero(np.count_nonzero(close, axis=1) > k)):
-                kth = np.partition(rough[crowded], k - 1, axis=1)[:, k - 1]
-                radius[chunk[crowded]] = np.minimum(radius[chunk[crowded]], kth + margin)
-                close[crowded] = rough[crowded] <= radius[chunk[crowded], None] + margin
-            query, point = np.divmod(np.flatnonzero(close), len(rows))
-            shortlist.append((chunk[query], rows[point]))
-
-    any_point = np.full(len(queries), width)
-    home = tree.leaf_of(queries, any_point, k)
+            margin = _ROUNDING_SLACK + 1e-12 * (query_sizes[chunk] + width * offered.max())
+            rough = asked[chunk] @ offered
+            with np.errstate(divide="ignore", invalid="ignore"):
+                rough *= 1 / (has_x[chunk] @ has_y)
+            hit = np.flatnonzero((rough <= (radius[chunk] + margin)[:, None]).any(axis=1))
+            rough, chunk, margin = rough[hit], chunk[hit], margin[hit]
+            if len(rows) >= k:
+                radius[chunk] = np.fmin(radius[chunk], np.partition(rough, k - 1, axis=1)[:, k - 1] + margin)
+            query, point = np.divmod(np.flatnonzero(rough <= (radius[chunk] + margin)[:, None]), len(rows))
+            found.append((chunk[query], rows[point], rough[query, point] - margin[query]))
+
+    home = tree.leaf_of(queries, np.zeros(len(queries), np.intp), k)
     for leaf, asking in groups(home):
         scan(members[leaf], asking)
-    for leaf, asking in tree.leaves_within(queries, any_point, radius, slack):
+    for leaf, asking in tree.leaves_within(queries, radius, slack):
         scan(members[leaf], asking[home[asking] != leaf])
+    query, point, least = map(np.concatenate, zip(*found))
+    return query[least <= radius[query]], point[least <= radius[query]]
+
 
-    query, point = map(np.concatenate, zip(*shortlist))
-    both = has_x[query] * has_y[point]
-    distance = np.round(((x[query] - y[point]) ** 2 * both).sum(axis=1) * width / both.sum(axis=1), 6)
+def nearest(
+    points: np.ndarray, ids: np.ndarray, queries: np.ndarray, radius: np.ndarray, k: int, slack: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Up to `k` nearest points within each query's radius, the smaller id first on ties.
+
+    Returns the positions of query and point and their distance, sorted by query and then by rank.
+    """
+    query, point = _shortlist(points, queries, radius, k, slack)
+    total, shared = np.zeros((2, len(query)))
+    for axis in range(points.shape[1]):
+        square = (queries[query, axis] - points[point, axis]) ** 2
+        total += np.fmax(square, 0.0)
+        shared += square >= 0
+    distance = np.round(total * points.shape[1] / shared, 6)
     order = np.lexsort((ids[point], distance, query))
     query, point, distance = query[order], point[order], distance[order]
-    kept = (np.arange(len(query)) - np.searchsorted(query, query) < k) & (distance <= limit[query])
+    kept = (np.arange(len(query)) - np.searchsorted(query, query) < k) & (distance <= radius[query])
     return query[kept], point[kept], distance[kept]

@@ -51,12 +51,11 @@ class _Cells:
     own that is never cut along its missing axes.
     """
 
-    def __init__(self, donors: np.ndarray, receivers: np.ndarray, width: int, leaf_rows: int):
-        self.width = width
-        self.trees = [KdTree(donors, np.arange(width), leaf_rows)]
-        patterns, counts = np.unique(np.isnan(receivers[:, :width]), axis=0, return_counts=True)
+    def __init__(self, donors: np.ndarray, receivers: np.ndarray, leaf_rows: int):
+        self.trees = [KdTree(donors, np.ones(donors.shape[1]), leaf_rows)]
+        patterns, counts = np.unique(np.isnan(receivers), axis=0, return_counts=True)
         self.patterns = patterns[counts * (self.trees[0].leaves_crossed(patterns) - 1) > len(donors)]
-        self.trees += [KdTree(donors, np.flatnonzero(~pattern), leaf_rows) for pattern in self.patterns]
+        self.trees += [KdTree(donors, 1.0 - pattern, leaf_rows) for pattern in self.patterns]
         self.starts = np.cumsum([0, *map(len, self.trees)])
 
     def measure(self, boxes: pa.Table, columns: int, block_rows: int) -> None:
@@ -87,9 +86,10 @@ class _Cells:
         self, receivers: np.ndarray, targets: np.ndarray, radius: np.ndarray, slack: float
     ) -> Iterator[tuple[int, np.ndarray]]:
         for tree, start, rows in self._by_tree(receivers):
-            for leaf, asking in tree.leaves_within(receivers[rows], targets[rows], radius[rows], slack):
+            for leaf, asking in tree.leaves_within(receivers[rows], radius[rows], slack):
+                served = rows[asking][tree.have[leaf, targets[rows[asking]]] > 0]
                 first = self.first_block[start + leaf]
-                yield from ((block, rows[asking]) for block in range(first, first + self.blocks[start + leaf]))
+                yield from ((block, served) for block in range(first, first + self.blocks[start + leaf]))
 
 
 @dataclass(frozen=True)
@@ -128,11 +128,12 @@ class NeighbourSearch:
         share = min(1.0, SAMPLE_ROWS_PER_CELL / cell_rows, MAX_SAMPLE_ROWS / rows)
 
         def sample(points: DataFrame) -> np.ndarray:
-            return to_matrix(points.sample(share, seed=0).select("vector").toArrow()["vector"], len(self._columns))
+            drawn = points.sample(share, seed=0).select("vector").toArrow()
+            return to_matrix(drawn["vector"], len(self._columns))[:, : len(self.features)]
 
         leaf_rows = max(math.ceil(cell_rows * share), MIN_SAMPLE_ROWS_PER_CELL)
         samples = together(spark, partial(sample, donors), partial(sample, receivers))
-        return _Cells(*samples, len(self.features), leaf_rows), cell_rows
+        return _Cells(*samples, leaf_rows), cell_rows
 
     def _place_donors(self, cells: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -84,8 +84,7 @@ def describe_approx(spark: SparkSession, folder: str) -> DataFrame:
     sited = read_assessments(spark, folder).selectExpr(
         *CONTINUOUS, "stack(2, true, NULL, false, dataset) AS (is_total, dataset)"
     )
-    described = distribution.describe_approx(sited, CONTINUOUS, ["is_total", "dataset"]).where("present > 0")
-    return described.select("column_name", *[name for name in described.columns if name != "column_name"])
+    return distribution.describe_approx(sited, CONTINUOUS, ["is_total", "dataset"]).where("present > 0")
 
 
 def iqr_outliers(spark: SparkSession, folder: str) -> DataFrame:

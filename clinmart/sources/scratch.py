@@ -57,7 +57,7 @@ def materialize(df: DataFrame) -> DataFrame:
 def materialize_spread(df: DataFrame) -> DataFrame:
     """`materialize` for rows that face heavy work: a table of few files is dealt out to all cores."""
     stored, cores = materialize(df), df.sparkSession.sparkContext.defaultParallelism
-    return stored if len(stored.inputFiles()) >= cores else stored.repartition(cores)
+    return stored if len(stored.inputFiles()) >= cores else materialize(stored.repartition(cores))
 
 
 def ship_package(spark: SparkSession) -> None:
