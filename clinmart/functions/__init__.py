@@ -7,6 +7,7 @@ from clinmart.functions.categories import (
     cut,
     disease_label,
     has_disease,
+    position_in,
     recode,
     sentinel_to_null,
 )
@@ -25,6 +26,7 @@ __all__ = [
     "load_stamp",
     "percent_text",
     "percentage",
+    "position_in",
     "random_event_time",
     "ratio_or_zero",
     "recode",

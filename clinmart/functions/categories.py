@@ -6,7 +6,7 @@ from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType
+from pyspark.sql.types import BooleanType, DataType, FractionalType
 
 # The dashboards' age-band labels, in Vietnamese: under 40, 40 to 55, over 55.
 AGE_BAND_LABELS = ("Dưới 40", "40-55", "Trên 55")
@@ -53,7 +53,14 @@ def category_text(value: Column, kind: DataType) -> Column:
     """A category as text, with booleans spelt 'True' and 'False'. Null stays null."""
     if isinstance(kind, BooleanType):
         return F.when(value, "True").when(~value, "False")
-    return value.cast("string")
+    # Adding zero turns -0.0 into 0.0, which is the same category.
+    return (value + 0 if isinstance(kind, FractionalType) else value).cast("string")
+
+
+def position_in(text: Column, texts: Sequence[str]) -> Column:
+    """The position of a text in a short list, from 0; null if it is not listed."""
+    position = F.array_position(F.lit(list(texts)).cast("array<string>"), text)
+    return (F.nullif(position, F.lit(0)) - 1).cast("int")
 
 
 def business_key(row_id: Column, prefix: str = PATIENT_PREFIX) -> Column:

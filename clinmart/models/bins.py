@@ -11,24 +11,27 @@ from pyspark.sql import functions as F
 
 from clinmart.operators.batches import to_matrix
 from clinmart.operators.ranking import running_totals
-from clinmart.sources.scratch import materialize
+from clinmart.sources.scratch import materialize_counted
 
 
 @dataclass(frozen=True)
 class Bins:
-    """Per feature, ascending `thresholds`. A value's bin is the number of thresholds strictly below it."""
+    """Per feature, ascending `thresholds`, found from `rows` rows.
+
+    A value's bin is the number of thresholds strictly below it.
+    """
 
     thresholds: Sequence[Sequence[float]]
     rows: int
 
     @classmethod
     def fit(cls, examples: DataFrame, max_bins: int) -> "Bins":
-        """Cut between all distinct values of a feature, or at its exact quantiles if they exceed `max_bins`."""
+        """Cut between all distinct values of a feature, or between its exact quantiles if they exceed `max_bins`."""
         counts = examples.selectExpr("posexplode(features) AS (feature, value)").groupBy("feature", "value").count()
         weights = {"rows": F.col("count"), "values": F.lit(1)}
         ends_a_bin = f"(rows_before + count) * {max_bins} div rows_total > rows_before * {max_bins} div rows_total"
         features = sorted(
-            running_totals(materialize(counts), ["feature"], "value", weights)
+            running_totals(*materialize_counted(counts), ["feature"], "value", weights)
             .where(f"values_total <= {max_bins} OR {ends_a_bin}")
             .groupBy("feature")
             .agg(F.sort_array(F.collect_list("value")).alias("tops"), F.max("rows_total").alias("rows"))
@@ -36,10 +39,12 @@ class Bins:
         )
         if not features:
             raise ValueError("there are no rows to learn from")
-        return cls([[(low + high) / 2 for low, high in pairwise(f.tops)] for f in features], features[0].rows)
+        thresholds = [[(low + high) / 2 for low, high in pairwise(feature.tops)] for feature in features]
+        return cls(thresholds, features[0].rows)
 
     @property
     def width(self) -> int:
+        """The number of features."""
         return len(self.thresholds)
 
     @property
@@ -48,8 +53,6 @@ class Bins:
         return max(map(len, self.thresholds)) + 1
 
     def apply(self, features: pa.Array | pa.ChunkedArray) -> np.ndarray:
-        values = to_matrix(features, self.width)
-        binned = np.empty(values.shape, np.int16)
-        for index, thresholds in enumerate(self.thresholds):
-            binned[:, index] = np.searchsorted(thresholds, values[:, index])
-        return binned
+        """The bins of a batch of rows, with one line per feature."""
+        columns = zip(self.thresholds, to_matrix(features, self.width).T)
+        return np.array([np.searchsorted(thresholds, values) for thresholds, values in columns], np.int16)

@@ -2,32 +2,52 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinmart.functions import SEED, ratio_or_zero
-from clinmart.models.forest import Forest, fit_forests
-from clinmart.operators.encode import INLINE_CATEGORIES, Vocabulary
-from clinmart.operators.frames import categorical_columns, complete_rows, is_complete, nan_to_null
+from clinmart.functions import SEED, category_text, position_in, ratio_or_zero
+from clinmart.models.bins import Bins
+from clinmart.models.forest import FOREST_BINS, MAX_CLASSES, Forest
+from clinmart.operators.encode import Vocabulary
+from clinmart.operators.frames import categorical_columns, complete_rows, is_complete, nan_to_null, stack
 from clinmart.operators.metrics import class_scores
 from clinmart.operators.profile import category_counts
 from clinmart.operators.split import split_random
-from clinmart.sources.scratch import materialize, materialize_spread
+from clinmart.session import spread, together
+from clinmart.sources.scratch import materialize
 
 IMPUTER_TREES = 1000
 IMPUTER_TEST_SHARE = 0.15
 
 
+def _vector(features: Sequence[str]) -> Column:
+    return F.array(*features).cast("array<double>").alias("features")
+
+
+def _commonest_classes(training: DataFrame, targets: Sequence[str]) -> dict[str, list[str]]:
+    """Each target's classes as text, commonest first, as many as a forest can tell apart from the rest."""
+    rank = F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("row_count"), "value"))
+    ranked = category_counts(training, targets).select(rank.alias("rank"), "column_name", "value")
+    common = sorted(ranked.where(F.col("rank") < MAX_CLASSES).collect())
+    return {name: [row.value for row in common if row.column_name == name] for name in targets}
+
+
 @dataclass(frozen=True)
 class ForestImputer:
-    """One forest per target, the vocabulary they share, and the distinct `complete` rows they came from."""
+    """One forest per target, the vocabulary they share, and the distinct `complete` rows they came from.
+
+    A forest predicts its target's `classes`. Should misspellings give a target more than a forest can
+    tell apart, the rarest are learned as one class that is never predicted.
+    """
 
     features: Sequence[str]
     targets: Sequence[str]
     complete: DataFrame
     is_test: Column
     vocabulary: Vocabulary
+    classes: dict[str, list[str]]
     forests: dict[str, Forest]
 
     @classmethod
@@ -42,32 +62,40 @@ class ForestImputer:
         seed: int = SEED,
     ) -> "ForestImputer":
         """Train on the distinct rows that are complete in every column of `df`, less a held-out share."""
-        complete = materialize(complete_rows(df).distinct())
+        spark, complete = df.sparkSession, materialize(complete_rows(df).distinct())
         split = split_random(complete, key, test_share, seed)
         training = complete.where(~split.is_test)
-        vocabulary = Vocabulary.fit(training, [*categorical_columns(df.select(*features)), *targets])
-        classes = {name: vocabulary.columns[name].size for name in targets}
-        if max(classes.values()) > INLINE_CATEGORIES:
-            raise ValueError(f"a target may have at most {INLINE_CATEGORIES} classes; found {classes}")
-        forests = {}
-        if split.test_rows < split.total_rows:
-            examples = vocabulary.encode(training).select(key, *targets, _vector(features))
-            forests = fit_forests(materialize_spread(examples), key, classes, trees, seed=seed)
-        return cls(features, targets, complete, split.is_test, vocabulary, forests)
+        vocabulary, classes = together(
+            spark,
+            partial(Vocabulary.fit, training, categorical_columns(df.select(*features))),
+            partial(_commonest_classes, training, targets),
+        )
+        if split.test_rows == split.total_rows:
+            return cls(features, targets, complete, split.is_test, vocabulary, classes, {})
+
+        examples = materialize(vocabulary.encode(spread(training)).select(key, *targets, _vector(features)))
+        bins = Bins.fit(examples, FOREST_BINS)
+
+        def learn(name: str) -> Forest:
+            text, rest = category_text(F.col(name), df.schema[name].dataType), len(classes[name])
+            labelled = examples.withColumn("label", F.coalesce(position_in(text, classes[name]), F.lit(rest)))
+            return Forest.fit(labelled, key, trees, seed, rest + 1, bins)
+
+        forests = dict(zip(targets, together(spark, *[partial(learn, name) for name in targets])))
+        return cls(features, targets, complete, split.is_test, vocabulary, classes, forests)
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add `<target>_predicted` for every row, and its `role` in the fit: 'train', 'test' or 'apply'."""
-        spark, rows = df.sparkSession, nan_to_null(df)
+        rows = spread(nan_to_null(df))
         role = F.when(~is_complete(self.complete), "apply").when(self.is_test, "test").otherwise("train")
         carried = rows.select(F.struct(*rows.columns, role.alias("role")).alias("_row"), *self.features)
-        coded = materialize_spread(self.vocabulary.encode(carried).select("_row.*", _vector(self.features)))
+        coded = self.vocabulary.encode(carried).select("_row.*", _vector(self.features))
 
         def predicted(name: str) -> Column:
             if name not in self.forests:
                 return F.lit(None)
-            shares = self.forests[name].class_shares(spark)
-            winner = F.transform(F.array(shares), lambda once: F.array_position(once, F.array_max(once)) - 1)[0]
-            return self.vocabulary.decode(name, winner.cast("int"))
+            classes = self.classes[name]
+            return F.get(F.lit(classes), self.forests[name].likeliest_class(df.sparkSession, len(classes)))
 
         predictions = {f"{name}_predicted": predicted(name).cast(df.schema[name].dataType) for name in self.targets}
         return coded.withColumns(predictions).drop("features")
@@ -84,16 +112,16 @@ class ForestImputer:
 
     def quality(self) -> DataFrame:
         """Per `target` and class: its complete rows, its held-out scores, and the target's held-out accuracy."""
-        pairs = ", ".join(f"'{name}', string({name}), string({name}_predicted)" for name in self.targets)
-        tested = self.predict(self.complete.where(self.is_test)).selectExpr(
-            f"stack({len(self.targets)}, {pairs}) AS (target, actual, guess)"
-        )
-        scores = materialize(class_scores(tested, "actual", "guess", ["target"]))
+
+        def outcome(name: str) -> Column:
+            kind = self.complete.schema[name].dataType
+            actual, guess = (category_text(F.col(column), kind) for column in (name, f"{name}_predicted"))
+            return F.struct(actual.alias("actual"), guess.alias("guess"))
+
+        tested = stack(self.predict(self.complete.where(self.is_test)), {name: outcome(name) for name in self.targets})
+        pairs = tested.selectExpr("column_name AS target", "value.*")
+        scores = materialize(class_scores(pairs, "actual", "guess", ["target"]))
         accuracy = scores.groupBy("target").agg(ratio_or_zero(F.sum("correct"), F.sum("support")).alias("accuracy"))
         classes = category_counts(self.complete, self.targets).toDF("target", "class_name", "complete_rows")
         per_class = classes.join(scores, ["target", "class_name"], "left")
         return per_class.join(accuracy, "target", "left").select(*per_class.columns, "accuracy").fillna(0)
-
-
-def _vector(features: Sequence[str]) -> Column:
-    return F.array(*features).cast("array<double>").alias("features")

@@ -11,19 +11,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clinmart.models.bins import Bins
+from clinmart.models.splits import Level, Rules
 from clinmart.models.training import grow_trees
-from clinmart.models.tree import TREE_SCHEMA, Grower, Rules, Tree
+from clinmart.models.tree import NODES_SCHEMA, Trees
 from clinmart.operators.batches import cogroup_in_shards
 from clinmart.operators.frames import small_frame
 from clinmart.session import task_count
 from clinmart.sources.scratch import materialize
 
 TREE_BINS = 1024
+SHALLOW_DEPTH = 10
+UNPRUNED_DEPTH = 200
 MIN_BRANCH_ROWS = 5_000
 MAX_BRANCH_ROWS = 500_000
-UNPRUNED_DEPTH = 200
 
-NODE_SCHEMA = (
+RULES_SCHEMA = (
     "node_id int, depth int, feature string, threshold double, "
     "train_rows bigint, healthy bigint, diseased bigint, entropy double, majority int"
 )
@@ -34,18 +36,21 @@ class ShallowTree:
     """A tree small enough to read. The root is node 1, and node k has the children 2k and 2k + 1."""
 
     bins: Bins
-    tree: Tree
+    tree: Trees
 
     @classmethod
     def fit(cls, examples: DataFrame, key: str, rules: Rules) -> "ShallowTree":
-        if rules.max_depth > 10:
-            raise ValueError("a shallow tree has at most 10 levels")
+        if rules.max_depth > SHALLOW_DEPTH:
+            raise ValueError(f"a shallow tree has at most {SHALLOW_DEPTH} levels")
         bins = Bins.fit(examples, TREE_BINS)
-        return cls(bins, *grow_trees(examples, key, {"label": 2}, bins, rules))
+        return cls(bins, grow_trees(examples, key, bins, rules))
 
     def _rule(self, node: int) -> tuple[int, float] | None:
+        """The feature and threshold of an inner node."""
+        if self.tree.left[node] == node:
+            return None
         feature = int(self.tree.feature[node])
-        return None if self.tree.left[node] == node else (feature, self.bins.thresholds[feature][self.tree.cut[node]])
+        return feature, self.bins.thresholds[feature][self.tree.cut[node]]
 
     def nodes(self, spark: SparkSession, feature_names: Sequence[str]) -> DataFrame:
         """Each node's rule, training rows per label, entropy in bits and majority label."""
@@ -58,12 +63,12 @@ class ShallowTree:
             entropy = sum(count / total * math.log2(total / count) for count in (healthy, diseased) if count)
             depth = node_id.bit_length() - 1
             rows.append((node_id, depth, *question, total, healthy, diseased, entropy, int(diseased > healthy)))
-        return small_frame(spark, rows, NODE_SCHEMA)
+        return small_frame(spark, rows, RULES_SCHEMA)
 
     def _leaf_sql(self, node: int, node_id: int) -> str:
         if rule := self._rule(node):
             low, high = (self._leaf_sql(self.tree.left[node] + side, 2 * node_id + side) for side in (0, 1))
-            return f"IF(features[{rule[0]}] <= {rule[1]!r}D, {low}, {high})"
+            return f"IF(features[{rule[0]}] <= double('{rule[1]!r}'), {low}, {high})"
         return f"named_struct('leaf_id', {node_id}, 'prediction', {self.tree.counts[node].argmax()})"
 
     def predict(self, df: DataFrame) -> DataFrame:
@@ -71,7 +76,7 @@ class ShallowTree:
         return df.withColumn("_leaf", F.expr(self._leaf_sql(0, 1))).select(*df.columns, "_leaf.*")
 
 
-def _branch_of(spark: SparkSession, bins: Bins, crown: Tree) -> Column:
+def _branch_of(spark: SparkSession, bins: Bins, crown: Trees) -> Column:
     shared = spark.sparkContext.broadcast(crown)
 
     @F.arrow_udf("int")
@@ -81,6 +86,20 @@ def _branch_of(spark: SparkSession, bins: Bins, crown: Tree) -> Column:
     return crown_leaf("features")
 
 
+def _grow_branch(bins: Bins, examples: pa.Table) -> pa.Table:
+    """The nodes below one leaf of the crown, grown from that leaf's rows."""
+    level, binned = Level.of_roots(Rules(UNPRUNED_DEPTH), bins.width, bins.count), bins.apply(examples["features"])
+    marks, rows = level.mark(binned, examples["label"].to_numpy()), np.arange(len(examples))
+    slots = np.zeros_like(rows)
+    while len(rows):
+        parents = level.open[slots]
+        level = level.deeper(level.best_splits(*level.count(marks, rows, np.arange(len(level.open)), slots)))
+        slots = level.slot_of[level.trees.step(binned, rows, parents)]
+        rows, slots = rows[slots >= 0], slots[slots >= 0]
+    nodes = level.trees.to_table()
+    return nodes.append_column("branch", pa.repeat(examples["branch"][0], len(nodes)))
+
+
 @dataclass(frozen=True)
 class UnprunedTree:
     """A Gini tree grown until its leaves are pure, which makes it about as large as its training data.
@@ -91,7 +110,7 @@ class UnprunedTree:
     """
 
     bins: Bins
-    crown: Tree
+    crown: Trees
     branches: DataFrame
 
     @classmethod
@@ -99,30 +118,28 @@ class UnprunedTree:
         spark, bins = examples.sparkSession, Bins.fit(examples, TREE_BINS)
         tasks = task_count(spark, bins.rows, MIN_BRANCH_ROWS, MAX_BRANCH_ROWS // 2)
         branch_rows = 2 * bins.rows // max(tasks, 2)
-        (crown,) = grow_trees(examples, key, {"label": 2}, bins, Rules(UNPRUNED_DEPTH, min_split=branch_rows))
-        grower = Grower(Rules(UNPRUNED_DEPTH), bins.width, bins.count)
-
-        def finish(rows: pa.Table) -> pa.Table:
-            root, labels = Tree.root(rows["number"][0].as_py(), 2, bins.count), rows["label"].to_numpy()
-            return Tree.to_table([grower.finish(root, bins.apply(rows["features"]), labels, labels)])
+        crown = grow_trees(examples, key, bins, Rules(UNPRUNED_DEPTH, min_split=branch_rows))
 
         # A crown leaf that is still large is pure or holds copies of one point; it needs no branch.
         unfinished = np.flatnonzero((crown.counts.sum(axis=1) < branch_rows) & crown.counts.all(axis=1))
-        task_of = small_frame(spark, enumerate(unfinished.tolist()), "task int, number int")
-        routed = examples.select(_branch_of(spark, bins, crown).alias("number"), "label", "features")
-        grouped = routed.join(task_of, "number").repartitionById(max(1, len(unfinished)), "task").groupBy("task")
-        return cls(bins, crown, materialize(grouped.applyInArrow(finish, TREE_SCHEMA)))
+        task_of = small_frame(spark, enumerate(unfinished.tolist()), "task int, branch int")
+        routed = examples.select(_branch_of(spark, bins, crown).alias("branch"), "label", "features")
+        grouped = routed.join(task_of, "branch").repartitionById(max(1, len(unfinished)), "task").groupBy("task")
+        nodes = grouped.applyInArrow(lambda rows: _grow_branch(bins, rows), f"{NODES_SCHEMA}, branch int")
+        return cls(bins, crown, materialize(nodes))
 
     def predict(self, df: DataFrame) -> DataFrame:
         """Add the `probability` of label 1: its share of the training rows in the row's leaf."""
         bins, crown_shares = self.bins, df.sparkSession.sparkContext.broadcast(self.crown.shares()[:, 1])
 
-        def descend(rows: pa.Table, branch: pa.Table) -> pa.Table:
-            shares = np.full(len(rows), crown_shares.value[rows["number"][0].as_py()])
-            for tree in Tree.from_table(branch):
-                shares = tree.shares()[tree.leaves(bins.apply(rows["features"])), 1]
-            return rows.drop_columns("number").append_column("probability", pa.array(shares))
+        def descend(rows: pa.Table, nodes: pa.Table) -> pa.Table:
+            if len(nodes):
+                branch = Trees.from_table(nodes)
+                shares = branch.shares()[branch.leaves(bins.apply(rows["features"])), 1]
+            else:
+                shares = np.full(len(rows), crown_shares.value[rows["branch"][0].as_py()])
+            return rows.drop_columns("branch").append_column("probability", pa.array(shares))
 
-        routed = materialize(df.withColumn("number", _branch_of(df.sparkSession, bins, self.crown)))
+        routed = materialize(df.withColumn("branch", _branch_of(df.sparkSession, bins, self.crown)))
         schema = StructType(list(df.schema.toNullable())).add("probability", "double")
-        return cogroup_in_shards(routed, self.branches, "number", MAX_BRANCH_ROWS, descend, schema)
+        return cogroup_in_shards(routed, self.branches, "branch", MAX_BRANCH_ROWS, descend, schema)

@@ -1,0 +1,189 @@
+"""One level of tree growth: count rows per candidate cut, choose the best cuts, add the children.
+
+The counts of disjoint sets of rows add up, which is what lets Spark grow trees from rows that never
+leave their partitions.
+"""
+
+import math
+from dataclasses import dataclass, replace
+from functools import cached_property
+
+import numpy as np
+import pyarrow as pa
+
+from clinmart.functions import SEED
+from clinmart.models.tree import Trees
+from clinmart.operators.batches import to_lists, to_matrix
+
+SPLITS_SCHEMA = "slot bigint, divides boolean, feature bigint, cut bigint, below array<double>, above array<double>"
+
+
+@dataclass(frozen=True)
+class Rules:
+    """How a tree grows. With `randomized`, it sees a bootstrap sample and a random few features per node."""
+
+    max_depth: int
+    impurity: str = "gini"
+    min_split: int = 2
+    min_leaf: int = 1
+    randomized: bool = False
+    seed: int = SEED
+
+    def __post_init__(self):
+        if self.impurity not in ("gini", "entropy") or self.max_depth < 1:
+            raise ValueError("impurity must be gini or entropy, and max_depth at least 1")
+
+    def purity(self, counts: np.ndarray) -> np.ndarray:
+        """Per column of class counts, rows times negative impurity, up to a term that all cuts of a node share."""
+        rows = counts.sum(axis=0)
+        if self.impurity == "gini":
+            purity = np.einsum("ij,ij->j", counts, counts) / rows.clip(1)
+        else:
+            purity = (counts * np.log(counts.clip(1) / rows.clip(1))).sum(axis=0)
+        return np.where(rows < self.min_leaf, -np.inf, purity)
+
+    def may_split(self, counts: np.ndarray) -> np.ndarray:
+        """Per line of class counts, whether the node is large enough and not yet pure."""
+        rows = counts.sum(axis=1)
+        return (rows >= self.min_split) & (counts.max(axis=1) < rows)
+
+
+def tally(cells: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells in ascending order, with their summed weights, which must be positive."""
+    if cells.max(initial=0) < 8 * len(cells):
+        sums = np.bincount(cells, weights)
+        distinct = np.flatnonzero(sums > 0)
+        return distinct, sums[distinct]
+    if weights is None:
+        return np.unique(cells, return_counts=True)
+    distinct, positions = np.unique(cells, return_inverse=True)
+    return distinct, np.bincount(positions, weights)
+
+
+def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal values starts, and its length."""
+    bounds = np.concatenate([[0], np.flatnonzero(ordered[1:] != ordered[:-1]) + 1, [len(ordered)]])
+    return bounds[:-1], np.diff(bounds)
+
+
+@dataclass(frozen=True)
+class Level:
+    """Trees on `width` features of up to `bins` bins, and their `open` leaves, which may split next.
+
+    A node's *slot* is its position in `open`; `owners` names each slot's tree, in ascending order.
+    Rows are counted in *cells*, numbered by slot, then offered feature, then bin, then class.
+    """
+
+    rules: Rules
+    width: int
+    bins: int
+    trees: Trees
+    open: np.ndarray
+    owners: np.ndarray
+    depth: int = 0
+
+    @classmethod
+    def of_roots(cls, rules: Rules, width: int, bins: int, classes: int = 2, trees: int = 1) -> "Level":
+        roots = np.arange(trees)
+        stumps = Trees(np.zeros_like(roots), np.full_like(roots, bins - 1), roots, np.zeros((trees, classes)))
+        return cls(rules, width, bins, stumps, roots, roots)
+
+    @property
+    def classes(self) -> int:
+        return self.trees.counts.shape[1]
+
+    @property
+    def cells_per_slot(self) -> int:
+        return len(self.offers) * self.bins * self.classes
+
+    @cached_property
+    def offers(self) -> np.ndarray:
+        """The features that the open nodes may split on, with one column per slot."""
+        if not self.rules.randomized:
+            return np.repeat(np.arange(self.width)[:, None], len(self.open), axis=1)
+        draws = np.random.default_rng([self.rules.seed, self.depth]).random((self.width, len(self.open)))
+        return draws.argsort(axis=0)[: math.isqrt(self.width)]
+
+    @cached_property
+    def slot_of(self) -> np.ndarray:
+        """Each node's slot, or -1 if it is not open."""
+        slots = np.full_like(self.trees.left, -1)
+        slots[self.open] = np.arange(len(self.open))
+        return slots
+
+    def mark(self, binned: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """Each row's bin and class as one number per feature, which is what `count` reads."""
+        return binned.astype(np.int32) * self.classes + labels
+
+    def count(
+        self,
+        marks: np.ndarray,
+        rows: np.ndarray,
+        slots: np.ndarray,
+        paths: np.ndarray,
+        weights: np.ndarray | None = None,
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The `tally` of the chosen rows, of which the i-th lies in `slots[paths[i]]`; slot -1 is left out."""
+        end = slots.max() + 1
+        slots = np.where(slots < 0, end, slots)
+        first = slots.min()
+        offer_starts = np.arange(len(self.offers))[:, None] * self.bins * self.classes
+        places = (self.offers.take(slots, axis=1, mode="clip") * marks.shape[1]).take(paths, axis=1)
+        places += rows
+        cells = ((slots - first) * self.cells_per_slot + offer_starts).take(paths, axis=1)
+        cells += marks.take(places)
+        cells, sums = tally(cells.ravel(), None if weights is None else np.tile(weights, len(cells)))
+        is_open = slice(np.searchsorted(cells, (end - first) * self.cells_per_slot))
+        return cells[is_open] + first * self.cells_per_slot, sums[is_open]
+
+    def best_splits(self, cells: np.ndarray, sums: np.ndarray) -> pa.Table:
+        """The best cut of each slot in a tally of all its rows. The first feature and lowest cut win a tie."""
+        candidates, labels = np.divmod(cells, self.classes)
+        starts, sizes = _runs(candidates)
+        counts = np.zeros((self.classes, len(starts)))
+        counts[labels, np.repeat(np.arange(len(starts)), sizes)] = sums
+        offers, bins = np.divmod(candidates[starts], self.bins)
+
+        # Every non-empty bin is a candidate cut, with the counts up to it below and the rest above.
+        starts, sizes = _runs(offers)
+        running = counts.cumsum(axis=1)
+        below = running - np.repeat(running[:, starts] - counts[:, starts], sizes, axis=1)
+        above = np.repeat(running[:, starts + sizes - 1], sizes, axis=1) - running
+        scores = self.rules.purity(below) + self.rules.purity(above)
+
+        starts, sizes = _runs(offers // len(self.offers))
+        winners = np.flatnonzero(scores == np.repeat(np.maximum.reduceat(scores, starts), sizes))
+        best = winners[np.searchsorted(winners, starts)]
+        slots, chosen = np.divmod(offers[best], len(self.offers))
+        below, above = below[:, best].T, above[:, best].T
+        return pa.table(
+            {
+                "slot": slots,
+                "divides": np.isfinite(scores[best]) & self.rules.may_split(below + above),
+                "feature": self.offers[chosen, slots],
+                "cut": (bins[best] + bins.take(best + 1, mode="clip") - 1) // 2,
+                "below": to_lists(below),
+                "above": to_lists(above),
+            }
+        )
+
+    def deeper(self, splits: pa.Table) -> "Level":
+        """The next level, given the `best_splits` of all slots."""
+        splits = splits.sort_by("slot")
+        slots, divides = splits["slot"].to_numpy(), splits["divides"].to_numpy()
+        below, above = (to_matrix(splits[side], self.classes) for side in ("below", "above"))
+        child_counts = np.hstack([below, above])[divides].reshape(-1, self.classes)
+        parents, children = self.open[slots[divides]], len(self.trees.left) + np.arange(len(child_counts))
+        trees = Trees(
+            np.append(self.trees.feature, np.zeros_like(children)),
+            np.append(self.trees.cut, np.full_like(children, self.bins - 1)),
+            np.append(self.trees.left, children),
+            np.vstack([self.trees.counts, child_counts]),
+        )
+        trees.counts[self.open[slots]] = below + above
+        trees.feature[parents] = splits["feature"].to_numpy()[divides]
+        trees.cut[parents] = splits["cut"].to_numpy()[divides]
+        trees.left[parents] = children[::2]
+        is_open = self.rules.may_split(child_counts) & (self.depth + 1 < self.rules.max_depth)
+        owners = np.repeat(self.owners[slots[divides]], 2)
+        return replace(self, trees=trees, open=children[is_open], owners=owners[is_open], depth=self.depth + 1)

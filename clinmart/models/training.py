@@ -1,134 +1,150 @@
-"""Growing many trees on Spark at once.
+"""Growing any number of trees on Spark, all of them one level per scan.
 
-Rows are binned and packed into blocks of a few bytes per row. Trees then grow level by level: each
-partition counts its rows per node, bin and class, the counts are shuffled by tree and summed, and
-the best splits come back. Only counts and trees move, however many rows there are.
+Each partition counts its own rows per open node, feature, bin and class. The counts are shuffled by
+ranges of nodes and summed, and only the best cut of each node comes back. No task sees rows other
+than its own, and the trees do not depend on the partitioning, as all randomness comes from hashes
+of the row keys.
 
-For a forest on few rows the counts would outweigh the rows, so below a checked size the blocks are
-copied to each task instead and the trees are divided among the tasks. Both ways give the same trees,
-as all randomness comes from hashes of the row keys and tree numbers.
+MLlib's learners work the same way, but draw their samples and thresholds per partition, so that a
+refit on the same rows can give another model, and they are too slow for forests of 1000 trees.
 """
 
 import math
-from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinmart.functions import seeded_hash
 from clinmart.models.bins import Bins
-from clinmart.models.tree import TREE_SCHEMA, Grower, Rules, Tree, tally
-from clinmart.operators.batches import to_matrix
+from clinmart.models.splits import SPLITS_SCHEMA, Level, Rules, tally
+from clinmart.models.tree import RowSets, Trees
+from clinmart.operators.batches import rebatch
 from clinmart.sources.scratch import ship_package
 
-MAX_COPIED_ROWS = 500_000
+MIN_TASK_ROWS = 12_000
+BLOCK_ROWS = 60_000
+
+# A task that sums counts takes this many cells, from at most this many partitions.
+RANGE_CELLS = 1 << 17
 MERGE_FAN_IN = 64
 
-_BLOCK = "binned binary, labels binary, hashes binary"
-_COUNTS = "number bigint, part bigint, keys array<bigint>, sums array<double>"
+# A task sums the counts that it holds for a range once it has this many sets of them.
+_HELD_TALLIES = 4
+
+_BLOCKS_SCHEMA = "binned binary, labels binary, hashes binary"
+_COUNTS_SCHEMA = "first_cell bigint, part bigint, offsets binary, sums binary"
+
+# A row's weight in a bootstrap sample is Poisson with mean 1; this maps 16 random bits to it.
+_POISSON_STEPS = np.cumsum([math.exp(-1) / math.factorial(weight) for weight in range(12)])
+_POISSON = np.searchsorted(_POISSON_STEPS, np.arange(1 << 16) / (1 << 16)).astype(np.uint8)
+
+Tally = tuple[np.ndarray, np.ndarray]
+
+
+def bootstrap_hash(key: str, seed: int) -> Column:
+    """The source of a row's weights. Hashing twice keeps it independent of a split made with the same seed."""
+    return seeded_hash(seeded_hash(F.col(key), seed), seed)
 
 
-def _counts_row(number: int, part: int, keys: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"number": [number], "part": [part], "keys": [keys], "sums": [sums]})
+def bootstrap_weights(hashes: np.ndarray, trees: int, seed: int) -> Iterator[np.ndarray]:
+    """Per tree, how often its bootstrap sample holds each row."""
+    for multiplier in np.random.default_rng(seed).integers(1 << 64, size=trees, dtype=np.uint64) | 1:
+        yield _POISSON.take((hashes * multiplier >> 48).view(np.int64))
 
 
-def _summed(counts: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return tally(*(counts[name].combine_chunks().flatten().to_numpy() for name in ("keys", "sums")))
+def _pack(bins: Bins, block_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Bin the rows once, and keep them as blocks that the later scans need not decode row by row."""
+    for rows in rebatch(batches, block_rows):
+        block = {"binned": bins.apply(rows["features"]), "labels": rows["label"], "hashes": rows["hash"]}
+        yield pa.record_batch({name: [np.asarray(values).tobytes()] for name, values in block.items()})
 
 
-def _merge(counts: pa.Table) -> pa.Table:
-    return pa.table(_counts_row(counts["number"][0].as_py(), counts["part"][0].as_py(), *_summed(counts)))
+def _count_block(level: Level, block: dict[str, bytes]) -> Iterator[Tally]:
+    binned = np.frombuffer(block["binned"], np.int16).reshape(level.width, -1)
+    marks = level.mark(binned, np.frombuffer(block["labels"], np.int16))
+    if not level.rules.randomized:
+        yield level.count(marks, np.arange(binned.shape[1]), level.slot_of, level.trees.leaves(binned))
+        return
+    row_sets, growing = RowSets(binned, level.bins), set(level.owners.tolist())
+    samples = bootstrap_weights(np.frombuffer(block["hashes"], np.uint64), len(level.trees), level.rules.seed)
+    for tree, weights in enumerate(samples):
+        if tree in growing:
+            leaves, paths = row_sets.route(level.trees, tree)
+            drawn = np.flatnonzero(weights > 0)
+            yield level.count(marks, drawn, level.slot_of[leaves], paths.take(drawn), weights.take(drawn))
 
 
-@dataclass(frozen=True)
-class _Job:
-    """What tasks need to know. Tree n learns the label column n modulo `targets`."""
+def _added(tallies: list[Tally]) -> Tally:
+    return tallies[0] if len(tallies) == 1 else tally(*map(np.concatenate, zip(*tallies)))
 
-    bins: Bins
-    grower: Grower
-    targets: int
 
-    def pack(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            arrays = {
-                "binned": self.bins.apply(batch["features"]),
-                "labels": to_matrix(batch["labels"], self.targets).astype(np.int16),
-                "hashes": batch["hash"].to_numpy(),
-            }
-            yield pa.record_batch({name: [array.tobytes()] for name, array in arrays.items()})
+def _to_row(first_cell: int, part: int, offsets: np.ndarray, sums: np.ndarray) -> pa.RecordBatch:
+    """A range's tally as one shuffled row, with its sums in the narrowest type that holds them."""
+    narrow = sums.astype(np.min_scalar_type(int(sums.max())))
+    values = (first_cell, part, offsets.astype(np.int32).tobytes(), narrow.tobytes())
+    return pa.record_batch([[value] for value in values], ["first_cell", "part", "offsets", "sums"])
 
-    def _unpack(self, blocks: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        def joined(name: str, kind: type) -> np.ndarray:
-            return np.frombuffer(b"".join(blocks[name].to_pylist()), kind)
 
-        labels = joined("labels", np.int16).reshape(-1, self.targets).T.astype(np.intp, order="C")
-        return joined("binned", np.int16).reshape(-1, self.bins.width), labels, joined("hashes", np.uint64)
+def _from_rows(counts: pa.Table) -> Tally:
+    """The summed tally in the rows of one range."""
+    tallies = []
+    for row in counts.to_pylist():
+        offsets = np.frombuffer(row["offsets"], np.int32).astype(np.intp)
+        tallies.append((offsets, np.frombuffer(row["sums"], f"u{len(row['sums']) // len(offsets)}")))
+    return _added(tallies)
 
-    def finish_share(self, roots: list[Tree], tasks: int, blocks: pa.Table) -> pa.Table:
-        binned, labels, hashes = self._unpack(blocks)
-        task = blocks["task"][0].as_py()
-        share = roots[len(roots) * task // tasks : len(roots) * (task + 1) // tasks]
-        return Tree.to_table([self.grower.finish(t, binned, labels[t.number % self.targets], hashes) for t in share])
 
-    def count(self, growing: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            binned, labels, hashes = self._unpack(batch)
-            for tree in growing.value.values():
-                rows, weights = self.grower.sample(tree, hashes)
-                starts, nodes = rows * self.bins.width, tree.leaves(binned, rows)
-                own_labels = labels[tree.number % self.targets, rows]
-                counted = self.grower.count(tree, binned.ravel(), starts, nodes, own_labels, weights)
-                yield _counts_row(tree.number, TaskContext.get().partitionId(), *counted)
+def _count_partition(shared: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row of counts for each range of slots that has rows in this partition."""
+    level, held = shared.value, {}
+    span = level.cells_per_slot * max(1, RANGE_CELLS // level.cells_per_slot)
+    for block in (block for batch in batches for block in batch.to_pylist()):
+        cells, sums = map(np.concatenate, zip(*_count_block(level, block)))
+        cuts = np.flatnonzero(np.diff(cells // span)) + 1
+        for range_cells, range_sums in zip(np.split(cells, cuts), np.split(sums, cuts)) if len(cells) else ():
+            first_cell = int(range_cells[0]) // span * span
+            tallies = [*held.get(first_cell, []), (range_cells - first_cell, range_sums)]
+            held[first_cell] = tallies if len(tallies) < _HELD_TALLIES else [_added(tallies)]
+    for first_cell, tallies in held.items():
+        yield _to_row(first_cell, TaskContext.get().partitionId(), *_added(tallies))
 
-    def split(self, growing: Broadcast, counts: pa.Table) -> pa.Table:
-        return Tree.to_table([self.grower.split(growing.value[counts["number"][0].as_py()], *_summed(counts))])
 
+def _merge_range(counts: pa.Table) -> pa.Table:
+    return pa.table(_to_row(counts["first_cell"][0].as_py(), counts["part"][0].as_py(), *_from_rows(counts)))
 
-def _grow_by_tree(blocks: DataFrame, job: _Job, roots: list[Tree]) -> list[Tree]:
-    tasks = min(len(roots), blocks.sparkSession.sparkContext.defaultParallelism)
-    copies = blocks.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1)))).repartitionById(tasks, "task")
-    grown = copies.groupBy("task").applyInArrow(lambda share: job.finish_share(roots, tasks, share), TREE_SCHEMA)
-    return Tree.from_table(grown.toArrow())
 
+def _next_level(blocks: DataFrame, partitions: int, level: Level) -> Level:
+    shared = blocks.sparkSession.sparkContext.broadcast(level)
 
-def _grow_one_level(blocks: DataFrame, job: _Job, trees: dict[int, Tree], partitions: int) -> list[Tree]:
-    context = blocks.sparkSession.sparkContext
-    growing = context.broadcast(trees)
-    counts = blocks.mapInArrow(partial(job.count, growing), _COUNTS)
+    def split_range(counts: pa.Table) -> pa.Table:
+        offsets, sums = _from_rows(counts)
+        return shared.value.best_splits(offsets + counts["first_cell"][0].as_py(), sums)
+
+    counts = blocks.mapInArrow(partial(_count_partition, shared), _COUNTS_SCHEMA)
     while (partitions := math.ceil(partitions / MERGE_FAN_IN)) > 1:
         regrouped = counts.withColumn("part", F.col("part") % partitions)
-        counts = regrouped.groupBy("number", "part").applyInArrow(_merge, _COUNTS)
-    by_tree = counts.repartition(min(len(trees), context.defaultParallelism), "number").groupBy("number")
-    grown = by_tree.applyInArrow(lambda counted: job.split(growing, counted), TREE_SCHEMA).toArrow()
-    growing.unpersist()
-    return Tree.from_table(grown)
+        counts = regrouped.groupBy("first_cell", "part").applyInArrow(_merge_range, _COUNTS_SCHEMA)
+    splits = counts.groupBy("first_cell").applyInArrow(split_range, SPLITS_SCHEMA).toArrow()
+    shared.unpersist()
+    return level.deeper(splits)
 
 
-def _grow_by_level(blocks: DataFrame, job: _Job, roots: list[Tree]) -> list[Tree]:
-    trees = {tree.number: tree for tree in roots}
-    partitions = blocks.persist().rdd.getNumPartitions()
+def grow_trees(examples: DataFrame, key: str, bins: Bins, rules: Rules, classes: int = 2, trees: int = 1) -> Trees:
+    """Grow trees that predict `label`, a number below `classes`, from `features`."""
+    ship_package(examples.sparkSession)
+    rows = examples.select("features", F.col("label").cast("smallint"), bootstrap_hash(key, rules.seed).alias("hash"))
+    # In a smaller partition the counts would outweigh the rows.
+    rows = rows.coalesce(math.ceil(bins.rows / MIN_TASK_ROWS))
+    blocks = rows.mapInArrow(partial(_pack, bins, BLOCK_ROWS), _BLOCKS_SCHEMA).persist()
     try:
-        while growing := {number: tree for number, tree in trees.items() if len(tree.open)}:
-            trees |= {tree.number: tree for tree in _grow_one_level(blocks, job, growing, partitions)}
+        level, partitions = Level.of_roots(rules, bins.width, bins.count, classes, trees), blocks.rdd.getNumPartitions()
+        while len(level.open):
+            level = _next_level(blocks, partitions, level)
+        return level.trees
     finally:
         blocks.unpersist()
-    return list(trees.values())
-
-
-def grow_trees(
-    examples: DataFrame, key: str, classes: Mapping[str, int], bins: Bins, rules: Rules, per_label: int = 1
-) -> list[Tree]:
-    """Grow `per_label` trees for each label column of `classes`, which gives its number of classes."""
-    ship_package(examples.sparkSession)
-    job = _Job(bins, Grower(rules, bins.width, bins.count), len(classes))
-    roots = [Tree.root(number, size, bins.count) for number, size in enumerate([*classes.values()] * per_label)]
-    # Hashing twice keeps the bootstrap independent of a split made with the same seed.
-    row_hash = seeded_hash(seeded_hash(F.col(key), rules.seed), rules.seed)
-    rows = examples.select("features", F.array(*classes).alias("labels"), row_hash.alias("hash"))
-    grow = _grow_by_tree if len(roots) > 1 and bins.rows <= MAX_COPIED_ROWS else _grow_by_level
-    return grow(rows.mapInArrow(job.pack, _BLOCK), job, roots)

@@ -1,217 +1,77 @@
-"""One decision tree over binned features, grown a level at a time from class counts.
+"""Decision trees over binned features, held as arrays of nodes."""
 
-The counts of disjoint sets of rows add up, which is what lets Spark grow a tree from rows that
-never leave their partitions.
-"""
-
-import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
-from clinmart.functions import SEED
-
-TREE_SCHEMA = (
-    "number int, depth int, open array<int>, feature array<int>, cut array<int>, left array<int>, counts array<double>"
-)
+from clinmart.operators.batches import to_lists, to_matrix
 
-# A row's weight in a bootstrap sample is Poisson with mean 1; this maps 16 random bits to it.
-_POISSON = np.searchsorted(np.cumsum([math.exp(-1) / math.factorial(n) for n in range(12)]), np.arange(65536) / 65536)
+NODES_SCHEMA = "node bigint, feature bigint, cut bigint, left bigint, counts array<double>"
 
 
 @dataclass(frozen=True)
-class Rules:
-    """How a tree grows. With `randomized`, it sees a bootstrap sample and a random few features per node."""
-
-    max_depth: int
-    impurity: str = "gini"
-    min_split: int = 2
-    min_leaf: int = 1
-    randomized: bool = False
-    seed: int = SEED
-
-    def __post_init__(self):
-        if self.impurity not in ("gini", "entropy") or self.max_depth < 1:
-            raise ValueError("impurity must be gini or entropy, and max_depth at least 1")
-
-    def purity(self, counts: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Rows times negative impurity, up to a term that all splits of a node share."""
-        if self.impurity == "gini":
-            return np.einsum("ij,ij->j", counts, counts) / rows.clip(1)
-        return (counts * np.log(counts.clip(1) / rows.clip(1))).sum(axis=0)
-
-
-def tally(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in ascending order, with their summed weights."""
-    if keys.max(initial=0) < 8 * len(keys):
-        sums = np.bincount(keys, weights)
-        distinct = np.flatnonzero(sums > 0)
-        return distinct, sums[distinct]
-    distinct, positions = np.unique(keys, return_inverse=True)
-    return distinct, np.bincount(positions, weights).astype(float)
-
-
-@dataclass
-class Tree:
-    """Node i sends a row to `left[i]` if its bin of `feature[i]` is at most `cut[i]`, else to `left[i] + 1`.
-
-    A leaf leads to itself. `counts` has each node's training weight per class, and `open` lists the
-    leaves that the next level may split.
+class Trees:
+    """One or more trees, whose roots are the first nodes.
+
+    Node i sends a row to `left[i]` if its bin of `feature[i]` is at most `cut[i]`, else to `left[i] + 1`.
+    A leaf leads to itself. `counts` has each node's training weight per class.
     """
 
-    number: int
-    depth: int
-    open: np.ndarray
     feature: np.ndarray
     cut: np.ndarray
     left: np.ndarray
     counts: np.ndarray
 
-    @classmethod
-    def root(cls, number: int, classes: int, bins: int) -> "Tree":
-        return cls(number, 0, np.array([0]), np.array([0]), np.array([bins - 1]), np.array([0]), np.zeros((1, classes)))
+    def __len__(self) -> int:
+        inner_nodes = np.count_nonzero(self.left != np.arange(len(self.left)))
+        return len(self.left) - 2 * inner_nodes
 
-    @staticmethod
-    def to_table(trees: list["Tree"]) -> pa.Table:
-        columns = {name: pa.array([getattr(tree, name) for tree in trees], pa.int32()) for name in ("number", "depth")}
-        for name in ("open", "feature", "cut", "left", "counts"):
-            kind = pa.list_(pa.float64() if name == "counts" else pa.int32())
-            columns[name] = pa.array([getattr(tree, name).ravel() for tree in trees]).cast(kind)
-        return pa.table(columns)
+    def to_table(self) -> pa.Table:
+        links = {"node": np.arange(len(self.left)), "feature": self.feature, "cut": self.cut, "left": self.left}
+        return pa.table({**links, "counts": to_lists(self.counts)})
 
     @classmethod
-    def from_table(cls, table: pa.Table) -> list["Tree"]:
-        trees = []
-        for row in range(len(table)):
-            links = [table[name][row].values.to_numpy().astype(np.intp) for name in ("open", "feature", "cut", "left")]
-            counts = table["counts"][row].values.to_numpy().reshape(len(links[-1]), -1)
-            trees.append(cls(table["number"][row].as_py(), table["depth"][row].as_py(), *links, counts))
-        return sorted(trees, key=lambda tree: tree.number)
+    def from_table(cls, nodes: pa.Table) -> "Trees":
+        nodes = nodes.sort_by("node")
+        counts = to_matrix(nodes["counts"], len(nodes["counts"][0]))
+        return cls(*(nodes[name].to_numpy() for name in ("feature", "cut", "left")), counts)
 
     def shares(self) -> np.ndarray:
         """Each node's class shares."""
         return self.counts / self.counts.sum(axis=1, keepdims=True).clip(1)
 
-    def step(self, cells: np.ndarray, starts: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """Move rows one level down. A row's bins begin at its entry of `starts` in the flat `cells`."""
-        return self.left.take(nodes) + (cells.take(starts + self.feature.take(nodes)) > self.cut.take(nodes))
+    def step(self, binned: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Move the chosen rows from their nodes one level down."""
+        return self.left[nodes] + (binned[self.feature[nodes], rows] > self.cut[nodes])
 
-    def leaves(self, binned: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
-        """The leaf of each row, or of the chosen rows."""
-        starts = (np.arange(len(binned)) if rows is None else rows) * binned.shape[1]
-        nodes = np.zeros(len(starts), np.intp)
-        for _ in range(self.depth):
-            nodes = self.step(binned.ravel(), starts, nodes)
+    def leaves(self, binned: np.ndarray, root: int = 0) -> np.ndarray:
+        """The leaf of each row in one tree."""
+        rows = np.arange(binned.shape[1])
+        nodes = np.full_like(rows, root)
+        while len(rows := rows[self.left[nodes[rows]] != nodes[rows]]):
+            nodes[rows] = self.step(binned, rows, nodes[rows])
         return nodes
 
 
-@dataclass(frozen=True)
-class Grower:
-    """Applies `rules` to rows of `width` features with up to `bins` bins each."""
-
-    rules: Rules
-    width: int
-    bins: int
-
-    def sample(self, tree: Tree, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows that a tree learns from, and their weights; they depend on each row's hash alone."""
-        if not self.rules.randomized:
-            return np.arange(len(hashes)), np.ones(len(hashes))
-        multiplier = np.random.default_rng([self.rules.seed, tree.number]).integers(1 << 64, dtype=np.uint64) | 1
-        weights = _POISSON.take((hashes * multiplier >> 48).astype(np.intp))
-        rows = np.flatnonzero(weights > 0)
-        return rows, weights[rows].astype(float)
-
-    def _offers(self, tree: Tree) -> np.ndarray:
-        """The features that each open node may split on."""
-        if not self.rules.randomized:
-            return np.tile(np.arange(self.width), (len(tree.open), 1))
-        random = np.random.default_rng([self.rules.seed, tree.number, tree.depth + 1])
-        return random.random((len(tree.open), self.width)).argsort(axis=1)[:, : math.isqrt(self.width)]
-
-    def count(
-        self, tree: Tree, cells: np.ndarray, starts: np.ndarray, nodes: np.ndarray, labels: np.ndarray, weights: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The rows' weight per open node, offered feature, bin and class, under keys in that order."""
-        offers, classes = self._offers(tree), tree.counts.shape[1]
-        stride = offers.shape[1] * self.bins * classes
-        slots = np.full(len(tree.left), len(offers))
-        slots[tree.open] = np.arange(len(offers))
-        first_keys = (slots * stride).take(nodes) + labels
-        keys = np.empty((offers.shape[1], len(nodes)), np.intp)
-        for offer, features in enumerate(offers.take(slots, axis=0, mode="clip").T):
-            keys[offer] = cells.take(starts + features.take(nodes))
-            keys[offer] += offer * self.bins
-        keys *= classes
-        keys += first_keys
-        keys, sums = tally(keys.ravel(), np.tile(weights, len(keys)))
-        closed_from = np.searchsorted(keys, len(offers) * stride)
-        return keys[:closed_from], sums[:closed_from]
-
-    def split(self, tree: Tree, keys: np.ndarray, sums: np.ndarray) -> Tree:
-        """The tree one level deeper, given the `count` of all its rows."""
-        if not len(keys):
-            return Tree(tree.number, tree.depth, tree.open[:0], tree.feature, tree.cut, tree.left, tree.counts)
-        offers, classes = self._offers(tree), tree.counts.shape[1]
-        cell = keys // classes
-        cell_starts, cell_sizes = _runs(cell)
-        counts = np.zeros((classes, len(cell_starts)))
-        counts[keys - cell * classes, np.repeat(np.arange(len(cell_starts)), cell_sizes)] = sums
-        offer = cell[cell_starts] // self.bins
-        bin_of = cell[cell_starts] - offer * self.bins
-
-        # Every non-empty bin is a candidate cut, with the counts up to it below and the rest above.
-        offer_starts, offer_sizes = _runs(offer)
-        running = counts.cumsum(axis=1)
-        below = running - np.repeat(running[:, offer_starts] - counts[:, offer_starts], offer_sizes, axis=1)
-        above = np.repeat(running[:, offer_starts + offer_sizes - 1], offer_sizes, axis=1) - running
-        rows_below, rows_above = below.sum(axis=0), above.sum(axis=0)
-        score = self.rules.purity(below, rows_below) + self.rules.purity(above, rows_above)
-        score[np.minimum(rows_below, rows_above) < self.rules.min_leaf] = -np.inf
-
-        node_starts, node_sizes = _runs(offer // offers.shape[1])
-        top = np.maximum.reduceat(score, node_starts)
-        ties = np.flatnonzero(score == np.repeat(top, node_sizes))
-        totals = (below[:, node_starts] + above[:, node_starts]).T
-        divides = (top > -np.inf) & self._worth_splitting(totals)
-        best, parents = ties[np.searchsorted(ties, node_starts)][divides], tree.open[divides]
-
-        children = len(tree.left) + np.arange(2 * len(best))
-        child_counts = np.hstack([below[:, best].T, above[:, best].T]).reshape(-1, classes)
-        grown = Tree(
-            tree.number,
-            tree.depth + bool(len(best)),
-            children[self._worth_splitting(child_counts) & (tree.depth + 1 < self.rules.max_depth)],
-            np.append(tree.feature, np.zeros_like(children)),
-            np.append(tree.cut, np.full_like(children, self.bins - 1)),
-            np.append(tree.left, children),
-            np.vstack([tree.counts, child_counts]),
-        )
-        grown.counts[tree.open] = totals
-        grown.feature[parents], grown.left[parents] = offers.ravel()[offer[best]], children[::2]
-        grown.cut[parents] = (bin_of[best] + bin_of[best + 1] - 1) // 2
-        return grown
-
-    def _worth_splitting(self, counts: np.ndarray) -> np.ndarray:
-        rows = counts.sum(axis=1)
-        return (rows >= self.rules.min_split) & (counts.max(axis=1) < rows)
-
-    def finish(self, tree: Tree, binned: np.ndarray, labels: np.ndarray, hashes: np.ndarray) -> Tree:
-        """Grow a root to its full depth from rows that are all at hand."""
-        rows, weights = self.sample(tree, hashes)
-        cells, starts, labels, nodes = binned.ravel(), rows * self.width, labels[rows], np.zeros(len(rows), np.intp)
-        while len(tree.open):
-            tree = self.split(tree, *self.count(tree, cells, starts, nodes, labels, weights))
-            if len(tree.open):
-                nodes = tree.step(cells, starts, nodes)
-                if tree.counts[tree.open].sum() < 0.7 * weights.sum():
-                    active = np.isin(nodes, tree.open)
-                    starts, nodes, labels, weights = starts[active], nodes[active], labels[active], weights[active]
-        return tree
-
-
-def _runs(ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each run of equal values starts, and its length."""
-    bounds = np.concatenate([[0], np.flatnonzero(ordered[1:] != ordered[:-1]) + 1, [len(ordered)]])
-    return bounds[:-1], bounds[1:] - bounds[:-1]
+class RowSets:
+    """A batch of rows as bit sets, which move down many shallow trees 64 rows to a machine word."""
+
+    MAX_DEPTH = 16
+
+    def __init__(self, binned: np.ndarray, bins: int):
+        self._rows = binned.shape[1]
+        padded = np.pad(binned, [(0, 0), (0, -self._rows % 64)])
+        cuts = np.arange(bins, dtype=binned.dtype)[:, None]
+        self._above_cut = np.stack([np.packbits(feature > cuts, axis=1) for feature in padded]).view(np.int64)
+
+    def route(self, trees: Trees, root: int) -> tuple[np.ndarray, np.ndarray]:
+        """The leaf at the end of every path, and each row's path, with one bit per right turn."""
+        nodes, paths = np.array([root]), np.zeros(self._rows, np.uint16)
+        reached = np.full((1, self._above_cut.shape[2]), -1)
+        while (is_inner := (left := trees.left[nodes]) != nodes).any():
+            right = reached & self._above_cut[trees.feature[nodes], trees.cut[nodes]]
+            turned = np.unpackbits(np.bitwise_or.reduce(right).view(np.uint8), count=self._rows)
+            paths |= turned * np.uint16(len(nodes))
+            nodes, reached = np.concatenate([left, left + is_inner]), np.concatenate([reached ^ right, right])
+        return nodes, paths.astype(np.intp)

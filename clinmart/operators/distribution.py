@@ -7,13 +7,15 @@ Spark's own `percentile` and `mode` would hold all distinct values of a column i
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinmart.operators.frames import join_null_safe, nan_to_null, small_frame, stack
+from clinmart.operators.frames import count_values, join_null_safe, nan_to_null, small_frame, stack
+from clinmart.operators.moments import column_extents
 from clinmart.operators.ranking import running_totals
-from clinmart.sources.scratch import materialize
+from clinmart.sources.scratch import materialize_counted
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 FENCE_FACTOR = 1.5
@@ -28,12 +30,6 @@ def stacked_numbers(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (
     return nan_to_null(stack(df, {name: F.col(name).cast("double") for name in columns}, by))
 
 
-def value_frequencies(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """A stored table with the `row_count` of each group, column and value, null included."""
-    cells = stacked_numbers(df, columns, by)
-    return materialize(cells.groupBy(*by, "column_name", "value").agg(F.count("*").alias("row_count")))
-
-
 def for_every_column(figures: DataFrame, columns: Sequence[str], counts: Sequence[str]) -> DataFrame:
     """Give a row to each column that has none, with 0 in `counts` and null elsewhere."""
     names = small_frame(figures.sparkSession, [(name,) for name in columns], "column_name string")
@@ -48,47 +44,66 @@ def _quantile(p: float) -> Column:
     return F.expr(f"IF({below} = {above}, {below}, {below} + ({above} - {below}) * max({position} % 1))")
 
 
-def summarize(frequencies: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Counts, mean, sample deviation, extremes, quartiles and mode per group and column.
-
-    The smallest value wins a tie for the mode.
-    """
-    group = [*by, "column_name"]
-    value = F.col("value")
-    rows = F.when(value.isNotNull(), F.col("row_count"))
-    ranked = running_totals(frequencies, group, "value", {"rows": rows, "mass": rows * value})
-    mean = F.try_divide("mass_total", "rows_total")
-    present = F.max("rows_total")
-    return ranked.groupBy(*group).agg(
-        F.sum("row_count").alias("total_rows"),
-        present.alias("present"),
-        F.max(mean).alias("mean"),
-        F.sqrt(F.try_divide(F.sum(rows * (value - mean) ** 2), present - 1)).alias("std"),
-        F.min(value).alias("min_value"),
-        *[_quantile(p).alias(name) for name, p in QUARTILES.items()],
-        F.max(value).alias("max_value"),
-        F.max_by(value, F.struct(rows, -value)).alias("mode"),
-        F.coalesce(F.max(rows), F.lit(0)).alias("mode_rows"),
-    )
+@dataclass(frozen=True)
+class Frequencies:
+    """A stored `table` of `size` rows with the `row_count` of each group, column and value, null included."""
+
+    table: DataFrame
+    size: int
+
+    @classmethod
+    def of(cls, df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> "Frequencies":
+        numbers = {name: F.expr(f"nanvl(double(`{name}`), NULL)") for name in columns}
+        return cls(*materialize_counted(count_values(df, numbers, by)))
+
+    def summary(self, by: Sequence[str] = ()) -> DataFrame:
+        """Counts, mean, sample deviation, extremes, quartiles and mode per group and column.
+
+        The smallest value wins a tie for the mode. All but the mode also hold for coarser groups
+        than those that were counted.
+        """
+        group = [*by, "column_name"]
+        value = F.col("value")
+        rows = F.when(value.isNotNull(), F.col("row_count"))
+        ranked = running_totals(self.table, self.size, group, "value", {"rows": rows, "mass": rows * value})
+        mean = F.try_divide("mass_total", "rows_total")
+        present = F.max("rows_total")
+        return ranked.groupBy(*group).agg(
+            F.sum("row_count").alias("total_rows"),
+            present.alias("present"),
+            F.max(mean).alias("mean"),
+            F.sqrt(F.try_divide(F.sum(rows * (value - mean) ** 2), present - 1)).alias("std"),
+            F.min(value).alias("min_value"),
+            *[_quantile(p).alias(name) for name, p in QUARTILES.items()],
+            F.max(value).alias("max_value"),
+            F.max_by(value, F.struct(rows, -value)).alias("mode"),
+            F.coalesce(F.max(rows), F.lit(0)).alias("mode_rows"),
+        )
 
 
 def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """`summarize` for whole columns: one row each, also if the table is empty."""
-    summary = summarize(value_frequencies(df, columns))
-    return for_every_column(summary, columns, ["total_rows", "present", "mode_rows"])
+    """`Frequencies.summary` for whole columns: one row each, also if the table is empty."""
+    return for_every_column(Frequencies.of(df, columns).summary(), columns, ["total_rows", "present", "mode_rows"])
 
 
 def describe_approx(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Exact count, mean and extremes with sketched quartiles, in one scan and fixed memory per group."""
-    quartiles = f"percentile_approx({{0}}, array{tuple(QUARTILES.values())}, {SKETCH_ACCURACY})"
-    figures = f"(count({{0}}) present, avg({{0}}) mean, min({{0}}) min_value, max({{0}}) max_value, {quartiles} q)"
-    sketches = nan_to_null(df).groupBy(*by).agg(*[F.expr(figures.format(f"double(`{c}`)")).alias(c) for c in columns])
-    return sketches.unpivot(list(by), list(columns), "column_name", "f").selectExpr(
-        "column_name",
-        *by,
-        *("f.present", "f.mean", "f.min_value"),
-        *[f"f.q[{index}] AS {name}" for index, name in enumerate(QUARTILES)],
-        "f.max_value",
+
+    def figures(name: str) -> Column:
+        value = F.col(name).cast("double")
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count(value).alias("present"),
+            F.avg(value).alias("mean"),
+            F.min(value).alias("min_value"),
+            F.percentile_approx(value, list(QUARTILES.values()), SKETCH_ACCURACY).alias("quartiles"),
+            F.max(value).alias("max_value"),
+        )
+
+    sketches = nan_to_null(df).groupBy(*by).agg(F.array(*map(figures, columns)).alias("columns"))
+    quartiles = [f"quartiles[{index}] AS {name}" for index, name in enumerate(QUARTILES)]
+    return sketches.select(*by, F.inline("columns")).selectExpr(
+        "column_name", *by, "present", "mean", "min_value", *quartiles, "max_value"
     )
 
 
@@ -102,11 +117,11 @@ def with_fences(quartiles: DataFrame, factor: float = FENCE_FACTOR) -> DataFrame
 def box_stats(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Quartiles and whiskers, the furthest values within the fences, per group and column with values."""
     group = ["column_name", *by]
-    frequencies = value_frequencies(df, columns, by)
-    boxes = with_fences(summarize(frequencies, by)).where("present > 0")
+    frequencies = Frequencies.of(df, columns, by)
+    boxes = with_fences(frequencies.summary(by)).where("present > 0")
     inside = F.when(F.col("value").between(F.col("lower_fence"), F.col("upper_fence")), F.col("value"))
     return (
-        join_null_safe(frequencies, boxes, group)
+        join_null_safe(frequencies.table, boxes, group)
         .groupBy(*group, "present", *QUARTILES)
         .agg(F.min(inside).alias("whisker_low"), F.max(inside).alias("whisker_high"))
         .select(*group, "present", "whisker_low", *QUARTILES, "whisker_high")
@@ -125,8 +140,8 @@ def iqr_outliers(
         quartiles = describe_approx(df, columns)
         values = stacked_numbers(df, columns).withColumn("row_count", F.lit(1))
     else:
-        values = value_frequencies(df, columns)
-        quartiles = summarize(values)
+        frequencies = Frequencies.of(df, columns)
+        quartiles, values = frequencies.summary(), frequencies.table
     fences = with_fences(quartiles.select("column_name", "present", "q1", "q3"), factor)
     # Fixing the one row per column keeps the reported fences and the counts in step: sketches vary by run.
     fences = small_frame(df.sparkSession, fences.collect(), fences.schema)
@@ -144,7 +159,7 @@ def iqr_outliers(
 
 def is_outlier(df: DataFrame, columns: Sequence[str], factor: float = FENCE_FACTOR) -> Column:
     """Whether any of a row's values lies strictly outside the fences of its whole column in `df`."""
-    fences = with_fences(summarize(value_frequencies(df, columns)), factor).where("present > 0")
+    fences = with_fences(Frequencies.of(df, columns).summary(), factor).where("present > 0")
     outside = [
         ~F.isnan(name) & ~F.col(name).between(lower, upper)
         for name, lower, upper in fences.select("column_name", "lower_fence", "upper_fence").collect()
@@ -155,7 +170,7 @@ def is_outlier(df: DataFrame, columns: Sequence[str], factor: float = FENCE_FACT
 def histogram(df: DataFrame, columns: Sequence[str], bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Equal-width bins from each column's minimum to its maximum, empty ones kept and the last one closed."""
     values = stacked_numbers(df, columns).where("value IS NOT NULL")
-    extremes = values.groupBy("column_name").agg(F.min("value"), F.max("value")).collect()
+    extremes = [(name, low, high) for name, (_, low, high) in column_extents(df, columns).items() if low is not None]
     spans = [(name, low, high) if low < high else (name, low - 0.5, high + 0.5) for name, low, high in extremes]
     spans = small_frame(df.sparkSession, spans, "column_name string, low double, high double")
     value, low, width = F.col("value"), F.col("low"), F.col("high") - F.col("low")
@@ -186,7 +201,7 @@ def density_curve(df: DataFrame, columns: Sequence[str], points: int = 200, bins
 
     Columns with fewer than two distinct values have no curve.
     """
-    frequencies = value_frequencies(df, columns).where("value IS NOT NULL")
+    frequencies = Frequencies.of(df, columns).table.where("value IS NOT NULL")
     extents = frequencies.groupBy("column_name").agg(
         F.expr("sum(value * row_count) / sum(row_count) AS mean"),
         F.min("value").alias("low"),

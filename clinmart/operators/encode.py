@@ -6,12 +6,12 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinmart.functions import category_text
+from clinmart.functions import category_text, position_in
 from clinmart.operators.frames import nan_to_null
 from clinmart.operators.profile import category_counts
 from clinmart.operators.ranking import running_totals
 from clinmart.sources.files import StoragePath
-from clinmart.sources.scratch import materialize
+from clinmart.sources.scratch import materialize, materialize_counted
 from clinmart.sources.tables import read_table, table_path
 
 # The class that a missing value joins when gaps are coded as a class.
@@ -51,8 +51,8 @@ class Vocabulary:
     @classmethod
     def fit(cls, df: DataFrame, columns: Sequence[str], gap_is_class: bool = False) -> "Vocabulary":
         """Learn all columns in one scan."""
-        counts = materialize(category_counts(_texts(df, columns, gap_is_class), columns).dropna())
-        table = running_totals(counts, ["column_name"], "value", {"codes": F.lit(1)}).selectExpr(
+        counts = category_counts(_texts(df, columns, gap_is_class), columns).dropna()
+        table = running_totals(*materialize_counted(counts), ["column_name"], "value", {"codes": F.lit(1)}).selectExpr(
             "column_name", "value AS category", "int(codes_before) AS code", "row_count"
         )
         known = table.groupBy("column_name").agg(
@@ -76,8 +76,7 @@ class Vocabulary:
         for name in columns:
             known = self.columns[name]
             if known.is_inline:
-                position = F.array_position(F.lit(list(known.texts)).cast("array<string>"), F.col(name))
-                code = F.nullif(position, F.lit(0)) - 1
+                code = position_in(F.col(name), known.texts)
             else:
                 entries = self.table.where(F.col("column_name") == name).select("category", "code")
                 coded = coded.join(entries.toDF(name, f"_{name}_code"), name, "left")
@@ -86,13 +85,6 @@ class Vocabulary:
             codes[name] = F.coalesce(code, unknown).cast("int")
         return coded.withColumns(codes).select(*df.columns)
 
-    def decode(self, name: str, code: Column) -> Column:
-        """The text behind a code of a column with few categories; null for any other code."""
-        known = self.columns[name]
-        if not known.is_inline:
-            raise ValueError(f"{name} has {known.size} categories; at most {INLINE_CATEGORIES} can be decoded")
-        return F.get(F.lit(list(known.texts)).cast("array<string>"), code)
-
     def indicators(self) -> Column:
         """From encoded columns, one 0/1 entry per column and category; an unseen code gives only zeros."""
         blocks = [
@@ -112,7 +104,8 @@ class Vocabulary:
     def save(self, spark: SparkSession, path: str) -> None:
         self.table.write.parquet(table_path(path, "categories"))
         columns = {name: asdict(known) for name, known in self.columns.items()}
-        StoragePath(spark, f"{path}/vocabulary.json").write_json({"columns": columns, "gap_is_class": self.gap_is_class})
+        state = {"columns": columns, "gap_is_class": self.gap_is_class}
+        StoragePath(spark, f"{path}/vocabulary.json").write_json(state)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Vocabulary":

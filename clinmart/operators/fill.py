@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinmart.operators.distribution import summarize, value_frequencies
+from clinmart.operators.distribution import Frequencies
 from clinmart.operators.frames import categorical_columns, nan_to_null, numeric_columns
 from clinmart.operators.profile import category_counts, null_report
 from clinmart.session import together
@@ -19,7 +19,7 @@ def medians(df: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """The interpolated median of each column that has a value."""
     if not columns:
         return {}
-    return dict(summarize(value_frequencies(df, columns)).select("column_name", "median").dropna().collect())
+    return dict(Frequencies.of(df, columns).summary().select("column_name", "median").dropna().collect())
 
 
 def modes(df: DataFrame, columns: Sequence[str]) -> dict[str, str]:

@@ -59,6 +59,14 @@ def stack(df: DataFrame, values: Mapping[str, Column], keep: Sequence[str] = (),
     return df.unpivot(list(keep), [value.alias(column) for column, value in values.items()], "column_name", name)
 
 
+def count_values(df: DataFrame, values: Mapping[str, Column], by: Sequence[str] = ()) -> DataFrame:
+    """The `row_count` of each group, `column_name` and `value`, null included, for many columns in one scan."""
+    # Grouping by a column's position is cheaper than by its name.
+    cells = df.select(*by, F.posexplode(F.array(*values.values())).alias("position", "value"))
+    counts = cells.groupBy(*by, "position", "value").agg(F.count("*").alias("row_count"))
+    return counts.select(*by, F.get(F.lit(list(values)), "position").alias("column_name"), "value", "row_count")
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, keeping repeated rows; a column that one lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)

@@ -1,12 +1,11 @@
 """Second moments of columns with gaps, and the correlations that follow from them.
 
 Rows are summed per *gap pattern*, the set of columns they lack. The sums for any choice of
-complete columns are then a sum over patterns, so one scan serves every pair of columns and every
-regression between them.
+complete columns are then a sum over patterns, so one scan serves every pair of columns.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Row
@@ -39,11 +38,11 @@ def _centred(name: str, centre: float) -> Column:
     return F.coalesce(exact, F.col(name).cast("double") - centre) if isinstance(centre, int) else exact
 
 
-def pattern_moments(df: DataFrame, centres: dict[str, float], extremes: bool = False) -> DataFrame:
+def _pattern_moments(df: DataFrame, centres: dict[str, float]) -> DataFrame:
     """Per gap `pattern`: `rows`, and the `sums` and the matrix of summed `products` of the centred columns.
 
-    Gaps count as 0. Centring near the mean keeps variances from cancelling. With `extremes`,
-    `lows` and `highs` hold each centred column's range.
+    Gaps count as 0. Centring near the mean keeps variances from cancelling. `lows` and `highs`
+    hold each centred column's range.
     """
     values = [f"x{index}" for index in range(len(centres))]
     centred = nan_to_null(df).select(
@@ -51,17 +50,16 @@ def pattern_moments(df: DataFrame, centres: dict[str, float], extremes: bool = F
         *[_centred(name, centre).alias(value) for value, (name, centre) in zip(values, centres.items())],
     )
 
-    def array(items) -> str:
+    def array(items: Iterable[str]) -> str:
         return f"array({', '.join(items)})"
 
     figures = {
         "rows": "count(*)",
         "sums": array(f"sum({value})" for value in values),
         "products": array(array(f"sum({min(a, b)} * {max(a, b)})" for b in values) for a in values),
+        "lows": array(f"min({value})" for value in values),
+        "highs": array(f"max({value})" for value in values),
     }
-    if extremes:
-        figures["lows"] = array(f"min({value})" for value in values)
-        figures["highs"] = array(f"max({value})" for value in values)
     return centred.fillna(0.0).groupBy("pattern").agg(*[F.expr(sql).alias(name) for name, sql in figures.items()])
 
 
@@ -88,7 +86,7 @@ def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     varies = "min(lows[i]) < max(highs[i]) AND min(lows[j]) < max(highs[j])"
     r = f"try_divide({spread('i', 'j')}, sqrt({spread('i', 'i')} * {spread('j', 'j')}))"
     measured = (
-        pattern_moments(df, centres, extremes=True)
+        _pattern_moments(df, centres)
         .selectExpr("*", f"inline(array({listed})) AS (i, j)")
         .where("getbit(pattern, i) = 0 AND getbit(pattern, j) = 0")
         .groupBy("i", "j")

@@ -1,35 +1,24 @@
-"""A k-d tree over points with gaps (NaN), used to cut a neighbour search into tasks and inside each task.
-
-The squared distance of two points is the sum over the coordinates both have, scaled up to all
-coordinates and rounded to 6 places. Points that share no coordinate have no distance.
-"""
+"""Cutting the donors into cells of one task's size, and finding the cells that a gap must visit."""
 
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
-LEAF_ROWS = 128
-
-_ROUNDING_SLACK = 2e-6
-_PAIRS_AT_ONCE = 1 << 16
-
+from clinmart.operators.batches import groups
 
-def groups(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each label with the positions that hold it."""
-    order = np.argsort(labels, kind="stable")
-    names, starts = np.unique(labels[order], return_index=True)
-    return zip(names, np.split(order, starts[1:]))
-
-
-def _zero_filled(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The points with 0 in their gaps, and 1 or 0 for each coordinate that is present or not."""
-    present = ~np.isnan(points)
-    return np.where(present, points, 0.0), present.astype(float)
+# Distances that differ by less than this may round to a tie.
+ROUNDING_MARGIN = 2e-6
 
 
 def _split(points: np.ndarray, rows: np.ndarray, weights: np.ndarray) -> tuple[int, float] | None:
-    """Halve the rows on the axis of widest weighted spread. Rows that lack it are first set apart by an infinite cut."""
-    values, present = _zero_filled(points[rows[:: 1 + len(rows) // 200]])
+    """The axis of widest weighted spread and the cut that halves the rows on it.
+
+    Rows that lack the axis are first set apart, by an infinite cut.
+    """
+    sample = points[rows[:: 1 + len(rows) // 200]]
+    present = ~np.isnan(sample)
+    values = np.where(present, sample, 0.0)
     deviations = (values - values.sum(axis=0) / np.maximum(present.sum(axis=0), 1)) * present
     axes = np.argsort(-(deviations**2).sum(axis=0) * weights, kind="stable")
     for axis in axes[weights[axes] > 0]:
@@ -86,7 +75,7 @@ class KdTree:
         return crossed[0]
 
     def leaf_of(self, points: np.ndarray, wanted: np.ndarray | None = None, k: int = 0) -> np.ndarray:
-        """The leaf each point falls in. Given the column each one wants, a near leaf with `k` points that have it."""
+        """Each point's leaf. Given the column that each one wants, a near leaf with `k` points that have it."""
         leaves = np.zeros(len(points), np.intp)
         while len(moving := np.flatnonzero(self.left[leaves])):
             node = leaves[moving]
@@ -110,7 +99,7 @@ class KdTree:
         pending = [(0, {}, np.arange(len(queries)), outside)] if self.have[0].any() else []
         while pending:
             node, last_split, asking, least = pending.pop()
-            close = np.flatnonzero(least * scale.take(asking) <= radius.take(asking) + _ROUNDING_SLACK)
+            close = np.flatnonzero(least * scale.take(asking) <= radius.take(asking) + ROUNDING_MARGIN)
             asking, axis = asking.take(close), self.axis[node]
             if len(asking) and self.left[node]:
                 values, counted = columns[axis].take(asking), last_split.get(axis, 0)
@@ -123,73 +112,52 @@ class KdTree:
                 yield node, asking
 
 
-def _local_tree(points: np.ndarray, axis_weights: np.ndarray) -> tuple[KdTree, dict[int, np.ndarray]]:
-    """An enclosed tree and its leaves' rows. `have` has a single column, which counts all points."""
-    tree, width = KdTree(points, axis_weights, LEAF_ROWS), points.shape[1]
-    members = dict(groups(tree.leaf_of(points)))
-    low, high, have = np.empty((len(tree), width)), np.empty((len(tree), width)), np.empty((len(tree), 1))
-    for leaf, rows in members.items():
-        inside = points[rows]
-        low[leaf], high[leaf], have[leaf] = inside.min(axis=0), inside.max(axis=0), len(rows)
-    tree.enclose(low, high, have)
-    return tree, members
-
-
-def _shortlist(
-    points: np.ndarray, queries: np.ndarray, radius: np.ndarray, k: int, slack: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of query and point that include each query's `k` nearest within its radius.
+class Cells:
+    """The cells of all donors, and the blocks of bounded size that they are stored in.
 
-    Expanding (x - y)^2 turns all distances to a leaf into one matrix product. That loses a few
-    digits, so every comparison here allows a margin.
+    A receiver that lacks a coordinate lies in every cell along that axis. Where a gap pattern is so
+    common that copying its receivers would cost more than copying the donors, it gets a tree of its
+    own that is never cut along its missing axes.
     """
-    width, radius = points.shape[1], radius.copy()
-    x, has_x = _zero_filled(queries)
-    asked = np.hstack([x * x, -2 * x, has_x]) * width
-    query_sizes = asked.max(axis=1)
-    tree, members = _local_tree(points, has_x.mean(axis=0) ** 2)
-    found = [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))]
-
-    def scan(rows: np.ndarray, asking: np.ndarray) -> None:
-        y, has_y = _zero_filled(points[rows].T)
-        offered, step = np.vstack([has_y, y, y * y]), max(1, _PAIRS_AT_ONCE // len(rows))
-        has_y = has_y[:, :1] if (has_y == has_y[:, :1]).all() else has_y
-        for chunk in (asking[start : start + step] for start in range(0, len(asking), step)):
-            margin = _ROUNDING_SLACK + 1e-12 * (query_sizes[chunk] + width * offered.max())
-            rough = asked[chunk] @ offered
-            with np.errstate(divide="ignore", invalid="ignore"):
-                rough *= 1 / (has_x[chunk] @ has_y)
-            hit = np.flatnonzero((rough <= (radius[chunk] + margin)[:, None]).any(axis=1))
-            rough, chunk, margin = rough[hit], chunk[hit], margin[hit]
-            if len(rows) >= k:
-                radius[chunk] = np.fmin(radius[chunk], np.partition(rough, k - 1, axis=1)[:, k - 1] + margin)
-            query, point = np.divmod(np.flatnonzero(rough <= (radius[chunk] + margin)[:, None]), len(rows))
-            found.append((chunk[query], rows[point], rough[query, point] - margin[query]))
-
-    home = tree.leaf_of(queries, np.zeros(len(queries), np.intp), k)
-    for leaf, asking in groups(home):
-        scan(members[leaf], asking)
-    for leaf, asking in tree.leaves_within(queries, radius, slack):
-        scan(members[leaf], asking[home[asking] != leaf])
-    query, point, least = map(np.concatenate, zip(*found))
-    return query[least <= radius[query]], point[least <= radius[query]]
-
-
-def nearest(
-    points: np.ndarray, ids: np.ndarray, queries: np.ndarray, radius: np.ndarray, k: int, slack: float
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Up to `k` nearest points within each query's radius, the smaller id first on ties.
-
-    Returns the positions of query and point and their distance, sorted by query and then by rank.
-    """
-    query, point = _shortlist(points, queries, radius, k, slack)
-    total, shared = np.zeros((2, len(query)))
-    for axis in range(points.shape[1]):
-        square = (queries[query, axis] - points[point, axis]) ** 2
-        total += np.fmax(square, 0.0)
-        shared += square >= 0
-    distance = np.round(total * points.shape[1] / shared, 6)
-    order = np.lexsort((ids[point], distance, query))
-    query, point, distance = query[order], point[order], distance[order]
-    kept = (np.arange(len(query)) - np.searchsorted(query, query) < k) & (distance <= radius[query])
-    return query[kept], point[kept], distance[kept]
+
+    def __init__(self, donors: np.ndarray, receivers: np.ndarray, leaf_rows: int):
+        self.trees = [KdTree(donors, np.ones(donors.shape[1]), leaf_rows)]
+        patterns, counts = np.unique(np.isnan(receivers), axis=0, return_counts=True)
+        self.patterns = patterns[counts * (self.trees[0].leaves_crossed(patterns) - 1) > len(donors)]
+        self.trees += [KdTree(donors, 1.0 - pattern, leaf_rows) for pattern in self.patterns]
+        self.starts = np.cumsum([0, *map(len, self.trees)])
+
+    def measure(self, boxes: pa.Table, columns: int, block_rows: int) -> None:
+        """Take each cell's true extent and size, one row per cell and axis."""
+        shape, where = (self.starts[-1], columns), (boxes["cell"].to_numpy(), boxes["axis"].to_numpy())
+        low, high, have, rows = np.full(shape, np.inf), np.full(shape, -np.inf), np.zeros(shape), np.zeros(shape[0])
+        low[where], high[where], have[where] = (boxes[name].to_numpy() for name in ("low", "high", "have"))
+        low[np.isnan(high)] = np.nan
+        rows[where[0]] = boxes["rows"].to_numpy()
+        for tree, start, end in zip(self.trees, self.starts, self.starts[1:]):
+            tree.enclose(low[start:end], high[start:end], have[start:end])
+        self.blocks = np.ceil(rows / block_rows).clip(1).astype(np.int32)
+        self.first_block = (np.cumsum(self.blocks) - self.blocks).astype(np.int32)
+
+    def _by_tree(self, receivers: np.ndarray) -> Iterator[tuple[KdTree, int, np.ndarray]]:
+        chosen = np.zeros(len(receivers), np.intp)
+        for number, pattern in enumerate(self.patterns, 1):
+            chosen[(np.isnan(receivers) == pattern).all(axis=1)] = number
+        return ((self.trees[number], self.starts[number], rows) for number, rows in groups(chosen))
+
+    def home_blocks(self, receivers: np.ndarray, targets: np.ndarray, k: int) -> np.ndarray:
+        """For each gap, the first block of a near cell that has donors for it."""
+        cells = np.zeros(len(receivers), np.intp)
+        for tree, start, rows in self._by_tree(receivers):
+            cells[rows] = start + tree.leaf_of(receivers[rows], targets[rows], k)
+        return self.first_block[cells]
+
+    def blocks_within(
+        self, receivers: np.ndarray, targets: np.ndarray, radius: np.ndarray, slack: float
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each block with the gaps for which it may hold a donor within `radius / slack`."""
+        for tree, start, rows in self._by_tree(receivers):
+            for leaf, asking in tree.leaves_within(receivers[rows], radius[rows], slack):
+                served = rows[asking][tree.have[leaf, targets[rows[asking]]] > 0]
+                first = self.first_block[start + leaf]
+                yield from ((block, served) for block in range(first, first + self.blocks[start + leaf]))

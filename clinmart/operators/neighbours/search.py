@@ -21,12 +21,13 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinmart.operators.batches import cogroup_in_shards, to_lists, to_matrix
+from clinmart.operators.batches import cogroup_in_shards, groups, to_lists, to_matrix
 from clinmart.operators.frames import nan_to_null, small_frame
-from clinmart.operators.kdtree import KdTree, groups, nearest
 from clinmart.operators.moments import column_extents
+from clinmart.operators.neighbours.cells import Cells
+from clinmart.operators.neighbours.nearest import nearest
 from clinmart.session import task_count, together
-from clinmart.sources.scratch import materialize, ship_package
+from clinmart.sources.scratch import materialize, materialize_counted, ship_package
 
 NEIGHBOURS = 5
 
@@ -43,55 +44,6 @@ _VISIT = f"{_GAP}, block int, vector array<double>, radius double"
 _FIND = "distance double, donor bigint, value double"
 
 
-class _Cells:
-    """The cells of all donors, and the blocks of bounded size that they are stored in.
-
-    A receiver that lacks a coordinate lies in every cell along that axis. Where a gap pattern is so
-    common that copying its receivers would cost more than copying the donors, it gets a tree of its
-    own that is never cut along its missing axes.
-    """
-
-    def __init__(self, donors: np.ndarray, receivers: np.ndarray, leaf_rows: int):
-        self.trees = [KdTree(donors, np.ones(donors.shape[1]), leaf_rows)]
-        patterns, counts = np.unique(np.isnan(receivers), axis=0, return_counts=True)
-        self.patterns = patterns[counts * (self.trees[0].leaves_crossed(patterns) - 1) > len(donors)]
-        self.trees += [KdTree(donors, 1.0 - pattern, leaf_rows) for pattern in self.patterns]
-        self.starts = np.cumsum([0, *map(len, self.trees)])
-
-    def measure(self, boxes: pa.Table, columns: int, block_rows: int) -> None:
-        """Take each cell's true extent and size, one row per cell and axis."""
-        shape, where = (self.starts[-1], columns), (boxes["cell"].to_numpy(), boxes["axis"].to_numpy())
-        low, high, have, rows = np.full(shape, np.inf), np.full(shape, -np.inf), np.zeros(shape), np.zeros(shape[0])
-        low[where], high[where], have[where] = (boxes[name].to_numpy() for name in ("low", "high", "have"))
-        low[np.isnan(high)] = np.nan
-        rows[where[0]] = boxes["rows"].to_numpy()
-        for tree, start, end in zip(self.trees, self.starts, self.starts[1:]):
-            tree.enclose(low[start:end], high[start:end], have[start:end])
-        self.blocks = np.ceil(rows / block_rows).clip(1).astype(np.int32)
-        self.first_block = (np.cumsum(self.blocks) - self.blocks).astype(np.int32)
-
-    def _by_tree(self, receivers: np.ndarray) -> Iterator[tuple[KdTree, int, np.ndarray]]:
-        chosen = np.zeros(len(receivers), np.intp)
-        for number, pattern in enumerate(self.patterns, 1):
-            chosen[(np.isnan(receivers) == pattern).all(axis=1)] = number
-        return ((self.trees[number], self.starts[number], rows) for number, rows in groups(chosen))
-
-    def home_blocks(self, receivers: np.ndarray, targets: np.ndarray, k: int) -> np.ndarray:
-        cells = np.zeros(len(receivers), np.intp)
-        for tree, start, rows in self._by_tree(receivers):
-            cells[rows] = start + tree.leaf_of(receivers[rows], targets[rows], k)
-        return self.first_block[cells]
-
-    def blocks_within(
-        self, receivers: np.ndarray, targets: np.ndarray, radius: np.ndarray, slack: float
-    ) -> Iterator[tuple[int, np.ndarray]]:
-        for tree, start, rows in self._by_tree(receivers):
-            for leaf, asking in tree.leaves_within(receivers[rows], radius[rows], slack):
-                served = rows[asking][tree.have[leaf, targets[rows[asking]]] > 0]
-                first = self.first_block[start + leaf]
-                yield from ((block, served) for block in range(first, first + self.blocks[start + leaf]))
-
-
 @dataclass(frozen=True)
 class NeighbourSearch:
     """Finds, for each gap in `targets`, the `k` rows nearest on `features` that have the value.
@@ -114,16 +66,17 @@ class NeighbourSearch:
         parts += [f"isnull(`{name}`)" for name in self.targets]
         return {name: F.expr(f"xxhash64({seed}L, {', '.join(parts)})") for seed, name in enumerate(_POINT)}
 
-    def _collapsed(self, df: DataFrame, key: Column, copies: int) -> DataFrame:
-        """The first `copies` rows of each point by key. Spark applies that limit before the shuffle too."""
+    def _collapsed(self, df: DataFrame, key: Column, copies: int) -> tuple[DataFrame, int]:
+        """The first `copies` rows of each point by key, and their number. Spark also limits before the shuffle."""
         vector = ", ".join(f"coalesce(double(`{name}`), double('NaN'))" for name in self._columns)
-        points = df.withColumns({**self._point(), "donor": key.cast("bigint"), "vector": F.expr(f"array({vector})")})
+        points = df.withColumns({**self._point(), "donor": key.cast("bigint")})
         copy = F.row_number().over(Window.partitionBy(*_POINT).orderBy("donor"))
-        return materialize(points.select(*_POINT, "donor", "vector", copy.alias("copy")).where(f"copy <= {copies}"))
+        first = points.withColumn("_copy", copy).where(F.col("_copy") <= copies)
+        return materialize_counted(first.selectExpr(*_POINT, "donor", f"array({vector}) AS vector"))
 
-    def _draw_cells(self, donors: DataFrame, receivers: DataFrame) -> tuple[_Cells, int]:
+    def _draw_cells(self, donors: DataFrame, receivers: DataFrame, rows: int) -> tuple[Cells, int]:
+        """The cells for tables of up to `rows` rows, and the rows that each should hold."""
         spark = donors.sparkSession
-        rows = max(1, *together(spark, donors.count, receivers.count))
         cell_rows = math.ceil(rows / task_count(spark, rows, MIN_CELL_ROWS, MAX_CELL_ROWS))
         share = min(1.0, SAMPLE_ROWS_PER_CELL / cell_rows, MAX_SAMPLE_ROWS / rows)
 
@@ -133,7 +86,7 @@ class NeighbourSearch:
 
         leaf_rows = max(math.ceil(cell_rows * share), MIN_SAMPLE_ROWS_PER_CELL)
         samples = together(spark, partial(sample, donors), partial(sample, receivers))
-        return _Cells(*samples, leaf_rows), cell_rows
+        return Cells(*samples, leaf_rows), cell_rows
 
     def _place_donors(self, cells: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -141,7 +94,7 @@ class NeighbourSearch:
             for tree, start in zip(cells.value.trees, cells.value.starts):
                 yield batch.append_column("cell", pa.array(start + tree.leaf_of(points), pa.int32()))
 
-    def _store_in_blocks(self, donors: DataFrame, cells: _Cells, block_rows: int) -> DataFrame:
+    def _store_in_blocks(self, donors: DataFrame, cells: Cells, block_rows: int) -> DataFrame:
         """The donors with their `block`; `cells` learns its true boxes on the way."""
         spark = donors.sparkSession
         place = partial(self._place_donors, spark.sparkContext.broadcast(cells))
@@ -149,16 +102,17 @@ class NeighbourSearch:
             donors.select("donor", "vector").mapInArrow(place, "donor bigint, vector array<double>, cell int")
         )
         # Spark ranks NaN above all numbers, so `high` is NaN exactly where some donor has a gap.
-        boxes = (
-            placed.selectExpr("cell", "posexplode(vector) AS (axis, value)")
-            .groupBy("cell", "axis")
-            .agg(*map(F.expr, ["min(value) low", "max(value) high", "count_if(NOT isnan(value)) have", "count(*) rows"]))
+        coordinates = placed.selectExpr("cell", "posexplode(vector) AS (axis, value)")
+        boxes = coordinates.groupBy("cell", "axis").agg(
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+            F.count_if(~F.isnan("value")).alias("have"),
+            F.count("*").alias("rows"),
         )
         cells.measure(boxes.toArrow(), len(self._columns), block_rows)
         ranges = zip(range(len(cells.blocks)), cells.first_block.tolist(), cells.blocks.tolist())
-        return placed.join(F.broadcast(small_frame(spark, ranges, "cell int, first int, blocks int")), "cell").selectExpr(
-            "int(first + pmod(xxhash64(donor, vector), blocks)) AS block", "donor", "vector"
-        )
+        located = placed.join(F.broadcast(small_frame(spark, ranges, "cell int, first int, blocks int")), "cell")
+        return located.selectExpr("int(first + pmod(xxhash64(donor, vector), blocks)) AS block", "donor", "vector")
 
     def _first_visits(self, cells: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One visit per gap, to a block near it, without a bound yet."""
@@ -185,8 +139,8 @@ class NeighbourSearch:
         donor_ids = np.zeros(distances.shape, np.int64)
         for target, asking in groups(visits["target"].to_numpy()):
             if len(able := np.flatnonzero(~np.isnan(points[:, target]))):
-                offered = points[able, : len(self.features)]
-                who, point, distance = nearest(offered, ids[able], receivers[asking], radius[asking], self.k, self.slack)
+                offered, asked = points[able, : len(self.features)], receivers[asking]
+                who, point, distance = nearest(offered, ids[able], asked, radius[asking], self.k, self.slack)
                 slots, point = (asking[who], np.arange(len(who)) - np.searchsorted(who, who)), able[point]
                 distances[slots], donor_ids[slots], values[slots] = distance, ids[point], points[point, target]
         found = np.isfinite(distances)
@@ -209,15 +163,16 @@ class NeighbourSearch:
                 yield batch.take(rows[away]).set_column(batch.schema.get_field_index("block"), "block", blocks[away])
 
     def _candidates(self, receivers: DataFrame, donors: DataFrame, key: str) -> DataFrame:
+        """Per gap and visited block, up to k `finds`."""
         spark = receivers.sparkSession
         ship_package(spark)
         has_gap = F.greatest(F.lit(False), *map(F.isnull, self.targets))
-        donors, receivers = together(
+        (donors, donor_count), (receivers, receiver_count) = together(
             spark,
             partial(self._collapsed, donors.dropna("all", subset=list(self.targets)), F.col(key), self.k),
             partial(self._collapsed, receivers.where(has_gap), self._point()[_POINT[0]], 1),
         )
-        cells, cell_rows = self._draw_cells(donors, receivers)
+        cells, cell_rows = self._draw_cells(donors, receivers, max(1, donor_count, receiver_count))
         blocks = self._store_in_blocks(donors, cells, 2 * cell_rows)
         measured = spark.sparkContext.broadcast(cells)
 
@@ -227,19 +182,22 @@ class NeighbourSearch:
 
         near = materialize(search(receivers.mapInArrow(partial(self._first_visits, measured), _VISIT)))
         far = search(near.drop("finds").mapInArrow(partial(self._further_visits, measured), _VISIT))
-        return near.union(far).select(*_POINT, "target", F.inline("finds"))
+        return near.union(far).where("size(finds) > 0").select(*_POINT, "target", "finds")
 
     def _chosen(self, receivers: DataFrame, donors: DataFrame, key: str) -> DataFrame:
         """Per point and `column_name`, the mean `value` and the sorted `donor_ids` of its nearest donors."""
-        rank = F.row_number().over(Window.partitionBy(*_POINT, "target").orderBy("distance", "donor", "value"))
+        best = F.slice(F.sort_array(F.flatten(F.collect_list("finds"))), 1, self.k)
         return (
             self._candidates(receivers, nan_to_null(donors), key)
             .repartition(*_POINT)
-            .withColumn("rank", rank)
-            .where(F.col("rank") <= self.k)
             .groupBy(*_POINT, "target")
-            .agg(F.avg("value").alias("value"), F.sort_array(F.collect_list("donor")).alias("donor_ids"))
-            .withColumn("column_name", F.lit(self._columns)[F.col("target")])
+            .agg(best.alias("best"))
+            .select(
+                *_POINT,
+                F.get(F.lit(self._columns), "target").alias("column_name"),
+                F.expr("aggregate(best.value, 0D, (total, value) -> total + value) / size(best) AS value"),
+                F.sort_array("best.donor").alias("donor_ids"),
+            )
         )
 
     def donors_of(self, receivers: DataFrame, donors: DataFrame, key: str) -> DataFrame:

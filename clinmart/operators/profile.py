@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinmart.functions import category_text, percentage
-from clinmart.operators.distribution import QUARTILES, summarize, value_frequencies
-from clinmart.operators.frames import join_null_safe, nan_to_null, numeric_columns, small_frame, stack, union_all
+from clinmart.operators.distribution import QUARTILES, Frequencies
+from clinmart.operators.frames import count_values, join_null_safe, nan_to_null, numeric_columns, small_frame, union_all
 from clinmart.sources.scratch import materialize
 
 
@@ -27,9 +27,8 @@ def null_report(df: DataFrame) -> DataFrame:
 
 def profile(df: DataFrame) -> DataFrame:
     """`null_report` plus descriptive statistics of the numeric columns, most missing first."""
-    statistics = summarize(value_frequencies(df, numeric_columns(df))).select(
-        "column_name", "mean", "std", "min_value", *QUARTILES, "max_value"
-    )
+    summary = Frequencies.of(df, numeric_columns(df)).summary()
+    statistics = summary.select("column_name", "mean", "std", "min_value", *QUARTILES, "max_value")
     return null_report(df).join(statistics, "column_name", "left").orderBy(F.desc("missing"), "column_name")
 
 
@@ -43,7 +42,7 @@ def null_map(df: DataFrame, key: str, bucket_size: int) -> DataFrame:
 def category_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The `row_count` of each `column_name` and `value`, the value as text or null."""
     texts = {name: category_text(F.col(name), df.schema[name].dataType) for name in columns}
-    return stack(nan_to_null(df), texts).groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
+    return count_values(nan_to_null(df), texts)
 
 
 def value_counts(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -22,7 +22,9 @@ MAX_RANGE_ROWS = 4_000_000
 _PARTITION_STRIDE = 1 << 33
 
 
-def number_rows(df: DataFrame, name: str, order_by: Sequence[str] = (), start: int = 1) -> tuple[DataFrame, int]:
+def number_rows(
+    df: DataFrame, name: str, order_by: Sequence[str | Column] = (), start: int = 1
+) -> tuple[DataFrame, int]:
     """Number rows from `start` without gaps; returns the numbered table and its row count.
 
     Numbers ascend with `order_by`, nulls first. Without it rows are numbered as they lie, which
@@ -49,14 +51,16 @@ def _window_totals(weights: Mapping[str, Column], by: Sequence[str], order: str)
     return totals
 
 
-def running_totals(stored: DataFrame, by: Sequence[str], order: str, weights: Mapping[str, Column]) -> DataFrame:
+def running_totals(
+    stored: DataFrame, rows: int, by: Sequence[str], order: str, weights: Mapping[str, Column]
+) -> DataFrame:
     """Add, for each weight, `<name>_before` (its sum over the group's earlier rows) and `<name>_total`.
 
-    `stored` is counted first, so it should be a stored table. A small one is summed by plain windows.
+    `stored` is a stored table of at most `rows` rows. One that fits a single range is not shuffled.
     """
-    ranges = task_count(stored.sparkSession, stored.count(), MIN_RANGE_ROWS, MAX_RANGE_ROWS)
+    ranges = task_count(stored.sparkSession, rows, MIN_RANGE_ROWS, MAX_RANGE_ROWS)
     if ranges == 1:
-        return stored.withColumns(_window_totals(weights, by, order))
+        return stored.coalesce(1).withColumns(_window_totals(weights, by, order))
 
     ranged = materialize(stored.repartitionByRange(ranges, *by, order).withColumn("_range", F.spark_partition_id()))
     piece = [*by, "_range"]

@@ -138,15 +138,15 @@ def explore_report(spark: SparkSession, folder: str) -> DataFrame:
     """The exploration page as one long table: shape, outcomes, age and outcome by sex, and correlations."""
     rows = read_assessments(spark, folder)
     # The age frequencies per sex and outcome hold every count that the page shows.
-    cube, correlations = together(
+    frequencies, correlations = together(
         spark,
-        partial(distribution.value_frequencies, rows, ["age"], ["sex", OUTCOME]),
+        partial(distribution.Frequencies.of, rows, ["age"], ["sex", OUTCOME]),
         partial(moments.correlation_matrix, rows, numeric_columns(rows)),
     )
-    total = F.coalesce(F.sum("row_count"), F.lit(0))
+    cube, total = frequencies.table, F.coalesce(F.sum("row_count"), F.lit(0))
     count = F.lit("count").alias("detail")
     shape = cube.agg(total.alias("rows"), F.lit(len(rows.columns)).alias("columns"))
-    ages = distribution.summarize(cube.dropna(subset=["sex", "value"]), ["sex"])
+    ages = frequencies.summary(["sex"]).where("sex IS NOT NULL AND present > 0")
     ages = ages.selectExpr("sex", "min_value AS min", *distribution.QUARTILES, "max_value AS max")
     sections = {
         "shape": shape.unpivot([], None, "item", "value").select("item", count, "value"),

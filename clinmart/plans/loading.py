@@ -8,6 +8,7 @@ import re
 from contextlib import suppress
 from datetime import datetime, timezone
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,10 +107,10 @@ def load_in_place(spark: SparkSession, location: str, loaded_at: datetime | None
 class _StopsBeforeFacts(Warehouse):
     """A warehouse whose load breaks off at the worst moment: dimensions committed, facts not."""
 
-    def append(self, name: str, rows: DataFrame, batch: str | None = None) -> None:
+    def append(self, name: str, rows: DataFrame, **options: Any) -> None:
         if name == FACTS:
             raise InterruptedError("stopped before the facts")
-        super().append(name, rows, batch)
+        super().append(name, rows, **options)
 
 
 def _row_fingerprints(warehouse: Warehouse) -> DataFrame:

@@ -40,29 +40,28 @@ SELECT unique_id, NULL, (SELECT greatest(max(patient_key), 0) FROM dim_patient)
 FROM {_UNSEEN}
 """
 
+_POSITION = "row_number() OVER (ORDER BY date_key NULLS LAST, row_id) AS position"
+
 WAREHOUSE_FIRST_LOAD = f"""
 WITH {STAGED}
-SELECT unique_id, row_number() OVER (ORDER BY date_key, row_id) AS fact_id, patient_key, age, sex, date_key,
-       {_NAMES}, {_MEASURES}
-FROM (SELECT *, row_number() OVER (ORDER BY row_id) AS patient_key FROM staged) WHERE event_time IS NOT NULL
+SELECT unique_id, position AS fact_id, position AS patient_key, age, sex, date_key, {_NAMES}, {_MEASURES}
+FROM (SELECT *, {_POSITION} FROM staged) WHERE event_time IS NOT NULL
 """
 
 WAREHOUSE_INCREMENTAL_LOAD = f"""
 WITH {STAGED},
-patients AS (
-    SELECT unique_id, patient_key, age, sex FROM dim_patient
-    UNION ALL
-    SELECT unique_id, row_number() OVER (ORDER BY row_id) + greatest(
-               0, (SELECT max(patient_key) FROM dim_patient), (SELECT max(patient_key) FROM fact_assessment)),
-           age, sex
-    FROM {_UNSEEN}
+pending AS (
+    SELECT *, {_POSITION}
+    FROM staged ANTI JOIN (FROM dim_patient SEMI JOIN fact_assessment USING (patient_key)) USING (unique_id)
 )
-SELECT unique_id,
-       (SELECT greatest(max(fact_id), 0) FROM fact_assessment)
-           + row_number() OVER (ORDER BY date_key, row_id) AS fact_id,
-       patient_key, patients.age, patients.sex, date_key, {_NAMES}, {_MEASURES}
-FROM staged JOIN patients USING (unique_id)
-WHERE event_time IS NOT NULL AND patient_key NOT IN (SELECT patient_key FROM fact_assessment)
+SELECT unique_id, position + (SELECT greatest(max(fact_id), 0) FROM fact_assessment) AS fact_id,
+       coalesce(stored.patient_key, position + greatest(
+           0, (SELECT max(patient_key) FROM dim_patient), (SELECT max(patient_key) FROM fact_assessment)
+       )) AS patient_key,
+       coalesce(stored.age, pending.age) AS age, coalesce(stored.sex, pending.sex) AS sex,
+       date_key, {_NAMES}, {_MEASURES}
+FROM pending LEFT JOIN dim_patient stored USING (unique_id)
+WHERE event_time IS NOT NULL
 """
 
 LOAD_AND_REFRESH_REPORTS = f"""

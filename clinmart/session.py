@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -31,6 +31,12 @@ def task_count(spark: SparkSession, rows: int, least: int, most: int) -> int:
     return max(1, math.ceil(rows / most), min(cores, rows // least))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a table of few files out to all cores before heavy work. A table of many files is not shuffled."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if 2 * len(df.inputFiles()) > cores else df.repartition(cores)
+
+
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -7,7 +7,8 @@ import uuid
 import zipfile
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from clinmart.sources.files import StoragePath
 
@@ -54,10 +55,11 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def materialize_spread(df: DataFrame) -> DataFrame:
-    """`materialize` for rows that face heavy work: a table of few files is dealt out to all cores."""
-    stored, cores = materialize(df), df.sparkSession.sparkContext.defaultParallelism
-    return stored if len(stored.inputFiles()) >= cores else materialize(stored.repartition(cores))
+def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """`materialize`, and the number of rows, counted while they are written."""
+    written = Observation()
+    stored = materialize(df.observe(written, F.count("*").alias("rows")))
+    return stored, written.get["rows"]
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -59,13 +59,20 @@ def has_batch(spark: SparkSession, folder: str, name: str, batch: str) -> bool:
     return StoragePath(spark, f"{table_path(folder, name)}/batch-{batch}").exists()
 
 
-def append_batch(df: DataFrame, folder: str, name: str, batch: str | None = None) -> None:
-    """Append all rows of `df` to a table, or none. A named batch is appended at most once."""
+def append_batch(
+    df: DataFrame, folder: str, name: str, batch: str | None = None, check: Callable[[], None] | None = None
+) -> None:
+    """Append all rows of `df` to a table, or none. A named batch is appended at most once.
+
+    `check` runs once the rows are computed and before they become visible; it refuses them by raising.
+    """
     spark, table = df.sparkSession, table_path(folder, name)
     batch = batch or uuid.uuid4().hex
     if not has_batch(spark, folder, name, batch):
         pending = _pending(table)
         df.write.parquet(pending)
+        if check:
+            check()
         StoragePath(spark, pending).rename(StoragePath(spark, f"{table}/batch-{batch}"))
 
 

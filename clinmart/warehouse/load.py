@@ -5,22 +5,23 @@ before facts. A load can therefore stop anywhere and simply be run again.
 """
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from clinmart.functions import business_key, date_parts, load_stamp, utc_date
 from clinmart.operators.constraints import ConstraintViolation, enforce
 from clinmart.operators.dimensions import lookup_keys, new_members
 from clinmart.operators.frames import side_by_side, stack, union_all
-from clinmart.operators.ranking import number_rows
-from clinmart.schema import DATES, FACTS, LOOKUPS, PATIENTS, STAGING, WAREHOUSE_TABLES
+from clinmart.operators.ranking import number_rows, running_totals
+from clinmart.schema import DATES, FACTS, LOOKUPS, PATIENTS, STAGING, STAR_TABLES, WAREHOUSE_TABLES
 from clinmart.session import together
 from clinmart.sources.files import StoragePath
-from clinmart.sources.scratch import materialize
+from clinmart.sources.scratch import materialize, materialize_counted
 from clinmart.sources.tables import append_batch, read_table, table_path
 from clinmart.warehouse.star import Warehouse
 
@@ -52,33 +53,30 @@ def lookup_members(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def add_lookup_members(warehouse: Warehouse, staged: DataFrame) -> None:
-    """Add the unseen sites and categories, with keys above all in use. One scan serves all five lookups."""
+def add_lookup_members(warehouse: Warehouse, staged: DataFrame, highest: Mapping[str, int] | None = None) -> None:
+    """Add the unseen sites and categories, with keys above the `highest` in use. One scan serves all five lookups."""
     seen = stack(staged, {name: F.col(name) for name in LOOKUPS}).toDF("dimension", "member_name").dropna().distinct()
-    unseen = seen.join(lookup_members(warehouse), seen.columns, "left_anti")
-    numbered, count = number_rows(unseen, "position", seen.columns)
+    unseen, count = materialize_counted(seen.join(lookup_members(warehouse), seen.columns, "left_anti"))
     if not count:
         return
-    highest, firsts = together(
-        warehouse.spark,
-        partial(warehouse.highest_keys, LOOKUP_TABLES),
-        numbered.groupBy("dimension").agg(F.min("position")).collect,
-    )
+    highest = highest or warehouse.highest_keys(LOOKUP_TABLES)
+    ranked = running_totals(unseen, count, ["dimension"], "member_name", {"members": F.lit(1)})
 
-    def append(name: str, first: int) -> None:
+    def append(name: str) -> None:
         table = f"dim_{name}"
-        keys = F.col("position") - first + highest[table] + 1
-        members = numbered.where(F.col("dimension") == name).select(keys, "member_name")
+        key = F.col("members_before") + highest[table] + 1
+        members = ranked.where(F.col("dimension") == name).select(key, "member_name")
         warehouse.append(table, members.toDF(*WAREHOUSE_TABLES[table].schema.names))
 
-    together(warehouse.spark, *[partial(append, name, first) for name, first in firsts])
+    growing = unseen.select("dimension").distinct().collect()
+    together(warehouse.spark, *[partial(append, row.dimension) for row in growing])
 
 
 def add_dates(warehouse: Warehouse, staged: DataFrame) -> None:
     """Add the unseen UTC dates of `event_time`; the dimension is not a full calendar."""
     seen = staged.select(utc_date(F.col("event_time")).alias("date_key")).dropna().distinct()
-    unseen = materialize(seen.join(warehouse.read(DATES), "date_key", "left_anti"))
-    if not unseen.isEmpty():
+    unseen, count = materialize_counted(seen.join(warehouse.read(DATES), "date_key", "left_anti"))
+    if count:
         warehouse.append(DATES, unseen.withColumns(date_parts(F.col("date_key"))))
 
 
@@ -103,8 +101,9 @@ def load_progress(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     tables are only scanned.
     """
     rows = _with_unique_id(staged)
-    patients = warehouse.read(PATIENTS).select("unique_id", "patient_key").join(rows, "unique_id", "left_semi")
-    loaded = warehouse.read(FACTS).select("patient_key").join(patients, "patient_key", "left_semi").distinct()
+    stored_patients = warehouse.read(PATIENTS).select("unique_id", "patient_key")
+    patients = materialize(stored_patients.join(rows, "unique_id", "left_semi"))
+    loaded = warehouse.read(FACTS).select("patient_key").distinct().join(patients, "patient_key", "left_semi")
     progress = (
         patients.join(loaded.withColumn("is_loaded", F.lit(True)), "patient_key", "left")
         .groupBy("unique_id")
@@ -113,70 +112,110 @@ def load_progress(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     return rows.join(progress, "unique_id", "left").fillna(False, ["is_loaded"])
 
 
-def _quarantine(warehouse: Warehouse, undated: DataFrame) -> None:
-    spark, schema = warehouse.spark, WAREHOUSE_TABLES[STAGING].schema
-    StoragePath(spark, table_path(warehouse.location, LOAD_QUARANTINE)).make_folder()
-    stored = read_table(spark, warehouse.location, LOAD_QUARANTINE, schema)
-    unseen = undated.join(stored, "row_id", "left_anti").select(*schema.names)
-    if not unseen.isEmpty():
-        append_batch(unseen.withColumn("reason", F.lit("missing_event_time")), warehouse.location, LOAD_QUARANTINE)
+def _pending_rows(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
+    """The staged rows that have no fact, with their `date_key` and a `position` from 1, undated ones last.
 
+    Date order gives each fact file a narrow range of dates, so that date filters skip most files.
+    """
+    pending = load_progress(warehouse, staged).where("NOT is_loaded")
+    dated = pending.withColumn("date_key", utc_date(F.col("event_time")))
+    numbered, _ = number_rows(dated, "position", [F.asc_nulls_last("date_key"), "row_id"])
+    return numbered
 
-def _check_links(warehouse: Warehouse, facts: DataFrame) -> None:
-    """Refuse facts whose patient, date or named member is not stored."""
-    unresolved = {"patient_key": "patient_key IS NULL", "date_key": "year IS NULL"}
-    unresolved |= {f"{name}_key": f"{name} IS NOT NULL AND {name}_key IS NULL" for name in LOOKUPS}
-    dated = facts.join(warehouse.read(DATES), "date_key", "left")
-    counts = dated.selectExpr(*[f"count_if({test}) AS {key}" for key, test in unresolved.items()]).first()
-    if broken := [f"{FACTS}.{key}: {rows} rows break foreign_key" for key, rows in counts.asDict().items() if rows]:
-        raise ConstraintViolation("; ".join(broken))
 
+@dataclass(frozen=True)
+class Load:
+    """One load of `staged` rows. A `pending` row's new keys are its position above the `highest` keys in use."""
+
+    warehouse: Warehouse
+    staged: DataFrame
+    pending: DataFrame
+    highest: dict[str, int]
+    loaded_at: datetime
+
+    @classmethod
+    def prepare(cls, warehouse: Warehouse, staged: DataFrame, loaded_at: datetime | None = None) -> "Load":
+        """Check the staged rows and find those still to load; the warehouse is only read.
+
+        Patients and facts take their not-null columns and unique ids from the staged rows, so the
+        check covers them as well.
+        """
+        _, pending, highest = together(
+            warehouse.spark,
+            partial(enforce, {STAGING: staged}, WAREHOUSE_TABLES),
+            partial(_pending_rows, warehouse, staged),
+            partial(warehouse.highest_keys, [name for name in STAR_TABLES if name != DATES]),
+        )
+        return cls(warehouse, staged, pending, highest, loaded_at or datetime.now(timezone.utc))
+
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        position = F.col("position")
+        return rows.withColumns(
+            {
+                "patient_key": F.coalesce("patient_key", position + self.highest[PATIENTS]),
+                "fact_id": position + self.highest[FACTS],
+                "target_num": F.col("num"),
+                "created_at": load_stamp(self.loaded_at),
+            }
+        )
+
+    def _store_patients(self) -> None:
+        unseen = self.pending.where("patient_key IS NULL")
+        if not unseen.isEmpty():
+            self.warehouse.append(PATIENTS, self._keyed(unseen))
+
+    def _store_quarantine(self) -> None:
+        spark, location, schema = self.warehouse.spark, self.warehouse.location, WAREHOUSE_TABLES[STAGING].schema
+        StoragePath(spark, table_path(location, LOAD_QUARANTINE)).make_folder()
+        stored = read_table(spark, location, LOAD_QUARANTINE, schema)
+        unseen = self.pending.where("date_key IS NULL").join(stored, "row_id", "left_anti").select(*schema.names)
+        if not unseen.isEmpty():
+            append_batch(unseen.withColumn("reason", F.lit("missing_event_time")), location, LOAD_QUARANTINE)
+
+    def store_dimensions(self) -> None:
+        """Add the unseen members, dates and patients, and quarantine the rows that have no date to be filed under."""
+        together(
+            self.warehouse.spark,
+            partial(add_lookup_members, self.warehouse, self.staged, self.highest),
+            partial(add_dates, self.warehouse, self.staged),
+            self._store_patients,
+            self._store_quarantine,
+        )
 
-def add_facts(warehouse: Warehouse, staged: DataFrame, first_id: int, loaded_at: datetime | None = None) -> int:
-    """Add a fact for each staged row whose patient has none, and return how many that were.
+    def store_facts(self) -> int:
+        """Add a fact for each dated pending row and return their number; all are refused if a link is not stored."""
+        warehouse, facts = self.warehouse, self._keyed(self.pending.where("date_key IS NOT NULL"))
+        if facts.isEmpty():
+            return 0
+        for name in LOOKUPS:
+            facts = lookup_keys(facts, warehouse.read(f"dim_{name}"), name, f"{name}_name", f"{name}_key")
+        facts = facts.join(warehouse.read(DATES).select("date_key", F.lit(True).alias("has_date")), "date_key", "left")
 
-    A row without `event_time` has no date to file it under and goes to the quarantine.
-    """
-    pending = load_progress(warehouse, staged).where("NOT is_loaded")
-    for name in LOOKUPS:
-        pending = lookup_keys(pending, warehouse.read(f"dim_{name}"), name, f"{name}_name", f"{name}_key")
-    pending = materialize(pending.withColumn("date_key", utc_date(F.col("event_time"))))
+        # New patients are appended in one batch, so they are all stored if the last of them is.
+        added = warehouse.read(PATIENTS).where(F.col("patient_key") > self.highest[PATIENTS])
+        last_patient = added.agg(F.max("patient_key")).first()[0] or self.highest[PATIENTS]
+        unlinked = {"patient_key": f"patient_key > {last_patient}", "date_key": "has_date IS NULL"}
+        unlinked |= {f"{name}_key": f"{name} IS NOT NULL AND {name}_key IS NULL" for name in LOOKUPS}
+        counts = [F.expr(f"count_if({test}) AS {key}") for key, test in unlinked.items()]
+        seen = Observation()
 
-    def append_dated() -> int:
-        # Date order gives each file a narrow range of dates, so that date filters skip most files.
-        facts, count = number_rows(pending.where("date_key IS NOT NULL"), "fact_id", ["date_key", "row_id"], first_id)
-        if count:
-            _check_links(warehouse, facts)
-            warehouse.append(FACTS, facts.withColumns({"target_num": F.col("num"), "created_at": load_stamp(loaded_at)}))
-        return count
+        def check_links() -> None:
+            broken = [f"{FACTS}.{key}: {seen.get[key]} rows break foreign_key" for key in unlinked if seen.get[key]]
+            if broken:
+                raise ConstraintViolation("; ".join(broken))
 
-    added, _ = together(warehouse.spark, append_dated, partial(_quarantine, warehouse, pending.where("date_key IS NULL")))
-    return added
+        warehouse.append(FACTS, facts.observe(seen, F.count("*").alias("rows"), *counts), check=check_links)
+        return seen.get["rows"]
 
 
 def load(warehouse: Warehouse, loaded_at: datetime | None = None, staged: DataFrame | None = None) -> LoadReport:
-    """Load the staging table, or the given staged rows: check them, fill the dimensions, then the facts.
-
-    Patients and facts take their not-null columns and unique ids from the staged rows, so checking
-    those before any write covers them as well.
-    """
-    loaded_at = loaded_at or datetime.now(timezone.utc)
-    staged = warehouse.read(STAGING) if staged is None else staged
-    _, staged_rows, highest = together(
-        warehouse.spark,
-        partial(enforce, {STAGING: staged}, WAREHOUSE_TABLES),
-        staged.count,
-        partial(warehouse.highest_keys, [FACTS]),
-    )
-    together(
-        warehouse.spark,
-        partial(add_lookup_members, warehouse, staged),
-        partial(add_dates, warehouse, staged),
-        partial(add_patients, warehouse, staged, loaded_at),
+    """Load the staging table, or the given staged rows: check them, fill the dimensions, then the facts."""
+    run = Load.prepare(warehouse, warehouse.read(STAGING) if staged is None else staged, loaded_at)
+    _, staged_rows, old_facts = together(
+        warehouse.spark, run.store_dimensions, run.staged.count, warehouse.read(FACTS).count
     )
-    first_id = highest[FACTS] + 1
-    new_facts = add_facts(warehouse, staged, first_id, loaded_at)
-    report = LoadReport(staged_rows, warehouse.read(FACTS).count(), new_facts, first_id)
+    new_facts = run.store_facts()
+    report = LoadReport(staged_rows, old_facts + new_facts, new_facts, run.highest[FACTS] + 1)
     log.info("loaded %s: %s", warehouse.location, report)
     return report
 

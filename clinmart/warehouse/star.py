@@ -1,6 +1,6 @@
 """The warehouse: a staging table, seven dimensions and one fact table in one folder."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,15 +61,18 @@ class Warehouse:
         """A table as it is now; later appends do not show in the returned DataFrame."""
         return read_paths(self.spark, *self._paths(name), schema=WAREHOUSE_TABLES[name].schema)
 
-    def append(self, name: str, rows: DataFrame, batch: str | None = None) -> None:
-        """Append all rows or none, in the table's columns and types."""
-        append_batch(rows.to(WAREHOUSE_TABLES[name].schema), self.location, name, batch)
+    def append(
+        self, name: str, rows: DataFrame, batch: str | None = None, check: Callable[[], None] | None = None
+    ) -> None:
+        """`append_batch` in the table's columns and types."""
+        append_batch(rows.to(WAREHOUSE_TABLES[name].schema), self.location, name, batch, check)
         if self.namespace:
             self.spark.catalog.refreshTable(f"`{self.namespace}`.{name}")
 
     def row_counts(self, names: Sequence[str]) -> dict[str, int]:
-        counts = union_all(self.read(name).agg(F.lit(name).alias("name"), F.count("*")) for name in names)
-        return dict(counts.collect())
+        """Each table's number of rows."""
+        rows = union_all(self.read(name).select(F.lit(name).alias("name")) for name in names)
+        return dict.fromkeys(names, 0) | dict(rows.groupBy("name").count().collect())
 
     def highest_keys(self, names: Sequence[str]) -> dict[str, int]:
         """Each table's highest key in use, at least 0.

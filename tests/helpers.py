@@ -1,13 +1,15 @@
 """Comparing tables, and reading the inputs without Spark."""
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from clinmart.schema import CATEGORICAL_FEATURES, FEATURES
 from tests.awkward import SCHEMAS
@@ -74,3 +76,13 @@ def coded_features(folder: str) -> tuple[np.ndarray, np.ndarray]:
 
 def to_pandas(df: DataFrame) -> pd.DataFrame:
     return df.toArrow().to_pandas()
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

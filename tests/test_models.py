@@ -3,13 +3,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinmart.models import single_trees, training
-from clinmart.models.forest import Forest, fit_forests
+from clinmart.models.forest import Forest, forest_depth
 from clinmart.models.logistic import LogisticModel
 from clinmart.models.single_trees import ShallowTree, UnprunedTree
-from clinmart.models.tree import Grower, Rules, Tree
+from clinmart.models.splits import Rules
+from clinmart.models.tree import Trees
 from clinmart.operators.batches import to_lists
 from clinmart.operators.frames import small_frame
-from tests.helpers import column
+from tests.helpers import column, setting
 
 
 def noisy_sample(rows):
@@ -69,22 +70,40 @@ def test_unpruned_tree_separates_all_distinct_points(spark, monkeypatch):
     _, point = np.unique(x, axis=0, return_inverse=True)
     shares = np.bincount(point, y) / np.bincount(point)
     assert column(model.predict(examples).orderBy("id"), "probability") == pytest.approx(shares[point])
-    branch_rows = [tree.counts[0].sum() for tree in Tree.from_table(model.branches.toArrow())]
+    branch_rows = list(map(sum, column(model.branches.where("node = 0"), "counts")))
     assert len(branch_rows) > 2 and max(branch_rows) <= 300
 
 
 def test_forest_is_the_same_however_the_work_is_divided(spark, monkeypatch):
-    examples = as_examples(spark, *noisy_sample(600)).withColumn("grade", (F.col("id") % 3).cast("int"))
+    examples = as_examples(spark, *noisy_sample(600)).withColumn("label", F.col("label") + F.col("id") % 2)
 
     def grown(partitions):
-        forests = fit_forests(examples.repartition(partitions), "id", {"label": 2, "grade": 3}, trees=5, depth=4)
-        return {name: Tree.to_table(forest.trees).to_pydict() for name, forest in forests.items()}
+        return Forest.fit(examples.repartition(partitions), "id", trees=5, classes=3).trees.to_table()
 
-    by_tree = grown(2)
-    monkeypatch.setattr(training, "MAX_COPIED_ROWS", 0)
-    monkeypatch.setattr(training, "MERGE_FAN_IN", 2)
-    assert grown(7) == by_tree
-    assert len(set(map(tuple, by_tree["label"]["cut"]))) == 5
+    in_one_task = grown(1)
+    for name, value in {"MIN_TASK_ROWS": 1, "BLOCK_ROWS": 1, "RANGE_CELLS": 2000, "MERGE_FAN_IN": 3}.items():
+        monkeypatch.setattr(training, name, value)
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 15):
+        assert grown(7) == in_one_task
+
+
+def test_each_forest_node_counts_its_bootstrap_sample(spark):
+    x, y = noisy_sample(400)
+    examples = as_examples(spark, x, y)
+    forest = Forest.fit(examples, "id", trees=6, seed=5)
+    hashes = np.array(column(examples.select(training.bootstrap_hash("id", 5).alias("hash")), "hash")).view(np.uint64)
+    expected = np.zeros_like(forest.trees.counts)
+    for root, weights in enumerate(training.bootstrap_weights(hashes, 6, seed=5)):
+        np.add.at(expected, (forest.trees.leaves(forest.bins.apply(to_lists(x)), root), y), weights)
+    is_leaf = forest.trees.left == np.arange(len(expected))
+    assert (forest.trees.counts[is_leaf] == expected[is_leaf]).all()
+    assert len(set(map(tuple, forest.trees.counts[:6]))) == 6
+
+
+def test_node_table_is_read_back_in_any_order(spark):
+    trees = Forest.fit(as_examples(spark, *noisy_sample(30)), "id", trees=3).trees
+    nodes = trees.to_table()
+    assert Trees.from_table(nodes.take(np.arange(len(nodes))[::-1])).to_table() == nodes and len(trees) == 3
 
 
 def test_forest_averages_its_trees_and_survives_saving(spark, output):
@@ -94,16 +113,14 @@ def test_forest_averages_its_trees_and_survives_saving(spark, output):
     forest = Forest.load(spark, output)
     found = np.array(column(forest.predict(examples).orderBy("id"), "probability"))
     binned = forest.bins.apply(to_lists(x))
-    assert found == pytest.approx(np.mean([tree.shares()[tree.leaves(binned), 1] for tree in forest.trees], axis=0))
+    leaves = [forest.trees.leaves(binned, root) for root in range(30)]
+    assert found == pytest.approx(forest.trees.shares()[leaves, 1].mean(axis=0))
     assert ((found > 0.5) == y)[335::2].mean() > 0.8
 
 
 def test_bootstrap_samples_are_poisson_and_independent():
     hashes = np.random.default_rng(0).integers(1 << 64, size=50_000, dtype=np.uint64)
-    weights = np.zeros((2, len(hashes)))
-    for number in (0, 1):
-        rows, drawn = Grower(Rules(3, randomized=True), 4, 8).sample(Tree.root(number, 2, 8), hashes)
-        weights[number, rows] = drawn
+    weights = np.array(list(training.bootstrap_weights(hashes, trees=2, seed=42)), float)
     assert np.cov(weights) == pytest.approx(np.eye(2), abs=0.03)
     assert weights.mean() == pytest.approx(1, abs=0.02)
 
@@ -141,3 +158,8 @@ def test_learning_from_no_rows_is_refused(spark, name):
 def test_a_forest_too_large_to_broadcast_is_refused(spark):
     with pytest.raises(ValueError, match="too large"):
         Forest.fit(as_examples(spark, *noisy_sample(9)), "id", trees=1_000_000)
+
+
+@pytest.mark.parametrize("trees, depth", [(1, 8), (100, 8), (256, 8), (257, 7), (1000, 6)])
+def test_larger_forests_have_shallower_trees(trees, depth):
+    assert forest_depth(trees) == depth

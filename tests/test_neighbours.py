@@ -5,9 +5,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clinmart.operators import kdtree, neighbours
 from clinmart.operators.frames import small_frame
-from clinmart.operators.neighbours import NeighbourSearch
+from clinmart.operators.neighbours import NeighbourSearch, search
+from clinmart.operators.neighbours.nearest import nearest
 from clinmart.plans import cleaning
 from clinmart.schema import FEATURES, NUMERIC_FEATURES
 from tests.helpers import coded_features, column
@@ -44,21 +44,21 @@ def test_tree_search_equals_brute_force(seed, rows, width, gap_share, levels, of
     rng = np.random.default_rng(seed)
     points, queries = np.split(cloud(rng, rows + 25, width, gap_share, levels) + offset, [rows])
     ids = rng.permutation(rows)
-    who, found, _ = kdtree.nearest(points, ids, queries, np.full(len(queries), np.inf), 5, 1.0)
+    who, found, _ = nearest(points, ids, queries, np.full(len(queries), np.inf), 5, 1.0)
     for number, query in enumerate(queries):
         assert list(found[who == number]) == brute_force(points, ids, query)
 
 
 @pytest.fixture
 def tiny_cells(monkeypatch):
-    monkeypatch.setattr(neighbours, "MIN_CELL_ROWS", 10)
-    monkeypatch.setattr(neighbours, "MAX_CELL_ROWS", 40)
-    monkeypatch.setattr(neighbours, "MIN_SAMPLE_ROWS_PER_CELL", 2)
+    monkeypatch.setattr(search, "MIN_CELL_ROWS", 10)
+    monkeypatch.setattr(search, "MAX_CELL_ROWS", 40)
+    monkeypatch.setattr(search, "MIN_SAMPLE_ROWS_PER_CELL", 2)
 
 
 @pytest.mark.parametrize("sample_rows", [3, 10_000], ids=["oversized cells", "trees per gap pattern"])
 def test_search_across_many_cells_equals_brute_force(spark, tiny_cells, monkeypatch, sample_rows):
-    monkeypatch.setattr(neighbours, "MAX_SAMPLE_ROWS", sample_rows)
+    monkeypatch.setattr(search, "MAX_SAMPLE_ROWS", sample_rows)
     rng = np.random.default_rng(3)
     points = np.where(rng.random((900, 4)) < 0.08, np.nan, rng.integers(0, 30, (900, 4)) * [9.0, 8.0, 1.0, 1.0])
     points[:300, :2] = np.nan
@@ -71,8 +71,8 @@ def test_search_across_many_cells_equals_brute_force(spark, tiny_cells, monkeypa
     assert len(gaps) == np.isnan(points).sum()
     for gap in gaps:
         able = ~np.isnan(points[:, "abcd".index(gap.column_name)])
-        nearest = brute_force(points[able], ids[able], points[ids == gap.id][0])
-        assert gap.donor_ids == sorted(ids[able][nearest])
+        chosen = brute_force(points[able], ids[able], points[ids == gap.id][0])
+        assert gap.donor_ids == sorted(ids[able][chosen])
 
 
 def impute(spark, rows, **options):
@@ -89,7 +89,7 @@ def test_ties_go_to_the_smaller_key(spark):
     assert impute(spark, [(4, 7), (2, 9), (3, None)], k=1)[-1] == 7
 
 
-@pytest.mark.parametrize("rows", [[], [(1, None), (2, None)], [(1, 5), (2, 6)]], ids=["no rows", "no donors", "no gaps"])
+@pytest.mark.parametrize("rows", [[], [(1, None), (2, None)], [(1, 5), (2, 6)]], ids=["empty", "no donors", "no gaps"])
 def test_nothing_to_fill_or_nothing_to_fill_from(spark, rows):
     assert impute(spark, rows) == [y for _, y in rows]
 

@@ -84,8 +84,8 @@ def test_a_stopped_load_resumes_to_the_state_of_an_unbroken_one(spark, awkward,
 def test_facts_are_refused_before_their_dimensions(spark, awkward, output):
     warehouse = Warehouse.clone(spark, awkward, output)
     with pytest.raises(ConstraintViolation, match="patient_key.*date_key.*origin_key"):
-        load.add_facts(warehouse, warehouse.read(STAGING), first_id=1)
-    assert not [path for path in stored_files(output) if FACTS in str(path)]
+        load.Load.prepare(warehouse, warehouse.read(STAGING)).store_facts()
+    assert_same_rows(warehouse.read(FACTS), Warehouse(spark, awkward).read(FACTS))
 
 
 def test_a_failed_nightly_load_writes_nothing_and_keeps_the_reports(spark, awkward, output):
