@@ -61,9 +61,9 @@ class ForestImputer:
         test_share: float = IMPUTER_TEST_SHARE,
         seed: int = SEED,
     ) -> "ForestImputer":
-        """Train on the distinct rows that are complete in every column of `df`, less a held-out share."""
+        """Train on the distinct rows that are complete in every column of `df`, less a held-out share of keys."""
         spark, complete = df.sparkSession, materialize(complete_rows(df).distinct())
-        split = split_random(complete, key, test_share, seed)
+        split = split_random(complete.select(key).distinct(), key, test_share, seed)
         training = complete.where(~split.is_test)
         vocabulary, classes = together(
             spark,

@@ -87,11 +87,14 @@ class Vocabulary:
 
     def indicators(self) -> Column:
         """From encoded columns, one 0/1 entry per column and category; an unseen code gives only zeros."""
-        blocks = [
-            f"slice(concat(array_repeat(0, `{name}`), array(1), array_repeat(0, {known.size})), 1, {known.size})"
-            for name, known in self.columns.items()
-        ]
-        return F.expr(f"concat({', '.join(blocks)})")
+
+        def block(name: str, known: Categories) -> str:
+            if known.is_inline:
+                return f"array({', '.join(f'int(`{name}` = {code})' for code in range(known.size))})"
+            return f"slice(concat(array_repeat(0, `{name}`), array(1), array_repeat(0, {known.size})), 1, {known.size})"
+
+        blocks = ", ".join(block(name, known) for name, known in self.columns.items())
+        return F.expr(f"concat({blocks})").cast("array<int>")
 
     def layout(self) -> DataFrame:
         """The `column_name` and `category` at each `position` of the indicators, from 0."""

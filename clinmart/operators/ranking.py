@@ -63,10 +63,11 @@ def running_totals(
         return stored.coalesce(1).withColumns(_window_totals(weights, by, order))
 
     ranged = materialize(stored.repartitionByRange(ranges, *by, order).withColumn("_range", F.spark_partition_id()))
-    piece = [*by, "_range"]
+    piece = ["_range", *by]
     subtotals = ranged.groupBy(*piece).agg(*[F.sum(weight).alias(name) for name, weight in weights.items()])
     across = _window_totals({name: F.col(name) for name in weights}, by, "_range")
-    offsets = subtotals.withColumns(across).drop(*weights)
+    offsets = materialize(subtotals.withColumns(across).drop(*weights))
     within = _window_totals(weights, piece, order)
-    befores = {f"{name}_before": F.col(f"{name}_before") + within[f"{name}_before"] for name in weights}
-    return join_null_safe(ranged, offsets, piece).repartition(ranges, *piece).withColumns(befores).drop("_range")
+    summed = ranged.repartitionById(ranges, "_range").withColumns({f"_{n}": within[f"{n}_before"] for n in weights})
+    befores = {f"{name}_before": F.col(f"{name}_before") + F.col(f"_{name}") for name in weights}
+    return join_null_safe(summed, offsets, piece).withColumns(befores).select(*stored.columns, *across)

@@ -28,6 +28,11 @@ def profile_assessments(spark: SparkSession, folder: str) -> DataFrame:
     return profile.profile(read_assessments(spark, folder))
 
 
+def null_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Type and gaps of every column, most missing first: the part of the profile that takes one scan and no sort."""
+    return profile.null_report(read_assessments(spark, folder)).orderBy(F.desc("missing"), "column_name")
+
+
 def csv_infer_types(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Export the assessments as CSV, and report the column types that a reader without a schema finds there."""
     output = output or scratch_path(spark, "export")
@@ -80,11 +85,12 @@ def central_tendency(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def describe_approx(spark: SparkSession, folder: str) -> DataFrame:
-    """The continuous columns per site and overall, with sketched quartiles, in one scan."""
-    sited = read_assessments(spark, folder).selectExpr(
-        *CONTINUOUS, "stack(2, true, NULL, false, dataset) AS (is_total, dataset)"
-    )
-    return distribution.describe_approx(sited, CONTINUOUS, ["is_total", "dataset"]).where("present > 0")
+    """The continuous columns overall and per site, with sketched quartiles."""
+    rows = read_assessments(spark, folder)
+    per_site = distribution.describe_approx(rows, CONTINUOUS, ["dataset"])
+    overall = distribution.describe_approx(rows, CONTINUOUS)
+    both = union_all([per_site.withColumn("is_total", F.lit(False)), overall.withColumn("is_total", F.lit(True))])
+    return both.where("present > 0").select("column_name", "is_total", *per_site.columns[1:])
 
 
 def iqr_outliers(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,15 +1,19 @@
 """OLAP and decision-support reports on the star. They count facts, so a patient may count twice."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinmart.functions import age_band, has_disease, percentage
 from clinmart.operators.frames import nan_to_null, small_frame, union_all
-from clinmart.schema import DATES, PATIENTS, WAREHOUSE_TABLES
+from clinmart.schema import DATES, FACTS, PATIENTS, WAREHOUSE_TABLES
+from clinmart.session import together
 from clinmart.warehouse import Warehouse
 
+LEADING_FACTS_PER_ROW = 20
+
 SILENT_DISEASE_BY_SITE = """
 SELECT o.origin_name, d.year,
        count(*) AS assessments,
@@ -167,6 +171,21 @@ def severe_rate(spark: SparkSession, location: str, thal: str = "reversable defe
     return counts.withColumn("relapse_rate", percentage(F.col("severe"), F.col("total")))
 
 
+def _first_with_patient(warehouse: Warehouse, facts: DataFrame, order: Sequence[Column], count: int) -> DataFrame:
+    """The first `count` facts that have a patient, with that patient.
+
+    Nearly every fact has one, so the leading facts are tried first, which scans the two large tables
+    without shuffling them. Only if too few of those have a patient are all facts joined.
+    """
+    patients = warehouse.read(PATIENTS).drop("created_at")
+
+    def first_of(candidates: DataFrame) -> DataFrame:
+        return candidates.join(patients, "patient_key").orderBy(*order).limit(count)
+
+    leading = first_of(facts.orderBy(*order).limit(LEADING_FACTS_PER_ROW * count)).toArrow()
+    return warehouse.spark.createDataFrame(leading) if len(leading) == count else first_of(facts)
+
+
 def top_risk(warehouse: Warehouse, count: int = 10, nulls_first: bool = True) -> DataFrame:
     """The diseased assessments with the highest ST depression, then the highest blood pressure.
 
@@ -174,26 +193,34 @@ def top_risk(warehouse: Warehouse, count: int = 10, nulls_first: bool = True) ->
     """
     descending = F.desc_nulls_first if nulls_first else F.desc_nulls_last
     order = [descending("oldpeak"), descending("trestbps"), F.asc("fact_id")]
-    top = nan_to_null(warehouse.facts_with(PATIENTS).where("target_num > 0")).orderBy(*order).limit(count)
+    diseased = warehouse.read(FACTS).where("target_num > 0").withColumnRenamed("target_num", "num")
+    facts = nan_to_null(diseased.select("fact_id", "patient_key", "trestbps", "chol", "oldpeak", "num"))
+    top = _first_with_patient(warehouse, facts, order, count).orderBy(*order).limit(count)
     return top.select(
         F.lit(nulls_first).alias("nulls_first"),
         F.row_number().over(Window.orderBy(*order)).alias("risk_rank"),
-        *("fact_id", "age", "sex", "trestbps", "chol", "oldpeak"),
-        F.col("target_num").alias("num"),
+        *("fact_id", "age", "sex", "trestbps", "chol", "oldpeak", "num"),
     )
 
 
 def top_risk_patients(spark: SparkSession, location: str, count: int = 10) -> DataFrame:
     """The highest-risk assessments, listed once with missing readings first and once with them last."""
-    warehouse = Warehouse(spark, location)
-    return union_all(top_risk(warehouse, count, nulls_first) for nulls_first in (True, False))
+    listing = partial(top_risk, Warehouse(spark, location), count)
+    return union_all(together(spark, partial(listing, nulls_first=True), partial(listing, nulls_first=False)))
 
 
 def fact_preview(spark: SparkSession, location: str, count: int = 5) -> DataFrame:
     """The first facts with their patient, site and chest-pain type, to spot-check a load."""
-    facts = Warehouse(spark, location).facts_with(PATIENTS, optional=["dim_origin", "dim_cp"])
-    shown = facts.select("fact_id", "unique_id", "trestbps", "chol", "origin_name", "cp_name")
-    return shown.orderBy("fact_id").limit(count)
+    warehouse = Warehouse(spark, location)
+    facts = warehouse.read(FACTS).select("fact_id", "patient_key", "origin_key", "cp_key", "trestbps", "chol")
+    return (
+        _first_with_patient(warehouse, facts, [F.asc("fact_id")], count)
+        .join(warehouse.read("dim_origin"), "origin_key", "left")
+        .join(warehouse.read("dim_cp"), "cp_key", "left")
+        .select("fact_id", "unique_id", "trestbps", "chol", "origin_name", "cp_name")
+        .orderBy("fact_id")
+        .limit(count)
+    )
 
 
 def warehouse_adhoc_sql(spark: SparkSession, location: str, query: str = SILENT_DISEASE_BY_SITE) -> DataFrame:

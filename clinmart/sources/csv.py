@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from clinmart.operators.frames import nan_to_null, small_frame, stack
+from clinmart.operators.frames import count_values, nan_to_null, small_frame
 
 # A file whose fields may hold line breaks cannot be split, so no file may grow beyond one task's share.
 ROWS_PER_FILE = 1_000_000
@@ -51,9 +51,9 @@ def infer_kinds(texts: DataFrame) -> DataFrame:
     """Decide from all its non-empty fields whether each text column is integer, float, boolean or text."""
     fits = [F.bool_and(F.col("value").rlike(rf"\A{pattern}\z")).alias(kind) for kind, pattern in _KIND_PATTERNS.items()]
     evidence = (
-        stack(texts, {name: F.col(f"`{name}`") for name in texts.columns})
+        count_values(texts, {name: F.col(f"`{name}`") for name in texts.columns})
         .groupBy("column_name")
-        .agg(F.count("*").alias("total_rows"), F.count("value").alias("present"), *fits)
+        .agg(F.expr("sum(row_count) AS total_rows"), F.expr("sum(nvl2(value, row_count, 0)) AS present"), *fits)
     )
     kind = F.coalesce(*[F.when(F.col(name), name) for name in _KIND_PATTERNS], F.lit("text"))
     return (

@@ -5,6 +5,7 @@ assessment schema by column expressions. Spark's CSV reader would trim and coerc
 could not say why it refused a line.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,13 +16,20 @@ from clinmart.sources.tables import WATCH_OPTIONS
 
 HEADER = ",".join(ASSESSMENT.names)
 
-_FIELD = r'\G("(?:[^"]++|"")*+"|[^",][^,]*+|),'
+# A field is quoted, with its own quotes doubled, or it runs to the next comma.
+_ANY_FIELD = '"(?:[^"]++|"")*+"|[^",][^,]*+|'
+_NO_ID = '(?:"")?,'
+
+# What a value of each type looks like, and how many digits it may have without any risk of overflow.
 _VALUE_PATTERNS = {
-    "bigint": "-?[0-9]+",
-    "int": "-?[0-9]+",
-    "double": r"-?[0-9]+(\.[0-9]+)?",
+    "bigint": "-?[0-9]{digits}",
+    "int": "-?[0-9]{digits}",
+    "double": r"-?[0-9]{digits}(?:\.[0-9]+)?",
     "boolean": "(?i:true|false)",
 }
+_SAFE_DIGITS = {"bigint": 18, "int": 9, "double": 308}
+
+_KINDS = [column.dataType.simpleString() for column in ASSESSMENT]
 
 
 def unpack_deliveries(lines: DataFrame, folder: str, grouped_by: Sequence[str] = ()) -> None:
@@ -58,56 +66,75 @@ def watch_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return _named_lines(spark.readStream.options(**WATCH_OPTIONS).text(folder, lineSep="\n"))
 
 
-def _once(value: Column) -> Column:
-    """The value behind a one-row generator, so that filters on it don't copy its costly expression."""
-    return F.explode(F.array(value))
+def _sound_field(kind: str) -> str:
+    """The pattern of a field that surely fits its type."""
+    if kind == "string":
+        return f"(?:{_ANY_FIELD})"
+    value = _VALUE_PATTERNS[kind].format(digits=f"{{1,{_SAFE_DIGITS.get(kind)}}}")
+    return f'(?:{value}|"(?:{value})?"|)'
 
 
-def _text(position: int) -> str:
-    field = f"get(fields, {position})"
-    unquoted = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""CASE WHEN {field} IN ('', '""') THEN NULL WHEN {field} LIKE '"%' THEN {unquoted} ELSE {field} END"""
+def _fields(line: Column) -> Column:
+    """A line's fields with their quotes, up to the first that is not well formed."""
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_ANY_FIELD}),"), 1)
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
-def _typed(text: str, kind: str) -> str:
-    if kind == "string":
-        return text
-    value = rf"IF({text} RLIKE r'\A{_VALUE_PATTERNS[kind]}\z', try_cast({text} AS {kind}), NULL)"
-    if kind == "double":
-        return f"IF(length({text}) > 308 AND abs(try_cast({text} AS double)) = double('inf'), NULL, {value})"
-    return value
+def _unquoted(field: Column) -> Column:
+    """A field's text; null if it is empty."""
+    inside = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)
+
+
+def _fits(field: Column, kind: Column) -> Column:
+    """Whether a field is empty or holds a value of the named type, within its range."""
+    text, fits = _unquoted(field), F.lit(True)
+    for name, pattern in _VALUE_PATTERNS.items():
+        in_range = F.abs(text.try_cast(name).cast("double")) < math.inf
+        is_value = text.rlike(rf"\A{pattern.format(digits='+')}\z") & in_range.eqNullSafe(True)
+        fits = F.when(kind == name, text.isNull() | is_value).otherwise(fits)
+    return fits
+
+
+def _verdict(line: Column) -> Column:
+    """A line's `status`, `reason` and `bad_column`. One pattern clears most lines; the rest are taken apart."""
+
+    def verdict(status: str, reason: str | None = None, bad_column: Column | None = None) -> Column:
+        parts = {"status": status, "reason": reason, "bad_column": bad_column}
+        return F.struct(*[F.lit(value).cast("string").alias(name) for name, value in parts.items()])
+
+    fields = _fields(line)
+    is_whole = (F.size(fields) == len(_KINDS)) & (F.array_join(fields, ",") == line)
+    first_unfit = F.array_position(F.zip_with(fields, F.lit(_KINDS), _fits), False)
+    unfit = F.get(F.lit(ASSESSMENT.names), first_unfit.cast("int") - 1)
+    return (
+        F.when(line.rlike(rf"\A(?!{_NO_ID}){','.join(map(_sound_field, _KINDS))}\z"), verdict("accepted"))
+        .when(line.isNull() | line.isin("", HEADER), verdict("skipped"))
+        .when(~is_whole, verdict("rejected", "field_count"))
+        .when(line.rlike(rf"\A{_NO_ID}"), verdict("rejected", "missing_id"))
+        .when(unfit.isNotNull(), verdict("rejected", "bad_value", unfit))
+        .otherwise(verdict("accepted"))
+    )
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add the 16 typed values of each `line_text`, its `status`, and a `reason` and `bad_column` if rejected.
+    """Add each `line_text`'s `status`, its `reason` and `bad_column` if rejected, and its 16 values if accepted.
 
     Null, empty and header lines are 'skipped'. A line is 'rejected' for the first of 'field_count'
     (broken quoting or other than 16 fields), 'missing_id' and 'bad_value'. The rest are 'accepted'.
     """
+
+    def value(position: int, kind: str) -> Column:
+        field = F.get("_fields", position)
+        if kind == "string":
+            return _unquoted(field)
+        return F.when(~field.isin("", '""'), F.replace(field, F.lit('"')).try_cast(kind))
+
     line = F.col("line_text")
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-    fields = F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ","))
-    unfit = " ".join(f"WHEN {name}_text IS NOT NULL AND {name} IS NULL THEN '{name}'" for name in ASSESSMENT.names)
-    verdict = f"""CASE
-        WHEN coalesce(line_text, '') IN ('', '{HEADER}') THEN 'skipped'
-        WHEN size(fields) != {len(ASSESSMENT)} OR array_join(fields, ',') != line_text THEN 'field_count'
-        WHEN id_text IS NULL THEN 'missing_id'
-        WHEN first_unfit IS NOT NULL THEN 'bad_value'
-        ELSE 'accepted' END"""
-    return (
-        lines.withColumn("fields", _once(fields))
-        .selectExpr("*", *[f"{_text(position)} AS {name}_text" for position, name in enumerate(ASSESSMENT.names)])
-        .selectExpr("*", *[f"{_typed(f'{c.name}_text', c.dataType.simpleString())} AS {c.name}" for c in ASSESSMENT])
-        .withColumn("first_unfit", F.expr(f"CASE {unfit} END"))
-        .withColumn("verdict", _once(F.expr(verdict)))
-        .selectExpr(
-            *lines.columns,
-            *ASSESSMENT.names,
-            "IF(verdict IN ('accepted', 'skipped'), verdict, 'rejected') AS status",
-            "IF(verdict IN ('accepted', 'skipped'), NULL, verdict) AS reason",
-            "IF(verdict = 'bad_value', first_unfit, NULL) AS bad_column",
-        )
-    )
+    # Behind a generator, the verdict is computed once and not copied into every filter on it.
+    judged = lines.select("*", F.inline(F.array(_verdict(line))))
+    values = {name: value(position, _KINDS[position]) for position, name in enumerate(ASSESSMENT.names)}
+    return judged.withColumn("_fields", _fields(line)).withColumns(values).drop("_fields")
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:

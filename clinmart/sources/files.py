@@ -1,6 +1,8 @@
 """The few file-system calls that jobs need, on any storage that Spark can reach."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -31,13 +33,25 @@ class StoragePath:
         if not self._files.mkdirs(self._path):
             raise OSError(f"could not create {self._path}")
 
-    def make_temporary_folder(self) -> None:
-        """Create a folder that must not exist yet, and have it removed when the application ends."""
+    def _make_new_folder(self) -> None:
         if self.exists():
             raise FileExistsError(str(self._path))
         self.make_folder()
+
+    def make_folder_until_exit(self) -> None:
+        """Create a folder that must not exist yet, and have it removed when the application ends."""
+        self._make_new_folder()
         self._files.deleteOnExit(self._path)
 
+    @contextmanager
+    def temporary_folder(self) -> Iterator[None]:
+        """Create a folder that must not exist yet, and remove it after the block."""
+        self._make_new_folder()
+        try:
+            yield
+        finally:
+            self._files.delete(self._path, True)
+
     def rename(self, target: "StoragePath") -> None:
         """Rename in one step, never onto something that exists."""
         if target.exists():

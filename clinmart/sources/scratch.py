@@ -5,6 +5,9 @@ import tempfile
 import threading
 import uuid
 import zipfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,6 +20,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _lock = threading.RLock()
 _run_folders: dict[tuple[str, str], str] = {}
 _shipped_to: set[str] = set()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -24,24 +28,43 @@ def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master.partition("[")[0] == "local":
+    if context.master.startswith("local"):
         return f"file:{tempfile.gettempdir()}"
     raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's own folder under `spark.checkpoint.dir`.
-
-    That folder is created on first use and removed when the application ends.
-    """
+def _run_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     run = (spark.sparkContext.applicationId, shared)
     with _lock:
         if run not in _run_folders:
             folder = StoragePath(spark, f"{shared}/clinmart-{uuid.uuid4().hex}")
-            folder.make_temporary_folder()
+            folder.make_folder_until_exit()
             _run_folders[run] = folder.absolute()
-    return f"{_run_folders[run]}/{label}-{uuid.uuid4().hex}"
+    return _run_folders[run]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path in this application's own folder under `spark.checkpoint.dir`.
+
+    That folder is created on first use and removed when the application ends.
+    """
+    return f"{_scope.get() or _run_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Give a block its own scratch folder and remove it afterwards, so that a long-lived session fills no disk.
+
+    DataFrames that were built inside the block may not be readable after it.
+    """
+    path = scratch_path(spark, "scope")
+    with StoragePath(spark, path).temporary_folder():
+        outer = _scope.set(path)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -75,7 +98,7 @@ def ship_package(spark: SparkSession) -> None:
             with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
                 for source in package.rglob("*.py"):
                     archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-            path = scratch_path(spark, "code") + ".zip"
+            path = f"{_run_folder(spark)}/clinmart-{uuid.uuid4().hex}.zip"
             StoragePath(spark, path).write_bytes(content.getvalue())
             context.addPyFile(path)
         _shipped_to.add(context.applicationId)
