@@ -63,7 +63,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clinmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in jobs().items():
-        command = commands.add_parser(name, help=job.__doc__.splitlines()[0].replace("%", "%%"), description=job.__doc__)
+        summary = job.__doc__.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=job.__doc__)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_argument(command, parameter)
         command.add_argument("--save-result", metavar="PATH", help="write the returned table to this new folder")

@@ -1 +1,8 @@
-"""Classifiers. Each learns from a stored table of `features` (an array of doubles) and integer labels."""
+"""Classifiers. They learn from *examples*: tables with a `label` and an array of `features`."""
+
+
+class NoTrainingRows(ValueError):
+    """A model was asked to learn from an empty table."""
+
+    def __init__(self):
+        super().__init__("there are no rows to learn from")

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinmart.models import NoTrainingRows
 from clinmart.operators.batches import to_matrix
 from clinmart.operators.ranking import running_totals
 from clinmart.sources.scratch import materialize_counted
@@ -38,7 +39,7 @@ class Bins:
             .collect()
         )
         if not features:
-            raise ValueError("there are no rows to learn from")
+            raise NoTrainingRows
         thresholds = [[(low + high) / 2 for low, high in pairwise(feature.tops)] for feature in features]
         return cls(thresholds, features[0].rows)
 

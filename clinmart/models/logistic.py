@@ -9,9 +9,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinmart.models import NoTrainingRows
+
 
 @dataclass(frozen=True)
 class LogisticModel:
+    """One weight per feature, and an intercept that is not penalised."""
+
     intercept: float
     weights: Sequence[float]
 
@@ -20,7 +24,7 @@ class LogisticModel:
         """Minimise the summed log loss of `label` plus half the squared weights over `inverse_penalty`."""
         rows, positives = examples.agg(F.count("*"), F.sum("label")).first()
         if not rows:
-            raise ValueError("there are no rows to learn from")
+            raise NoTrainingRows
         if positives in (0, rows):
             return cls(math.inf if positives else -math.inf, [0.0] * len(examples.first().features))
         # MLlib averages the loss, so the penalty is divided by the row count.

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clinmart.models import NoTrainingRows
 from clinmart.models.bins import Bins
 from clinmart.models.splits import Level, Rules
 from clinmart.models.training import grow_trees
@@ -40,9 +41,13 @@ class ShallowTree:
 
     @classmethod
     def fit(cls, examples: DataFrame, key: str, rules: Rules) -> "ShallowTree":
+        """Grow the tree; without examples it is a lone root of no rows."""
         if rules.max_depth > SHALLOW_DEPTH:
             raise ValueError(f"a shallow tree has at most {SHALLOW_DEPTH} levels")
-        bins = Bins.fit(examples, TREE_BINS)
+        try:
+            bins = Bins.fit(examples, TREE_BINS)
+        except NoTrainingRows:
+            return cls(Bins([], 0), Level.of_roots(rules, width=0, bins=1).trees)
         return cls(bins, grow_trees(examples, key, bins, rules))
 
     def _rule(self, node: int) -> tuple[int, float] | None:

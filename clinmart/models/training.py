@@ -68,7 +68,8 @@ def _count_block(level: Level, block: dict[str, bytes]) -> Iterator[Tally]:
     binned = np.frombuffer(block["binned"], np.int16).reshape(level.width, -1)
     marks = level.mark(binned, np.frombuffer(block["labels"], np.int16))
     if not level.rules.randomized:
-        yield level.count(marks, np.arange(binned.shape[1]), level.slot_of, level.trees.leaves(binned))
+        leaves, paths = np.unique(level.trees.leaves(binned), return_inverse=True)
+        yield level.count(marks, np.arange(len(paths)), level.slot_of[leaves], paths)
         return
     row_sets, growing = RowSets(binned, level.bins), set(level.owners.tolist())
     samples = bootstrap_weights(np.frombuffer(block["hashes"], np.uint64), len(level.trees), level.rules.seed)

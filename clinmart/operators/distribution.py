@@ -24,6 +24,9 @@ HISTOGRAM_BINS = 30
 # Approximate quantiles are off by at most one row in this many.
 SKETCH_ACCURACY = 2_000
 
+# Beyond this many bandwidths a Gaussian kernel is exactly 0 in floating point.
+_KERNEL_REACH = 39
+
 
 def stacked_numbers(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """`by`, `column_name` and `value` for every cell of the numeric columns; a gap has a null value."""
@@ -213,13 +216,20 @@ def density_curve(df: DataFrame, columns: Sequence[str], points: int = 200, bins
         .groupBy("column_name", "low", "high")
         .agg(F.expr(f"sqrt({variance}) * pow(sum(row_count), -0.2D) AS bandwidth"))
     )
-    width, bandwidth = F.col("high") - F.col("low"), F.col("bandwidth")
-    bell = F.exp(-0.5 * ((F.col("x") - F.col("value")) / bandwidth) ** 2) / math.sqrt(2 * math.pi)
-    height = F.sum(F.col("row_count") * bell / bandwidth * width / bins)
-    return (
+    step, bandwidth = (F.col("high") - F.col("low")) / (points - 1), F.col("bandwidth")
+    x = F.col("low") + F.col("point") * (F.col("high") - F.col("low")) / (points - 1)
+    position, reach = (F.col("value") - F.col("low")) / step, _KERNEL_REACH * bandwidth / step
+    reached = F.sequence(
+        F.greatest(F.floor(position - reach), F.lit(0)), F.least(F.ceil(position + reach), F.lit(points - 1))
+    )
+    bell = F.exp(-0.5 * ((x - F.col("value")) / bandwidth) ** 2) / math.sqrt(2 * math.pi)
+    heights = (
         frequencies.join(F.broadcast(kernels), "column_name")
-        .withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
-        .withColumn("x", F.col("low") + F.col("point") * width / (points - 1))
+        .withColumn("point", F.explode(reached.cast("array<int>")))
         .groupBy("column_name", "point")
-        .agg(F.min("x").alias("x"), F.when(height < 1e-9, 0.0).otherwise(height).alias("height"))
+        .agg(F.sum(F.col("row_count") * bell / bandwidth * (F.col("high") - F.col("low")) / bins).alias("height"))
+    )
+    grid = kernels.withColumn("point", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+    return grid.join(heights, ["column_name", "point"], "left").select(
+        "column_name", "point", x.alias("x"), F.expr("IF(height >= 1e-9, height, 0D) AS height")
     )

@@ -1,6 +1,7 @@
 """Finding and filling the gaps of raw assessments. Repeated rows stay, and observed values never change."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,14 +9,22 @@ from pyspark.sql import functions as F
 from clinmart.functions import SEED, cut, recode, sentinel_to_null
 from clinmart.models.imputer import IMPUTER_TREES, ForestImputer
 from clinmart.operators import fill
-from clinmart.operators.distribution import iqr_outliers
+from clinmart.operators.distribution import HISTOGRAM_BINS, histogram, iqr_outliers
 from clinmart.operators.encode import Vocabulary
 from clinmart.operators.frames import complete_rows, drop_sentinel_rows, incomplete_rows, small_frame, union_all
 from clinmart.operators.iterative import IterativeImputer
 from clinmart.operators.neighbours import NEIGHBOURS, NeighbourSearch
 from clinmart.operators.profile import null_report
 from clinmart.plans.inputs import read_assessments
-from clinmart.schema import ASSESSMENT, CATEGORICAL_FEATURES, CONTINUOUS, FEATURES, NUMERIC_FEATURES, OUTCOME
+from clinmart.schema import (
+    ASSESSMENT,
+    CATEGORICAL_FEATURES,
+    CONTINUOUS,
+    FEATURES,
+    NUMERIC_FEATURES,
+    OUTCOME,
+    SENTINEL_COLUMNS,
+)
 from clinmart.session import together
 from clinmart.sources.scratch import materialize
 from clinmart.sources.tables import publish
@@ -46,6 +55,10 @@ def with_repaired_cholesterol(rows: DataFrame, neighbours: int = NEIGHBOURS) ->
     return NeighbourSearch(CHOLESTEROL_FEATURES, ["chol"], neighbours).impute(marked, marked, "id").drop("sex_code")
 
 
+def _treat_zeros(rows: DataFrame) -> DataFrame:
+    return with_repaired_cholesterol(drop_sentinel_rows(rows, "trestbps")).drop("repaired")
+
+
 def _learn_heavy_gaps(filled: DataFrame, trees: int) -> ForestImputer:
     return ForestImputer.fit(filled.select(*ASSESSMENT.names), "id", LEARNED_FROM, LEARNED_COLUMNS, trees)
 
@@ -95,6 +108,12 @@ def repair_cholesterol(spark: SparkSession, folder: str, neighbours: int = NEIGH
     return with_repaired_cholesterol(read_assessments(spark, folder), neighbours).select("id", "chol", "repaired")
 
 
+def repaired_histograms(spark: SparkSession, folder: str, bins: int = HISTOGRAM_BINS) -> DataFrame:
+    """Histograms of blood pressure and cholesterol once their zeros are treated, to hold against the raw ones."""
+    repaired = _treat_zeros(read_assessments(spark, folder)).select(*SENTINEL_COLUMNS)
+    return histogram(materialize(repaired), SENTINEL_COLUMNS, bins)
+
+
 def impute_knn(spark: SparkSession, folder: str, neighbours: int = NEIGHBOURS) -> DataFrame:
     """Fill every numeric gap with the mean of the nearest assessments that have the value."""
     _, rows = _coded_assessments(spark, folder)
@@ -133,8 +152,10 @@ def imputer_quality(spark: SparkSession, folder: str, trees: int = IMPUTER_TREES
     return _learn_heavy_gaps(filled, trees).quality()
 
 
-def clean_assessments(spark: SparkSession, folder: str, output: str | None = None, trees: int = IMPUTER_TREES) -> DataFrame:
-    """The whole cleaning chain: add times, fill light gaps, learn heavy ones, drop zero pressures, repair cholesterol.
+def clean_assessments(
+    spark: SparkSession, folder: str, output: str | None = None, trees: int = IMPUTER_TREES
+) -> DataFrame:
+    """The cleaning chain: add times, fill light gaps, learn heavy ones, drop zero pressures, repair cholesterol.
 
     Publishes the cleaned `assessments` with three reports: `gaps` before and after, `imputer_quality`,
     and the `outliers` found, and kept, before the zeros are treated.
@@ -142,17 +163,11 @@ def clean_assessments(spark: SparkSession, folder: str, output: str | None = Non
     raw = with_event_time(read_assessments(spark, folder, keep_event_time=True))
     filled, _ = fill_light_gaps(raw)
     imputer = _learn_heavy_gaps(filled, trees)
-    # The forests fill none of the columns that outliers are counted in.
+    learned = materialize(imputer.transform(filled))
     cleaned, quality, outliers = together(
-        spark,
-        lambda: _treat_zeros(materialize(imputer.transform(filled))),
-        imputer.quality,
-        lambda: iqr_outliers(filled, CONTINUOUS),
+        spark, partial(_treat_zeros, learned), imputer.quality, partial(iqr_outliers, learned, CONTINUOUS)
     )
-    gaps = union_all(null_report(rows).withColumn("stage", F.lit(s)) for s, rows in (("before", raw), ("after", cleaned)))
+    stages = {"before": raw, "after": cleaned}
+    gaps = union_all(null_report(rows).withColumn("stage", F.lit(stage)) for stage, rows in stages.items())
     tables = {"assessments": cleaned, "gaps": gaps, "imputer_quality": quality, "outliers": outliers}
     return publish(spark, output, tables)["assessments"]
-
-
-def _treat_zeros(rows: DataFrame) -> DataFrame:
-    return with_repaired_cholesterol(drop_sentinel_rows(rows, "trestbps")).drop("repaired")

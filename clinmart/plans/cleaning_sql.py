@@ -1,6 +1,7 @@
 """The cleaning results that involve no learning, stated in DuckDB SQL. Neighbours are found by brute force."""
 
-from clinmart.plans.common_sql import IS_COMPLETE, RAW, for_each, percent_half_even
+from clinmart.plans.common_sql import IS_COMPLETE, RAW, for_each, percent_half_even, without_nan
+from clinmart.plans.exploration_sql import HISTOGRAMS
 from clinmart.plans.features_sql import LABEL_CODES
 from clinmart.schema import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
 
@@ -59,6 +60,13 @@ SELECT id, coalesce(points.chol, value, avg(points.chol) OVER ()) AS chol, point
 FROM points LEFT JOIN ({_nearest_mean("chol", ("age", "sex", "trestbps", "thalch"))}) USING (id)
 """
 
+REPAIRED_HISTOGRAMS = f"""
+WITH kept AS (SELECT * FROM {without_nan("assessments")} WHERE trestbps IS DISTINCT FROM 0),
+repairs AS (SELECT DISTINCT * FROM ({REPAIR_CHOLESTEROL.replace("assessments", "kept")})),
+treated AS (SELECT kept.* REPLACE (repairs.chol AS chol) FROM kept JOIN repairs USING (id))
+SELECT * FROM ({HISTOGRAMS.replace("assessments", "treated")})
+"""
+
 _NEAREST_MEANS = " ".join(f"LEFT JOIN ({_nearest_mean(c, FEATURES)}) near_{c} USING (id)" for c in NUMERIC_FEATURES)
 
 IMPUTE_KNN = f"""

@@ -9,14 +9,11 @@ from clinmart.functions import disease_label, sentinel_to_null
 from clinmart.operators import distribution, metrics, moments, profile
 from clinmart.operators.frames import drop_sentinel_rows, is_complete, numeric_columns, union_all
 from clinmart.plans.inputs import read_assessments
-from clinmart.schema import CATEGORICAL_FEATURES, CONTINUOUS, OUTCOME
+from clinmart.schema import CATEGORICAL_FEATURES, CONTINUOUS, OUTCOME, SENTINEL_COLUMNS
 from clinmart.session import together
 from clinmart.sources.csv import infer_kinds, read_csv, write_csv
 from clinmart.sources.scratch import scratch_path
 
-# The two readings in which 0 stands for an error or a gap.
-SENTINEL_COLUMNS = ("trestbps", "chol")
-
 
 def preview_rows(spark: SparkSession, folder: str, count: int = 5) -> DataFrame:
     """The assessments with the smallest ids."""

@@ -42,6 +42,8 @@ SELECT column_name, data_type, count(*) AS total_rows, count(*) FILTER (NOT is_g
 FROM ({_TYPED_CELLS}) GROUP BY 1, 2
 """
 
+NULL_REPORT = f"SELECT column_name, data_type, total_rows, present, missing, missing_pct FROM ({PROFILE_ASSESSMENTS})"
+
 NULL_MAP = f"""
 WITH {RAW}
 SELECT id - (id % 1000 + 1000) % 1000 AS bucket_start, column_name, count(*) AS total_rows,

@@ -22,6 +22,12 @@ def label_encode(spark: SparkSession, folder: str, output: str | None = None) ->
     return vocabulary.encode(rows)
 
 
+def encode_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct request's categories in the codes of `label_encode`; an unseen one gets the code after the last."""
+    vocabulary = Vocabulary.fit(read_assessments(spark, folder), CATEGORICAL_FEATURES, gap_is_class=True)
+    return vocabulary.encode(read_distinct_requests(spark, folder).drop(*NUMERIC_FEATURES))
+
+
 def one_hot_encode(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The categorical features as one 0/1 indicator per observed category; a gap sets none."""
     rows = read_assessments(spark, folder)

@@ -4,11 +4,11 @@ from clinmart.plans.common_sql import IS_COMPLETE, RAW, REQUESTS, for_each
 from clinmart.schema import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
 
 # 'false' and 'true' sort on either side of 'nan', so booleans need their capital letters.
-LABEL_CODES = ", ".join(
-    f"(dense_rank() OVER (ORDER BY coalesce({f'upper({name}::VARCHAR)' if name in ('fbs', 'exang') else name}, 'nan'))"
-    f" - 1)::INT AS {name}"
+_TEXTS = {
+    name: f"coalesce(upper({name}::VARCHAR), 'nan')" if name in ("fbs", "exang") else f"coalesce({name}, 'nan')"
     for name in CATEGORICAL_FEATURES
-)
+}
+LABEL_CODES = ", ".join(f"(dense_rank() OVER (ORDER BY {text}) - 1)::INT AS {name}" for name, text in _TEXTS.items())
 
 _LABEL = "coalesce(num > 0, false)::INT AS label"
 _CATEGORIES = for_each("list_sort(list_distinct(list({0}))) AS {0}_values", CATEGORICAL_FEATURES)
@@ -27,13 +27,21 @@ fills AS (
 scales AS (SELECT {for_each(_MOMENTS, NUMERIC_FEATURES)} FROM raw, fills)"""
 
 _CODE = "coalesce(list_position({0}_values, coalesce({0}, {0}_fill)) - 1, len({0}_values))::INT AS {0}"
-_SCORE = (
-    "coalesce((coalesce({0}::DOUBLE, {0}_fill) - {0}_mean) / coalesce(nullif({0}_std, 0), 1), 0) AS {0}"
-)
+_SCORE = "coalesce((coalesce({0}::DOUBLE, {0}_fill) - {0}_mean) / coalesce(nullif({0}_std, 0), 1), 0) AS {0}"
 _PREPARED = ", ".join((_SCORE if name in NUMERIC_FEATURES else _CODE).format(name) for name in FEATURES)
 
 LABEL_ENCODE = f"SELECT id, {LABEL_CODES} FROM assessments"
 
+_KNOWN_TEXTS = ", ".join(f"list_sort(list(DISTINCT {text})) AS {name}_texts" for name, text in _TEXTS.items())
+_REQUEST_CODES = ", ".join(
+    f"coalesce(list_position({name}_texts, {text}) - 1, len({name}_texts), 0)::INT AS {name}"
+    for name, text in _TEXTS.items()
+)
+
+ENCODE_REQUESTS = f"""
+SELECT DISTINCT request_id, {_REQUEST_CODES} FROM scoring_requests, (SELECT {_KNOWN_TEXTS} FROM assessments)
+"""
+
 ONE_HOT_ENCODE = f"SELECT id, {_BLOCKS} AS indicators FROM assessments, (SELECT {_CATEGORIES} FROM assessments)"
 
 _STANDARDISED = "({0} - avg({0}) OVER ()) / coalesce(nullif(stddev_pop({0}) OVER (), 0), 1) AS {0}"

@@ -14,6 +14,7 @@ from clinmart.models.imputer import IMPUTER_TREES
 from clinmart.operators.frames import side_by_side
 from clinmart.plans.cleaning import clean_assessments
 from clinmart.plans.inputs import DELIVERY_LINES, read_delivery_lines
+from clinmart.plans.loading import stage_in_place
 from clinmart.plans.mining import mine_warehouse_tree
 from clinmart.plans.reports import with_disease_rate
 from clinmart.schema import FACTS, STAGING
@@ -24,7 +25,6 @@ from clinmart.sources.tables import current_edition, publish, read_table, table_
 from clinmart.warehouse import Warehouse
 from clinmart.warehouse.load import load_and_reconcile
 from clinmart.warehouse.snapshot import refresh_snapshot
-from clinmart.warehouse.staging import stage_assessments
 
 
 def _csv_folder(spark: SparkSession, folder: str) -> str:
@@ -84,15 +84,13 @@ def deliveries_to_tree(
     run_once(csv_ingest, folder, ingested)
     run_once(clean_assessments, ingested, cleaned, trees)
     warehouse = Warehouse.create(spark, f"{output}/warehouse")
-    whole_numbers = {name: F.round(name) for name in ("age", "ca")}
-    rows = read_table(spark, cleaned, "assessments")
-    stage_assessments(warehouse, rows.withColumns(whole_numbers), loaded_at, batch="cleaned")
+    stage_in_place(spark, cleaned, warehouse.location, "cleaned", loaded_at)
     load_and_reconcile(warehouse, loaded_at)
     run_once(mine_warehouse_tree, warehouse.location, mined)
 
     return side_by_side(
         read_table(spark, ingested, "assessments").selectExpr("count(*) AS accepted_rows"),
-        rows.selectExpr("count(*) AS cleaned_rows"),
+        read_table(spark, cleaned, "assessments").selectExpr("count(*) AS cleaned_rows"),
         warehouse.read(STAGING).selectExpr("count(*) AS staged_rows"),
         warehouse.read(FACTS).selectExpr("count(*) AS fact_rows", "count_if(target_num > 0) AS diseased"),
         read_table(spark, mined, "predictions").selectExpr(

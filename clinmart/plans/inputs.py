@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from clinmart.operators.frames import nan_to_null
-from clinmart.schema import ASSESSMENT, FEATURES, require_schema
+from clinmart.schema import ASSESSMENT, CLEANED_ASSESSMENT, FEATURES, require_schema
 from clinmart.sources.tables import read_table
 
 DELIVERY_LINES = "delivery_lines"
@@ -11,9 +11,12 @@ REQUESTS = "scoring_requests"
 
 
 def read_assessments(spark: SparkSession, folder: str, keep_event_time: bool = False) -> DataFrame:
-    """The 16 assessment columns, checked for name and type, with NaN turned into null."""
+    """The 16 assessment columns, checked for name and type, with NaN turned into null.
+
+    The table may be raw, or cleaned, in which case a median has made its age a double.
+    """
     stored = read_table(spark, folder, "assessments")
-    require_schema(stored, ASSESSMENT)
+    require_schema(stored, CLEANED_ASSESSMENT if ("age", "double") in stored.dtypes else ASSESSMENT)
     extra = ["event_time"] if keep_event_time and "event_time" in stored.columns else []
     return nan_to_null(stored.select(*ASSESSMENT.names, *extra))
 

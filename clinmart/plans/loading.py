@@ -1,7 +1,7 @@
 """Filling, checking and publishing the warehouse.
 
 The jobs that load a stored star work on a copy at `output` and leave `folder` as it is.
-`load_in_place` and `refresh_reports` are the ones to schedule on a live warehouse.
+`stage_in_place`, `load_in_place` and `refresh_reports` are the ones to schedule on a live warehouse.
 """
 
 import re
@@ -31,14 +31,37 @@ TRIAL_LOAD_TIME = datetime(2025, 1, 1, tzinfo=timezone.utc)
 DASHBOARD_REPORTS = (reports.rate_by_sex_and_pain, reports.top_risk_patients, reports.rate_by_age_band)
 
 
+def _stage(warehouse: Warehouse, rows: DataFrame, loaded_at: datetime | None, batch: str | None = None) -> DataFrame:
+    last_stored = warehouse.highest_keys([STAGING])[STAGING]
+    staging.stage_assessments(warehouse, rows, loaded_at, batch)
+    return warehouse.read(STAGING).where(F.col("row_id") > last_stored)
+
+
 def staging_load(
     spark: SparkSession, folder: str, output: str | None = None, loaded_at: datetime = TRIAL_LOAD_TIME
 ) -> DataFrame:
     """Append the raw assessments to a copy of staging through CSV bulk files; returns the appended rows."""
-    warehouse = Warehouse.clone(spark, folder, output, [STAGING])
-    last_stored = warehouse.highest_keys([STAGING])[STAGING]
-    staging.stage_assessments(warehouse, read_assessments(spark, folder, keep_event_time=True), loaded_at)
-    return warehouse.read(STAGING).where(F.col("row_id") > last_stored)
+    rows = read_assessments(spark, folder, keep_event_time=True)
+    return _stage(Warehouse.clone(spark, folder, output, [STAGING]), rows, loaded_at)
+
+
+def stage_in_place(
+    spark: SparkSession, folder: str, location: str, batch: str | None = None, loaded_at: datetime | None = None
+) -> DataFrame:
+    """Append cleaned assessments to a warehouse's staging table, creating the warehouse if needed.
+
+    A filled age or vessel count is rounded half up. Staging a named `batch` again adds nothing.
+    Returns the appended rows.
+    """
+    rows = read_assessments(spark, folder, keep_event_time=True)
+    rounded = rows.withColumns({name: F.round(name) for name in ("age", "ca")})
+    return _stage(Warehouse.create(spark, location), rounded, loaded_at, batch)
+
+
+def staging_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """The assessments that staging would refuse, with their site and the reason. Nothing is loaded."""
+    refused = staging.conform(read_assessments(spark, folder)).where("reason IS NOT NULL")
+    return refused.select("id", "origin", "reason")
 
 
 def upsert_lookups(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

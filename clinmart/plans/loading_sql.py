@@ -21,6 +21,14 @@ SELECT '{0}', {0}, NULL, (SELECT greatest(max({0}_key), 0) FROM dim_{0}) + row_n
 FROM (SELECT {0} FROM staging_rows WHERE {0} IS NOT NULL EXCEPT SELECT {0}_name FROM dim_{0})
 """
 
+STAGING_REJECTS = f"""
+WITH {RAW}
+SELECT id, nullif(dataset, '') AS origin,
+       CASE WHEN age IS NULL THEN 'missing_age' WHEN coalesce(sex, '') = '' THEN 'missing_sex'
+            WHEN ca <> floor(ca) OR ca NOT BETWEEN -2147483648 AND 2147483647 THEN 'bad_ca' END AS reason
+FROM raw WHERE reason IS NOT NULL
+"""
+
 UPSERT_LOOKUPS = for_each(_MEMBERS, LOOKUPS, _UNION)
 
 UPSERT_DATES = f"""

@@ -40,6 +40,8 @@ def watch_monthly_cases(spark: SparkSession, inbox: str, output: str, every: str
     return maintain_monthly_cases(_staged(spark, inbox), output, every)
 
 
-def watch_requests(spark: SparkSession, inbox: str, model: str, output: str, every: str | None = None) -> StreamingQuery:
+def watch_requests(
+    spark: SparkSession, inbox: str, model: str, output: str, every: str | None = None
+) -> StreamingQuery:
     """Answer arriving scoring requests, once each, with the model that `score_patients` published at `model`."""
     return answer_requests(watch_table(spark, inbox, SCORING_REQUEST), model, output, every)

@@ -34,12 +34,17 @@ ASSESSMENT = record(
     num=INT,  # outcome grade; above 0 means disease
 )
 
+CLEANED_ASSESSMENT = record(**{column.name: column.dataType for column in ASSESSMENT} | {"age": DOUBLE})
+
 OUTCOME = "num"
 FEATURES = tuple(name for name in ASSESSMENT.names if name not in ("id", "dataset", OUTCOME))
 CONTINUOUS = ("age", "trestbps", "chol", "thalch", "oldpeak")
 NUMERIC_FEATURES = (*CONTINUOUS, "ca")
 CATEGORICAL_FEATURES = tuple(name for name in FEATURES if name not in NUMERIC_FEATURES)
 
+# The two readings in which 0 stands for an error or a gap.
+SENTINEL_COLUMNS = ("trestbps", "chol")
+
 SCORING_REQUEST = record(
     request_id=BIGINT, requested_at=TIMESTAMP, **{name: ASSESSMENT[name].dataType for name in FEATURES}
 )

@@ -35,24 +35,31 @@ _KINDS = [column.dataType.simpleString() for column in ASSESSMENT]
 def unpack_deliveries(lines: DataFrame, folder: str, grouped_by: Sequence[str] = ()) -> None:
     """Restore archived lines (`file_name`, `line_no`, `line_text`) as CSV text under `folder`.
 
-    Each delivery gets a folder `delivery=NAME`, in which a large one is written as several parts.
-    Columns in `grouped_by` add folder levels above it.
+    Each delivery gets a folder `delivery=NAME.d`, with its name in URL-safe Base64, in which a large
+    one is written as several parts. Columns in `grouped_by` add folder levels above it.
     """
-    named = lines.withColumn("delivery", F.concat(F.url_encode("file_name"), F.lit(".d")))
+    name = F.translate(F.base64(F.col("file_name").cast("binary")), "+/=\r\n", "-_")
+    # A reader drops a byte-order mark that happens to open a part, unless a backslash shields it.
+    shielded = F.regexp_replace("line_text", r"\A(?=[\uFEFF\\])", r"\\")
     levels = [*grouped_by, "delivery"]
+    named = lines.withColumn("delivery", F.concat(name, F.lit(".d")))
     ordered = named.hint("rebalance", "delivery").sortWithinPartitions(*levels, "line_no")
-    ordered.select(*levels, "line_text").write.partitionBy(*levels).text(folder)
+    ordered.select(*levels, shielded.alias("line_text")).write.partitionBy(*levels).text(folder)
 
 
 def _named_lines(text: DataFrame) -> DataFrame:
     parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     is_part = parent.like("delivery=%.d")
-    # The name was escaped three times: by `unpack_deliveries`, as a partition value, and in the file's URI.
-    unpacked = F.url_decode(F.url_decode(F.url_decode(F.regexp_extract(parent, r"=(.*)\.d", 1))))
-    plain = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    encoded = F.substring_index(F.substring_index(parent, "=", -1), ".", 1)
+    unpacked_name = F.unbase64(F.translate(encoded, "-_", "+/")).cast("string")
+    plain_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
+    line = F.col("value")
     return text.select(
-        F.when(is_part, unpacked).otherwise(plain).alias("file_name"),
-        F.when(is_part, F.col("value")).otherwise(F.regexp_replace("value", r"\r\z", "")).alias("line_text"),
+        F.when(is_part, unpacked_name).otherwise(plain_name).alias("file_name"),
+        F.when(is_part & line.startswith("\\"), F.substr(line, F.lit(2)))
+        .when(~is_part & line.endswith("\r"), F.left(line, F.length(line) - 1))
+        .otherwise(line)
+        .alias("line_text"),
     )
 
 

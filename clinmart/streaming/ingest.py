@@ -17,7 +17,7 @@ def ingest_deliveries(lines: DataFrame, output: str, every: str | None = None) -
     """Append each line once to `assessments` or `quarantine`, and count each file's lines in `line_counts`."""
 
     def store(batch: DataFrame, batch_name: str) -> None:
-        parsed = parse_lines(batch).persist()
+        parsed = batch.persist()
         tables = {
             "assessments": accepted_rows(parsed),
             "quarantine": rejected_lines(parsed),
@@ -30,7 +30,7 @@ def ingest_deliveries(lines: DataFrame, output: str, every: str | None = None) -
         finally:
             parsed.unpersist()
 
-    return start(lines, store, output, every)
+    return start(parse_lines(lines), store, output, every)
 
 
 def ingest_summary(spark: SparkSession, output: str) -> DataFrame:

@@ -38,8 +38,11 @@ GOOD_LINE = "7,63,Male,North,asymptomatic,145,233.0,TRUE,normal,150,false,-2.3,f
 # Each made-up line with what must become of it: its status or reason, and the column at fault.
 LINES = [
     (HEADER, "skipped", None),
+    ("\N{BYTE ORDER MARK}" + GOOD_LINE, "bad_value", "id"),
+    ("\\" + GOOD_LINE, "bad_value", "id"),
     (GOOD_LINE, "accepted", None),
     (GOOD_LINE, "accepted", None),
+    (GOOD_LINE.replace("63", "0" * 30 + "63"), "accepted", None),
     (None, "skipped", None),
     ("", "skipped", None),
     (" ", "field_count", None),
@@ -72,7 +75,7 @@ LINES = [
     (GOOD_LINE + " ", "bad_value", "num"),
 ]
 
-FILE_NAMES = ["plain.csv", "001", "_site 2+3/50%.csv", "bệnh=viện.csv", ""]
+FILE_NAMES = ["plain.csv", "001", "_site 2+3/50%.csv", "bệnh=viện.csv", "", "病院" * 25 + ".csv"]
 
 
 def _clinical(rng: random.Random) -> dict:

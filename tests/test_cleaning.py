@@ -4,6 +4,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from clinmart.models.imputer import ForestImputer
 from clinmart.plans import cleaning, cleaning_sql
 from clinmart.plans.inputs import read_assessments
 from clinmart.sources.tables import read_table
@@ -49,6 +50,16 @@ def test_without_complete_rows_the_gaps_stay(spark, tmp_path):
     assert filled[["thal", "slope_predicted", "ca_predicted"]].isna().all(axis=None)
 
 
+def test_hundreds_of_misspelt_classes_and_shared_ids_do_not_stop_the_forests(spark):
+    table = spark.range(1500).selectExpr(
+        "id % 700 AS id", "double(id % 2) AS x", "IF(id < 200, concat('typo ', id), IF(id % 2 = 0, 'a', 'b')) AS kind"
+    )
+    imputer = ForestImputer.fit(table, "id", ["x"], ["kind"], trees=10)
+    filled = imputer.transform(table.withColumn("kind", F.lit(None).cast("string")))
+    assert {(row.x, row.kind) for row in filled.collect()} == {(0, "a"), (1, "b")}
+    assert imputer.quality().count() == 202
+
+
 def test_forests_beat_guessing_the_commonest_class(spark, medium):
     for _, classes in to_pandas(cleaning.imputer_quality(spark, medium)).groupby("target"):
         assert classes["accuracy"].min() > classes["support"].max() / classes["support"].sum() + 0.04
@@ -56,19 +67,20 @@ def test_forests_beat_guessing_the_commonest_class(spark, medium):
 
 def test_cleaning_chain_equals_its_steps(spark, folder, output):
     cleaned = cleaning.clean_assessments(spark, folder, output, trees=10)
+    repairs = cleaning_sql.REPAIR_CHOLESTEROL.replace("assessments", "kept")
     expected = run_sql(
         folder,
         f"""
         WITH kept AS (SELECT * FROM ({cleaning_sql.IMPUTE_LIGHT_GAPS}) WHERE trestbps IS DISTINCT FROM 0)
         SELECT kept.* EXCLUDE (slope, ca, thal) REPLACE (repairs.chol AS chol)
-        FROM kept JOIN (SELECT DISTINCT * FROM ({cleaning_sql.REPAIR_CHOLESTEROL.replace("assessments", "kept")})) repairs
-        USING (id)
+        FROM kept JOIN (SELECT DISTINCT * FROM ({repairs})) repairs USING (id)
         """,
     )
     assert_same_rows(cleaned.drop("event_time", *LEARNED), expected)
 
     found = to_pandas(cleaned)
-    observed = to_pandas(read_assessments(spark, folder)).drop_duplicates("id").set_index("id").loc[found["id"], LEARNED]
+    raw = to_pandas(read_assessments(spark, folder)).drop_duplicates("id").set_index("id")
+    observed = raw.loc[found["id"], LEARNED]
     assert found[[*LEARNED, "event_time"]].notna().all(axis=None)
     assert (pd.isna(observed.values) | (observed.values == found[LEARNED].values)).all()
     gaps = read_table(spark, output, "gaps").where("stage = 'after'")

@@ -36,6 +36,15 @@ def test_one_value_has_no_deviation_and_no_density(spark):
     assert distribution.density_curve(numbers(spark, 5, 5), ["x"]).isEmpty()
 
 
+def test_density_reaches_zero_between_distant_values(spark):
+    values = np.array([0.0] * 5000 + [1.0] * 5000 + [1000.0])
+    curve = distribution.density_curve(numbers(spark, *values), ["x"]).orderBy("point")
+    bandwidth = values.std(ddof=1) * len(values) ** -0.2
+    bells = np.exp(-0.5 * ((np.linspace(0, 1000, 200)[:, None] - values) / bandwidth) ** 2) / np.sqrt(2 * np.pi)
+    heights = bells.sum(axis=1) / bandwidth * 1000 / 30
+    assert column(curve, "height") == pytest.approx(np.where(heights < 1e-9, 0, heights))
+
+
 def test_outliers_lie_strictly_outside_the_fences(spark):
     row = distribution.iqr_outliers(numbers(spark, 1, 2, 3, 10, None), ["x"]).first()
     assert (row.lower_fence, row.upper_fence, row.outlier_count) == (-2.75, 9.25, 1)
@@ -90,7 +99,8 @@ def test_outliers_are_exact_for_the_sketched_fences(spark, medium):
         assert_near_rank(values, row.q1, 0.25)
         assert_near_rank(values, row.q3, 0.75)
         assert row.upper_fence == pytest.approx(row.q3 + 1.5 * (row.q3 - row.q1))
-        assert (row.present, row.outlier_count) == (len(values), (~values.between(row.lower_fence, row.upper_fence)).sum())
+        is_inside = values.between(row.lower_fence, row.upper_fence)
+        assert (row.present, row.outlier_count) == (len(values), (~is_inside).sum())
 
 
 def test_reports_come_in_reading_order(spark, awkward):
@@ -111,7 +121,8 @@ def test_types_are_inferred_from_exported_text(spark, folder):
     raw = read_pandas(folder)
     kinds = {"bigint": "integer", "int": "integer", "double": "float", "boolean": "boolean", "string": "text"}
     found = exploration.csv_infer_types(spark, folder).orderBy("position").collect()
-    assert [(row.column_name, row.kind) for row in found] == [(c.name, kinds[c.dataType.simpleString()]) for c in ASSESSMENT]
+    declared = [(field.name, kinds[field.dataType.simpleString()]) for field in ASSESSMENT]
+    assert [(row.column_name, row.kind) for row in found] == declared
     for row in found:
         assert (row.total_rows, row.present) == (len(raw), (raw[row.column_name].dropna() != "").sum())
         assert row.role == ("numeric" if row.kind in ("integer", "float") else "categorical")

@@ -1,22 +1,23 @@
 from datetime import datetime, timezone
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import functions as F
 
 from clinmart.operators.frames import small_frame
 from clinmart.plans import ingestion, loading
 from clinmart.plans.common_sql import FACTS
+from clinmart.session import together
 from clinmart.sources import csv, jdbc, tables
 from clinmart.sources.deliveries import HEADER, parse_lines
-from clinmart.sources.scratch import materialize, scratch_path
+from clinmart.sources.scratch import materialize, scratch_path, scratch_scope
 from tests.awkward import CHOICES, GOOD_LINE, LINES
 from tests.helpers import assert_same_rows, column, run_sql
 
 
 def failing_halfway(spark):
-    return spark.range(0, 100, 1, 4).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("halt")).alias("id"))
+    return spark.range(0, 100, 1, 4).selectExpr("IF(id < 99, id, raise_error('halt')) AS id")
 
 
 def test_a_failed_append_adds_nothing_and_a_named_batch_comes_once(spark, output):
@@ -43,6 +44,15 @@ def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    kept = materialize(spark.range(3))
+    with scratch_scope(spark):
+        (inside,) = together(spark, lambda: materialize(spark.range(3)))
+        files = [Path(urlparse(name).path) for name in inside.inputFiles()]
+        assert files and all(map(Path.exists, files))
+    assert not any(map(Path.exists, files)) and kept.count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -50,7 +60,8 @@ def test_a_cluster_must_name_a_shared_folder():
 
 
 def test_values_survive_csv(spark, output):
-    texts = [text for text in CHOICES["origin"] if text] + [" ", "\t", "\n", "\r", "end\r", '""', '\\"', "a\x00b", "x" * 50_000]
+    texts = [text for text in CHOICES["origin"] if text]
+    texts += [" ", "\t", "\n", "\r", "end\r", '""', '\\"', "a\x00b", "x" * 50_000]
     numbers = [0.1 + 0.2, -1e-300, 1e22, float("inf")]
     instant = datetime(2023, 11, 5, 9, 30, 1, tzinfo=timezone.utc)
     rows = [(text, numbers[index % 4], instant, text) for index, text in enumerate(texts)] + [(None,) * 4]
@@ -69,7 +80,8 @@ def test_a_kind_must_fit_every_field(spark):
         "padded": (["1", " 2", None], "text"),
         "no.values": ([None] * 3, "text"),
     }
-    table = small_frame(spark, zip(*(values for values, _ in fields.values())), ", ".join(f"`{n}` string" for n in fields))
+    schema = ", ".join(f"`{name}` string" for name in fields)
+    table = small_frame(spark, zip(*(values for values, _ in fields.values())), schema)
     found = {row.column_name: row.kind for row in csv.infer_kinds(table).collect()}
     assert found == {name: kind for name, (_, kind) in fields.items()}
 
@@ -79,16 +91,19 @@ def test_each_line_gets_its_verdict(spark):
     parsed = parse_lines(small_frame(spark, [(text,) for text, *_ in lines], "line_text string")).collect()
     assert [(row.line_text, row.reason or row.status, row.bad_column) for row in parsed] == lines
     quoted = next(row for row in parsed if row.id == 9)
-    assert (quoted.age, quoted.sex, quoted.dataset, quoted.fbs, quoted.thal) == (None, None, ' St "Ann", East ', True, '"')
+    assert (quoted.age, quoted.sex, quoted.fbs) == (None, None, True)
+    assert (quoted.dataset, quoted.thal) == (' St "Ann", East ', '"')
 
 
 def test_plain_csv_files_are_ingested_and_a_rerun_replaces(spark, tmp_path, output):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    (inbox / "from windows+1.csv").write_bytes(f"﻿{HEADER}\r\n{GOOD_LINE}\r\nbroken\r\n".encode())
+    # The files and their broken line are made up for the test.
+    (inbox / "from windows+1.csv").write_bytes(f"\ufeff{HEADER}\r\n{GOOD_LINE}\r\nbroken\r\n".encode())
     (inbox / "unix.csv").write_bytes(f"{HEADER}\n{GOOD_LINE}".encode())
     for _ in range(2):
-        assert sorted(column(ingestion.csv_ingest(spark, str(inbox), output), "file_name")) == ["from windows+1.csv", "unix.csv"]
+        typed = ingestion.csv_ingest(spark, str(inbox), output)
+        assert sorted(column(typed, "file_name")) == ["from windows+1.csv", "unix.csv"]
     quarantine = tables.read_table(spark, output, "quarantine").collect()
     assert list(map(tuple, quarantine)) == [("from windows+1.csv", "field_count", None, "broken")]
 

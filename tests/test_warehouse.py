@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinmart.operators.constraints import ConstraintViolation
-from clinmart.plans import ingestion, ingestion_sql, loading, loading_sql, reports
+from clinmart.plans import ingestion, ingestion_sql, loading, loading_sql, reports, reports_sql
 from clinmart.plans.common_sql import RAW
 from clinmart.schema import FACTS, LOOKUPS, PATIENTS, STAGING, STAR_TABLES, WAREHOUSE_TABLES
 from clinmart.sources.tables import current_edition, read_table
@@ -37,6 +37,7 @@ def test_staged_values_survive_the_bulk_files(spark, folder, output):
     assert set(reasons) <= {"missing_age", "missing_sex", "bad_ca"}
 
 
+# The malformed lines are made up for the test.
 @pytest.mark.parametrize("bad_line", ["fifty,Male" + "," * 14, "50,Male", ",Male" + "," * 14])
 def test_a_malformed_bulk_file_leaves_staging_unchanged(spark, tmp_path, output, bad_line):
     files, header = tmp_path / "bulk", ",".join(staging.BULK_FILE.names)
@@ -58,7 +59,8 @@ def test_first_load_keeps_every_rule_and_a_second_adds_nothing(spark, awkward, o
     quarantined = column(read_table(spark, output, load.LOAD_QUARANTINE), "row_id")
     assert sorted(quarantined) == sorted(staged["row_id"][staged["event_time"].isna()])
     for name in LOOKUPS:
-        assert sorted(column(spark.table(f"first_load.dim_{name}"), f"{name}_name")) == sorted(staged[name].dropna().unique())
+        members = column(spark.table(f"first_load.dim_{name}"), f"{name}_name")
+        assert sorted(members) == sorted(staged[name].dropna().unique())
 
 
 def test_new_members_do_not_adopt_orphaned_facts(spark, awkward, output):
@@ -104,7 +106,8 @@ def test_a_failed_nightly_load_writes_nothing_and_keeps_the_reports(spark, awkwa
 
 
 def test_audit_finds_planted_violations_of_every_rule(spark, tmp_path):
-    planted = {name: [*rows, rows[1], rows[1], {}] for name, rows in awkward_tables().items() if name in WAREHOUSE_TABLES}
+    tables = {name: rows for name, rows in awkward_tables().items() if name in WAREHOUSE_TABLES}
+    planted = {name: [*rows, rows[1], rows[1], {}] for name, rows in tables.items()}
     location = write_tables(tmp_path, planted)
     assert_same_rows(loading.constraint_audit(spark, location), run_sql(location, loading_sql.CONSTRAINT_AUDIT))
     assert len(violations(spark, location)) == 37
@@ -156,8 +159,18 @@ def test_ranked_reports_come_highest_first(spark, small):
         assert values == sorted(values, reverse=True)
 
 
+def test_top_lists_look_past_any_number_of_orphaned_facts(spark, tmp_path):
+    tables = awkward_tables()
+    orphan = tables[FACTS][0] | {"patient_key": 1, "target_num": 3, "trestbps": None}
+    tables[FACTS] += [orphan | {"fact_id": -n, "oldpeak": 99.0 if n % 2 else None} for n in range(1, 1000)]
+    location = write_tables(tmp_path, tables)
+    assert_same_rows(reports.top_risk_patients(spark, location), run_sql(location, reports_sql.TOP_RISK_PATIENTS))
+    assert_same_rows(reports.fact_preview(spark, location), run_sql(location, reports_sql.FACT_PREVIEW))
+
+
 def test_reports_read_only_what_they_need(spark, small):
-    assert "struct<patient_key:bigint,cp_key:bigint,target_num:int>" in plan_of(reports.rate_by_sex_and_pain(spark, small))
+    fact_columns = "struct<patient_key:bigint,cp_key:bigint,target_num:int>"
+    assert fact_columns in plan_of(reports.rate_by_sex_and_pain(spark, small))
     assert "EqualTo(sex,Male), GreaterThan(age,50)" in plan_of(reports.cohort_count(spark, small))
 
 
