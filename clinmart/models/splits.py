@@ -126,11 +126,11 @@ class Level:
         """The `tally` of the chosen rows, of which the i-th lies in `slots[paths[i]]`; slot -1 is left out."""
         end = slots.max() + 1
         slots = np.where(slots < 0, end, slots)
-        first = slots.min()
+        first, paths = slots.min(), paths.astype(np.intp, copy=False)
         offer_starts = np.arange(len(self.offers))[:, None] * self.bins * self.classes
         places = (self.offers.take(slots, axis=1, mode="clip") * marks.shape[1]).take(paths, axis=1)
         places += rows
-        cells = ((slots - first) * self.cells_per_slot + offer_starts).take(paths, axis=1)
+        cells = ((slots - first) * self.cells_per_slot).take(paths) + offer_starts
         cells += marks.take(places)
         cells, sums = tally(cells.ravel(), None if weights is None else np.tile(weights, len(cells)))
         is_open = slice(np.searchsorted(cells, (end - first) * self.cells_per_slot))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from clinmart.functions import seeded_hash
 from clinmart.models.bins import Bins
 from clinmart.models.splits import SPLITS_SCHEMA, Level, Rules, tally
-from clinmart.models.tree import RowSets, Trees
+from clinmart.models.tree import Trees
 from clinmart.operators.batches import rebatch
 from clinmart.sources.scratch import ship_package
 
@@ -71,11 +71,10 @@ def _count_block(level: Level, block: dict[str, bytes]) -> Iterator[Tally]:
         leaves, paths = np.unique(level.trees.leaves(binned), return_inverse=True)
         yield level.count(marks, np.arange(len(paths)), level.slot_of[leaves], paths)
         return
-    row_sets, growing = RowSets(binned, level.bins), set(level.owners.tolist())
+    growing = set(level.owners.tolist())
     samples = bootstrap_weights(np.frombuffer(block["hashes"], np.uint64), len(level.trees), level.rules.seed)
-    for tree, weights in enumerate(samples):
+    for tree, (weights, (leaves, paths)) in enumerate(zip(samples, level.trees.routes(binned))):
         if tree in growing:
-            leaves, paths = row_sets.route(level.trees, tree)
             drawn = np.flatnonzero(weights > 0)
             yield level.count(marks, drawn, level.slot_of[leaves], paths.take(drawn), weights.take(drawn))
 

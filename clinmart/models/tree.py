@@ -1,6 +1,8 @@
 """Decision trees over binned features, held as arrays of nodes."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +11,8 @@ from clinmart.operators.batches import to_lists, to_matrix
 
 NODES_SCHEMA = "node bigint, feature bigint, cut bigint, left bigint, counts array<double>"
 
+_WORDS_AT_ONCE = 1 << 16
+
 
 @dataclass(frozen=True)
 class Trees:
@@ -53,25 +57,33 @@ class Trees:
             nodes[rows] = self.step(binned, rows, nodes[rows])
         return nodes
 
-
-class RowSets:
-    """A batch of rows as bit sets, which move down many shallow trees 64 rows to a machine word."""
-
-    MAX_DEPTH = 16
-
-    def __init__(self, binned: np.ndarray, bins: int):
-        self._rows = binned.shape[1]
-        padded = np.pad(binned, [(0, 0), (0, -self._rows % 64)])
-        cuts = np.arange(bins, dtype=binned.dtype)[:, None]
-        self._above_cut = np.stack([np.packbits(feature > cuts, axis=1) for feature in padded]).view(np.int64)
-
-    def route(self, trees: Trees, root: int) -> tuple[np.ndarray, np.ndarray]:
-        """The leaf at the end of every path, and each row's path, with one bit per right turn."""
-        nodes, paths = np.array([root]), np.zeros(self._rows, np.uint16)
-        reached = np.full((1, self._above_cut.shape[2]), -1)
-        while (is_inner := (left := trees.left[nodes]) != nodes).any():
-            right = reached & self._above_cut[trees.feature[nodes], trees.cut[nodes]]
-            turned = np.unpackbits(np.bitwise_or.reduce(right).view(np.uint8), count=self._rows)
-            paths |= turned * np.uint16(len(nodes))
-            nodes, reached = np.concatenate([left, left + is_inner]), np.concatenate([reached ^ right, right])
-        return nodes, paths.astype(np.intp)
+    @cached_property
+    def _levels(self) -> list[np.ndarray]:
+        """Per depth, the node at the end of each path in each tree. A path has a bit set for every right turn."""
+        levels = [np.arange(len(self))[:, None]]
+        while (is_inner := (left := self.left[levels[-1]]) != levels[-1]).any():
+            levels.append(np.hstack([left, left + is_inner]))
+        return levels
+
+    def routes(self, binned: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each of many shallow trees, the leaf at the end of every path, and each row's path.
+
+        Rows move down as bit sets, 64 to a machine word, which is several times faster than `leaves`.
+        """
+        rows, (*inner_levels, leaves) = binned.shape[1], self._levels
+        padded = np.pad(binned, [(0, 0), (0, -rows % 64)])
+        cuts = np.arange(self.cut.max() + 1, dtype=binned.dtype)[:, None]
+        above_cut = np.stack([np.packbits(feature > cuts, axis=1) for feature in padded]).view(np.int64)
+        words = above_cut.shape[2]
+        groups = min(len(leaves), 1 + leaves.size * words // _WORDS_AT_ONCE)
+        for roots in np.array_split(np.arange(len(leaves)), groups):
+            paths = np.zeros((len(roots), rows), np.min_scalar_type(leaves.shape[1] - 1))
+            reached = np.empty((leaves.shape[1], len(roots), words), np.int64)
+            reached[0] = -1
+            for nodes in (level[roots].T for level in inner_levels):
+                left, right = reached[: len(nodes)], reached[len(nodes) : 2 * len(nodes)]
+                np.bitwise_and(left, above_cut[self.feature[nodes], self.cut[nodes]], out=right)
+                left ^= right
+                turned = np.unpackbits(np.bitwise_or.reduce(right).view(np.uint8), axis=1, count=rows)
+                paths |= turned * paths.dtype.type(len(nodes))
+            yield from zip(leaves[roots], paths)

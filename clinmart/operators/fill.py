@@ -37,15 +37,20 @@ def fill_gaps(df: DataFrame, fills: Mapping[str, Any]) -> DataFrame:
     return nan_to_null(df).withColumns({name: F.coalesce(name, F.lit(fills[name]).cast(kinds[name])) for name in fills})
 
 
-def impute_simple(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Fill the numeric ones of `columns` with their medians and the others with their modes."""
+def simple_fills(df: DataFrame, columns: Sequence[str]) -> dict[str, float | str]:
+    """The medians of the numeric ones of `columns` and the modes of the others."""
     chosen = df.select(*columns)
     numbers, categories = together(
         df.sparkSession,
         partial(medians, df, numeric_columns(chosen)),
         partial(modes, df, categorical_columns(chosen)),
     )
-    return fill_gaps(df, numbers | categories)
+    return numbers | categories
+
+
+def impute_simple(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Fill `columns` with their own `simple_fills`."""
+    return fill_gaps(df, simple_fills(df, columns))
 
 
 def light_gap_columns(df: DataFrame, percent: float = LIGHT_GAP_PERCENT) -> DataFrame:

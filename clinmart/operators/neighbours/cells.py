@@ -10,6 +10,9 @@ from clinmart.operators.batches import groups
 # Distances that differ by less than this may round to a tie.
 ROUNDING_MARGIN = 2e-6
 
+# Gap patterns beyond this many use the common tree, which costs more visits and finds the same donors.
+MAX_PATTERN_TREES = 7
+
 
 def _split(points: np.ndarray, rows: np.ndarray, weights: np.ndarray) -> tuple[int, float] | None:
     """The axis of widest weighted spread and the cut that halves the rows on it.
@@ -123,7 +126,9 @@ class Cells:
     def __init__(self, donors: np.ndarray, receivers: np.ndarray, leaf_rows: int):
         self.trees = [KdTree(donors, np.ones(donors.shape[1]), leaf_rows)]
         patterns, counts = np.unique(np.isnan(receivers), axis=0, return_counts=True)
-        self.patterns = patterns[counts * (self.trees[0].leaves_crossed(patterns) - 1) > len(donors)]
+        copies = counts * (self.trees[0].leaves_crossed(patterns) - 1)
+        costliest = np.argsort(-copies, kind="stable")[:MAX_PATTERN_TREES]
+        self.patterns = patterns[costliest[copies[costliest] > len(donors)]]
         self.trees += [KdTree(donors, 1.0 - pattern, leaf_rows) for pattern in self.patterns]
         self.starts = np.cumsum([0, *map(len, self.trees)])
 

@@ -7,7 +7,8 @@
 5. The k best candidates of each gap are kept.
 
 The sample only balances the work; every donor is placed in a cell and the result is the same for
-any sample. Cells that still come out too large, in donors or in gaps, are split by hash.
+any sample. Its fixed size bounds the number of cells, which are broadcast. Cells that come out too
+large, in donors or in gaps, are split by hash.
 """
 
 import math
@@ -34,7 +35,7 @@ NEIGHBOURS = 5
 MIN_CELL_ROWS = 2_000
 MAX_CELL_ROWS = 400_000
 SAMPLE_ROWS_PER_CELL = 200
-MAX_SAMPLE_ROWS = 4_000_000
+MAX_SAMPLE_ROWS = 1_000_000
 MIN_SAMPLE_ROWS_PER_CELL = 24
 
 # A 128-bit fingerprint of a row's features and gaps. Rows that agree in it have the same neighbours.

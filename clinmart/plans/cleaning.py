@@ -27,7 +27,7 @@ from clinmart.schema import (
 )
 from clinmart.session import together
 from clinmart.sources.scratch import materialize
-from clinmart.sources.tables import publish
+from clinmart.sources.tables import Tables, publish
 from clinmart.warehouse.staging import with_event_time
 
 # The columns with so many gaps that they are learned, and what they are learned from.
@@ -167,7 +167,10 @@ def clean_assessments(
     cleaned, quality, outliers = together(
         spark, partial(_treat_zeros, learned), imputer.quality, partial(iqr_outliers, learned, CONTINUOUS)
     )
-    stages = {"before": raw, "after": cleaned}
-    gaps = union_all(null_report(rows).withColumn("stage", F.lit(stage)) for stage, rows in stages.items())
-    tables = {"assessments": cleaned, "gaps": gaps, "imputer_quality": quality, "outliers": outliers}
-    return publish(spark, output, tables)["assessments"]
+
+    def gap_report(stored: Tables) -> Tables:
+        stages = {"before": raw, "after": stored["assessments"]}
+        return {"gaps": union_all(null_report(rows).withColumn("stage", F.lit(name)) for name, rows in stages.items())}
+
+    tables = {"assessments": cleaned, "imputer_quality": quality, "outliers": outliers}
+    return publish(spark, output, tables, reports=gap_report)["assessments"]

@@ -25,6 +25,8 @@ from clinmart.sources.scratch import scratch_path
 # A watched folder is taken in batches of bounded size, and no file is too old to be taken.
 WATCH_OPTIONS = {"recursiveFileLookup": True, "maxBytesPerTrigger": 64 << 30, "maxFileAge": "36500d"}
 
+Tables = Mapping[str, DataFrame]
+
 _EDITION = re.compile(r"edition-(\d+)")
 
 
@@ -94,21 +96,29 @@ def current_edition(spark: SparkSession, location: str) -> str | None:
 def publish(
     spark: SparkSession,
     location: str | None,
-    tables: Mapping[str, DataFrame] | None = None,
+    tables: Tables | None = None,
     fitted: Mapping[str, Callable[[SparkSession, str], None]] | None = None,
-) -> dict[str, DataFrame]:
+    reports: Callable[[Tables], Tables] | None = None,
+) -> Tables:
     """Replace everything at `location` in one step, and return the tables as read back.
 
-    `fitted` maps a name to the `save` method of fitted state that belongs with the tables.
+    `fitted` maps a name to the `save` method of fitted state that belongs with the tables, and
+    `reports` derives further tables from the written ones, so that those are computed only once.
     Without a location, the edition goes to scratch space and lasts as long as the application.
     """
     location, tables = location or scratch_path(spark, "output"), tables or {}
     edition = _edition_path(location, _edition_number(spark, location) + 1)
     pending = _pending(location)
-    together(
-        spark,
-        *[partial(df.write.parquet, table_path(pending, name)) for name, df in tables.items()],
-        *[partial(save, spark, f"{pending}/{name}") for name, save in (fitted or {}).items()],
-    )
+
+    def writers(frames: Tables) -> list[Callable[[], None]]:
+        return [partial(df.write.parquet, table_path(pending, name)) for name, df in frames.items()]
+
+    def read_back(folder: str) -> Tables:
+        return {name: read_paths(spark, table_path(folder, name), schema=df.schema) for name, df in tables.items()}
+
+    savers = [partial(save, spark, f"{pending}/{name}") for name, save in (fitted or {}).items()]
+    together(spark, *writers(tables), *savers)
+    if reports:
+        together(spark, *writers(reports(read_back(pending))))
     StoragePath(spark, pending).rename(StoragePath(spark, edition))
-    return {name: read_paths(spark, table_path(edition, name), schema=df.schema) for name, df in tables.items()}
+    return read_back(edition)

@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/Los_Angeles",
+            "spark.sql.codegen.fallback": "false",
             "spark.sql.warehouse.dir": str(home / "catalog"),
             "spark.checkpoint.dir": str(home / "checkpoints"),
             "spark.driver.memory": "6g",

@@ -84,6 +84,7 @@ def test_a_kind_must_fit_every_field(spark):
     table = small_frame(spark, zip(*(values for values, _ in fields.values())), schema)
     found = {row.column_name: row.kind for row in csv.infer_kinds(table).collect()}
     assert found == {name: kind for name, (_, kind) in fields.items()}
+    assert tuple(csv.with_inferred_types(table).collect()[1]) == (-20, 2.0, False, "true", " 2", None)
 
 
 def test_each_line_gets_its_verdict(spark):
