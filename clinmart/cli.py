@@ -60,6 +60,7 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """One command per job, with the job's parameters as its arguments."""
     parser = argparse.ArgumentParser(prog="clinmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in jobs().items():

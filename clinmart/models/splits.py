@@ -84,6 +84,7 @@ class Level:
 
     @classmethod
     def of_roots(cls, rules: Rules, width: int, bins: int, classes: int = 2, trees: int = 1) -> "Level":
+        """The first level: trees that are one open leaf each."""
         roots = np.arange(trees)
         stumps = Trees(np.zeros_like(roots), np.full_like(roots, bins - 1), roots, np.zeros((trees, classes)))
         return cls(rules, width, bins, stumps, roots, roots)

@@ -32,11 +32,13 @@ class Trees:
         return len(self.left) - 2 * inner_nodes
 
     def to_table(self) -> pa.Table:
+        """One row per node."""
         links = {"node": np.arange(len(self.left)), "feature": self.feature, "cut": self.cut, "left": self.left}
         return pa.table({**links, "counts": to_lists(self.counts)})
 
     @classmethod
     def from_table(cls, nodes: pa.Table) -> "Trees":
+        """The inverse of `to_table`, for rows in any order."""
         nodes = nodes.sort_by("node")
         counts = to_matrix(nodes["counts"], len(nodes["counts"][0]))
         return cls(*(nodes[name].to_numpy() for name in ("feature", "cut", "left")), counts)

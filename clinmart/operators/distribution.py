@@ -56,6 +56,7 @@ class Frequencies:
 
     @classmethod
     def of(cls, df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> "Frequencies":
+        """Count the values of numeric columns, per group of `by`, in one scan."""
         numbers = {name: F.expr(f"nanvl(double(`{name}`), NULL)") for name in columns}
         return cls(*materialize_counted(count_values(df, numbers, by)))
 

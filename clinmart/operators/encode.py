@@ -31,6 +31,7 @@ class Categories:
 
     @property
     def is_inline(self) -> bool:
+        """Whether `texts` has all categories, so that they can be coded without a join."""
         return len(self.texts) == self.size
 
 

@@ -16,10 +16,12 @@ def _columns_of(df: DataFrame, *kinds: type) -> list[str]:
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
+    """The names of the integer, decimal and floating-point columns."""
     return _columns_of(df, T.NumericType)
 
 
 def categorical_columns(df: DataFrame) -> list[str]:
+    """The names of the text and boolean columns."""
     return _columns_of(df, T.StringType, T.BooleanType)
 
 
@@ -37,10 +39,12 @@ def is_complete(df: DataFrame) -> Column:
 
 
 def complete_rows(df: DataFrame) -> DataFrame:
+    """The rows that have a value in every column."""
     return df.dropna()
 
 
 def incomplete_rows(df: DataFrame) -> DataFrame:
+    """The rows that have a gap in some column."""
     return df.where(~is_complete(df))
 
 

@@ -6,115 +6,12 @@ import numpy as np
 import pyarrow as pa
 
 from clinmart.operators.batches import groups
-
-# Distances that differ by less than this may round to a tie.
-ROUNDING_MARGIN = 2e-6
+from clinmart.operators.neighbours.kdtree import KdTree
 
 # Gap patterns beyond this many use the common tree, which costs more visits and finds the same donors.
 MAX_PATTERN_TREES = 7
 
 
-def _split(points: np.ndarray, rows: np.ndarray, weights: np.ndarray) -> tuple[int, float] | None:
-    """The axis of widest weighted spread and the cut that halves the rows on it.
-
-    Rows that lack the axis are first set apart, by an infinite cut.
-    """
-    sample = points[rows[:: 1 + len(rows) // 200]]
-    present = ~np.isnan(sample)
-    values = np.where(present, sample, 0.0)
-    deviations = (values - values.sum(axis=0) / np.maximum(present.sum(axis=0), 1)) * present
-    axes = np.argsort(-(deviations**2).sum(axis=0) * weights, kind="stable")
-    for axis in axes[weights[axes] > 0]:
-        ordered = np.sort(points[rows, axis])
-        ordered = ordered[: np.searchsorted(ordered, np.nan)]
-        if len(ordered) and ordered[0] < ordered[-1]:
-            middle = min(len(ordered) // 2, np.searchsorted(ordered, ordered[-1])) - 1
-            return axis, np.inf if len(ordered) < len(rows) else ordered[middle]
-    return None
-
-
-def _squared_gap(values: np.ndarray, low: np.ndarray | float, high: np.ndarray | float) -> np.ndarray:
-    """The squared distance of values to a range; 0 where the value or the range is NaN."""
-    return np.fmax(np.fmax(low - values, values - high), 0.0) ** 2
-
-
-class KdTree:
-    """Node i sends a point to `left[i]` if it is at most `cut[i]` on `axis[i]`, else to `left[i] + 1`.
-
-    After `enclose`, `low` and `high` bound each node's points, or are NaN on an axis that some
-    lack, and `have` counts its points that have each column.
-    """
-
-    def __init__(self, points: np.ndarray, axis_weights: np.ndarray, leaf_rows: int):
-        nodes, members = [], [np.arange(len(points))]
-        for node, rows in enumerate(members):
-            split = _split(points, rows, axis_weights) if len(rows) > leaf_rows else None
-            nodes.append((*split, len(members), len(rows)) if split else (0, np.inf, 0, len(rows)))
-            if split:
-                below = points[rows, split[0]] <= split[1]
-                members += [rows[below], rows[~below]]
-            members[node] = None
-        self.axis, self.cut, self.left, self.rows = map(np.array, zip(*nodes))
-
-    def __len__(self) -> int:
-        return len(self.left)
-
-    def _inner_nodes_upwards(self) -> Iterator[tuple[int, int, int]]:
-        return ((node, self.left[node], self.left[node] + 1) for node in np.flatnonzero(self.left)[::-1])
-
-    def enclose(self, low: np.ndarray, high: np.ndarray, have: np.ndarray) -> None:
-        """Take the leaves' boxes and counts, one line per node, and fill in those of the inner nodes."""
-        self.low, self.high, self.have = low, high, have
-        for node, a, b in self._inner_nodes_upwards():
-            low[node], high[node] = np.minimum(low[a], low[b]), np.maximum(high[a], high[b])
-            have[node] = have[a] + have[b]
-
-    def leaves_crossed(self, lacking: np.ndarray) -> np.ndarray:
-        """For each line of missing-axis flags, how many leaves a typical point with those gaps lies in."""
-        crossed = np.ones((len(self), len(lacking)))
-        for node, a, b in self._inner_nodes_upwards():
-            either = (crossed[a] * self.rows[a] + crossed[b] * self.rows[b]) / self.rows[node]
-            crossed[node] = np.where(lacking[:, self.axis[node]], crossed[a] + crossed[b], either)
-        return crossed[0]
-
-    def leaf_of(self, points: np.ndarray, wanted: np.ndarray | None = None, k: int = 0) -> np.ndarray:
-        """Each point's leaf. Given the column that each one wants, a near leaf with `k` points that have it."""
-        leaves = np.zeros(len(points), np.intp)
-        while len(moving := np.flatnonzero(self.left[leaves])):
-            node = leaves[moving]
-            value = points[moving, self.axis[node]]
-            below = value <= self.cut[node]
-            if wanted is not None:
-                a, b = (self.have[self.left[node] + side, wanted[moving]] for side in (0, 1))
-                below = np.where((a < k) | (b < k) | np.isnan(value), a >= b, below)
-            leaves[moving] = self.left[node] + ~below
-        return leaves
-
-    def leaves_within(self, queries: np.ndarray, radius: np.ndarray, slack: float) -> Iterator[tuple[int, np.ndarray]]:
-        """Each leaf with the queries for which it may hold a point within `radius / slack`.
-
-        A query's least squared distance is updated along the axis of each split on the way down.
-        The caller may shrink `radius` between leaves.
-        """
-        width, columns = queries.shape[1], np.ascontiguousarray(queries.T)
-        scale = width * slack * (1 - 1e-9) / np.maximum((~np.isnan(queries)).sum(axis=1), 1)
-        outside = _squared_gap(queries, self.low[0, :width], self.high[0, :width]).sum(axis=1)
-        pending = [(0, {}, np.arange(len(queries)), outside)] if self.have[0].any() else []
-        while pending:
-            node, last_split, asking, least = pending.pop()
-            close = np.flatnonzero(least * scale.take(asking) <= radius.take(asking) + ROUNDING_MARGIN)
-            asking, axis = asking.take(close), self.axis[node]
-            if len(asking) and self.left[node]:
-                values, counted = columns[axis].take(asking), last_split.get(axis, 0)
-                others = least.take(close) - _squared_gap(values, self.low[counted, axis], self.high[counted, axis])
-                for child in (self.left[node], self.left[node] + 1):
-                    if self.have[child].any():
-                        gap = _squared_gap(values, self.low[child, axis], self.high[child, axis])
-                        pending.append((child, last_split | {axis: child}, asking, others + gap))
-            elif len(asking):
-                yield node, asking
-
-
 class Cells:
     """The cells of all donors, and the blocks of bounded size that they are stored in.
 
@@ -132,6 +29,10 @@ class Cells:
         self.trees += [KdTree(donors, 1.0 - pattern, leaf_rows) for pattern in self.patterns]
         self.starts = np.cumsum([0, *map(len, self.trees)])
 
+    def cells_of(self, donors: np.ndarray) -> Iterator[np.ndarray]:
+        """Per tree, the cell of each donor."""
+        return (start + tree.leaf_of(donors) for tree, start in zip(self.trees, self.starts))
+
     def measure(self, boxes: pa.Table, columns: int, block_rows: int) -> None:
         """Take each cell's true extent and size, one row per cell and axis."""
         shape, where = (self.starts[-1], columns), (boxes["cell"].to_numpy(), boxes["axis"].to_numpy())

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 
 from clinmart.operators.batches import groups
-from clinmart.operators.neighbours.cells import ROUNDING_MARGIN, KdTree
+from clinmart.operators.neighbours.kdtree import ROUNDING_MARGIN, KdTree
 
 LEAF_ROWS = 400
 

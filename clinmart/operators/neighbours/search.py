@@ -12,21 +12,19 @@ large, in donors or in gaps, are split by hash.
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clinmart.operators.batches import cogroup_in_shards, groups, to_lists, to_matrix
+from clinmart.operators.batches import cogroup_in_shards, to_matrix
 from clinmart.operators.frames import nan_to_null, small_frame
 from clinmart.operators.moments import column_extents
 from clinmart.operators.neighbours.cells import Cells
-from clinmart.operators.neighbours.nearest import nearest
+from clinmart.operators.neighbours.visits import PLACED_SCHEMA, POINT, SEARCHED_SCHEMA, VISITS_SCHEMA, Visits
 from clinmart.session import task_count, together
 from clinmart.sources.scratch import materialize, materialize_counted, ship_package
 
@@ -38,12 +36,6 @@ SAMPLE_ROWS_PER_CELL = 200
 MAX_SAMPLE_ROWS = 1_000_000
 MIN_SAMPLE_ROWS_PER_CELL = 24
 
-# A 128-bit fingerprint of a row's features and gaps. Rows that agree in it have the same neighbours.
-_POINT = ("_point_high", "_point_low")
-_GAP = "_point_high bigint, _point_low bigint, target int"
-_VISIT = f"{_GAP}, block int, vector array<double>, radius double"
-_FIND = "distance double, donor bigint, value double"
-
 
 @dataclass(frozen=True)
 class NeighbourSearch:
@@ -62,18 +54,23 @@ class NeighbourSearch:
     def _columns(self) -> list[str]:
         return [*self.features, *(name for name in self.targets if name not in self.features)]
 
+    @property
+    def _visits(self) -> Visits:
+        targets = [self._columns.index(name) for name in self.targets]
+        return Visits(len(self.features), len(self._columns), targets, self.k, self.slack)
+
     def _point(self) -> dict[str, Column]:
         parts = [f"coalesce(double(`{name}`), double('NaN'))" for name in self.features]
         parts += [f"isnull(`{name}`)" for name in self.targets]
-        return {name: F.expr(f"xxhash64({seed}L, {', '.join(parts)})") for seed, name in enumerate(_POINT)}
+        return {name: F.expr(f"xxhash64({seed}L, {', '.join(parts)})") for seed, name in enumerate(POINT)}
 
     def _collapsed(self, df: DataFrame, key: Column, copies: int) -> tuple[DataFrame, int]:
         """The first `copies` rows of each point by key, and their number. Spark also limits before the shuffle."""
         vector = ", ".join(f"coalesce(double(`{name}`), double('NaN'))" for name in self._columns)
         points = df.withColumns({**self._point(), "donor": key.cast("bigint")})
-        copy = F.row_number().over(Window.partitionBy(*_POINT).orderBy("donor"))
+        copy = F.row_number().over(Window.partitionBy(*POINT).orderBy("donor"))
         first = points.withColumn("_copy", copy).where(F.col("_copy") <= copies)
-        return materialize_counted(first.selectExpr(*_POINT, "donor", f"array({vector}) AS vector"))
+        return materialize_counted(first.selectExpr(*POINT, "donor", f"array({vector}) AS vector"))
 
     def _draw_cells(self, donors: DataFrame, receivers: DataFrame, rows: int) -> tuple[Cells, int]:
         """The cells for tables of up to `rows` rows, and the rows that each should hold."""
@@ -89,19 +86,11 @@ class NeighbourSearch:
         samples = together(spark, partial(sample, donors), partial(sample, receivers))
         return Cells(*samples, leaf_rows), cell_rows
 
-    def _place_donors(self, cells: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            points = to_matrix(batch["vector"], len(self._columns))
-            for tree, start in zip(cells.value.trees, cells.value.starts):
-                yield batch.append_column("cell", pa.array(start + tree.leaf_of(points), pa.int32()))
-
     def _store_in_blocks(self, donors: DataFrame, cells: Cells, block_rows: int) -> DataFrame:
         """The donors with their `block`; `cells` learns its true boxes on the way."""
         spark = donors.sparkSession
-        place = partial(self._place_donors, spark.sparkContext.broadcast(cells))
-        placed = materialize(
-            donors.select("donor", "vector").mapInArrow(place, "donor bigint, vector array<double>, cell int")
-        )
+        place = partial(self._visits.place_donors, spark.sparkContext.broadcast(cells))
+        placed = materialize(donors.select("donor", "vector").mapInArrow(place, PLACED_SCHEMA))
         # Spark ranks NaN above all numbers, so `high` is NaN exactly where some donor has a gap.
         coordinates = placed.selectExpr("cell", "posexplode(vector) AS (axis, value)")
         boxes = coordinates.groupBy("cell", "axis").agg(
@@ -115,54 +104,6 @@ class NeighbourSearch:
         located = placed.join(F.broadcast(small_frame(spark, ranges, "cell int, first int, blocks int")), "cell")
         return located.selectExpr("int(first + pmod(xxhash64(donor, vector), blocks)) AS block", "donor", "vector")
 
-    def _first_visits(self, cells: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One visit per gap, to a block near it, without a bound yet."""
-        positions = np.array([self._columns.index(name) for name in self.targets], np.int32)
-        for batch in batches:
-            points = to_matrix(batch["vector"], len(self._columns))
-            rows, gaps = np.nonzero(np.isnan(points[:, positions]))
-            receivers, targets = points[rows, : len(self.features)], positions[gaps]
-            yield pa.record_batch(
-                {
-                    **{name: batch[name].take(rows) for name in _POINT},
-                    "target": targets,
-                    "block": cells.value.home_blocks(receivers, targets, self.k),
-                    "vector": to_lists(receivers),
-                    "radius": np.full(len(rows), np.inf),
-                }
-            )
-
-    def _search_block(self, visits: pa.Table, donors: pa.Table) -> pa.Table:
-        """The visits with their `finds` in this block, nearest first, and their radius shrunk to the k-th."""
-        receivers, radius = to_matrix(visits["vector"], len(self.features)), visits["radius"].to_numpy().copy()
-        points, ids = to_matrix(donors["vector"], len(self._columns)), donors["donor"].to_numpy()
-        distances, values = np.full((2, len(visits), self.k), np.inf)
-        donor_ids = np.zeros(distances.shape, np.int64)
-        for target, asking in groups(visits["target"].to_numpy()):
-            if len(able := np.flatnonzero(~np.isnan(points[:, target]))):
-                offered, asked = points[able, : len(self.features)], receivers[asking]
-                who, point, distance = nearest(offered, ids[able], asked, radius[asking], self.k, self.slack)
-                slots, point = (asking[who], np.arange(len(who)) - np.searchsorted(who, who)), able[point]
-                distances[slots], donor_ids[slots], values[slots] = distance, ids[point], points[point, target]
-        found = np.isfinite(distances)
-        finds = pa.StructArray.from_arrays(
-            [distances[found], donor_ids[found], values[found]], ["distance", "donor", "value"]
-        )
-        offsets = np.append(0, found.sum(axis=1).cumsum()).astype(np.int32)
-        narrowed = visits.drop_columns("radius").append_column("radius", pa.array(np.minimum(radius, distances[:, -1])))
-        return narrowed.append_column("finds", pa.ListArray.from_arrays(offsets, finds))
-
-    def _further_visits(self, cells: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For searched gaps, a visit to every other block that could hold a nearer donor."""
-        for batch in batches:
-            home, targets, radius = (batch[name].to_numpy() for name in ("block", "target", "radius"))
-            receivers = to_matrix(batch["vector"], len(self.features))
-            if reached := list(cells.value.blocks_within(receivers, targets, radius, self.slack)):
-                rows = np.concatenate([asking for _, asking in reached])
-                blocks = np.concatenate([np.full(len(asking), block, np.int32) for block, asking in reached])
-                away = blocks != home[rows]
-                yield batch.take(rows[away]).set_column(batch.schema.get_field_index("block"), "block", blocks[away])
-
     def _candidates(self, receivers: DataFrame, donors: DataFrame, key: str) -> DataFrame:
         """Per gap and visited block, up to k `finds`."""
         spark = receivers.sparkSession
@@ -171,30 +112,30 @@ class NeighbourSearch:
         (donors, donor_count), (receivers, receiver_count) = together(
             spark,
             partial(self._collapsed, donors.dropna("all", subset=list(self.targets)), F.col(key), self.k),
-            partial(self._collapsed, receivers.where(has_gap), self._point()[_POINT[0]], 1),
+            partial(self._collapsed, receivers.where(has_gap), self._point()[POINT[0]], 1),
         )
         cells, cell_rows = self._draw_cells(donors, receivers, max(1, donor_count, receiver_count))
         blocks = self._store_in_blocks(donors, cells, 2 * cell_rows)
-        measured = spark.sparkContext.broadcast(cells)
+        visits, measured = self._visits, spark.sparkContext.broadcast(cells)
 
-        def search(visits: DataFrame) -> DataFrame:
-            schema = f"{_VISIT}, finds array<struct<{_FIND}>>"
-            return cogroup_in_shards(materialize(visits), blocks, "block", cell_rows, self._search_block, schema)
+        def searched(planned: DataFrame) -> DataFrame:
+            return cogroup_in_shards(materialize(planned), blocks, "block", cell_rows, visits.search, SEARCHED_SCHEMA)
 
-        near = materialize(search(receivers.mapInArrow(partial(self._first_visits, measured), _VISIT)))
-        far = search(near.drop("finds").mapInArrow(partial(self._further_visits, measured), _VISIT))
-        return near.union(far).where("size(finds) > 0").select(*_POINT, "target", "finds")
+        near = materialize(searched(receivers.mapInArrow(partial(visits.first, measured), VISITS_SCHEMA)))
+        far = searched(near.drop("finds").mapInArrow(partial(visits.further, measured), VISITS_SCHEMA))
+        return near.union(far).where("size(finds) > 0").select(*POINT, "target", "finds")
 
     def _chosen(self, receivers: DataFrame, donors: DataFrame, key: str) -> DataFrame:
         """Per point and `column_name`, the mean `value` and the sorted `donor_ids` of its nearest donors."""
+        # A gap has at most k finds per block that it visited.
         best = F.slice(F.sort_array(F.flatten(F.collect_list("finds"))), 1, self.k)
         return (
             self._candidates(receivers, nan_to_null(donors), key)
-            .repartition(*_POINT)
-            .groupBy(*_POINT, "target")
+            .repartition(*POINT)
+            .groupBy(*POINT, "target")
             .agg(best.alias("best"))
             .select(
-                *_POINT,
+                *POINT,
                 F.get(F.lit(self._columns), "target").alias("column_name"),
                 F.expr("aggregate(best.value, 0D, (total, value) -> total + value) / size(best) AS value"),
                 F.sort_array("best.donor").alias("donor_ids"),
@@ -205,9 +146,9 @@ class NeighbourSearch:
         """One row per distinct gap: `key`, `column_name`, the donors' mean `value` and their `donor_ids`."""
         receivers = nan_to_null(receivers)
         lacking = F.array_compact(F.array(*[F.when(F.isnull(name), name) for name in self.targets]))
-        gaps = receivers.withColumns(self._point()).select(key, *_POINT, F.explode(lacking).alias("column_name"))
+        gaps = receivers.withColumns(self._point()).select(key, *POINT, F.explode(lacking).alias("column_name"))
         chosen = materialize(self._chosen(receivers, donors, key))
-        answered = materialize(gaps.distinct()).join(chosen, [*_POINT, "column_name"], "left")
+        answered = materialize(gaps.distinct()).join(chosen, [*POINT, "column_name"], "left")
         return answered.selectExpr(key, "column_name", "value", "coalesce(donor_ids, array()) AS donor_ids")
 
     def impute(self, receivers: DataFrame, donors: DataFrame, key: str) -> DataFrame:
@@ -219,9 +160,9 @@ class NeighbourSearch:
         per_target = [F.expr(f"max(value) FILTER (WHERE column_name = '{name}') `_{name}`") for name in self.targets]
         fills, extents = together(
             receivers.sparkSession,
-            lambda: materialize(self._chosen(receivers, donors, key).groupBy(*_POINT).agg(*per_target)),
+            lambda: materialize(self._chosen(receivers, donors, key).groupBy(*POINT).agg(*per_target)),
             partial(column_extents, donors, self.targets),
         )
         filled = {name: F.coalesce(name, f"_{name}", F.lit(extents[name].mean)) for name in self.targets}
-        joined = receivers.withColumns(self._point()).join(fills, list(_POINT), "left")
+        joined = receivers.withColumns(self._point()).join(fills, list(POINT), "left")
         return joined.withColumns(filled).select(*receivers.columns)

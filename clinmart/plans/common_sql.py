@@ -20,15 +20,18 @@ IS_COMPLETE = """(age + trestbps + chol + thalch + oldpeak + ca + num IS NOT NUL
 
 
 def percent_half_up(part: str, whole: str) -> str:
+    """100 * part / whole to two places, in whole numbers, with halves rounded up."""
     return f"((20000 * {part} + {whole}) // nullif(2 * {whole}, 0)) / 100"
 
 
 def percent_half_even(part: str, whole: str) -> str:
+    """`percent_half_up`, but with halves rounded to the even digit."""
     is_half_above_even = f"(20000 * {part} % nullif(4 * {whole}, 0) = {whole})::INT"
     return f"((20000 * {part} + {whole}) // nullif(2 * {whole}, 0) - {is_half_above_even}) / 100"
 
 
 def disease_rate(grade: str) -> str:
+    """The three measures of a disease-rate report."""
     counts = f"count(*) AS total_patients, count(*) FILTER ({grade} > 0) AS diseased"
     return f"{counts}, {percent_half_up('diseased', 'total_patients')} AS disease_rate"
 

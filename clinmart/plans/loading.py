@@ -244,3 +244,24 @@ def database_round_trip(spark: SparkSession, location: str, connections: int = 8
         *("fact_id", "unique_id", "age", "sex", "date_key"),
         *("trestbps", "chol", "fbs", "oldpeak", "target_num", "event_time"),
     )
+
+
+def snapshot_to_database(
+    spark: SparkSession, folder: str, prefix: str = "snapshot_", connections: int = 8
+) -> DataFrame:
+    """Rebuild the small star in the database named by CLINMART_JDBC_URL; returns each table's rows there.
+
+    The `prefix`, which may be a schema and a dot, keeps its tables apart from the warehouse's.
+    """
+    database = Database.from_environment(spark, connections)
+    star = snapshot.build_snapshot(read_assessments(spark, folder))
+    stored = {name: database.replace(prefix + name, rows, rows.columns[0]) for name, rows in star.items()}
+    return union_all(
+        rows.agg(F.lit(prefix + name).alias("table_name"), F.count("*").alias("row_count"))
+        for name, rows in stored.items()
+    )
+
+
+def database_query(spark: SparkSession, query: str) -> DataFrame:
+    """The result of a query that the database named by CLINMART_JDBC_URL runs itself."""
+    return Database.from_environment(spark).query(query)

@@ -39,12 +39,13 @@ def unpack_deliveries(lines: DataFrame, folder: str, grouped_by: Sequence[str] =
     one is written as several parts. Columns in `grouped_by` add folder levels above it.
     """
     name = F.translate(F.base64(F.col("file_name").cast("binary")), "+/=\r\n", "-_")
-    # A reader drops a byte-order mark that happens to open a part, unless a backslash shields it.
-    shielded = F.regexp_replace("line_text", r"\A(?=[\uFEFF\\])", r"\\")
+    # A reader would split a line at a line break and drop a leading byte-order mark, so these are escaped.
+    line = F.col("line_text")
+    escaped = F.when(line.rlike(r"\A[\uFEFF\\]") | line.contains("\n"), F.concat(F.lit("\\"), F.url_encode(line)))
     levels = [*grouped_by, "delivery"]
     named = lines.withColumn("delivery", F.concat(name, F.lit(".d")))
     ordered = named.hint("rebalance", "delivery").sortWithinPartitions(*levels, "line_no")
-    ordered.select(*levels, shielded.alias("line_text")).write.partitionBy(*levels).text(folder)
+    ordered.select(*levels, F.coalesce(escaped, line).alias("line_text")).write.partitionBy(*levels).text(folder)
 
 
 def _named_lines(text: DataFrame) -> DataFrame:
@@ -56,7 +57,7 @@ def _named_lines(text: DataFrame) -> DataFrame:
     line = F.col("value")
     return text.select(
         F.when(is_part, unpacked_name).otherwise(plain_name).alias("file_name"),
-        F.when(is_part & line.startswith("\\"), F.substr(line, F.lit(2)))
+        F.when(is_part & line.startswith("\\"), F.url_decode(F.substr(line, F.lit(2))))
         .when(~is_part & line.endswith("\r"), F.left(line, F.length(line) - 1))
         .otherwise(line)
         .alias("line_text"),

@@ -71,6 +71,8 @@ LINES = [
     (GOOD_LINE.replace("233.0", "2e2"), "bad_value", "chol"),
     (GOOD_LINE.replace("233.0", "NaN"), "bad_value", "chol"),
     (GOOD_LINE.replace("TRUE", "1"), "bad_value", "fbs"),
+    (GOOD_LINE.replace("North", '"two\nlines + 5%"'), "accepted", None),
+    (GOOD_LINE + "\n", "bad_value", "num"),
     (GOOD_LINE + "\r", "bad_value", "num"),
     (GOOD_LINE + " ", "bad_value", "num"),
 ]

@@ -13,7 +13,7 @@ from clinmart.sources import csv, jdbc, tables
 from clinmart.sources.deliveries import HEADER, parse_lines
 from clinmart.sources.scratch import materialize, scratch_path, scratch_scope
 from tests.awkward import CHOICES, GOOD_LINE, LINES
-from tests.helpers import assert_same_rows, column, run_sql
+from tests.helpers import assert_same_rows, column, read_pandas, run_sql
 
 
 def failing_halfway(spark):
@@ -118,6 +118,15 @@ def test_tables_survive_the_database_and_a_second_publication(spark, folder, mon
         assert_same_rows(loading.database_round_trip(spark, folder), run_sql(folder, expected))
 
 
+def test_the_small_star_can_be_queried_in_the_database(spark, awkward, monkeypatch):
+    monkeypatch.setenv(jdbc.URL_VARIABLE, "jdbc:derby:memory:snapshot;create=true")
+    raw, counts = read_pandas(awkward), dict(loading.snapshot_to_database(spark, awkward).collect())
+    assert (counts["snapshot_fact_outcome"], counts["snapshot_dim_patient"]) == (len(raw), raw["id"].nunique())
+    query = """SELECT COUNT(*) AS cases FROM snapshot_fact_outcome JOIN snapshot_dim_patient USING ("patient_key")
+               WHERE "has_disease" AND "age" > 50"""
+    assert loading.database_query(spark, query).first()[0] == ((raw["num"] > 0) & (raw["age"] > 50)).sum()
+
+
 def test_an_unusable_database_is_reported_without_its_url(spark, small, monkeypatch):
     monkeypatch.delenv(jdbc.URL_VARIABLE, raising=False)
     with pytest.raises(jdbc.DatabaseError, match=f"set {jdbc.URL_VARIABLE}"):
