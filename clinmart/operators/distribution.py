@@ -3,6 +3,7 @@
 One scan reduces any number of columns to a count per distinct value, which absorbs hot values
 before the shuffle. Quantiles, modes, whiskers and densities are then read from those counts.
 Spark's own `percentile` and `mode` would hold all distinct values of a column in one task.
+What is broadcast here has one row per column.
 """
 
 import math

@@ -54,7 +54,7 @@ def deliveries_to_disease_rates(spark: SparkSession, folder: str, output: str |
     star = refresh_snapshot(csv_ingest(spark, folder, f"{output}/ingested"), f"{output}/star")
     counts = (
         star["fact_outcome"]
-        .join(F.broadcast(star["dim_chest_pain"]), "cp_key")
+        .join(star["dim_chest_pain"], "cp_key")
         .join(star["dim_patient"], "patient_key")
         .groupBy("sex", "cp_type")
         .agg(F.count("*").alias("total_patients"), F.count_if("has_disease").alias("diseased"))

@@ -18,12 +18,12 @@ from clinmart.operators.dimensions import observed_dimension
 from clinmart.operators.frames import small_frame, union_all
 from clinmart.plans import reports
 from clinmart.plans.inputs import read_assessments
-from clinmart.schema import DATES, FACTS, PATIENTS, STAGING, STAR_TABLES, WAREHOUSE_TABLES
+from clinmart.schema import DATES, FACTS, LOOKUP_TABLES, PATIENTS, STAGING, STAR_TABLES, WAREHOUSE_TABLES
 from clinmart.session import together
 from clinmart.sources.jdbc import Database
 from clinmart.sources.scratch import materialize, scratch_path
 from clinmart.sources.tables import publish
-from clinmart.warehouse import Warehouse, load, snapshot, staging
+from clinmart.warehouse import Warehouse, load, members, snapshot, staging
 
 # The stamp of trial loads on a copy, fixed so that two trials can be compared.
 TRIAL_LOAD_TIME = datetime(2025, 1, 1, tzinfo=timezone.utc)
@@ -66,10 +66,10 @@ def staging_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_lookups(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Add staging's unseen sites and categories; returns every member with its key before and after."""
-    warehouse = Warehouse.clone(spark, folder, output, [STAGING, *load.LOOKUP_TABLES])
-    before = load.lookup_members(warehouse).withColumn("stored_key", F.col("member_key"))
-    load.add_lookup_members(warehouse, warehouse.read(STAGING))
-    after = load.lookup_members(warehouse)
+    warehouse = Warehouse.clone(spark, folder, output, [STAGING, *LOOKUP_TABLES])
+    before = members.lookup_members(warehouse).withColumn("stored_key", F.col("member_key"))
+    members.append_members(warehouse, members.unseen_lookups(warehouse, warehouse.read(STAGING)))
+    after = members.lookup_members(warehouse)
     return after.join(before, after.columns, "left").select("dimension", "member_name", "stored_key", "member_key")
 
 
@@ -77,7 +77,7 @@ def upsert_dates(spark: SparkSession, folder: str, output: str | None = None) ->
     """Add staging's unseen dates; returns the whole date dimension with the new rows marked."""
     warehouse = Warehouse.clone(spark, folder, output, [STAGING, DATES])
     before = warehouse.read(DATES).select("date_key", F.lit(False).alias("is_new"))
-    load.add_dates(warehouse, warehouse.read(STAGING))
+    members.append_members(warehouse, members.unseen_dates(warehouse, warehouse.read(STAGING)))
     return warehouse.read(DATES).join(before, "date_key", "left").fillna(True, ["is_new"])
 
 
@@ -87,7 +87,7 @@ def upsert_patients(
     """Add a patient per unseen staging row; returns the whole dimension with the new rows marked."""
     warehouse = Warehouse.clone(spark, folder, output, [STAGING, PATIENTS])
     is_new = F.col("patient_key") > warehouse.highest_keys([PATIENTS])[PATIENTS]
-    load.add_patients(warehouse, warehouse.read(STAGING), loaded_at)
+    members.append_members(warehouse, members.unseen_patients(warehouse, warehouse.read(STAGING), loaded_at))
     return warehouse.read(PATIENTS).select(
         "unique_id",
         F.when(~is_new, F.col("patient_key")).alias("stored_key"),

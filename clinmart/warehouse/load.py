@@ -5,7 +5,6 @@ before facts. A load can therefore stop anywhere and simply be run again.
 """
 
 import logging
-from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import partial
@@ -13,20 +12,20 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from clinmart.functions import business_key, date_parts, load_stamp, utc_date
+from clinmart.functions import load_stamp, utc_date
 from clinmart.operators.constraints import ConstraintViolation, enforce
-from clinmart.operators.dimensions import lookup_keys, new_members
-from clinmart.operators.frames import side_by_side, stack, union_all
-from clinmart.operators.ranking import number_rows, running_totals
-from clinmart.schema import DATES, FACTS, LOOKUPS, PATIENTS, STAGING, STAR_TABLES, WAREHOUSE_TABLES
+from clinmart.operators.dimensions import lookup_keys
+from clinmart.operators.frames import side_by_side
+from clinmart.operators.ranking import number_rows
+from clinmart.schema import DATES, FACTS, LOOKUP_TABLES, LOOKUPS, PATIENTS, STAGING, WAREHOUSE_TABLES
 from clinmart.session import together
 from clinmart.sources.files import StoragePath
-from clinmart.sources.scratch import materialize, materialize_counted
-from clinmart.sources.tables import append_batch, read_table, table_path
+from clinmart.sources.scratch import materialize
+from clinmart.sources.tables import Tables, append_batch, read_table, table_path
+from clinmart.warehouse.members import append_members, unseen_dates, unseen_lookups, with_unique_id
 from clinmart.warehouse.star import Warehouse
 
 LOAD_QUARANTINE = "load_quarantine"
-LOOKUP_TABLES = tuple(f"dim_{name}" for name in LOOKUPS)
 
 log = logging.getLogger(__name__)
 
@@ -45,62 +44,13 @@ class LoadReport:
     first_fact_id: int
 
 
-def lookup_members(warehouse: Warehouse) -> DataFrame:
-    """The five lookup dimensions as one table of `dimension`, `member_name` and `member_key`."""
-    return union_all(
-        warehouse.read(f"dim_{name}").toDF("member_key", "member_name").withColumn("dimension", F.lit(name))
-        for name in LOOKUPS
-    )
-
-
-def add_lookup_members(warehouse: Warehouse, staged: DataFrame, highest: Mapping[str, int] | None = None) -> None:
-    """Add the unseen sites and categories, with keys above the `highest` in use. One scan serves all five lookups."""
-    seen = stack(staged, {name: F.col(name) for name in LOOKUPS}).toDF("dimension", "member_name").dropna().distinct()
-    unseen, count = materialize_counted(seen.join(lookup_members(warehouse), seen.columns, "left_anti"))
-    if not count:
-        return
-    highest = highest or warehouse.highest_keys(LOOKUP_TABLES)
-    ranked = running_totals(unseen, count, ["dimension"], "member_name", {"members": F.lit(1)})
-
-    def append(name: str) -> None:
-        table = f"dim_{name}"
-        key = F.col("members_before") + highest[table] + 1
-        members = ranked.where(F.col("dimension") == name).select(key, "member_name")
-        warehouse.append(table, members.toDF(*WAREHOUSE_TABLES[table].schema.names))
-
-    growing = unseen.select("dimension").distinct().collect()
-    together(warehouse.spark, *[partial(append, row.dimension) for row in growing])
-
-
-def add_dates(warehouse: Warehouse, staged: DataFrame) -> None:
-    """Add the unseen UTC dates of `event_time`; the dimension is not a full calendar."""
-    seen = staged.select(utc_date(F.col("event_time")).alias("date_key")).dropna().distinct()
-    unseen, count = materialize_counted(seen.join(warehouse.read(DATES), "date_key", "left_anti"))
-    if count:
-        warehouse.append(DATES, unseen.withColumns(date_parts(F.col("date_key"))))
-
-
-def _with_unique_id(staged: DataFrame) -> DataFrame:
-    return staged.withColumn("unique_id", business_key(F.col("row_id")))
-
-
-def add_patients(warehouse: Warehouse, staged: DataFrame, loaded_at: datetime | None = None) -> None:
-    """Add a patient for each staged row that has none. Stored patients are never updated."""
-    candidates = _with_unique_id(staged.select("row_id", "age", "sex"))
-    unseen = new_members(candidates, warehouse.read(PATIENTS), ["unique_id"])
-    first_key = warehouse.highest_keys([PATIENTS])[PATIENTS] + 1
-    numbered, count = number_rows(unseen, "patient_key", ["row_id"], first_key)
-    if count:
-        warehouse.append(PATIENTS, numbered.withColumn("created_at", load_stamp(loaded_at)))
-
-
 def load_progress(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """The staged rows with their `patient_key`, null if there is no patient, and `is_loaded` if it has a fact.
 
     Patients and facts are narrowed to the staged rows first, so for a small batch the two large
     tables are only scanned.
     """
-    rows = _with_unique_id(staged)
+    rows = with_unique_id(staged)
     stored_patients = warehouse.read(PATIENTS).select("unique_id", "patient_key")
     patients = materialize(stored_patients.join(rows, "unique_id", "left_semi"))
     loaded = warehouse.read(FACTS).select("patient_key").distinct().join(patients, "patient_key", "left_semi")
@@ -125,28 +75,37 @@ def _pending_rows(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Load:
-    """One load of `staged` rows. A `pending` row's new keys are its position above the `highest` keys in use."""
+    """One load: the lookup and date `members` to add, and the staged rows that are `pending`.
+
+    A pending row's new keys are its position above the `highest` keys in use.
+    """
 
     warehouse: Warehouse
-    staged: DataFrame
+    members: Tables
     pending: DataFrame
     highest: dict[str, int]
     loaded_at: datetime
 
     @classmethod
     def prepare(cls, warehouse: Warehouse, staged: DataFrame, loaded_at: datetime | None = None) -> "Load":
-        """Check the staged rows and find those still to load; the warehouse is only read.
+        """Check the staged rows and work out what they add; the warehouse is only read.
 
         Patients and facts take their not-null columns and unique ids from the staged rows, so the
         check covers them as well.
         """
-        _, pending, highest = together(
+
+        def keys_and_lookups() -> tuple[dict[str, int], Tables]:
+            keys = warehouse.highest_keys([FACTS, PATIENTS, *LOOKUP_TABLES])
+            return keys, unseen_lookups(warehouse, staged, keys)
+
+        pending, (highest, lookups), dates, _ = together(
             warehouse.spark,
-            partial(enforce, {STAGING: staged}, WAREHOUSE_TABLES),
             partial(_pending_rows, warehouse, staged),
-            partial(warehouse.highest_keys, [name for name in STAR_TABLES if name != DATES]),
+            keys_and_lookups,
+            partial(unseen_dates, warehouse, staged),
+            partial(enforce, {STAGING: staged}, WAREHOUSE_TABLES),
         )
-        return cls(warehouse, staged, pending, highest, loaded_at or datetime.now(timezone.utc))
+        return cls(warehouse, {**lookups, **dates}, pending, highest, loaded_at or datetime.now(timezone.utc))
 
     def _keyed(self, rows: DataFrame) -> DataFrame:
         position = F.col("position")
@@ -176,8 +135,7 @@ class Load:
         """Add the unseen members, dates and patients, and quarantine the rows that have no date to be filed under."""
         together(
             self.warehouse.spark,
-            partial(add_lookup_members, self.warehouse, self.staged, self.highest),
-            partial(add_dates, self.warehouse, self.staged),
+            partial(append_members, self.warehouse, self.members),
             self._store_patients,
             self._store_quarantine,
         )
@@ -210,9 +168,10 @@ class Load:
 
 def load(warehouse: Warehouse, loaded_at: datetime | None = None, staged: DataFrame | None = None) -> LoadReport:
     """Load the staging table, or the given staged rows: check them, fill the dimensions, then the facts."""
-    run = Load.prepare(warehouse, warehouse.read(STAGING) if staged is None else staged, loaded_at)
+    staged = warehouse.read(STAGING) if staged is None else staged
+    run = Load.prepare(warehouse, staged, loaded_at)
     _, staged_rows, old_facts = together(
-        warehouse.spark, run.store_dimensions, run.staged.count, warehouse.read(FACTS).count
+        warehouse.spark, run.store_dimensions, staged.count, warehouse.read(FACTS).count
     )
     new_facts = run.store_facts()
     report = LoadReport(staged_rows, old_facts + new_facts, new_facts, run.highest[FACTS] + 1)

@@ -31,6 +31,13 @@ def test_test_rows_are_those_with_the_smallest_hashes(spark, rows, share):
     assert sorted(column(table.where(split.is_test), "id")) == sorted(column(smallest, "id"))
 
 
+def test_a_large_split_takes_several_digits_and_is_still_exact(spark):
+    table = spark.range(12_000_001)
+    split = split_stratified(table, "id", (F.col("id") % 10 == 0).cast("int"))
+    found = table.where(split.is_test).groupBy(F.col("id") % 10 == 0).count().collect()
+    assert dict(found) == {False: 2_160_001, True: 240_000}
+
+
 def test_choice_depends_on_the_seed_and_not_on_partitioning(spark):
     def chosen(partitions, seed):
         table = spark.range(100).repartition(partitions)
