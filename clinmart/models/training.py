@@ -142,7 +142,8 @@ def grow_trees(examples: DataFrame, key: str, bins: Bins, rules: Rules, classes:
     rows = rows.coalesce(math.ceil(bins.rows / MIN_TASK_ROWS))
     blocks = rows.mapInArrow(partial(_pack, bins, BLOCK_ROWS), _BLOCKS_SCHEMA).persist()
     try:
-        level, partitions = Level.of_roots(rules, bins.width, bins.count, classes, trees), blocks.rdd.getNumPartitions()
+        partitions = blocks.select(F.spark_partition_id()).distinct().count()
+        level = Level.of_roots(rules, bins.width, bins.count, classes, trees)
         while len(level.open):
             level = _next_level(blocks, partitions, level)
         return level.trees

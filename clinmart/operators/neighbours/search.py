@@ -31,7 +31,7 @@ from clinmart.sources.scratch import materialize, materialize_counted, ship_pack
 NEIGHBOURS = 5
 
 MIN_CELL_ROWS = 2_000
-MAX_CELL_ROWS = 400_000
+MAX_CELL_ROWS = 300_000
 SAMPLE_ROWS_PER_CELL = 200
 MAX_SAMPLE_ROWS = 1_000_000
 MIN_SAMPLE_ROWS_PER_CELL = 24

@@ -197,8 +197,7 @@ def reconcile_load(spark: SparkSession, location: str) -> DataFrame:
 
 def constraint_audit(spark: SparkSession, location: str) -> DataFrame:
     """Violations of every primary-key, unique, not-null and foreign-key rule of the warehouse."""
-    warehouse = Warehouse(spark, location)
-    return audit({name: warehouse.read(name) for name in WAREHOUSE_TABLES}, WAREHOUSE_TABLES)
+    return audit(Warehouse(spark, location).read_together(list(WAREHOUSE_TABLES)), WAREHOUSE_TABLES)
 
 
 def patient_keys(spark: SparkSession, folder: str) -> DataFrame:

@@ -61,6 +61,10 @@ class Warehouse:
         """A table as it is now; later appends do not show in the returned DataFrame."""
         return read_paths(self.spark, *self._paths(name), schema=WAREHOUSE_TABLES[name].schema)
 
+    def read_together(self, names: Sequence[str]) -> dict[str, DataFrame]:
+        """Several tables. The facts are taken first, so that during a load none appears without its dimension rows."""
+        return {name: self.read(name) for name in sorted(names, key=lambda name: name != FACTS)}
+
     def append(
         self, name: str, rows: DataFrame, batch: str | None = None, check: Callable[[], None] | None = None
     ) -> None:
@@ -99,6 +103,6 @@ class Warehouse:
 
     def sql(self, query: str, **parameters: object) -> DataFrame:
         """Run Spark SQL with the star's tables exposed by name; `:name` markers take the parameters."""
-        for name in STAR_TABLES:
-            self.read(name).createOrReplaceTempView(name)
+        for name, table in self.read_together(STAR_TABLES).items():
+            table.createOrReplaceTempView(name)
         return self.spark.sql(query, args=parameters)

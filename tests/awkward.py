@@ -155,7 +155,8 @@ def awkward_tables() -> dict[str, list[dict]]:
     return tables
 
 
-def write_tables(folder: Path, tables: dict[str, list[dict]]) -> str:
+def write_tables(folder: Path, tables: dict[str, list[dict]], row_group_size: int | None = None) -> str:
     for name, rows in tables.items():
-        pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[name])), folder / f"{name}.parquet")
+        table = pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[name]))
+        pq.write_table(table, folder / f"{name}.parquet", row_group_size)
     return str(folder)

@@ -163,3 +163,10 @@ def test_a_forest_too_large_to_broadcast_is_refused(spark):
 @pytest.mark.parametrize("trees, depth", [(1, 8), (100, 8), (256, 8), (257, 7), (1000, 6)])
 def test_larger_forests_have_shallower_trees(trees, depth):
     assert forest_depth(trees) == depth
+
+
+def test_a_tree_whose_bootstrap_sample_is_empty_abstains(spark):
+    examples = as_examples(spark, np.array([[1.0]]), [1])
+    forests = [Forest.fit(examples, "id", trees=1, seed=seed) for seed in range(4)]
+    outcomes = {(forest.trees.counts.any(), forest.predict(examples).first().probability) for forest in forests}
+    assert outcomes == {(True, 1.0), (False, 0.0)}
