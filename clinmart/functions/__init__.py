@@ -12,7 +12,7 @@ from clinmart.functions.categories import (
     sentinel_to_null,
 )
 from clinmart.functions.dates import date_parts, load_stamp, random_event_time, utc_date
-from clinmart.functions.numbers import SEED, percent_text, percentage, ratio_or_zero, seeded_hash
+from clinmart.functions.numbers import SEED, entropy, gini, percent_text, percentage, ratio_or_zero, seeded_hash
 
 __all__ = [
     "SEED",
@@ -22,6 +22,8 @@ __all__ = [
     "cut",
     "date_parts",
     "disease_label",
+    "entropy",
+    "gini",
     "has_disease",
     "load_stamp",
     "percent_text",

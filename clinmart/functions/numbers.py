@@ -1,4 +1,4 @@
-"""Ratios with exact rounding, and repeatable randomness."""
+"""Ratios with exact rounding, impurities of counts, and repeatable randomness."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +29,17 @@ def ratio_or_zero(part: Column, whole: Column) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
+def gini(part: Column, whole: Column) -> Column:
+    """The Gini impurity of `whole` rows of which `part` have one label and the rest another."""
+    return 2 * ratio_or_zero(part, whole) * ratio_or_zero(whole - part, whole)
+
+
+def entropy(part: Column, whole: Column) -> Column:
+    """The entropy in bits of `whole` rows of which `part` have one label and the rest another."""
+    shares = F.try_divide(part, whole), F.try_divide(whole - part, whole)
+    return sum(F.coalesce(-share * F.log2(share), F.lit(0.0)) for share in shares)
+
+
 def seeded_hash(key: Column, seed: int = SEED) -> Column:
     """A uniform 64-bit number that depends only on the key and the seed.
 

@@ -1,4 +1,4 @@
-"""The thresholds that trees may split at."""
+"""The thresholds that a forest's trees may split at."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,26 +14,28 @@ from clinmart.operators.batches import to_matrix
 from clinmart.operators.ranking import running_totals
 from clinmart.sources.scratch import materialize_counted
 
+BINS = 32
+
 
 @dataclass(frozen=True)
 class Bins:
     """Per feature, ascending `thresholds`, found from `rows` rows.
 
-    A value's bin is the number of thresholds strictly below it.
+    A value's bin is the number of thresholds strictly below it, and is less than `BINS`.
     """
 
     thresholds: Sequence[Sequence[float]]
     rows: int
 
     @classmethod
-    def fit(cls, examples: DataFrame, max_bins: int) -> "Bins":
-        """Cut between all distinct values of a feature, or between its exact quantiles if they exceed `max_bins`."""
+    def fit(cls, examples: DataFrame) -> "Bins":
+        """Cut between all distinct values of a feature, or between its exact quantiles if there are too many."""
         counts = examples.selectExpr("posexplode(features) AS (feature, value)").groupBy("feature", "value").count()
         weights = {"rows": F.col("count"), "values": F.lit(1)}
-        ends_a_bin = f"(rows_before + count) * {max_bins} div rows_total > rows_before * {max_bins} div rows_total"
+        ends_a_bin = f"(rows_before + count) * {BINS} div rows_total > rows_before * {BINS} div rows_total"
         features = sorted(
             running_totals(*materialize_counted(counts), ["feature"], "value", weights)
-            .where(f"values_total <= {max_bins} OR {ends_a_bin}")
+            .where(f"values_total <= {BINS} OR {ends_a_bin}")
             .groupBy("feature")
             .agg(F.sort_array(F.collect_list("value")).alias("tops"), F.max("rows_total").alias("rows"))
             .collect()
@@ -48,12 +50,7 @@ class Bins:
         """The number of features."""
         return len(self.thresholds)
 
-    @property
-    def count(self) -> int:
-        """The number of bins of the feature that has most."""
-        return max(map(len, self.thresholds)) + 1
-
     def apply(self, features: pa.Array | pa.ChunkedArray) -> np.ndarray:
         """The bins of a batch of rows, with one line per feature."""
         columns = zip(self.thresholds, to_matrix(features, self.width).T)
-        return np.array([np.searchsorted(thresholds, values) for thresholds, values in columns], np.int16)
+        return np.array([np.searchsorted(thresholds, values) for thresholds, values in columns], np.uint8)

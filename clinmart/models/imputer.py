@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinmart.functions import SEED, category_text, position_in, ratio_or_zero
-from clinmart.models.bins import Bins
-from clinmart.models.forest import FOREST_BINS, MAX_CLASSES, Forest
+from clinmart.models.forest import MAX_CLASSES, Bins, Forest
 from clinmart.operators.encode import Vocabulary
 from clinmart.operators.frames import categorical_columns, complete_rows, is_complete, nan_to_null, stack
 from clinmart.operators.metrics import class_scores
@@ -73,8 +72,8 @@ class ForestImputer:
         if split.test_rows == split.total_rows:
             return cls(features, targets, complete, split.is_test, vocabulary, classes, {})
 
-        examples = materialize(vocabulary.encode(spread(training)).select(key, *targets, _vector(features)))
-        bins = Bins.fit(examples, FOREST_BINS)
+        examples = vocabulary.encode(training).select(key, *targets, _vector(features))
+        bins = Bins.fit(examples)
 
         def learn(name: str) -> Forest:
             text, rest = category_text(F.col(name), df.schema[name].dataType), len(classes[name])

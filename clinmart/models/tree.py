@@ -1,91 +1,157 @@
-"""Decision trees over binned features, held as arrays of nodes."""
+"""A decision tree for a 0/1 `label`, grown one level per scan by aggregations and running totals.
 
-from collections.abc import Iterator
+Every gap between two values of a feature is tried as a threshold, so the tree is exact and does not
+depend on how the rows are divided. The root is node 1, and node k has the children 2k and 2k + 1.
+"""
+
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from clinmart.functions import entropy, gini
+from clinmart.operators.frames import small_frame, union_all
+from clinmart.operators.ranking import running_totals
+from clinmart.sources.scratch import materialize, materialize_counted
 
-import numpy as np
-import pyarrow as pa
+IMPURITIES = {"gini": gini, "entropy": entropy}
 
-from clinmart.operators.batches import to_lists, to_matrix
+# Deeper nodes would have numbers beyond a 64-bit integer.
+MAX_DEPTH = 62
 
-NODES_SCHEMA = "node bigint, feature bigint, cut bigint, left bigint, counts array<double>"
+# This many levels are held locally and applied as an expression. Deeper ones stay tables and are joined.
+INLINE_LEVELS = 6
 
-_WORDS_AT_ONCE = 1 << 16
+_SPLITS_SCHEMA = (
+    "node bigint, rows bigint, positives bigint, feature int, threshold double, "
+    "left_rows bigint, left_positives bigint, grows_on boolean"
+)
 
 
 @dataclass(frozen=True)
-class Trees:
-    """One or more trees, whose roots are the first nodes.
+class Rules:
+    """How deep a tree may grow, by which impurity, and the fewest rows for a split and for a leaf."""
+
+    max_depth: int = MAX_DEPTH
+    impurity: str = "gini"
+    min_split: int = 2
+    min_leaf: int = 1
+
+    def __post_init__(self):
+        if self.impurity not in IMPURITIES:
+            raise ValueError(f"impurity must be one of {', '.join(IMPURITIES)}")
+        if not 1 <= self.max_depth <= MAX_DEPTH or self.min_leaf < 1:
+            raise ValueError(f"a tree has 1 to {MAX_DEPTH} levels and at least one row per leaf")
+
+    def may_split(self, rows: Column, positives: Column) -> Column:
+        """Whether a node is large enough and holds both labels."""
+        return (rows >= self.min_split) & positives.between(1, rows - 1)
 
-    Node i sends a row to `left[i]` if its bin of `feature[i]` is at most `cut[i]`, else to `left[i] + 1`.
-    A leaf leads to itself. `counts` has each node's training weight per class.
+
+def _sides(rows: Column, positives: Column, left_rows: Column, left_positives: Column) -> list[tuple[Column, Column]]:
+    """The rows and positives on the left and on the right of a cut."""
+    return [(left_rows, left_positives), (rows - left_rows, positives - left_positives)]
+
+
+def best_splits(routed: DataFrame, rules: Rules) -> DataFrame:
+    """Each `node` of the rows with its counts and its best split, which is null if the rules allow none.
+
+    The first feature and the lowest threshold win a tie. `grows_on` tells whether a child may split in turn.
     """
+    counts = (
+        routed.select("node", "label", F.posexplode("features").alias("feature", "value"))
+        .groupBy("node", "feature", "value")
+        .agg(F.count("*").alias("rows"), F.sum("label").alias("positives"))
+    )
+    own = {"rows": F.col("rows"), "positives": F.col("positives")}
+    ranked = running_totals(*materialize_counted(counts), ["node", "feature"], "value", own)
+    whole = F.col("rows_total"), F.col("positives_total")
+
+    def best_cut(left_rows: Column, left_positives: Column) -> Column:
+        sides = _sides(*whole, left_rows, left_positives)
+        cost = sum(rows * IMPURITIES[rules.impurity](positives, rows) for rows, positives in sides)
+        allowed = rules.may_split(*whole) & (F.least(*[rows for rows, _ in sides]) >= rules.min_leaf)
+        cut = F.struct(cost, "feature", "value", left_rows.alias("rows"), left_positives.alias("positives"))
+        return F.min(F.when(allowed, cut))
+
+    # The best cut is found twice, just above one value and just below the next; the threshold lies between them.
+    best = ranked.groupBy("node").agg(
+        F.max("rows_total").alias("rows"),
+        F.max("positives_total").alias("positives"),
+        best_cut(F.expr("rows_before + rows"), F.expr("positives_before + positives")).alias("low"),
+        best_cut(F.col("rows_before"), F.col("positives_before")).alias("high"),
+    )
+    middle = F.expr("(low.value + high.value) / 2")
+    left, right = _sides(*own.values(), F.col("low.rows"), F.col("low.positives"))
+    return best.select(
+        *("node", "rows", "positives", "low.feature"),
+        F.when(middle < F.col("high.value"), middle).otherwise(F.col("low.value")).alias("threshold"),
+        F.col("low.rows").alias("left_rows"),
+        F.col("low.positives").alias("left_positives"),
+        (rules.may_split(*left) | rules.may_split(*right)).alias("grows_on"),
+    )
+
+
+def _descend(routed: DataFrame, splits: DataFrame) -> DataFrame:
+    """Move the rows whose node has a split to one of its children. Spark broadcasts `splits` if it is small."""
+    child = F.expr("2 * node + int(features[feature] > threshold)")
+    joined = routed.join(splits.select("node", "feature", "threshold"), "node", "left")
+    return joined.withColumn("node", F.coalesce(child, "node")).select(*routed.columns)
 
-    feature: np.ndarray
-    cut: np.ndarray
-    left: np.ndarray
-    counts: np.ndarray
 
-    def __len__(self) -> int:
-        inner_nodes = np.count_nonzero(self.left != np.arange(len(self.left)))
-        return len(self.left) - 2 * inner_nodes
+@dataclass(frozen=True)
+class DecisionTree:
+    """The `best_splits` of the `top` levels by node, and one stored table of them for each `lower` level."""
 
-    def to_table(self) -> pa.Table:
-        """One row per node."""
-        links = {"node": np.arange(len(self.left)), "feature": self.feature, "cut": self.cut, "left": self.left}
-        return pa.table({**links, "counts": to_lists(self.counts)})
+    top: dict[int, Row]
+    lower: Sequence[DataFrame] = ()
 
     @classmethod
-    def from_table(cls, nodes: pa.Table) -> "Trees":
-        """The inverse of `to_table`, for rows in any order."""
-        nodes = nodes.sort_by("node")
-        counts = to_matrix(nodes["counts"], len(nodes["counts"][0]))
-        return cls(*(nodes[name].to_numpy() for name in ("feature", "cut", "left")), counts)
-
-    def shares(self) -> np.ndarray:
-        """Each node's class shares."""
-        return self.counts / self.counts.sum(axis=1, keepdims=True).clip(1)
-
-    def step(self, binned: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """Move the chosen rows from their nodes one level down."""
-        return self.left[nodes] + (binned[self.feature[nodes], rows] > self.cut[nodes])
-
-    def leaves(self, binned: np.ndarray, root: int = 0) -> np.ndarray:
-        """The leaf of each row in one tree."""
-        rows = np.arange(binned.shape[1])
-        nodes = np.full_like(rows, root)
-        while len(rows := rows[self.left[nodes[rows]] != nodes[rows]]):
-            nodes[rows] = self.step(binned, rows, nodes[rows])
-        return nodes
-
-    @cached_property
-    def _levels(self) -> list[np.ndarray]:
-        """Per depth, the node at the end of each path in each tree. A path has a bit set for every right turn."""
-        levels = [np.arange(len(self))[:, None]]
-        while (is_inner := (left := self.left[levels[-1]]) != levels[-1]).any():
-            levels.append(np.hstack([left, left + is_inner]))
-        return levels
-
-    def routes(self, binned: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each of many shallow trees, the leaf at the end of every path, and each row's path.
-
-        Rows move down as bit sets, 64 to a machine word, which is several times faster than `leaves`.
-        """
-        rows, (*inner_levels, leaves) = binned.shape[1], self._levels
-        padded = np.pad(binned, [(0, 0), (0, -rows % 64)])
-        cuts = np.arange(self.cut.max() + 1, dtype=binned.dtype)[:, None]
-        above_cut = np.stack([np.packbits(feature > cuts, axis=1) for feature in padded]).view(np.int64)
-        words = above_cut.shape[2]
-        groups = min(len(leaves), 1 + leaves.size * words // _WORDS_AT_ONCE)
-        for roots in np.array_split(np.arange(len(leaves)), groups):
-            paths = np.zeros((len(roots), rows), np.min_scalar_type(leaves.shape[1] - 1))
-            reached = np.empty((leaves.shape[1], len(roots), words), np.int64)
-            reached[0] = -1
-            for nodes in (level[roots].T for level in inner_levels):
-                left, right = reached[: len(nodes)], reached[len(nodes) : 2 * len(nodes)]
-                np.bitwise_and(left, above_cut[self.feature[nodes], self.cut[nodes]], out=right)
-                left ^= right
-                turned = np.unpackbits(np.bitwise_or.reduce(right).view(np.uint8), axis=1, count=rows)
-                paths |= turned * paths.dtype.type(len(nodes))
-            yield from zip(leaves[roots], paths)
+    def fit(cls, examples: DataFrame, rules: Rules) -> "DecisionTree":
+        """Grow the tree; without examples it is a lone root of no rows."""
+        examples = examples.select("label", "features")
+        top, lower = {}, []
+        routed = cls(top).route(examples)
+        for depth in range(rules.max_depth):
+            if lower:
+                routed = materialize(_descend(routed, lower[-1].where("grows_on")).where(F.col("node") >= 2**depth))
+            splits = best_splits(routed, rules)
+            if depth < INLINE_LEVELS:
+                level = splits.collect()
+                top |= {split.node: split for split in level}
+                routed = cls(top).route(examples).where(F.col("node") >= 2 ** (depth + 1))
+                grows_on = any(split.grows_on for split in level)
+            else:
+                lower.append(materialize(splits))
+                grows_on = not lower[-1].where("grows_on").isEmpty()
+            if not grows_on:
+                break
+        return cls(top, lower)
+
+    def _leaf_below(self, node: int) -> str:
+        split = self.top.get(node)
+        if split is None or split.feature is None:
+            return f"{node}L"
+        test = f"features[{split.feature}] > double('{split.threshold!r}')"
+        return f"IF({test}, {self._leaf_below(2 * node + 1)}, {self._leaf_below(2 * node)})"
+
+    def route(self, df: DataFrame) -> DataFrame:
+        """Add the leaf `node` that each row's `features` lead to."""
+        return reduce(_descend, self.lower, df.withColumn("node", F.expr(self._leaf_below(1))))
+
+    def nodes(self, spark: SparkSession) -> DataFrame:
+        """Each `node` with its training `rows` and `positives`; an inner one also has a `feature` and `threshold`."""
+        splits = union_all([small_frame(spark, self.top.values() or [(1, 0, 0)], _SPLITS_SCHEMA), *self.lower])
+        family = """stack(3,
+            node, rows, positives, feature, threshold,
+            2 * node, left_rows, left_positives, NULL, NULL,
+            2 * node + 1, rows - left_rows, positives - left_positives, NULL, NULL
+        ) AS (node, rows, positives, feature, threshold)"""
+        return (
+            splits.selectExpr(family)
+            .where("rows IS NOT NULL")
+            .groupBy("node", "rows", "positives")
+            .agg(F.max("feature").alias("feature"), F.max("threshold").alias("threshold"))
+        )

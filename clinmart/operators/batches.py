@@ -63,7 +63,7 @@ def cogroup_in_shards(
     counts = sorted(rows.groupBy(key).count().collect(), key=lambda row: -row["count"])
     shards = [math.ceil(count / shard_rows) for _, count in counts]
     ranges = zip((value for value, _ in counts), accumulate(shards, initial=0), shards)
-    ranges = small_frame(rows.sparkSession, ranges, f"{key} int, _first int, _shards int")
+    ranges = small_frame(rows.sparkSession, ranges, f"{key} {dict(rows.dtypes)[key]}, _first int, _shards int")
 
     def by_shard(df: DataFrame, shard: str) -> GroupedData:
         numbered = df.join(ranges, key).withColumn("_shard", F.expr(shard)).drop("_first", "_shards", "_salt")

@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
             "spark.sql.codegen.fallback": "false",
             "spark.sql.warehouse.dir": str(home / "catalog"),
             "spark.checkpoint.dir": str(home / "checkpoints"),
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "3g",
+            "spark.buffer.pageSize": "1m",
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
         },
     )

@@ -4,8 +4,7 @@ import random
 
 import pytest
 
-from clinmart.models import training
-from clinmart.models.forest import Forest
+from clinmart.models.forest import Forest, training
 from clinmart.operators.ranking import number_rows
 from clinmart.plans import cleaning, cleaning_sql, mining, mining_sql, reports, reports_sql
 from clinmart.schema import FACTS, PATIENTS
@@ -76,11 +75,11 @@ def test_a_forest_is_the_same_when_executors_are_lost_at_every_level(spark, monk
     examples = spark.range(300).repartition(3).selectExpr(
         "id", "int(id % 7 > id % 5) AS label", "array(double(id % 7), double(id % 5)) AS features"
     )
-    undisturbed, next_level = Forest.fit(examples, "id", trees=4), training._next_level
+    undisturbed, deepen = Forest.fit(examples, "id", trees=4), training._deepen
 
     def lose_then_grow(*arguments):
         lose_executors(spark)
-        return next_level(*arguments)
+        return deepen(*arguments)
 
-    monkeypatch.setattr(training, "_next_level", lose_then_grow)
+    monkeypatch.setattr(training, "_deepen", lose_then_grow)
     assert Forest.fit(examples, "id", trees=4).trees.to_table() == undisturbed.trees.to_table()

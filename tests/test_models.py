@@ -2,12 +2,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from clinmart.models import single_trees, training
-from clinmart.models.forest import Forest, forest_depth
+from clinmart.models import tree, unpruned_tree
+from clinmart.models.branches import grow_branch
+from clinmart.models.forest import Forest, forest_depth, training
+from clinmart.models.forest.trees import NO_CUT, Trees
 from clinmart.models.logistic import LogisticModel
-from clinmart.models.single_trees import ShallowTree, UnprunedTree
-from clinmart.models.splits import Rules
-from clinmart.models.tree import Trees
+from clinmart.models.shallow_tree import ShallowTree
+from clinmart.models.tree import Rules
+from clinmart.models.unpruned_tree import UnprunedTree
+from clinmart.operators import ranking
 from clinmart.operators.batches import to_lists
 from clinmart.operators.frames import small_frame
 from tests.helpers import column, setting
@@ -30,16 +33,38 @@ def entropy(labels):
     return -sum(share * np.log2(share) for share in shares if share)
 
 
-def split_cost(values, labels, threshold):
+def gini(labels):
+    return 1 - ((np.bincount(labels) / len(labels)) ** 2).sum()
+
+
+def split_cost(values, labels, threshold, impurity=entropy, min_leaf=4):
     sides = labels[values <= threshold], labels[values > threshold]
-    return sum(len(side) * entropy(side) for side in sides) if min(map(len, sides)) >= 4 else np.inf
+    return sum(len(side) * impurity(side) for side in sides) if min(map(len, sides)) >= min_leaf else np.inf
+
+
+def least_gini_cost(columns, labels):
+    return min(split_cost(values, labels, cut, gini, 1) for values in columns for cut in np.unique(values))
+
 
+def walk(trees, number, binned):
+    """Each row's path through one tree of a forest, node by node."""
+    rows = np.arange(binned.shape[1])
+    paths = np.zeros_like(rows)
+    for depth in range(trees.depth):
+        nodes = 2**depth - 1 + paths
+        paths += 2**depth * (binned[trees.feature[number, nodes], rows] > trees.cut[number, nodes])
+    return paths
 
-def test_every_split_of_a_shallow_tree_is_the_best_one(spark):
+
+@pytest.mark.parametrize("as_if_large", [False, True])
+def test_every_split_of_a_shallow_tree_is_the_best_one(spark, monkeypatch, as_if_large):
+    if as_if_large:
+        monkeypatch.setattr(tree, "INLINE_LEVELS", 2)
+        monkeypatch.setattr(ranking, "MAX_RANGE_ROWS", 150)
     x, y = noisy_sample(500)
     examples = as_examples(spark, x, y)
-    model = ShallowTree.fit(examples, "id", Rules(5, "entropy", min_split=8, min_leaf=4))
-    nodes = {node.node_id: node for node in model.nodes(spark, "abcde").collect()}
+    model = ShallowTree.fit(examples, Rules(5, "entropy", min_split=8, min_leaf=4))
+    nodes = {node.node_id: node for node in model.nodes("abcde").collect()}
     predicted = model.predict(examples).orderBy("id").toArrow().to_pandas()
 
     def check(node_id, rows):
@@ -60,17 +85,52 @@ def test_every_split_of_a_shallow_tree_is_the_best_one(spark):
     assert not nodes
 
 
+def test_thresholds_are_exact_among_many_distinct_values(spark):
+    x = np.random.default_rng(2).random((5000, 1))
+    low, high = np.sort(x[:, 0])[1233:1235]
+    model = ShallowTree.fit(as_examples(spark, x, (x[:, 0] > low).astype(int)), Rules(3))
+    assert column(model.nodes("a"), "threshold") == [(low + high) / 2, None, None]
+
+
+def test_every_split_of_a_branch_is_the_best_one():
+    x, y = noisy_sample(400)
+    nodes = grow_branch(x, y).to_pylist()
+
+    def check(node, rows):
+        labels, best = y[rows], least_gini_cost(x[rows].T, y[rows])
+        assert node["share"] == pytest.approx(labels.mean())
+        assert (node["left"] == 0) == (gini(labels) == 0 or best == np.inf)
+        if node["left"]:
+            values = x[rows, node["feature"]]
+            goes_left = values <= node["threshold"]
+            assert split_cost(values, labels, node["threshold"], gini, 1) == pytest.approx(best)
+            assert node["threshold"] == (values[goes_left].max() + values[~goes_left].min()) / 2
+            check(nodes[node["left"]], rows[goes_left])
+            check(nodes[node["left"] + 1], rows[~goes_left])
+
+    check(nodes[0], np.arange(len(y)))
+
+
+def test_unpruned_tree_separates_neighbouring_and_infinite_values(spark):
+    x = np.array([[-np.inf], [1 - 2**-53], [1.0], [1 + 2**-52], [1e308], [1.7e308], [np.inf]])
+    examples = as_examples(spark, x, [0, 1, 0, 1, 0, 1, 0])
+    predicted = UnprunedTree.fit(examples).predict(examples).collect()
+    assert [row.probability for row in predicted] == [row.label for row in predicted] != []
+
+
 def test_unpruned_tree_separates_all_distinct_points(spark, monkeypatch):
-    monkeypatch.setattr(single_trees, "MIN_BRANCH_ROWS", 50)
-    monkeypatch.setattr(single_trees, "MAX_BRANCH_ROWS", 300)
+    monkeypatch.setattr(tree, "INLINE_LEVELS", 2)
+    monkeypatch.setattr(unpruned_tree, "MIN_BRANCH_ROWS", 50)
+    monkeypatch.setattr(unpruned_tree, "MAX_BRANCH_ROWS", 300)
     x, y = noisy_sample(1500)
     y[:100] = 1 - y[:100]
     examples = as_examples(spark, x, y)
-    model = UnprunedTree.fit(examples, "id")
+    model = UnprunedTree.fit(examples)
     _, point = np.unique(x, axis=0, return_inverse=True)
     shares = np.bincount(point, y) / np.bincount(point)
     assert column(model.predict(examples).orderBy("id"), "probability") == pytest.approx(shares[point])
-    branch_rows = list(map(sum, column(model.branches.where("node = 0"), "counts")))
+    grown_in_tasks = model.crown.route(examples).join(model.branches.where("left > 0"), "node", "left_semi")
+    branch_rows = column(grown_in_tasks.groupBy("node").count(), "count")
     assert len(branch_rows) > 2 and max(branch_rows) <= 300
 
 
@@ -81,29 +141,37 @@ def test_forest_is_the_same_however_the_work_is_divided(spark, monkeypatch):
         return Forest.fit(examples.repartition(partitions), "id", trees=5, classes=3).trees.to_table()
 
     in_one_task = grown(1)
-    for name, value in {"MIN_TASK_ROWS": 1, "BLOCK_ROWS": 1, "RANGE_CELLS": 2000, "MERGE_FAN_IN": 3}.items():
+    for name, value in {"MIN_TASK_ROWS": 1, "BLOCK_ROWS": 1, "MERGE_COUNTS": 2000, "MERGE_FAN_IN": 2}.items():
         monkeypatch.setattr(training, name, value)
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 15):
         assert grown(7) == in_one_task
 
 
-def test_each_forest_node_counts_its_bootstrap_sample(spark):
+def test_each_forest_tree_makes_the_best_cuts_of_its_own_bootstrap_sample(spark):
     x, y = noisy_sample(400)
     examples = as_examples(spark, x, y)
     forest = Forest.fit(examples, "id", trees=6, seed=5)
+    trees, binned = forest.trees, forest.bins.apply(to_lists(x))
     hashes = np.array(column(examples.select(training.bootstrap_hash("id", 5).alias("hash")), "hash")).view(np.uint64)
-    expected = np.zeros_like(forest.trees.counts)
-    for root, weights in enumerate(training.bootstrap_weights(hashes, 6, seed=5)):
-        np.add.at(expected, (forest.trees.leaves(forest.bins.apply(to_lists(x)), root), y), weights)
-    is_leaf = forest.trees.left == np.arange(len(expected))
-    assert (forest.trees.counts[is_leaf] == expected[is_leaf]).all()
-    assert len(set(map(tuple, forest.trees.counts[:6]))) == 6
-
-
-def test_node_table_is_read_back_in_any_order(spark):
-    trees = Forest.fit(as_examples(spark, *noisy_sample(30)), "id", trees=3).trees
-    nodes = trees.to_table()
-    assert Trees.from_table(nodes.take(np.arange(len(nodes))[::-1])).to_table() == nodes and len(trees) == 3
+    expected = np.zeros_like(trees.counts)
+    for number, weights in enumerate(training.bootstrap_weights(hashes, 6, seed=5)):
+        sample, paths = np.repeat(np.arange(len(y)), weights.astype(int)), walk(trees, number, binned)
+        np.add.at(expected[number], (paths, y), weights)
+        for depth in range(trees.depth):
+            offered = training.offered_features(6, 5, depth, seed=5)[number]
+            for path in set(paths[sample] % 2**depth):
+                rows, node = sample[paths[sample] % 2**depth == path], 2**depth - 1 + path
+                values, cut = binned[trees.feature[number, node], rows], trees.cut[number, node]
+                best = least_gini_cost(binned[offered][:, rows], y[rows])
+                assert split_cost(values, y[rows], cut, gini, 1) == pytest.approx(best)
+                assert (cut == NO_CUT) == (best == np.inf)
+    assert (trees.counts == expected).all()
+    assert len(set(map(tuple, trees.counts.sum(axis=1)))) == 6
+
+
+def test_tree_table_is_read_back_in_any_order(spark):
+    table = Forest.fit(as_examples(spark, *noisy_sample(30)), "id", trees=3).trees.to_table()
+    assert Trees.from_table(table.take([2, 0, 1]), classes=2).to_table() == table and len(table) == 3
 
 
 def test_forest_averages_its_trees_and_survives_saving(spark, output):
@@ -113,8 +181,8 @@ def test_forest_averages_its_trees_and_survives_saving(spark, output):
     forest = Forest.load(spark, output)
     found = np.array(column(forest.predict(examples).orderBy("id"), "probability"))
     binned = forest.bins.apply(to_lists(x))
-    leaves = [forest.trees.leaves(binned, root) for root in range(30)]
-    assert found == pytest.approx(forest.trees.shares()[leaves, 1].mean(axis=0))
+    shares = [forest.trees.shares()[number, walk(forest.trees, number, binned), 1] for number in range(30)]
+    assert found == pytest.approx(np.mean(shares, axis=0))
     assert ((found > 0.5) == y)[335::2].mean() > 0.8
 
 
@@ -137,7 +205,7 @@ def test_logistic_regression_reaches_the_penalised_minimum(spark):
 
 LEARNERS = {
     "logistic": LogisticModel.fit,
-    "tree": lambda examples: UnprunedTree.fit(examples, "id"),
+    "tree": UnprunedTree.fit,
     "forest": lambda examples: Forest.fit(examples, "id", trees=20),
 }
 
