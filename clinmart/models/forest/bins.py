@@ -31,7 +31,7 @@ class Bins:
     def fit(cls, examples: DataFrame) -> "Bins":
         """Cut between all distinct values of a feature, or between its exact quantiles if there are too many."""
         counts = examples.selectExpr("posexplode(features) AS (feature, value)").groupBy("feature", "value").count()
-        weights = {"rows": F.col("count"), "values": F.lit(1)}
+        weights = {"rows": "count", "values": "1"}
         ends_a_bin = f"(rows_before + count) * {BINS} div rows_total > rows_before * {BINS} div rows_total"
         features = sorted(
             running_totals(*materialize_counted(counts), ["feature"], "value", weights)

@@ -78,7 +78,7 @@ class ForestImputer:
         def learn(name: str) -> Forest:
             text, rest = category_text(F.col(name), df.schema[name].dataType), len(classes[name])
             labelled = examples.withColumn("label", F.coalesce(position_in(text, classes[name]), F.lit(rest)))
-            return Forest.fit(labelled, key, trees, seed, rest + 1, bins)
+            return Forest.fit(labelled, key, trees, seed, MAX_CLASSES if rest == MAX_CLASSES - 1 else rest, bins)
 
         forests = dict(zip(targets, together(spark, *[partial(learn, name) for name in targets])))
         return cls(features, targets, complete, split.is_test, vocabulary, classes, forests)

@@ -6,8 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinmart.functions import entropy
-from clinmart.models.tree import DecisionTree, Rules
+from clinmart.models.tree import DecisionTree, Rules, entropy
 from clinmart.operators.frames import small_frame
 
 SHALLOW_DEPTH = 10
@@ -40,7 +39,7 @@ class ShallowTree:
             rows.alias("train_rows"),
             (rows - diseased).alias("healthy"),
             diseased.alias("diseased"),
-            entropy(diseased, rows).alias("entropy"),
+            F.expr(entropy("rows", "positives")).alias("entropy"),
             (2 * diseased > rows).cast("int").alias("majority"),
         )
 

@@ -6,23 +6,20 @@ depend on how the rows are divided. The root is node 1, and node k has the child
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from clinmart.functions import entropy, gini
 from clinmart.operators.frames import small_frame, union_all
 from clinmart.operators.ranking import running_totals
 from clinmart.sources.scratch import materialize, materialize_counted
 
-IMPURITIES = {"gini": gini, "entropy": entropy}
-
 # Deeper nodes would have numbers beyond a 64-bit integer.
 MAX_DEPTH = 62
 
 # This many levels are held locally and applied as an expression. Deeper ones stay tables and are joined.
 INLINE_LEVELS = 6
+JOINS_PER_PLAN = 8
 
 _SPLITS_SCHEMA = (
     "node bigint, rows bigint, positives bigint, feature int, threshold double, "
@@ -30,6 +27,20 @@ _SPLITS_SCHEMA = (
 )
 
 
+def gini(rows: str, positives: str) -> str:
+    """The Gini impurity of two counts, all in SQL."""
+    return f"(2 * {positives} / {rows} * ({rows} - {positives}) / {rows})"
+
+
+def entropy(rows: str, positives: str) -> str:
+    """The entropy in bits of two counts, all in SQL; 0 without rows."""
+    shares = (f"try_divide({count}, {rows})" for count in (positives, f"{rows} - {positives}"))
+    return f"(0D {' '.join(f'- coalesce({share} * log2({share}), 0)' for share in shares)})"
+
+
+IMPURITIES = {"gini": gini, "entropy": entropy}
+
+
 @dataclass(frozen=True)
 class Rules:
     """How deep a tree may grow, by which impurity, and the fewest rows for a split and for a leaf."""
@@ -45,14 +56,18 @@ class Rules:
         if not 1 <= self.max_depth <= MAX_DEPTH or self.min_leaf < 1:
             raise ValueError(f"a tree has 1 to {MAX_DEPTH} levels and at least one row per leaf")
 
-    def may_split(self, rows: Column, positives: Column) -> Column:
-        """Whether a node is large enough and holds both labels."""
-        return (rows >= self.min_split) & positives.between(1, rows - 1)
+    def may_split(self, rows: str, positives: str) -> str:
+        """SQL for whether a node is large enough and holds both labels."""
+        return f"({rows} >= {self.min_split} AND {positives} > 0 AND {positives} < {rows})"
 
-
-def _sides(rows: Column, positives: Column, left_rows: Column, left_positives: Column) -> list[tuple[Column, Column]]:
-    """The rows and positives on the left and on the right of a cut."""
-    return [(left_rows, left_positives), (rows - left_rows, positives - left_positives)]
+    def best_cut(self, rows: str, positives: str) -> str:
+        """The SQL aggregate that picks a node's best cut, given the `rows` and `positives` left of each."""
+        impurity = IMPURITIES[self.impurity]
+        right_rows, right_positives = f"(rows_total - {rows})", f"(positives_total - {positives})"
+        cost = f"{rows} * {impurity(rows, positives)} + {right_rows} * {impurity(right_rows, right_positives)}"
+        is_open = self.may_split("rows_total", "positives_total")
+        allowed = f"{is_open} AND least({rows}, {right_rows}) >= {self.min_leaf}"
+        return f"min(IF({allowed}, struct({cost}, feature, value, {rows} AS rows, {positives} AS positives), NULL))"
 
 
 def best_splits(routed: DataFrame, rules: Rules) -> DataFrame:
@@ -61,36 +76,27 @@ def best_splits(routed: DataFrame, rules: Rules) -> DataFrame:
     The first feature and the lowest threshold win a tie. `grows_on` tells whether a child may split in turn.
     """
     counts = (
-        routed.select("node", "label", F.posexplode("features").alias("feature", "value"))
+        routed.selectExpr("node", "label", "posexplode(features) AS (feature, value)")
         .groupBy("node", "feature", "value")
-        .agg(F.count("*").alias("rows"), F.sum("label").alias("positives"))
+        .agg(F.expr("count(*) AS rows"), F.expr("sum(label) AS positives"))
     )
-    own = {"rows": F.col("rows"), "positives": F.col("positives")}
-    ranked = running_totals(*materialize_counted(counts), ["node", "feature"], "value", own)
-    whole = F.col("rows_total"), F.col("positives_total")
-
-    def best_cut(left_rows: Column, left_positives: Column) -> Column:
-        sides = _sides(*whole, left_rows, left_positives)
-        cost = sum(rows * IMPURITIES[rules.impurity](positives, rows) for rows, positives in sides)
-        allowed = rules.may_split(*whole) & (F.least(*[rows for rows, _ in sides]) >= rules.min_leaf)
-        cut = F.struct(cost, "feature", "value", left_rows.alias("rows"), left_positives.alias("positives"))
-        return F.min(F.when(allowed, cut))
-
+    weights = {"rows": "rows", "positives": "positives"}
+    ranked = running_totals(*materialize_counted(counts), ["node", "feature"], "value", weights)
     # The best cut is found twice, just above one value and just below the next; the threshold lies between them.
     best = ranked.groupBy("node").agg(
-        F.max("rows_total").alias("rows"),
-        F.max("positives_total").alias("positives"),
-        best_cut(F.expr("rows_before + rows"), F.expr("positives_before + positives")).alias("low"),
-        best_cut(F.col("rows_before"), F.col("positives_before")).alias("high"),
+        F.expr("max(rows_total) AS rows"),
+        F.expr("max(positives_total) AS positives"),
+        F.expr(rules.best_cut("(rows_before + rows)", "(positives_before + positives)")).alias("low"),
+        F.expr(rules.best_cut("rows_before", "positives_before")).alias("high"),
     )
-    middle = F.expr("(low.value + high.value) / 2")
-    left, right = _sides(*own.values(), F.col("low.rows"), F.col("low.positives"))
-    return best.select(
+    left_grows = rules.may_split("low.rows", "low.positives")
+    right_grows = rules.may_split("(rows - low.rows)", "(positives - low.positives)")
+    return best.selectExpr(
         *("node", "rows", "positives", "low.feature"),
-        F.when(middle < F.col("high.value"), middle).otherwise(F.col("low.value")).alias("threshold"),
-        F.col("low.rows").alias("left_rows"),
-        F.col("low.positives").alias("left_positives"),
-        (rules.may_split(*left) | rules.may_split(*right)).alias("grows_on"),
+        "IF(low.value / 2 + high.value / 2 < high.value, low.value / 2 + high.value / 2, low.value) AS threshold",
+        "low.rows AS left_rows",
+        "low.positives AS left_positives",
+        f"{left_grows} OR {right_grows} AS grows_on",
     )
 
 
@@ -139,7 +145,12 @@ class DecisionTree:
 
     def route(self, df: DataFrame) -> DataFrame:
         """Add the leaf `node` that each row's `features` lead to."""
-        return reduce(_descend, self.lower, df.withColumn("node", F.expr(self._leaf_below(1))))
+        routed = df.withColumn("node", F.expr(self._leaf_below(1)))
+        for joins, splits in enumerate(self.lower, 1):
+            routed = _descend(routed, splits)
+            if joins % JOINS_PER_PLAN == 0:
+                routed = materialize(routed)
+        return routed
 
     def nodes(self, spark: SparkSession) -> DataFrame:
         """Each `node` with its training `rows` and `positives`; an inner one also has a `feature` and `threshold`."""

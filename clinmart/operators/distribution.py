@@ -25,6 +25,9 @@ HISTOGRAM_BINS = 30
 # Approximate quantiles are off by at most one row in this many.
 SKETCH_ACCURACY = 2_000
 
+# A share of the rows that covers a sketch's error and the two rows between which a quantile is interpolated.
+_SKETCH_MARGIN = 4 / SKETCH_ACCURACY
+
 # Beyond this many bandwidths a Gaussian kernel is exactly 0 in floating point.
 _KERNEL_REACH = 39
 
@@ -68,21 +71,18 @@ class Frequencies:
         than those that were counted.
         """
         group = [*by, "column_name"]
-        value = F.col("value")
-        rows = F.when(value.isNotNull(), F.col("row_count"))
-        ranked = running_totals(self.table, self.size, group, "value", {"rows": rows, "mass": rows * value})
-        mean = F.try_divide("mass_total", "rows_total")
-        present = F.max("rows_total")
+        rows, mean = "nvl2(value, row_count, NULL)", "try_divide(mass_total, rows_total)"
+        ranked = running_totals(self.table, self.size, group, "value", {"rows": rows, "mass": "row_count * value"})
         return ranked.groupBy(*group).agg(
-            F.sum("row_count").alias("total_rows"),
-            present.alias("present"),
-            F.max(mean).alias("mean"),
-            F.sqrt(F.try_divide(F.sum(rows * (value - mean) ** 2), present - 1)).alias("std"),
-            F.min(value).alias("min_value"),
+            F.expr("sum(row_count) AS total_rows"),
+            F.expr("max(rows_total) AS present"),
+            F.expr(f"max({mean}) AS mean"),
+            F.expr(f"sqrt(try_divide(sum(row_count * pow(value - {mean}, 2)), max(rows_total) - 1)) AS std"),
+            F.expr("min(value) AS min_value"),
             *[_quantile(p).alias(name) for name, p in QUARTILES.items()],
-            F.max(value).alias("max_value"),
-            F.max_by(value, F.struct(rows, -value)).alias("mode"),
-            F.coalesce(F.max(rows), F.lit(0)).alias("mode_rows"),
+            F.expr("max(value) AS max_value"),
+            F.expr(f"max_by(value, ({rows}, -value)) AS mode"),
+            F.expr(f"coalesce(max({rows}), 0) AS mode_rows"),
         )
 
 
@@ -91,6 +91,25 @@ def describe(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return for_every_column(Frequencies.of(df, columns).summary(), columns, ["total_rows", "present", "mode_rows"])
 
 
+def describe_key(df: DataFrame, key: str) -> DataFrame:
+    """One row with the mean, sample deviation, extremes and exact quartiles of a column whose values rarely repeat.
+
+    Its frequencies would be as long as the table. A sketch therefore first finds a narrow range that
+    must hold each quartile. Values outside the ranges move to the edge of one, which keeps the rank
+    of every value inside them and leaves about one distinct value in a hundred.
+    """
+    values, value = nan_to_null(df.select(F.col(key).cast("double"))), F.col(key)
+    shares = [p + side * _SKETCH_MARGIN for p in QUARTILES.values() for side in (-1, 1)]
+    figures = {"mean": F.avg(key), "std": F.stddev(key), "min_value": F.min(key), "max_value": F.max(key)}
+    sketch = F.percentile_approx(key, shares, SKETCH_ACCURACY)
+    present, edges, *found = values.agg(F.count(key), sketch, *figures.values()).first()
+    if present >= SKETCH_ACCURACY:
+        in_range = [F.when(value <= high, F.greatest(value, F.lit(low))) for low, high in zip(edges[::2], edges[1::2])]
+        values = values.select(F.coalesce(*in_range, F.when(value.isNotNull(), edges[-1])).alias(key))
+    quartiles = Frequencies.of(values, [key]).summary().select("column_name", *QUARTILES)
+    return quartiles.withColumns({name: F.lit(figure).cast("double") for name, figure in zip(figures, found)})
+
+
 def describe_approx(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Exact count, mean and extremes with sketched quartiles, in one scan and fixed memory per group."""
 

@@ -53,7 +53,7 @@ class Vocabulary:
     def fit(cls, df: DataFrame, columns: Sequence[str], gap_is_class: bool = False) -> "Vocabulary":
         """Learn all columns in one scan."""
         counts = category_counts(_texts(df, columns, gap_is_class), columns).dropna()
-        table = running_totals(*materialize_counted(counts), ["column_name"], "value", {"codes": F.lit(1)}).selectExpr(
+        table = running_totals(*materialize_counted(counts), ["column_name"], "value", {"codes": "1"}).selectExpr(
             "column_name", "value AS category", "int(codes_before) AS code", "row_count"
         )
         known = table.groupBy("column_name").agg(

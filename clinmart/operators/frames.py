@@ -53,6 +53,15 @@ def drop_sentinel_rows(df: DataFrame, column: str, sentinel: float = 0) -> DataF
     return df.where(~F.col(column).eqNullSafe(sentinel))
 
 
+def within_range_of(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The stored rows whose `key` lies between the least and the greatest in `batch`.
+
+    The bounds reach the Parquet scan, which skips the row groups outside them; a join alone would read them all.
+    """
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    return stored.where(F.col(key).between(low, high))
+
+
 def align_columns(df: DataFrame, columns: Sequence[str], fill: Any = 0) -> DataFrame:
     """Exactly these columns in this order; absent ones are filled with a constant."""
     return df.select(*[name if name in df.columns else F.lit(fill).alias(name) for name in columns])

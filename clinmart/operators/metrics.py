@@ -31,7 +31,7 @@ def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> Da
         .groupBy(*by, score)
         .agg(F.count_if(scored & positive).alias("hits"), F.count_if(scored & ~positive).alias("misses"))
     )
-    ranked = running_totals(*materialize_counted(counts), by, score, {"misses": F.col("misses")})
+    ranked = running_totals(*materialize_counted(counts), by, score, {"misses": "misses"})
     return ranked.groupBy(*by).agg(
         F.expr("coalesce(sum(hits), 0) AS positives"),
         F.expr("coalesce(sum(misses), 0) AS negatives"),

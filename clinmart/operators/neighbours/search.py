@@ -125,31 +125,32 @@ class NeighbourSearch:
         far = searched(near.drop("finds").mapInArrow(partial(visits.further, measured), VISITS_SCHEMA))
         return near.union(far).where("size(finds) > 0").select(*POINT, "target", "finds")
 
-    def _chosen(self, receivers: DataFrame, donors: DataFrame, key: str) -> DataFrame:
-        """Per point and `column_name`, the mean `value` and the sorted `donor_ids` of its nearest donors."""
+    def _nearest(self, receivers: DataFrame, donors: DataFrame, key: str) -> DataFrame:
+        """Per point and `target`, the k best of all finds: each `donor` with its `value` and its `rank` from 1."""
         # A gap has at most k finds per block that it visited.
-        best = F.slice(F.sort_array(F.flatten(F.collect_list("finds"))), 1, self.k)
-        return (
-            self._candidates(receivers, nan_to_null(donors), key)
-            .repartition(*POINT)
-            .groupBy(*POINT, "target")
-            .agg(best.alias("best"))
-            .select(
-                *POINT,
-                F.get(F.lit(self._columns), "target").alias("column_name"),
-                F.expr("aggregate(best.value, 0D, (total, value) -> total + value) / size(best) AS value"),
-                F.sort_array("best.donor").alias("donor_ids"),
-            )
-        )
+        finds = self._candidates(receivers, nan_to_null(donors), key).repartition(*POINT)
+        rank = F.row_number().over(Window.partitionBy(*POINT, "target").orderBy("distance", "donor"))
+        ranked = finds.select(*POINT, "target", F.inline("finds")).withColumn("rank", rank)
+        return ranked.where(F.col("rank") <= self.k)
 
     def donors_of(self, receivers: DataFrame, donors: DataFrame, key: str) -> DataFrame:
         """One row per distinct gap: `key`, `column_name`, the donors' mean `value` and their `donor_ids`."""
         receivers = nan_to_null(receivers)
-        lacking = F.array_compact(F.array(*[F.when(F.isnull(name), name) for name in self.targets]))
-        gaps = receivers.withColumns(self._point()).select(key, *POINT, F.explode(lacking).alias("column_name"))
-        chosen = materialize(self._chosen(receivers, donors, key))
-        answered = materialize(gaps.distinct()).join(chosen, [*POINT, "column_name"], "left")
-        return answered.selectExpr(key, "column_name", "value", "coalesce(donor_ids, array()) AS donor_ids")
+        lacking = F.array_compact(F.array(*[F.when(F.isnull(n), self._columns.index(n)) for n in self.targets]))
+        gaps = receivers.withColumns(self._point()).select(key, *POINT, F.explode(lacking).alias("target"))
+        ids = [F.expr(f"max(donor) FILTER (WHERE rank = {rank})") for rank in range(1, self.k + 1)]
+        answers = F.avg("value").alias("value"), F.sort_array(F.array_compact(F.array(*ids))).alias("donor_ids")
+        chosen, distinct_gaps = together(
+            receivers.sparkSession,
+            lambda: materialize(self._nearest(receivers, donors, key).groupBy(*POINT, "target").agg(*answers)),
+            lambda: materialize(gaps.distinct()),
+        )
+        return distinct_gaps.join(chosen, [*POINT, "target"], "left").select(
+            key,
+            F.get(F.lit(self._columns), "target").alias("column_name"),
+            "value",
+            F.expr("coalesce(donor_ids, array()) AS donor_ids"),
+        )
 
     def impute(self, receivers: DataFrame, donors: DataFrame, key: str) -> DataFrame:
         """Fill each gap with the mean of its nearest donors; ties go to the donor with the smaller integer `key`.
@@ -157,10 +158,10 @@ class NeighbourSearch:
         A gap with no usable donor takes the mean of all donors, and stays null if there are none.
         """
         receivers = nan_to_null(receivers)
-        per_target = [F.expr(f"max(value) FILTER (WHERE column_name = '{name}') `_{name}`") for name in self.targets]
+        means = [F.expr(f"avg(value) FILTER (WHERE target = {self._columns.index(n)}) AS `_{n}`") for n in self.targets]
         fills, extents = together(
             receivers.sparkSession,
-            lambda: materialize(self._chosen(receivers, donors, key).groupBy(*POINT).agg(*per_target)),
+            lambda: materialize(self._nearest(receivers, donors, key).groupBy(*POINT).agg(*means)),
             partial(column_extents, donors, self.targets),
         )
         filled = {name: F.coalesce(name, f"_{name}", F.lit(extents[name].mean)) for name in self.targets}

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clinmart.functions import category_text, percentage
-from clinmart.operators.distribution import QUARTILES, Frequencies
+from clinmart.operators.distribution import QUARTILES, Frequencies, describe_key
 from clinmart.operators.frames import count_values, join_null_safe, nan_to_null, numeric_columns, small_frame, union_all
+from clinmart.session import together
 from clinmart.sources.scratch import materialize
 
 
@@ -25,10 +26,15 @@ def null_report(df: DataFrame) -> DataFrame:
     return types.join(_gap_counts(df, df.columns), "column_name").withColumn("missing_pct", missing_pct)
 
 
-def profile(df: DataFrame) -> DataFrame:
-    """`null_report` plus descriptive statistics of the numeric columns, most missing first."""
-    summary = Frequencies.of(df, numeric_columns(df)).summary()
-    statistics = summary.select("column_name", "mean", "std", "min_value", *QUARTILES, "max_value")
+def profile(df: DataFrame, key: str) -> DataFrame:
+    """`null_report` plus descriptive statistics of the numeric `key` and the other numbers, most missing first."""
+    of_key, of_others = together(
+        df.sparkSession,
+        lambda: describe_key(df, key),
+        lambda: Frequencies.of(df, numeric_columns(df.drop(key))).summary(),
+    )
+    figures = ("mean", "std", "min_value", *QUARTILES, "max_value")
+    statistics = union_all([of_key, of_others]).select("column_name", *figures)
     return null_report(df).join(statistics, "column_name", "left").orderBy(F.desc("missing"), "column_name")
 
 

@@ -8,7 +8,7 @@ would draw other bounds on a second evaluation.
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clinmart.operators.frames import join_null_safe
@@ -40,23 +40,25 @@ def number_rows(
     return stored.withColumn(name, F.expr(f"{first} + `{name}` % {_PARTITION_STRIDE}")), sum(sizes.values())
 
 
-def _window_totals(weights: Mapping[str, Column], by: Sequence[str], order: str) -> dict[str, Column]:
-    group = Window.partitionBy(*by).orderBy(order)
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    totals = {}
-    for name, weight in weights.items():
-        totals[f"{name}_before"] = F.coalesce(F.sum(weight).over(earlier), F.lit(0))
-        totals[f"{name}_total"] = F.coalesce(F.sum(weight).over(whole), F.lit(0))
-    return totals
+def _window_totals(weights: Mapping[str, str], by: Sequence[str], order: str) -> dict[str, Column]:
+    group = f"PARTITION BY {', '.join(f'`{name}`' for name in by)}" if by else ""
+    frames = {"before": "1 PRECEDING", "total": "UNBOUNDED FOLLOWING"}
+    return {
+        f"{name}_{kind}": F.expr(
+            f"coalesce(sum({weight}) OVER ({group} ORDER BY `{order}` ROWS BETWEEN UNBOUNDED PRECEDING AND {end}), 0)"
+        )
+        for name, weight in weights.items()
+        for kind, end in frames.items()
+    }
 
 
 def running_totals(
-    stored: DataFrame, rows: int, by: Sequence[str], order: str, weights: Mapping[str, Column]
+    stored: DataFrame, rows: int, by: Sequence[str], order: str, weights: Mapping[str, str]
 ) -> DataFrame:
     """Add, for each weight, `<name>_before` (its sum over the group's earlier rows) and `<name>_total`.
 
-    `stored` is a stored table of at most `rows` rows. One that fits a single range is not shuffled.
+    Weights are SQL expressions. `stored` is a stored table of at most `rows` rows; one that fits a
+    single range is not shuffled.
     """
     ranges = task_count(stored.sparkSession, rows, MIN_RANGE_ROWS, MAX_RANGE_ROWS)
     if ranges == 1:
@@ -64,8 +66,8 @@ def running_totals(
 
     ranged = materialize(stored.repartitionByRange(ranges, *by, order).withColumn("_range", F.spark_partition_id()))
     piece = ["_range", *by]
-    subtotals = ranged.groupBy(*piece).agg(*[F.sum(weight).alias(name) for name, weight in weights.items()])
-    across = _window_totals({name: F.col(name) for name in weights}, by, "_range")
+    subtotals = ranged.groupBy(*piece).agg(*[F.expr(f"sum({weight}) AS `{name}`") for name, weight in weights.items()])
+    across = _window_totals({name: f"`{name}`" for name in weights}, by, "_range")
     offsets = materialize(subtotals.withColumns(across).drop(*weights))
     within = _window_totals(weights, piece, order)
     summed = ranged.repartitionById(ranges, "_range").withColumns({f"_{n}": within[f"{n}_before"] for n in weights})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clinmart.functions import disease_label, sentinel_to_null
 from clinmart.operators import distribution, metrics, moments, profile
-from clinmart.operators.frames import drop_sentinel_rows, is_complete, numeric_columns, union_all
+from clinmart.operators.frames import drop_sentinel_rows, is_complete, numeric_columns, union_all, within_range_of
 from clinmart.plans.inputs import read_assessments
 from clinmart.schema import CATEGORICAL_FEATURES, CONTINUOUS, OUTCOME, SENTINEL_COLUMNS
 from clinmart.session import together
@@ -16,13 +16,18 @@ from clinmart.sources.scratch import scratch_path
 
 
 def preview_rows(spark: SparkSession, folder: str, count: int = 5) -> DataFrame:
-    """The assessments with the smallest ids."""
-    return read_assessments(spark, folder).orderBy("id").limit(count)
+    """The assessments with the smallest ids.
+
+    The ids are found first, so that the other columns are read only from the files that hold them.
+    """
+    rows = read_assessments(spark, folder)
+    first_ids = rows.select("id").orderBy("id").limit(count)
+    return within_range_of(rows, first_ids, "id").orderBy("id").limit(count)
 
 
 def profile_assessments(spark: SparkSession, folder: str) -> DataFrame:
     """Type, gaps and descriptive statistics of every column, most missing first."""
-    return profile.profile(read_assessments(spark, folder))
+    return profile.profile(read_assessments(spark, folder), "id")
 
 
 def null_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,10 +5,16 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from clinmart.sources.files import StoragePath
+
+# The usual size of a Parquet row group, which is the least that one task scans.
+SCAN_BYTES = 128 << 20
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -36,9 +42,12 @@ def task_count(spark: SparkSession, rows: int, least: int, most: int) -> int:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Deal a table of few files out to all cores before heavy work. A table of many files is not shuffled."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if 2 * len(df.inputFiles()) > cores else df.repartition(cores)
+    """Deal a table out to all cores before heavy work, if its files are too few and too small to occupy them."""
+    spark, files = df.sparkSession, df.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if 2 * len(files) > cores or sum(StoragePath(spark, unquote(file)).size() for file in files) > cores * SCAN_BYTES:
+        return df
+    return df.repartition(cores)
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

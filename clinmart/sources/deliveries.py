@@ -29,6 +29,8 @@ _VALUE_PATTERNS = {
 }
 _SAFE_DIGITS = {"bigint": 18, "int": 9, "double": 308}
 
+_FOLDER_NAME_LENGTH = 200
+
 _KINDS = [column.dataType.simpleString() for column in ASSESSMENT]
 
 
@@ -39,11 +41,13 @@ def unpack_deliveries(lines: DataFrame, folder: str, grouped_by: Sequence[str] =
     one is written as several parts. Columns in `grouped_by` add folder levels above it.
     """
     name = F.translate(F.base64(F.col("file_name").cast("binary")), "+/=\r\n", "-_")
-    # A reader would split a line at a line break and drop a leading byte-order mark, so these are escaped.
+    # A reader would split a line at a line break and drop a leading byte-order mark, and a folder cannot
+    # take a very long name. Such lines are stored as a backslash and the URL-encoded name and text.
     line = F.col("line_text")
-    escaped = F.when(line.rlike(r"\A[\uFEFF\\]") | line.contains("\n"), F.concat(F.lit("\\"), F.url_encode(line)))
+    needs_escape = line.rlike(r"\A[\uFEFF\\]") | line.contains("\n") | (F.length(name) > _FOLDER_NAME_LENGTH)
+    escaped = F.when(needs_escape, F.concat_ws(",", F.lit("\\"), F.url_encode("file_name"), F.url_encode(line)))
     levels = [*grouped_by, "delivery"]
-    named = lines.withColumn("delivery", F.concat(name, F.lit(".d")))
+    named = lines.withColumn("delivery", F.concat(F.substring(name, 1, _FOLDER_NAME_LENGTH), F.lit(".d")))
     ordered = named.hint("rebalance", "delivery").sortWithinPartitions(*levels, "line_no")
     ordered.select(*levels, F.coalesce(escaped, line).alias("line_text")).write.partitionBy(*levels).text(folder)
 
@@ -55,10 +59,12 @@ def _named_lines(text: DataFrame) -> DataFrame:
     unpacked_name = F.unbase64(F.translate(encoded, "-_", "+/")).cast("string")
     plain_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
     line = F.col("value")
+    is_escaped = line.startswith("\\") & is_part
+    escaped_name, escaped_line = (F.url_decode(F.split_part(line, F.lit(","), F.lit(part))) for part in (2, 3))
     return text.select(
-        F.when(is_part, unpacked_name).otherwise(plain_name).alias("file_name"),
-        F.when(is_part & line.startswith("\\"), F.url_decode(F.substr(line, F.lit(2))))
-        .when(~is_part & line.endswith("\r"), F.left(line, F.length(line) - 1))
+        F.when(is_escaped, escaped_name).when(is_part, unpacked_name).otherwise(plain_name).alias("file_name"),
+        F.when(is_escaped, escaped_line)
+        .when(line.endswith("\r") & ~is_part, F.left(line, F.length(line) - 1))
         .otherwise(line)
         .alias("line_text"),
     )

@@ -23,6 +23,10 @@ class StoragePath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The length of this file in bytes."""
+        return self._files.getFileStatus(self._path).getLen()
+
     def children(self) -> list[str]:
         """Sorted names inside this folder; none if it is absent."""
         if not self.exists():

@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 
 from clinmart.functions import load_stamp, utc_date
 from clinmart.operators.constraints import ConstraintViolation, enforce
-from clinmart.operators.dimensions import lookup_keys
-from clinmart.operators.frames import side_by_side
+from clinmart.operators.dimensions import known_members, lookup_keys
+from clinmart.operators.frames import side_by_side, within_range_of
 from clinmart.operators.ranking import number_rows
 from clinmart.schema import DATES, FACTS, LOOKUP_TABLES, LOOKUPS, PATIENTS, STAGING, WAREHOUSE_TABLES
 from clinmart.session import together
 from clinmart.sources.files import StoragePath
-from clinmart.sources.scratch import materialize
 from clinmart.sources.tables import Tables, append_batch, read_table, table_path
 from clinmart.warehouse.members import append_members, unseen_dates, unseen_lookups, with_unique_id
 from clinmart.warehouse.star import Warehouse
@@ -47,13 +46,13 @@ class LoadReport:
 def load_progress(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
     """The staged rows with their `patient_key`, null if there is no patient, and `is_loaded` if it has a fact.
 
-    Patients and facts are narrowed to the staged rows first, so for a small batch the two large
-    tables are only scanned.
+    Patients and facts are narrowed to the staged rows first, so a small batch reads only the files
+    of the two large tables that can hold its keys, and shuffles neither.
     """
     rows = with_unique_id(staged)
-    stored_patients = warehouse.read(PATIENTS).select("unique_id", "patient_key")
-    patients = materialize(stored_patients.join(rows, "unique_id", "left_semi"))
-    loaded = warehouse.read(FACTS).select("patient_key").distinct().join(patients, "patient_key", "left_semi")
+    patients = known_members(warehouse.read(PATIENTS).select("unique_id", "patient_key"), rows, "unique_id")
+    facts = within_range_of(warehouse.read(FACTS).select("patient_key"), patients, "patient_key")
+    loaded = facts.distinct().join(patients, "patient_key", "left_semi")
     progress = (
         patients.join(loaded.withColumn("is_loaded", F.lit(True)), "patient_key", "left")
         .groupBy("unique_id")
@@ -174,6 +173,7 @@ def load(warehouse: Warehouse, loaded_at: datetime | None = None, staged: DataFr
         warehouse.spark, run.store_dimensions, staged.count, warehouse.read(FACTS).count
     )
     new_facts = run.store_facts()
+    warehouse.note_highest_keys(run.highest)
     report = LoadReport(staged_rows, old_facts + new_facts, new_facts, run.highest[FACTS] + 1)
     log.info("loaded %s: %s", warehouse.location, report)
     return report

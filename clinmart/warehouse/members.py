@@ -36,7 +36,7 @@ def unseen_lookups(warehouse: Warehouse, staged: DataFrame, highest: Mapping[str
     if not count:
         return {}
     highest = highest or warehouse.highest_keys(LOOKUP_TABLES)
-    ranked = running_totals(unseen, count, ["dimension"], "member_name", {"members": F.lit(1)})
+    ranked = running_totals(unseen, count, ["dimension"], "member_name", {"members": "1"})
 
     def members_of(name: str) -> DataFrame:
         key = F.col("members_before") + highest[f"dim_{name}"] + 1
@@ -62,7 +62,7 @@ def unseen_patients(warehouse: Warehouse, staged: DataFrame, loaded_at: datetime
     candidates = with_unique_id(staged.select("row_id", "age", "sex"))
     unseen, highest = together(
         warehouse.spark,
-        partial(new_members, candidates, warehouse.read(PATIENTS), ["unique_id"]),
+        partial(new_members, candidates, warehouse.read(PATIENTS), "unique_id"),
         partial(warehouse.highest_keys, [PATIENTS]),
     )
     numbered, count = number_rows(unseen, "patient_key", ["row_id"], highest[PATIENTS] + 1)

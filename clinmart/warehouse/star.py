@@ -9,9 +9,10 @@ from clinmart.operators.frames import union_all
 from clinmart.schema import FACTS, STAR_TABLES, WAREHOUSE_TABLES
 from clinmart.sources.files import StoragePath
 from clinmart.sources.scratch import scratch_path
-from clinmart.sources.tables import append_batch, read_paths, table_path
+from clinmart.sources.tables import append_batch, current_edition, publish, read_paths, table_path
 
 _INHERITED = "_inherited.json"
+_NOTED_KEYS = "_highest_keys"
 
 
 class Warehouse:
@@ -78,17 +79,35 @@ class Warehouse:
         rows = union_all(self.read(name).select(F.lit(name).alias("name")) for name in names)
         return dict.fromkeys(names, 0) | dict(rows.groupBy("name").count().collect())
 
+    def _noted_keys(self) -> dict[str, int]:
+        edition = current_edition(self.spark, f"{self.location}/{_NOTED_KEYS}")
+        return StoragePath(self.spark, f"{edition}/keys.json").read_json() if edition else {}
+
+    def note_highest_keys(self, highest: dict[str, int]) -> None:
+        """Keep a result of `highest_keys`, so that later calls skip the files that hold nothing higher."""
+
+        def save(spark: SparkSession, path: str) -> None:
+            StoragePath(spark, path).write_json(highest)
+
+        if highest != self._noted_keys():
+            publish(self.spark, f"{self.location}/{_NOTED_KEYS}", fitted={"keys.json": save})
+
     def highest_keys(self, names: Sequence[str]) -> dict[str, int]:
         """Each table's highest key in use, at least 0.
 
         Keys that only facts hold count too: a new member must not adopt an orphaned fact.
         """
-        keys = {WAREHOUSE_TABLES[name].key: name for name in names}
-        sources = [self.read(name).select(key) for key, name in keys.items()]
-        if linked := [key for key in keys if key in WAREHOUSE_TABLES[FACTS].foreign_keys]:
-            sources.append(self.read(FACTS).select(*linked))
-        highest = union_all(sources).agg(*[F.max(key).alias(key) for key in keys]).first()
-        return {name: max(highest[key] or 0, 0) for key, name in keys.items()}
+        noted, tables = self._noted_keys(), {WAREHOUSE_TABLES[name].key: name for name in names}
+        least = {key: noted.get(name, 0) for key, name in tables.items()}
+
+        def higher_keys(name: str, *keys: str) -> DataFrame:
+            return self.read(name).select(*keys).where(" OR ".join(f"{key} > {least[key]}L" for key in keys))
+
+        sources = [higher_keys(name, key) for key, name in tables.items()]
+        if linked := [key for key in tables if key in WAREHOUSE_TABLES[FACTS].foreign_keys]:
+            sources.append(higher_keys(FACTS, *linked))
+        highest = union_all(sources).selectExpr(*[f"max({key}) AS {key}" for key in tables]).first()
+        return {name: max(highest[key] or 0, least[key]) for key, name in tables.items()}
 
     def facts_with(self, *dimensions: str, optional: Sequence[str] = ()) -> DataFrame:
         """The facts that have a row in each of `dimensions`, with those rows' attributes.

@@ -77,7 +77,7 @@ LINES = [
     (GOOD_LINE + " ", "bad_value", "num"),
 ]
 
-FILE_NAMES = ["plain.csv", "001", "_site 2+3/50%.csv", "bệnh=viện.csv", "", "病院" * 25 + ".csv"]
+FILE_NAMES = ["plain.csv", "001", "_site 2+3/50%.csv", "bệnh=viện.csv", "", "病院" * 25 + ".csv", "病,院" * 99 + ".csv"]
 
 
 def _clinical(rng: random.Random) -> dict:

@@ -19,6 +19,16 @@ def test_quartiles_are_interpolated(spark):
     assert row.std == pytest.approx(np.std([1, 2, 3, 10], ddof=1))
 
 
+@pytest.mark.parametrize("rows", [3, 2_001, 50_002])
+@pytest.mark.parametrize("key", ["id * id", "IF(id % 3 = 0, 777, id)", "IF(id % 9 = 0, NULL, xxhash64(id))"])
+def test_quartiles_of_a_key_are_exact(spark, rows, key):
+    table = spark.range(0, rows, 1, 7).selectExpr(f"{key} AS x")
+    row, values = distribution.describe_key(table, "x").first(), np.array(column(table.dropna(), "x"), float)
+    expected = np.quantile(values, [0, 0.25, 0.5, 0.75, 1])
+    assert (row.min_value, row.q1, row.median, row.q3, row.max_value) == pytest.approx(expected, rel=1e-12)
+    assert (row.mean, row.std) == pytest.approx((values.mean(), values.std(ddof=1)))
+
+
 @pytest.mark.parametrize("values", [(), (None, NAN)])
 def test_a_column_without_values_has_a_row_of_nulls(spark, values):
     row = distribution.describe(numbers(spark, *values), ["x"]).first()

@@ -37,7 +37,7 @@ def test_running_totals_cross_range_borders(spark, tiny_ranges):
     sizes = {"hot": 200, None: 40, "z": 1}
     rows = [(group, step, step % 5 or None) for group, size in sizes.items() for step in range(size)]
     table = small_frame(spark, rows, "name string, step int, weight int")
-    found = ranking.running_totals(table, len(rows), ["name"], "step", {"w": F.col("weight")}).collect()
+    found = ranking.running_totals(table, len(rows), ["name"], "step", {"w": "weight"}).collect()
     assert len(found) == len(rows)
     for row in found:
         weights = [(step, weight or 0) for group, step, weight in rows if group == row.name]

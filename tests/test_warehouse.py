@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinmart.operators.constraints import ConstraintViolation
+from clinmart.operators.frames import small_frame, within_range_of
 from clinmart.plans import ingestion, ingestion_sql, loading, loading_sql, reports, reports_sql
 from clinmart.plans.common_sql import RAW
 from clinmart.schema import FACTS, LOOKUPS, PATIENTS, STAGING, STAR_TABLES, WAREHOUSE_TABLES
@@ -70,6 +71,20 @@ def test_new_members_do_not_adopt_orphaned_facts(spark, awkward, output):
     assert len(before) == 7 and after | {dates: 0} == before | {dates: 0}
 
 
+def test_keys_above_the_noted_ones_are_found(spark, awkward, output):
+    loading.warehouse_incremental_load(spark, awkward, output)
+    warehouse = Warehouse(spark, output)
+    last_fact = warehouse.read(FACTS).orderBy(F.desc("fact_id")).limit(1)
+    warehouse.append(FACTS, last_fact.withColumns({"fact_id": F.lit(-1), "patient_key": F.lit(10**15)}))
+    assert warehouse.highest_keys([FACTS, PATIENTS]) == {FACTS: last_fact.first().fact_id, PATIENTS: 10**15}
+
+
+def test_a_batch_bounds_the_scan_of_the_stored_patients(spark, small):
+    batch = small_frame(spark, [("UCI-17",), (None,), ("UCI-100",)], "unique_id string")
+    narrowed = within_range_of(Warehouse(spark, small).read(PATIENTS), batch, "unique_id")
+    assert "GreaterThanOrEqual(unique_id,UCI-100), LessThanOrEqual(unique_id,UCI-17)" in plan_of(narrowed)
+
+
 def test_a_stopped_load_resumes_to_the_state_of_an_unbroken_one(spark, awkward, tmp_path):
     restarted, unbroken = str(tmp_path / "restarted"), str(tmp_path / "unbroken")
     rehearsal = loading.warehouse_load_restart(spark, awkward, restarted).collect()
