@@ -20,6 +20,9 @@ from clinmart.sources.scratch import materialize
 IMPUTER_TREES = 1000
 IMPUTER_TEST_SHARE = 0.15
 
+# The label shared by the classes that are too rare to get their own.
+_RARE_LABEL = MAX_CLASSES - 1
+
 
 def _vector(features: Sequence[str]) -> Column:
     return F.array(*features).cast("array<double>").alias("features")
@@ -29,7 +32,7 @@ def _commonest_classes(training: DataFrame, targets: Sequence[str]) -> dict[str,
     """Each target's classes as text, commonest first, as many as a forest can tell apart from the rest."""
     rank = F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("row_count"), "value"))
     ranked = category_counts(training, targets).select(rank.alias("rank"), "column_name", "value")
-    common = sorted(ranked.where(F.col("rank") < MAX_CLASSES).collect())
+    common = sorted(ranked.where(F.col("rank") <= _RARE_LABEL).collect())
     return {name: [row.value for row in common if row.column_name == name] for name in targets}
 
 
@@ -76,9 +79,10 @@ class ForestImputer:
         bins = Bins.fit(examples)
 
         def learn(name: str) -> Forest:
-            text, rest = category_text(F.col(name), df.schema[name].dataType), len(classes[name])
-            labelled = examples.withColumn("label", F.coalesce(position_in(text, classes[name]), F.lit(rest)))
-            return Forest.fit(labelled, key, trees, seed, MAX_CLASSES if rest == MAX_CLASSES - 1 else rest, bins)
+            text, listed = category_text(F.col(name), df.schema[name].dataType), classes[name]
+            labelled = examples.withColumn("label", F.coalesce(position_in(text, listed), F.lit(_RARE_LABEL)))
+            labels = len(listed) if len(listed) < _RARE_LABEL else MAX_CLASSES
+            return Forest.fit(labelled, key, trees, seed, labels, bins)
 
         forests = dict(zip(targets, together(spark, *[partial(learn, name) for name in targets])))
         return cls(features, targets, complete, split.is_test, vocabulary, classes, forests)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from clinmart.operators.frames import small_frame, union_all
-from clinmart.operators.ranking import running_totals
+from clinmart.operators.ranking import range_count, running_totals
 from clinmart.sources.scratch import materialize, materialize_counted
 
 # Deeper nodes would have numbers beyond a 64-bit integer.
@@ -70,18 +70,18 @@ class Rules:
         return f"min(IF({allowed}, struct({cost}, feature, value, {rows} AS rows, {positives} AS positives), NULL))"
 
 
-def best_splits(routed: DataFrame, rules: Rules) -> DataFrame:
-    """Each `node` of the rows with its counts and its best split, which is null if the rules allow none.
+def label_counts(routed: DataFrame) -> DataFrame:
+    """The `rows` and `positives` per `node`, `feature` and `value`, which absorbs hot values before the shuffle."""
+    cells = routed.selectExpr("node", "label", "posexplode(features) AS (feature, value)")
+    return cells.groupBy("node", "feature", "value").agg(F.expr("count(*) AS rows"), F.expr("sum(label) AS positives"))
+
+
+def best_splits(counts: DataFrame, size: int, rules: Rules) -> DataFrame:
+    """From at most `size` rows of `label_counts`, each node's totals and its best split, null if the rules allow none.
 
     The first feature and the lowest threshold win a tie. `grows_on` tells whether a child may split in turn.
     """
-    counts = (
-        routed.selectExpr("node", "label", "posexplode(features) AS (feature, value)")
-        .groupBy("node", "feature", "value")
-        .agg(F.expr("count(*) AS rows"), F.expr("sum(label) AS positives"))
-    )
-    weights = {"rows": "rows", "positives": "positives"}
-    ranked = running_totals(*materialize_counted(counts), ["node", "feature"], "value", weights)
+    ranked = running_totals(counts, size, ["node", "feature"], "value", {"rows": "rows", "positives": "positives"})
     # The best cut is found twice, just above one value and just below the next; the threshold lies between them.
     best = ranked.groupBy("node").agg(
         F.expr("max(rows_total) AS rows"),
@@ -117,17 +117,24 @@ class DecisionTree:
     @classmethod
     def fit(cls, examples: DataFrame, rules: Rules) -> "DecisionTree":
         """Grow the tree; without examples it is a lone root of no rows."""
-        examples = examples.select("label", "features")
-        top, lower = {}, []
-        routed = cls(top).route(examples)
+        routed = examples = examples.select("label", "features")
+        top, lower, size = {}, [], None
         for depth in range(rules.max_depth):
             if lower:
-                routed = materialize(_descend(routed, lower[-1].where("grows_on")).where(F.col("node") >= 2**depth))
-            splits = best_splits(routed, rules)
+                routed = materialize(_descend(routed, lower[-1].where("grows_on")).where(f"node >= {2**depth}"))
+            else:
+                routed = cls(top).route(examples).where(f"node >= {2**depth}")
+
+            # A level has at most twice the counts of the one before; only if that could be many are they stored.
+            if size is not None and range_count(examples.sparkSession, 2 * size) == 1:
+                counts, size = label_counts(routed), 2 * size
+            else:
+                counts, size = materialize_counted(label_counts(routed))
+
+            splits = best_splits(counts, size, rules)
             if depth < INLINE_LEVELS:
                 level = splits.collect()
                 top |= {split.node: split for split in level}
-                routed = cls(top).route(examples).where(F.col("node") >= 2 ** (depth + 1))
                 grows_on = any(split.grows_on for split in level)
             else:
                 lower.append(materialize(splits))

@@ -8,7 +8,7 @@ would draw other bounds on a second evaluation.
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinmart.operators.frames import join_null_safe
@@ -52,15 +52,20 @@ def _window_totals(weights: Mapping[str, str], by: Sequence[str], order: str) ->
     }
 
 
+def range_count(spark: SparkSession, rows: int) -> int:
+    """The number of ranges that `running_totals` cuts so many rows into."""
+    return task_count(spark, rows, MIN_RANGE_ROWS, MAX_RANGE_ROWS)
+
+
 def running_totals(
     stored: DataFrame, rows: int, by: Sequence[str], order: str, weights: Mapping[str, str]
 ) -> DataFrame:
     """Add, for each weight, `<name>_before` (its sum over the group's earlier rows) and `<name>_total`.
 
     Weights are SQL expressions. `stored` is a stored table of at most `rows` rows; one that fits a
-    single range is not shuffled.
+    single range is read once and not shuffled, so it need not be stored.
     """
-    ranges = task_count(stored.sparkSession, rows, MIN_RANGE_ROWS, MAX_RANGE_ROWS)
+    ranges = range_count(stored.sparkSession, rows)
     if ranges == 1:
         return stored.coalesce(1).withColumns(_window_totals(weights, by, order))
 

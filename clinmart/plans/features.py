@@ -11,6 +11,7 @@ from clinmart.operators.preparation import Options, Preparation
 from clinmart.operators.scale import Scaler
 from clinmart.plans.inputs import read_assessments, read_distinct_requests, read_requests
 from clinmart.schema import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES, OUTCOME
+from clinmart.sources.scratch import materialize
 from clinmart.sources.tables import publish
 
 
@@ -82,7 +83,7 @@ def prepare_requests(spark: SparkSession, folder: str, options: Options = Option
 
 def split_random(spark: SparkSession, folder: str, test_share: float = 0.15, seed: int = SEED) -> DataFrame:
     """Each distinct id with `is_test` from a repeatable random split of exact size."""
-    ids = read_assessments(spark, folder).select("id").distinct()
+    ids = materialize(read_assessments(spark, folder).select("id").distinct())
     sides = split.split_random(ids, "id", test_share, seed)
     return ids.select(
         "id",
@@ -94,8 +95,8 @@ def split_random(spark: SparkSession, folder: str, test_share: float = 0.15, see
 
 def split_stratified(spark: SparkSession, folder: str, test_share: float = 0.2, seed: int = SEED) -> DataFrame:
     """`split_random` with the same diseased share on both sides."""
-    ids = read_assessments(spark, folder).select("id", disease_label(F.col(OUTCOME)).alias("label")).distinct()
-    label = F.col("label")
+    labelled = read_assessments(spark, folder).select("id", disease_label(F.col(OUTCOME)).alias("label"))
+    ids, label = materialize(labelled.distinct()), F.col("label")
     sides = split.split_stratified(ids, "id", label, test_share, seed)
     return ids.select(
         "id",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from clinmart.operators.frames import count_values, nan_to_null, small_frame
+from clinmart.operators.frames import nan_to_null, small_frame, stack
 
 # A file whose fields may hold line breaks cannot be split, so no file may grow beyond one task's share.
 ROWS_PER_FILE = 1_000_000
@@ -19,7 +19,7 @@ _DIALECT = {
     "timeZone": "UTC",
 }
 
-# What every non-empty field of a column must look like, from the narrowest kind to the widest.
+# What a field of each kind looks like; the first kind that fits is taken.
 _KIND_PATTERNS = {
     "integer": r"[+-]?[0-9]+",
     "float": r"[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity)",
@@ -50,11 +50,19 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
 
 def infer_kinds(texts: DataFrame) -> DataFrame:
     """Decide from all its non-empty fields whether each text column is integer, float, boolean or text."""
-    fits = [F.bool_and(F.col("value").rlike(rf"\A{pattern}\z")).alias(kind) for kind, pattern in _KIND_PATTERNS.items()]
+    fields, value = stack(texts, {name: F.col(f"`{name}`") for name in texts.columns}), F.col("value")
+    fitting = [F.when(value.rlike(rf"\A{pattern}\z"), kind) for kind, pattern in _KIND_PATTERNS.items()]
     evidence = (
-        count_values(texts, {name: F.col(f"`{name}`") for name in texts.columns})
+        fields.groupBy("column_name", F.coalesce(*fitting, F.when(value.isNotNull(), "text")).alias("kind"))
+        .count()
         .groupBy("column_name")
-        .agg(F.expr("sum(row_count) AS total_rows"), F.expr("sum(nvl2(value, row_count, 0)) AS present"), *fits)
+        .agg(
+            F.expr("sum(count) AS total_rows"),
+            F.expr("sum(nvl2(kind, count, 0)) AS present"),
+            F.expr("bool_and(kind = 'integer') AS integer"),
+            F.expr("bool_and(kind IN ('integer', 'float')) AS float"),
+            F.expr("bool_and(kind = 'boolean') AS boolean"),
+        )
     )
     kind = F.coalesce(*[F.when(F.col(name), name) for name in _KIND_PATTERNS], F.lit("text"))
     return (
