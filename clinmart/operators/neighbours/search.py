@@ -12,7 +12,7 @@ large, in donors or in gaps, are split by hash.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -152,18 +152,26 @@ class NeighbourSearch:
             F.expr("coalesce(donor_ids, array()) AS donor_ids"),
         )
 
-    def impute(self, receivers: DataFrame, donors: DataFrame, key: str) -> DataFrame:
-        """Fill each gap with the mean of its nearest donors; ties go to the donor with the smaller integer `key`.
+    def filler(self, receivers: DataFrame, donors: DataFrame, key: str) -> Callable[[DataFrame], DataFrame]:
+        """Run the search, and return the step that fills the receivers, whatever other columns they have by then.
 
+        A gap takes the mean of its nearest donors; ties go to the donor with the smaller integer `key`.
         A gap with no usable donor takes the mean of all donors, and stays null if there are none.
         """
-        receivers = nan_to_null(receivers)
         means = [F.expr(f"avg(value) FILTER (WHERE target = {self._columns.index(n)}) AS `_{n}`") for n in self.targets]
         fills, extents = together(
             receivers.sparkSession,
-            lambda: materialize(self._nearest(receivers, donors, key).groupBy(*POINT).agg(*means)),
+            lambda: materialize(self._nearest(nan_to_null(receivers), donors, key).groupBy(*POINT).agg(*means)),
             partial(column_extents, donors, self.targets),
         )
         filled = {name: F.coalesce(name, f"_{name}", F.lit(extents[name].mean)) for name in self.targets}
-        joined = receivers.withColumns(self._point()).join(fills, list(POINT), "left")
-        return joined.withColumns(filled).select(*receivers.columns)
+
+        def fill(rows: DataFrame) -> DataFrame:
+            joined = nan_to_null(rows).withColumns(self._point()).join(fills, list(POINT), "left")
+            return joined.withColumns(filled).select(*rows.columns)
+
+        return fill
+
+    def impute(self, receivers: DataFrame, donors: DataFrame, key: str) -> DataFrame:
+        """The receivers with their gaps filled, as `filler` describes."""
+        return receivers.transform(self.filler(receivers, donors, key))

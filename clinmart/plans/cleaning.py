@@ -1,6 +1,6 @@
 """Finding and filling the gaps of raw assessments. Repeated rows stay, and observed values never change."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,15 +48,15 @@ def fill_light_gaps(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return filled.withColumn("age", F.col("age").cast("double")), small_frame(rows.sparkSession, light, listing.schema)
 
 
-def with_repaired_cholesterol(rows: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
-    """Replace zero or missing cholesterol by the mean of the most similar rows, marking those rows `repaired`."""
-    blanked = rows.withColumns({"chol": sentinel_to_null(F.col("chol")), "sex_code": recode(F.col("sex"), SEX_CODES)})
-    marked = blanked.withColumn("repaired", F.isnull("chol"))
-    return NeighbourSearch(CHOLESTEROL_FEATURES, ["chol"], neighbours).impute(marked, marked, "id").drop("sex_code")
+def _comparable(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"chol": sentinel_to_null(F.col("chol")), "sex_code": recode(F.col("sex"), SEX_CODES)})
 
 
-def _treat_zeros(rows: DataFrame) -> DataFrame:
-    return with_repaired_cholesterol(drop_sentinel_rows(rows, "trestbps")).drop("repaired")
+def cholesterol_repair(rows: DataFrame, neighbours: int = NEIGHBOURS) -> Callable[[DataFrame], DataFrame]:
+    """The step that replaces the zero or missing cholesterol of `rows` by the mean of the most similar of them."""
+    comparable = _comparable(rows)
+    filler = NeighbourSearch(CHOLESTEROL_FEATURES, ["chol"], neighbours).filler(comparable, comparable, "id")
+    return lambda same_rows: filler(_comparable(same_rows)).drop("sex_code")
 
 
 def _learn_heavy_gaps(filled: DataFrame, trees: int) -> ForestImputer:
@@ -105,12 +105,14 @@ def impute_light_gaps(spark: SparkSession, folder: str, output: str | None = Non
 
 def repair_cholesterol(spark: SparkSession, folder: str, neighbours: int = NEIGHBOURS) -> DataFrame:
     """Cholesterol, with zeros and gaps replaced by the mean of the most similar assessments."""
-    return with_repaired_cholesterol(read_assessments(spark, folder), neighbours).select("id", "chol", "repaired")
+    rows = read_assessments(spark, folder).withColumn("repaired", sentinel_to_null(F.col("chol")).isNull())
+    return rows.transform(cholesterol_repair(rows, neighbours)).select("id", "chol", "repaired")
 
 
 def repaired_histograms(spark: SparkSession, folder: str, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Histograms of blood pressure and cholesterol once their zeros are treated, to hold against the raw ones."""
-    repaired = _treat_zeros(read_assessments(spark, folder)).select(*SENTINEL_COLUMNS)
+    kept = drop_sentinel_rows(read_assessments(spark, folder), "trestbps")
+    repaired = kept.transform(cholesterol_repair(kept)).select(*SENTINEL_COLUMNS)
     return histogram(materialize(repaired), SENTINEL_COLUMNS, bins)
 
 
@@ -162,15 +164,19 @@ def clean_assessments(
     """
     raw = with_event_time(read_assessments(spark, folder, keep_event_time=True))
     filled, _ = fill_light_gaps(raw)
-    imputer = _learn_heavy_gaps(filled, trees)
-    learned = materialize(imputer.transform(filled))
-    cleaned, quality, outliers = together(
-        spark, partial(_treat_zeros, learned), imputer.quality, partial(iqr_outliers, learned, CONTINUOUS)
+    kept = drop_sentinel_rows(filled, "trestbps")
+    # The forests change no column that the repair or the outlier count reads, so all three can start at once.
+    imputer, repair, outliers = together(
+        spark,
+        partial(_learn_heavy_gaps, filled, trees),
+        partial(cholesterol_repair, kept),
+        partial(iqr_outliers, filled, CONTINUOUS),
     )
+    cleaned = kept.transform(imputer.transform).transform(repair)
 
     def gap_report(stored: Tables) -> Tables:
         stages = {"before": raw, "after": stored["assessments"]}
         return {"gaps": union_all(null_report(rows).withColumn("stage", F.lit(name)) for name, rows in stages.items())}
 
-    tables = {"assessments": cleaned, "imputer_quality": quality, "outliers": outliers}
+    tables = {"assessments": cleaned, "imputer_quality": imputer.quality(), "outliers": outliers}
     return publish(spark, output, tables, reports=gap_report)["assessments"]
