@@ -19,6 +19,9 @@ from clinmart.sources.scratch import materialize, ship_package
 MIN_BRANCH_ROWS = 40_000
 MAX_BRANCH_ROWS = 300_000
 
+# With fewer partitions, a handful of branches would often hash to the same one.
+MIN_PARTITIONS = 32
+
 
 def _features(rows: pa.Table) -> np.ndarray:
     return to_matrix(rows["features"], len(rows["features"][0]))
@@ -61,7 +64,7 @@ class UnprunedTree:
         grown = (
             crown.route(examples.select("label", "features"))
             .join(leaves.where(is_unfinished), "node", "left_semi")
-            .repartition(8 * tasks, "node")
+            .repartition(max(tasks, MIN_PARTITIONS), "node")
             .groupBy("node")
             .applyInArrow(_branch_below, f"{BRANCH_SCHEMA}, node bigint")
         )

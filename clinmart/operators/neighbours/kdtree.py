@@ -41,6 +41,7 @@ class KdTree:
 
     def __init__(self, points: np.ndarray, axis_weights: np.ndarray, leaf_rows: int):
         nodes, members = [], [np.arange(len(points))]
+        # `members` is a queue: a node that splits adds its two children's rows to the end.
         for node, rows in enumerate(members):
             split = _split(points, rows, axis_weights) if len(rows) > leaf_rows else None
             nodes.append((*split, len(members), len(rows)) if split else (0, np.inf, 0, len(rows)))
@@ -93,6 +94,7 @@ class KdTree:
         width, columns = queries.shape[1], np.ascontiguousarray(queries.T)
         scale = width * slack * (1 - 1e-9) / np.maximum((~np.isnan(queries)).sum(axis=1), 1)
         outside = _squared_gap(queries, self.low[0, :width], self.high[0, :width]).sum(axis=1)
+        # Each entry is a node, per axis the ancestor whose range counts in `least`, the queries, and their `least`.
         pending = [(0, {}, np.arange(len(queries)), outside)] if self.have[0].any() else []
         while pending:
             node, last_split, asking, least = pending.pop()

@@ -1,4 +1,9 @@
-"""The search inside one task: the gaps that visit a block against that block's donors."""
+"""The search inside one task: the gaps that visit a block against that block's donors.
+
+The donors are cut into small leaves. Each gap scans its own leaf, which gives it a radius, and then
+only the leaves within that radius. Scans use fast, slightly inexact distances with a safety margin;
+the few pairs that they shortlist are measured exactly and ranked.
+"""
 
 from collections.abc import Iterator
 
@@ -70,9 +75,11 @@ def _shortlist(points: np.ndarray, queries: np.ndarray, radius: np.ndarray, k: i
     radius, found = radius.copy(), [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))]
 
     def widened(bound: np.ndarray, asking: np.ndarray) -> np.ndarray:
+        """A distance bound with room for the error of rough distances."""
         return bound * (1 + 1e-12) + distances.margin[asking]
 
     def scan(rows: np.ndarray, visitors: np.ndarray) -> None:
+        """Shrink the visitors' radius by what one leaf offers, and note the points that are still within it."""
         step = max(16, _PAIRS_AT_ONCE // len(rows))
         for asking in (visitors[start : start + step] for start in range(0, len(visitors), step)):
             rough = distances.between(rows, asking)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinmart.operators.batches import cogroup_in_shards, to_matrix
-from clinmart.operators.frames import nan_to_null, small_frame
+from clinmart.operators.frames import is_complete, nan_to_null, small_frame
 from clinmart.operators.moments import column_extents
 from clinmart.operators.neighbours.cells import Cells
 from clinmart.operators.neighbours.visits import PLACED_SCHEMA, POINT, SEARCHED_SCHEMA, VISITS_SCHEMA, Visits
@@ -64,13 +64,21 @@ class NeighbourSearch:
         parts += [f"isnull(`{name}`)" for name in self.targets]
         return {name: F.expr(f"xxhash64({seed}L, {', '.join(parts)})") for seed, name in enumerate(POINT)}
 
-    def _collapsed(self, df: DataFrame, key: Column, copies: int) -> tuple[DataFrame, int]:
-        """The first `copies` rows of each point by key, and their number. Spark also limits before the shuffle."""
-        vector = ", ".join(f"coalesce(double(`{name}`), double('NaN'))" for name in self._columns)
-        points = df.withColumns({**self._point(), "donor": key.cast("bigint")})
-        copy = F.row_number().over(Window.partitionBy(*POINT).orderBy("donor"))
-        first = points.withColumn("_copy", copy).where(F.col("_copy") <= copies)
-        return materialize_counted(first.selectExpr(*POINT, "donor", f"array({vector}) AS vector"))
+    def _vector(self) -> Column:
+        values = ", ".join(f"coalesce(double(`{name}`), double('NaN'))" for name in self._columns)
+        return F.expr(f"array({values}) AS vector")
+
+    def _distinct_receivers(self, rows: DataFrame) -> DataFrame:
+        """Each point that has a gap, once."""
+        points = rows.where(~is_complete(rows.select(*self.targets))).select(*self._columns).withColumns(self._point())
+        return points.dropDuplicates(list(POINT)).select(*POINT, self._vector())
+
+    def _eligible_donors(self, rows: DataFrame, key: str) -> DataFrame:
+        """The first k rows of each point by key, as later ones lose every tie. Spark also limits before the shuffle."""
+        points = rows.dropna("all", subset=list(self.targets)).withColumns(self._point())
+        copy = F.row_number().over(Window.partitionBy(*POINT).orderBy(key))
+        first = points.withColumn("_copy", copy).where(F.col("_copy") <= self.k)
+        return first.select(F.col(key).cast("bigint").alias("donor"), self._vector())
 
     def _draw_cells(self, donors: DataFrame, receivers: DataFrame, rows: int) -> tuple[Cells, int]:
         """The cells for tables of up to `rows` rows, and the rows that each should hold."""
@@ -90,7 +98,7 @@ class NeighbourSearch:
         """The donors with their `block`; `cells` learns its true boxes on the way."""
         spark = donors.sparkSession
         place = partial(self._visits.place_donors, spark.sparkContext.broadcast(cells))
-        placed = materialize(donors.select("donor", "vector").mapInArrow(place, PLACED_SCHEMA))
+        placed = materialize(donors.mapInArrow(place, PLACED_SCHEMA))
         # Spark ranks NaN above all numbers, so `high` is NaN exactly where some donor has a gap.
         coordinates = placed.selectExpr("cell", "posexplode(vector) AS (axis, value)")
         boxes = coordinates.groupBy("cell", "axis").agg(
@@ -108,11 +116,10 @@ class NeighbourSearch:
         """Per gap and visited block, up to k `finds`."""
         spark = receivers.sparkSession
         ship_package(spark)
-        has_gap = F.greatest(F.lit(False), *map(F.isnull, self.targets))
         (donors, donor_count), (receivers, receiver_count) = together(
             spark,
-            partial(self._collapsed, donors.dropna("all", subset=list(self.targets)), F.col(key), self.k),
-            partial(self._collapsed, receivers.where(has_gap), self._point()[POINT[0]], 1),
+            lambda: materialize_counted(self._eligible_donors(donors, key)),
+            lambda: materialize_counted(self._distinct_receivers(receivers)),
         )
         cells, cell_rows = self._draw_cells(donors, receivers, max(1, donor_count, receiver_count))
         blocks = self._store_in_blocks(donors, cells, 2 * cell_rows)
@@ -125,13 +132,13 @@ class NeighbourSearch:
         far = searched(near.drop("finds").mapInArrow(partial(visits.further, measured), VISITS_SCHEMA))
         return near.union(far).where("size(finds) > 0").select(*POINT, "target", "finds")
 
-    def _nearest(self, receivers: DataFrame, donors: DataFrame, key: str) -> DataFrame:
-        """Per point and `target`, the k best of all finds: each `donor` with its `value` and its `rank` from 1."""
+    def _ranked_finds(self, receivers: DataFrame, donors: DataFrame, key: str) -> DataFrame:
+        """Per point and `target`, each `donor` found with its `rank` from 1, and its `value` if among the first k."""
         # A gap has at most k finds per block that it visited.
         finds = self._candidates(receivers, nan_to_null(donors), key).repartition(*POINT)
         rank = F.row_number().over(Window.partitionBy(*POINT, "target").orderBy("distance", "donor"))
         ranked = finds.select(*POINT, "target", F.inline("finds")).withColumn("rank", rank)
-        return ranked.where(F.col("rank") <= self.k)
+        return ranked.withColumn("value", F.when(F.col("rank") <= self.k, F.col("value")))
 
     def donors_of(self, receivers: DataFrame, donors: DataFrame, key: str) -> DataFrame:
         """One row per distinct gap: `key`, `column_name`, the donors' mean `value` and their `donor_ids`."""
@@ -142,7 +149,7 @@ class NeighbourSearch:
         answers = F.avg("value").alias("value"), F.sort_array(F.array_compact(F.array(*ids))).alias("donor_ids")
         chosen, distinct_gaps = together(
             receivers.sparkSession,
-            lambda: materialize(self._nearest(receivers, donors, key).groupBy(*POINT, "target").agg(*answers)),
+            lambda: materialize(self._ranked_finds(receivers, donors, key).groupBy(*POINT, "target").agg(*answers)),
             lambda: materialize(gaps.distinct()),
         )
         return distinct_gaps.join(chosen, [*POINT, "target"], "left").select(
@@ -161,7 +168,7 @@ class NeighbourSearch:
         means = [F.expr(f"avg(value) FILTER (WHERE target = {self._columns.index(n)}) AS `_{n}`") for n in self.targets]
         fills, extents = together(
             receivers.sparkSession,
-            lambda: materialize(self._nearest(nan_to_null(receivers), donors, key).groupBy(*POINT).agg(*means)),
+            lambda: materialize(self._ranked_finds(nan_to_null(receivers), donors, key).groupBy(*POINT).agg(*means)),
             partial(column_extents, donors, self.targets),
         )
         filled = {name: F.coalesce(name, f"_{name}", F.lit(extents[name].mean)) for name in self.targets}
