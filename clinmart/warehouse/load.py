@@ -181,14 +181,12 @@ def load(warehouse: Warehouse, loaded_at: datetime | None = None, staged: DataFr
 
 def facts_since(warehouse: Warehouse, first_fact_id: int) -> DataFrame:
     """The facts from an id on, resolved through their keys to the values that were staged."""
-    return (
-        warehouse.facts_with(PATIENTS, DATES, optional=LOOKUP_TABLES)
-        .where(F.col("fact_id") >= first_fact_id)
-        .select(
-            *("unique_id", "fact_id", "patient_key", "age", "sex", "date_key"),
-            *(f"{name}_name" for name in LOOKUPS),
-            *("trestbps", "chol", "fbs", "thalach", "exang", "oldpeak", "ca", "target_num", "event_time"),
-        )
+    is_added = F.col("fact_id") >= first_fact_id
+    resolved = warehouse.facts_with(PATIENTS, DATES, optional=LOOKUP_TABLES).where(is_added)
+    return within_range_of(resolved, warehouse.read(FACTS).where(is_added), "patient_key").select(
+        *("unique_id", "fact_id", "patient_key", "age", "sex", "date_key"),
+        *(f"{name}_name" for name in LOOKUPS),
+        *("trestbps", "chol", "fbs", "thalach", "exang", "oldpeak", "ca", "target_num", "event_time"),
     )
 
 
@@ -215,7 +213,7 @@ def reconcile(warehouse: Warehouse) -> DataFrame:
 def load_and_reconcile(warehouse: Warehouse, loaded_at: datetime | None = None) -> LoadReport:
     """`load`, then check from storage that every loadable staged row has a fact."""
     report = load(warehouse, loaded_at)
-    balance = reconcile(warehouse).first()
+    balance = reconcile(warehouse).drop("surplus_facts").first()
     if balance.unexplained:
         raise LoadIncomplete(f"{balance.unexplained} staged rows did not reach the star: {balance}")
     return report

@@ -6,7 +6,7 @@ import pytest
 
 from clinmart.models.forest import Forest, training
 from clinmart.operators.ranking import number_rows
-from clinmart.plans import cleaning, cleaning_sql, mining, mining_sql, reports, reports_sql
+from clinmart.plans import cleaning, cleaning_sql, mining, mining_sql, modelling, reports, reports_sql
 from clinmart.schema import FACTS, PATIENTS
 from tests.awkward import awkward_tables, write_tables
 from tests.helpers import assert_same_rows, plan_of, run_sql
@@ -22,6 +22,13 @@ LARGE_DATA = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": False,
 }
 
+PLAIN_PLANS = {
+    "spark.sql.shuffle.partitions": 3,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.enabled": False,
+    "spark.sql.ansi.enabled": False,
+}
+
 
 @pytest.fixture(scope="module")
 def hot(tmp_path_factory) -> str:
@@ -55,6 +62,14 @@ def test_a_hot_key_is_split_across_tasks(spark, hot, job, statement):
     assert "skew=true" in plan_of(result)
 
 
+@pytest.mark.parametrize("job", [modelling.fit_gini_tree, modelling.fit_forest, mining.tree_nodes])
+def test_models_do_not_depend_on_how_spark_plans_the_work(spark, awkward, job):
+    session = spark.newSession()
+    for name, value in PLAIN_PLANS.items():
+        session.conf.set(name, value)
+    assert_same_rows(job(session, awkward), job(spark, awkward))
+
+
 def lose_executors(spark):
     """Forget all shuffle files and cached blocks, as Spark does when the executors that hold them die."""
     context = spark.sparkContext._jsc

@@ -5,12 +5,14 @@ from urllib.parse import urlparse
 
 import pytest
 
+from clinmart import session
 from clinmart.operators.frames import small_frame
 from clinmart.plans import ingestion, loading
 from clinmart.plans.common_sql import FACTS
 from clinmart.session import together
 from clinmart.sources import csv, jdbc, tables
 from clinmart.sources.deliveries import HEADER, parse_lines
+from clinmart.sources.files import StoragePath
 from clinmart.sources.scratch import materialize, scratch_path, scratch_scope
 from tests.awkward import CHOICES, GOOD_LINE, LINES
 from tests.helpers import assert_same_rows, column, read_pandas, run_sql
@@ -40,6 +42,22 @@ def test_tables_are_replaced_together_or_not_at_all(spark, output):
     assert tables.read_table(spark, output, "a").columns == ["renamed"]
 
 
+@pytest.mark.parametrize("names", [[], ["a, b", "bệnh viện", "line\nbreak"]])
+def test_a_folder_lists_its_names(spark, tmp_path, names):
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert StoragePath(spark, str(tmp_path)).children() == names
+
+
+def test_only_a_small_table_is_dealt_out(spark, tmp_path, monkeypatch):
+    path = str(tmp_path / "100% of one site")
+    spark.range(100).coalesce(1).write.parquet(path)
+    table = spark.read.parquet(path)
+    assert session.spread(table) is not table
+    monkeypatch.setattr(session, "SCAN_BYTES", 1)
+    assert session.spread(table) is table
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 
