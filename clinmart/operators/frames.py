@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+BROADCAST_ROWS = 1_000_000
+
 
 def _columns_of(df: DataFrame, *kinds: type) -> list[str]:
     return [column.name for column in df.schema if isinstance(column.dataType, kinds)]
@@ -103,3 +105,8 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str
     schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
     return spark.createDataFrame(table, schema)
+
+
+def broadcast_if_few(df: DataFrame, rows: int) -> DataFrame:
+    """Mark a narrow table of `rows` rows for broadcast if it is small; a larger one is joined by shuffle."""
+    return F.broadcast(df) if rows <= BROADCAST_ROWS else df
