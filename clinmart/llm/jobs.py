@@ -7,12 +7,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinmart.llm.chat import format_chats
+from clinmart.llm.language_model import fit_language_model
 from clinmart.llm.licenses import BASE_SIGNATURES, scan_licenses
 from clinmart.llm.mixing import plan_mix
+from clinmart.llm.near_duplicates import link_near_duplicates
 from clinmart.llm.packing import pack_documents
 from clinmart.llm.quality import apply_rules, learn_rules
+from clinmart.llm.search import build_index, quantize
 from clinmart.llm.sharding import assign_shards, stored_size
 from clinmart.llm.text import or_empty
+from clinmart.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity
 from clinmart.session import spread
 from clinmart.sources.scratch import materialize
 from clinmart.sources.tables import read_table
@@ -22,6 +26,24 @@ def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "documents").select("doc_id", "text"))
 
 
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of a row's `doc_id`, written as text, leaves this remainder; false without an id."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
+
+
+def toxicity_model(docs: DataFrame, folder: str) -> ToxicityModel:
+    """The toxicity model of these documents, learned from two thirds of the folder's labels."""
+    return fit_toxicity(docs, read_table(docs.sparkSession, folder, "labels").where(~_in_fold(1, 3)))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity and toxic passages; a third of the labels is held out for testing."""
+    docs = _texts(spark, folder)
+    scored = toxicity_model(docs, folder).score(docs)
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    return scored.select("doc_id", _in_fold(1, 3).alias("held_out"), "score", predicted, "passages")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """The words that a mix of 150% of the corpus takes from each document, sources weighing 5, 2 and 1 in turn."""
     planned = plan_mix(read_table(spark, folder, "documents"))
@@ -36,11 +58,30 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizer_path: str | None =
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group, linked by a Jaccard similarity of at least 0.75 on five-word shingles."""
+    return link_near_duplicates(_texts(spark, folder))
+
+
 def rendered_chats(spark: SparkSession, folder: str) -> DataFrame:
     """The logged conversations that no longer one continues, as training text."""
     return format_chats(read_table(spark, folder, "conversations"))
 
 
+def nearest_vectors(spark: SparkSession, folder: str, k: int = 10, every: int = 100) -> DataFrame:
+    """The highest inner products of each embedding whose id is a multiple of `every` with all the others."""
+    vectors = materialize(quantize(read_table(spark, folder, "embeddings")))
+    return build_index(vectors).top_k(vectors.where(F.col("vec_id") % every == 0), k)
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's log-probability under a recurrent model of the corpus; a seventh is held out for testing."""
+    docs, held_out = _texts(spark, folder), _in_fold(2, 7)
+    model = fit_language_model(docs.where(~held_out))
+    counts = ["n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens")]
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score")
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's statistics, and whether the base rules and the learned decision list keep it."""
     docs = _texts(spark, folder)
