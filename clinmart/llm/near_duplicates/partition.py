@@ -138,8 +138,12 @@ def _choose_hubs(sets: pa.Table, lists: pa.Table, percent: int) -> pa.Table:
     probing = {"whole": probes >= np.where(whole, 1, 2), "short": probes == 2}
     posted = {"whole": indexed & whole, "short": indexed & ~whole}
 
+    # Whoever probes a signature's one-deletion postings probes its whole ones too, so they may share a hub.
+    leaders = {"whole": lists["whole_leader"], "short": pc.min_element_wise(lists["whole_leader"], lists["short_leader"])}
+    reach = {"whole": lengths["whole"], "short": lengths["whole"] + lengths["short"]}
+
     def members(kind: str) -> pa.Table:
-        hub = lists[f"{kind}_leader"].fill_null(0).to_numpy() ^ scramble(_band(lengths[kind]) // 4)
+        hub = leaders[kind].fill_null(0).to_numpy() ^ scramble(_band(reach[kind]) // 4)
         asks = probing[kind] & (others[kind] > 0)
         return pa.table({"hub": hub, "row": row, "probes": asks, "indexed": posted[kind]}).filter(asks | posted[kind])
 

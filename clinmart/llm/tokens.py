@@ -84,6 +84,8 @@ class Encoder:
         if self._chunked and len(content):
             raw = content.tobytes()
             is_cut[:-2] = is_among(raw, WHITE_SPACE)[:-1] & is_among(raw, _SOLID)[1:]
+            # A blank that ends a text has no word after it, whatever the next text starts with.
+            is_cut[bounds - 1] = False
             is_cut[1:-1] |= is_among(raw, _LETTERS)[:-1] & is_among(raw, _PUNCTUATION)[1:]
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
