@@ -1,7 +1,7 @@
 """Comparing tables, and reading the inputs without Spark."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 
@@ -15,9 +15,9 @@ from clinmart.schema import CATEGORICAL_FEATURES, FEATURES
 from tests.awkward import SCHEMAS
 
 
-def run_sql(folder: str, statement: str) -> pa.Table:
+def run_sql(folder: str, statement: str, tables: Iterable[str] = (*SCHEMAS,)) -> pa.Table:
     with duckdb.connect(config={"temp_directory": ""}) as connection:
-        for name in SCHEMAS:
+        for name in tables:
             if name in statement:
                 connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         return connection.sql(statement).to_arrow_table()
