@@ -12,12 +12,12 @@ from clinmart.llm.arrays import Words, split_words
 UNIT = 1000
 
 # The prior's weight, in documents, and the letters that inflected forms of a word are taken to share.
-PRIOR_DOCUMENTS = 3.0
+PRIOR_DOCUMENTS = 10.0
 STEM_LETTERS = 5
 # Log-odds up to this size are put down to topic and language, and count as 0.
-NEUTRAL_LOG_ODDS = 1.0
+NEUTRAL_LOG_ODDS = 1.25
 # What every token costs, so that a passage ends where its evidence thins out.
-TOKEN_COST = 0.02
+TOKEN_COST = 0.01
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
