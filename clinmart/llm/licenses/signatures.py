@@ -122,7 +122,7 @@ odbl           opendatacommons  opendatacommons org licenses odbl
 odc-by         opendatacommons  opendatacommons org licenses by
 pddl           opendatacommons  opendatacommons org licenses pddl
 ogl            sector           contains public sector information licen[sc]ed under the open government licen[sc]e
-proprietary    confidential     (?:proprietary and confidential|confidential and proprietary)
+proprietary    confidential     proprietary and confidential|confidential and proprietary
 proprietary    prohibited       unauthori[sz]ed (?:copying|reproduction|distribution|use) (?:\S+ ){0,8}is (?:strictly )?prohibited
 proprietary    permission       not be (?:copied|reproduced|redistributed) (?:\S+ ){0,8}without (?:the )?(?:prior |express )*written permission
 non-commercial only             for (?:personal (?:and )?)?non ?commercial (?:use|purposes) only

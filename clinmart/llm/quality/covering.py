@@ -70,14 +70,17 @@ def _grow(examples: np.ndarray, bad: np.ndarray, max_conditions: int) -> list[Co
     return conditions
 
 
-def _prune(conditions: list[Condition], examples: np.ndarray, bad: np.ndarray) -> list[Condition]:
-    """The shortest start of the rule that has the best smoothed precision on examples it was not grown on."""
+def _prune(conditions: list[Condition], examples: np.ndarray, bad: np.ndarray, min_precision: float) -> list[Condition]:
+    """The shortest start of the rule that is worth most on examples it was not grown on.
 
-    def precision(length: int) -> float:
+    Hits and mistakes are weighed so that a rule of just the wanted precision is worth nothing.
+    """
+
+    def worth(length: int) -> float:
         verdicts = bad[_covered(conditions[:length], examples)]
-        return (verdicts.sum() + 1) / (len(verdicts) + 2)
+        return verdicts.sum() - min_precision * len(verdicts)
 
-    return conditions[: max(range(1, len(conditions) + 1), key=precision)]
+    return conditions[: max(range(1, len(conditions) + 1), key=worth)]
 
 
 def cover(
@@ -90,7 +93,7 @@ def cover(
     rules = []
     pruning = np.arange(len(bad)) % _PRUNE_EVERY == 0
     while grown := _grow(examples[~pruning], bad[~pruning], max_conditions):
-        conditions = _prune(grown, examples[pruning], bad[pruning])
+        conditions = _prune(grown, examples[pruning], bad[pruning], min_precision)
         covered = _covered(conditions, examples)
         rule = Rule(tuple(conditions), int(covered.sum()), float(bad[covered].mean()))
         if rule.support < min_support or rule.precision < min_precision:
