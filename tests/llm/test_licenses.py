@@ -55,13 +55,20 @@ def test_notices_get_their_labels(spark):
     assert all((row.score > 0) == bool(row.labels) and row.score < 1 for row in scanned.collect())
 
 
+def always_holds(pattern, word):
+    """Whether every match of the pattern holds this word, judged from the innermost groups outwards."""
+
+    def collapse(group):
+        return f" {word} " if not group[2] and always_holds(group[1], word) else " "
+
+    if "(" in pattern:
+        return always_holds(re.sub(r"\(\?:([^()]*)\)(\?|\*|\{0,\d+\})?", collapse, pattern), word)
+    return all(word in re.split("[ }]", branch) for branch in pattern.split("|"))
+
+
 def test_the_prefilter_loses_no_match(spark):
     assert len(SIGNATURES) > 200
-    for rule in SIGNATURES:
-        required = rule.pattern
-        while required != (required := re.sub(r"\([^()]*\)", " ", required)):
-            pass
-        assert all(rule.keyword in re.split(r"[ ?*}]", branch) for branch in required.split("|")), rule
+    assert [rule for rule in SIGNATURES if not always_holds(rule.pattern, rule.keyword)] == []
     assert_equals_brute_force(spark, [*NOTICES, " ".join(NOTICES)], SIGNATURES)
 
 
