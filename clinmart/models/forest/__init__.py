@@ -1,6 +1,5 @@
 """Random forests that are the same on every run, however the training rows are ordered or divided."""
 
-from clinmart.models.forest.bins import Bins
-from clinmart.models.forest.model import MAX_CLASSES, Forest, forest_depth
+from clinmart.models.forest.model import FOREST_ROWS, Forest
 
-__all__ = ["MAX_CLASSES", "Bins", "Forest", "forest_depth"]
+__all__ = ["FOREST_ROWS", "Forest"]

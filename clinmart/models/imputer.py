@@ -1,14 +1,16 @@
 """Filling the gaps of class-valued columns with forests that learn them from the complete rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinmart.functions import SEED, category_text, position_in, ratio_or_zero
-from clinmart.models.forest import MAX_CLASSES, Bins, Forest
+from clinmart.functions import SEED, category_text, ratio_or_zero
+from clinmart.models.forest import Forest
 from clinmart.operators.encode import Vocabulary
 from clinmart.operators.frames import categorical_columns, complete_rows, is_complete, nan_to_null, stack
 from clinmart.operators.metrics import class_scores
@@ -18,39 +20,30 @@ from clinmart.session import spread, together
 from clinmart.sources.scratch import materialize
 
 IMPUTER_TREES = 1000
+IMPUTER_ROWS = 5000
 IMPUTER_TEST_SHARE = 0.15
 
-# The label shared by the classes that are too rare to get their own.
-_RARE_LABEL = MAX_CLASSES - 1
-
 
 def _vector(features: Sequence[str]) -> Column:
     return F.array(*features).cast("array<double>").alias("features")
 
 
-def _commonest_classes(training: DataFrame, targets: Sequence[str]) -> dict[str, list[str]]:
-    """Each target's classes as text, commonest first, as many as a forest can tell apart from the rest."""
-    rank = F.row_number().over(Window.partitionBy("column_name").orderBy(F.desc("row_count"), "value"))
-    ranked = category_counts(training, targets).select(rank.alias("rank"), "column_name", "value")
-    common = sorted(ranked.where(F.col("rank") <= _RARE_LABEL).collect())
-    return {name: [row.value for row in common if row.column_name == name] for name in targets}
+def _decimal_names(numbers: pa.Array) -> pa.Array:
+    """Numbers without an exponent, with the fewest decimals that identify them and at least one."""
+    names = (None if number is None else np.format_float_positional(number, trim="0") for number in numbers.to_pylist())
+    return pa.array(names, pa.string())
 
 
 @dataclass(frozen=True)
 class ForestImputer:
-    """One forest per target, the vocabulary they share, and the distinct `complete` rows they came from.
-
-    A forest predicts its target's `classes`. Should misspellings give a target more than a forest can
-    tell apart, the rarest are learned as one class that is never predicted.
-    """
+    """One forest's classifier per target, the vocabulary they share, and the distinct `complete` rows behind them."""
 
     features: Sequence[str]
     targets: Sequence[str]
     complete: DataFrame
     is_test: Column
     vocabulary: Vocabulary
-    classes: dict[str, list[str]]
-    forests: dict[str, Forest]
+    classifiers: dict[str, Callable[[Column], Column]]
 
     @classmethod
     def fit(
@@ -62,43 +55,40 @@ class ForestImputer:
         trees: int = IMPUTER_TREES,
         test_share: float = IMPUTER_TEST_SHARE,
         seed: int = SEED,
+        max_rows: int = IMPUTER_ROWS,
     ) -> "ForestImputer":
-        """Train on the distinct rows that are complete in every column of `df`, less a held-out share of keys."""
+        """Train on the distinct rows that are complete in every column of `df`, less a held-out share of keys.
+
+        The forests learn from at most `max_rows` of those rows, and predict every class among them.
+        """
         spark, complete = df.sparkSession, materialize(complete_rows(df).distinct())
         split = split_random(complete.select(key).distinct(), key, test_share, seed)
         training = complete.where(~split.is_test)
-        vocabulary, classes = together(
-            spark,
-            partial(Vocabulary.fit, training, categorical_columns(df.select(*features))),
-            partial(_commonest_classes, training, targets),
-        )
-        if split.test_rows == split.total_rows:
-            return cls(features, targets, complete, split.is_test, vocabulary, classes, {})
-
+        vocabulary = Vocabulary.fit(training, categorical_columns(df.select(*features)))
         examples = vocabulary.encode(training).select(key, *targets, _vector(features))
-        bins = Bins.fit(examples)
 
-        def learn(name: str) -> Forest:
-            text, listed = category_text(F.col(name), df.schema[name].dataType), classes[name]
-            labelled = examples.withColumn("label", F.coalesce(position_in(text, listed), F.lit(_RARE_LABEL)))
-            labels = len(listed) if len(listed) < _RARE_LABEL else MAX_CLASSES
-            return Forest.fit(labelled, key, trees, seed, labels, bins)
+        def learn(name: str) -> tuple[str, Callable[[Column], Column]]:
+            labelled = examples.withColumn("label", F.col(name))
+            return name, Forest.fit(labelled, key, trees, seed, max_rows).classifier(spark)
+
+        learnable = targets if split.test_rows < split.total_rows else ()
+        classifiers = dict(together(spark, *[partial(learn, name) for name in learnable]))
+        return cls(features, targets, complete, split.is_test, vocabulary, classifiers)
 
-        forests = dict(zip(targets, together(spark, *[partial(learn, name) for name in targets])))
-        return cls(features, targets, complete, split.is_test, vocabulary, classes, forests)
+    def predict(self, df: DataFrame, gaps_only: bool = False) -> DataFrame:
+        """Add each row's `role` in the fit, 'train', 'test' or 'apply', and `<target>_predicted`.
 
-    def predict(self, df: DataFrame) -> DataFrame:
-        """Add `<target>_predicted` for every row, and its `role` in the fit: 'train', 'test' or 'apply'."""
+        With `gaps_only`, a target is predicted only where it is missing.
+        """
         rows = spread(nan_to_null(df))
         role = F.when(~is_complete(self.complete), "apply").when(self.is_test, "test").otherwise("train")
         carried = rows.select(F.struct(*rows.columns, role.alias("role")).alias("_row"), *self.features)
         coded = self.vocabulary.encode(carried).select("_row.*", _vector(self.features))
 
         def predicted(name: str) -> Column:
-            if name not in self.forests:
+            if name not in self.classifiers:
                 return F.lit(None)
-            classes = self.classes[name]
-            return F.get(F.lit(classes), self.forests[name].likeliest_class(df.sparkSession, len(classes)))
+            return self.classifiers[name](F.when(F.isnull(name) | (not gaps_only), F.col("features")))
 
         predictions = {f"{name}_predicted": predicted(name).cast(df.schema[name].dataType) for name in self.targets}
         return coded.withColumns(predictions).drop("features")
@@ -110,7 +100,7 @@ class ForestImputer:
     def transform(self, df: DataFrame) -> DataFrame:
         """Fill the targets' gaps, running the forests only on rows that have one."""
         has_targets = is_complete(df.select(*self.targets))
-        filled = self.fill(self.predict(df.where(~has_targets))).select(*df.columns)
+        filled = self.fill(self.predict(df.where(~has_targets), gaps_only=True)).select(*df.columns)
         return nan_to_null(df.where(has_targets)).unionByName(filled)
 
     def quality(self) -> DataFrame:
@@ -127,4 +117,7 @@ class ForestImputer:
         accuracy = scores.groupBy("target").agg(ratio_or_zero(F.sum("correct"), F.sum("support")).alias("accuracy"))
         classes = category_counts(self.complete, self.targets).toDF("target", "class_name", "complete_rows")
         per_class = classes.join(scores, ["target", "class_name"], "left")
-        return per_class.join(accuracy, "target", "left").select(*per_class.columns, "accuracy").fillna(0)
+        report = per_class.join(accuracy, "target", "left").select(*per_class.columns, "accuracy").fillna(0)
+        is_number = F.col("target").isin([name for name, kind in self.complete.dtypes if kind == "double"])
+        decimal = F.arrow_udf(_decimal_names, "string")(F.when(is_number, F.col("class_name").try_cast("double")))
+        return report.withColumn("class_name", F.coalesce(decimal, "class_name"))

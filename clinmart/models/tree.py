@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from clinmart.operators.frames import small_frame, union_all
-from clinmart.operators.ranking import range_count, running_totals
-from clinmart.sources.scratch import materialize, materialize_counted
+from clinmart.operators.ranking import running_totals
+from clinmart.sources.scratch import ScratchSlot, materialize, materialize_counted, scratch_path, scratch_scope
 
 # Deeper nodes would have numbers beyond a 64-bit integer.
 MAX_DEPTH = 62
@@ -118,29 +118,27 @@ class DecisionTree:
     def fit(cls, examples: DataFrame, rules: Rules) -> "DecisionTree":
         """Grow the tree; without examples it is a lone root of no rows."""
         routed = examples = examples.select("label", "features")
-        top, lower, size = {}, [], None
-        for depth in range(rules.max_depth):
-            if lower:
-                routed = materialize(_descend(routed, lower[-1].where("grows_on")).where(f"node >= {2**depth}"))
-            else:
-                routed = cls(top).route(examples).where(f"node >= {2**depth}")
-
-            # A level has at most twice the counts of the one before; only if that could be many are they stored.
-            if size is not None and range_count(examples.sparkSession, 2 * size) == 1:
-                counts, size = label_counts(routed), 2 * size
-            else:
-                counts, size = materialize_counted(label_counts(routed))
-
-            splits = best_splits(counts, size, rules)
-            if depth < INLINE_LEVELS:
-                level = splits.collect()
-                top |= {split.node: split for split in level}
-                grows_on = any(split.grows_on for split in level)
-            else:
-                lower.append(materialize(splits))
-                grows_on = not lower[-1].where("grows_on").isEmpty()
-            if not grows_on:
-                break
+        top, lower = {}, []
+        with ScratchSlot() as remaining:
+            for depth in range(rules.max_depth):
+                if lower:
+                    routed = remaining.store(_descend(routed, lower[-1].where("grows_on")).where(f"node >= {2**depth}"))
+                else:
+                    routed = cls(top).route(examples).where(f"node >= {2**depth}")
+
+                kept = scratch_path(examples.sparkSession, "level")
+                with scratch_scope(examples.sparkSession):
+                    # Storing the counts lets all tasks share their aggregation, however few they turn out to be.
+                    splits = best_splits(*materialize_counted(label_counts(routed)), rules)
+                    if depth < INLINE_LEVELS:
+                        level = splits.collect()
+                        top |= {split.node: split for split in level}
+                        grows_on = any(split.grows_on for split in level)
+                    else:
+                        lower.append(materialize(splits, kept))
+                        grows_on = not lower[-1].where("grows_on").isEmpty()
+                if not grows_on:
+                    break
         return cls(top, lower)
 
     def _leaf_below(self, node: int) -> str:

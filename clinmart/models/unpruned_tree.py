@@ -1,4 +1,7 @@
-"""A Gini tree grown until its leaves are pure, which makes it about as large as its training data."""
+"""A Gini tree grown until its leaves are pure, which makes it about as large as its training data.
+
+Its only limit is `MAX_DEPTH` levels from the root, however many rows and tasks there are.
+"""
 
 from dataclasses import dataclass
 
@@ -10,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from clinmart.models import NoTrainingRows
 from clinmart.models.branches import BRANCH_SCHEMA, grow_branch, leaf_shares
-from clinmart.models.tree import DecisionTree, Rules
+from clinmart.models.tree import MAX_DEPTH, DecisionTree, Rules
 from clinmart.operators.batches import cogroup_in_shards, to_matrix
 from clinmart.operators.frames import union_all
 from clinmart.session import task_count
@@ -28,7 +31,8 @@ def _features(rows: pa.Table) -> np.ndarray:
 
 
 def _branch_below(rows: pa.Table) -> pa.Table:
-    branch = grow_branch(_features(rows), rows["label"].to_numpy())
+    depth = rows["node"][0].as_py().bit_length() - 1
+    branch = grow_branch(_features(rows), rows["label"].to_numpy(), MAX_DEPTH - depth)
     return branch.append_column("node", pa.repeat(rows["node"][0], len(branch)))
 
 

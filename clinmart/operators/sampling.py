@@ -20,5 +20,6 @@ def bounded_sample(df: DataFrame, key: str, limit: int, seed: int) -> DataFrame:
     rows = df.count()
     if rows <= limit:
         return df
-    draw = uniform(seed, key)
+    # The salt keeps the sample independent of a split that was made with the same seed.
+    draw = uniform(seed, F.lit("sample"), key)
     return df.where(draw < (2 * limit + 100) / rows).orderBy(draw, key).limit(limit)

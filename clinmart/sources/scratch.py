@@ -6,7 +6,7 @@ import threading
 import uuid
 import zipfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from pathlib import Path
 
@@ -67,13 +67,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(outer)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, path: str | None = None) -> DataFrame:
     """Compute `df` once into a scratch table and return that table.
 
     This cuts the lineage, fixes any value that depends on partitioning, and tells the optimizer
     the true size, so that it broadcasts the result only if it really is small.
     """
-    path = scratch_path(df.sparkSession, "rows")
+    path = path or scratch_path(df.sparkSession, "rows")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -85,6 +85,16 @@ def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
     return stored, written.get["rows"]
 
 
+class ScratchSlot(ExitStack):
+    """Room for one table of a loop: each is removed once the next is written, and the last when the block ends."""
+
+    def store(self, df: DataFrame) -> DataFrame:
+        folder = scratch_path(df.sparkSession, "slot")
+        with self.pop_all():
+            self.enter_context(StoragePath(df.sparkSession, folder).temporary_folder())
+            return materialize(df, f"{folder}/rows")
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, whether or not executors have it installed."""
     context = spark.sparkContext

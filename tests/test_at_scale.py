@@ -86,15 +86,16 @@ def test_row_numbers_stay_when_executors_are_lost(spark):
     assert_same_rows(numbered, before)
 
 
-def test_a_forest_is_the_same_when_executors_are_lost_at_every_level(spark, monkeypatch):
+def test_a_forest_is_the_same_when_executors_are_lost_during_the_fit(spark, monkeypatch):
     examples = spark.range(300).repartition(3).selectExpr(
         "id", "int(id % 7 > id % 5) AS label", "array(double(id % 7), double(id % 5)) AS features"
     )
-    undisturbed, deepen = Forest.fit(examples, "id", trees=4), training._deepen
+    undisturbed, draw = Forest.fit(examples, "id", trees=4, max_rows=100), training.bounded_sample
 
-    def lose_then_grow(*arguments):
+    def draw_then_lose(*arguments):
+        keys = draw(*arguments)
         lose_executors(spark)
-        return deepen(*arguments)
+        return keys
 
-    monkeypatch.setattr(training, "_deepen", lose_then_grow)
-    assert Forest.fit(examples, "id", trees=4).trees.to_table() == undisturbed.trees.to_table()
+    monkeypatch.setattr(training, "bounded_sample", draw_then_lose)
+    assert_same_rows(Forest.fit(examples, "id", trees=4, max_rows=100).predict(examples), undisturbed.predict(examples))

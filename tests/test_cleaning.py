@@ -9,7 +9,7 @@ from clinmart.plans import cleaning, cleaning_sql
 from clinmart.plans.inputs import read_assessments
 from clinmart.sources.tables import read_table
 from tests.awkward import awkward_tables, write_tables
-from tests.helpers import assert_same_rows, run_sql, to_pandas
+from tests.helpers import assert_same_rows, column, run_sql, to_pandas
 
 LEARNED = list(cleaning.LEARNED_COLUMNS)
 
@@ -60,6 +60,15 @@ def test_hundreds_of_misspelt_classes_and_shared_ids_do_not_stop_the_forests(spa
     assert imputer.quality().count() == 202
 
 
+def test_every_one_of_many_classes_is_predicted_and_numbers_are_named_in_full(spark):
+    table = spark.range(1200).selectExpr(
+        "id", "double(id % 40) AS x", "concat('kind ', id % 40) AS kind", "array(2D, 2.26D, 1e7D, 1e-5D)[int(id % 4)] AS ca"
+    )
+    quality = ForestImputer.fit(table, "id", ["x"], ["kind", "ca"], trees=10).quality()
+    assert set(column(quality, "accuracy")) == {1.0} and quality.where("target = 'kind'").count() == 40
+    assert set(column(quality.where("target = 'ca'"), "class_name")) == {"2.0", "2.26", "10000000.0", "0.00001"}
+
+
 def test_forests_beat_guessing_the_commonest_class(spark, medium):
     for _, classes in to_pandas(cleaning.imputer_quality(spark, medium)).groupby("target"):
         assert classes["accuracy"].min() > classes["support"].max() / classes["support"].sum() + 0.04

@@ -1,19 +1,20 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from clinmart.models import tree, unpruned_tree
 from clinmart.models.branches import grow_branch
-from clinmart.models.forest import Forest, forest_depth, training
-from clinmart.models.forest.trees import NO_CUT, Trees
+from clinmart.models.forest import Forest, training
+from clinmart.models.forest.trees import Tree
 from clinmart.models.logistic import LogisticModel
 from clinmart.models.shallow_tree import ShallowTree
 from clinmart.models.tree import Rules
 from clinmart.models.unpruned_tree import UnprunedTree
 from clinmart.operators import ranking
-from clinmart.operators.batches import to_lists
 from clinmart.operators.frames import small_frame
-from tests.helpers import column, setting
+from clinmart.sources.files import StoragePath
+from tests.helpers import column, plan_of
 
 
 def noisy_sample(rows):
@@ -46,14 +47,17 @@ def least_gini_cost(columns, labels):
     return min(split_cost(values, labels, cut, gini, 1) for values in columns for cut in np.unique(values))
 
 
-def walk(trees, number, binned):
-    """Each row's path through one tree of a forest, node by node."""
-    rows = np.arange(binned.shape[1])
-    paths = np.zeros_like(rows)
-    for depth in range(trees.depth):
-        nodes = 2**depth - 1 + paths
-        paths += 2**depth * (binned[trees.feature[number, nodes], rows] > trees.cut[number, nodes])
-    return paths
+def share_of_ones(grown, row):
+    """The share of label 1 in the leaf that one row reaches, node by node."""
+    node = 0
+    while grown.left[node] != node:
+        node = grown.left[node] + (row[grown.feature[node]] > grown.threshold[node])
+    votes = slice(grown.first_vote[node], grown.first_vote[node + 1])
+    return grown.share[votes][grown.label[votes] == 1].sum()
+
+
+def as_table(trees):
+    return pa.Table.from_batches(grown.to_row(number) for number, grown in enumerate(trees))
 
 
 @pytest.mark.parametrize("as_if_large", [False, True])
@@ -94,7 +98,7 @@ def test_thresholds_are_exact_among_many_distinct_values(spark):
 
 def test_every_split_of_a_branch_is_the_best_one():
     x, y = noisy_sample(400)
-    nodes = grow_branch(x, y).to_pylist()
+    nodes = grow_branch(x, y, tree.MAX_DEPTH).to_pylist()
 
     def check(node, rows):
         labels, best = y[rows], least_gini_cost(x[rows].T, y[rows])
@@ -134,44 +138,84 @@ def test_unpruned_tree_separates_all_distinct_points(spark, monkeypatch):
     assert len(branch_rows) > 2 and max(branch_rows) <= 300
 
 
-def test_forest_is_the_same_however_the_work_is_divided(spark, monkeypatch):
+def test_an_unpruned_tree_has_one_depth_limit_however_much_of_it_grows_in_tasks(spark):
+    x = np.arange(200.0)[:, None]
+    examples = as_examples(spark, x, np.arange(200) % 2)
+    predicted = UnprunedTree.fit(examples).predict(examples)
+    # Alternating labels let each level split off one row.
+    assert predicted.where("probability = label").count() == tree.MAX_DEPTH
+    branch = unpruned_tree._branch_below(examples.withColumn("node", F.lit(2**60)).toArrow())
+    assert len(branch) == 1 + 2 * (tree.MAX_DEPTH - 60)
+
+
+def test_every_level_is_aggregated_in_parallel_and_its_scratch_tables_are_freed(spark, monkeypatch):
+    monkeypatch.setattr(tree, "INLINE_LEVELS", 1)
+    files, label_counts, best_splits = [], tree.label_counts, tree.best_splits
+
+    def from_stored_counts(counts, *arguments):
+        assert "Aggregate" not in plan_of(counts)
+        files.extend(counts.inputFiles())
+        return best_splits(counts, *arguments)
+
+    monkeypatch.setattr(tree, "best_splits", from_stored_counts)
+    monkeypatch.setattr(tree, "label_counts", lambda routed: files.extend(routed.inputFiles()) or label_counts(routed))
+    grown = tree.DecisionTree.fit(as_examples(spark, *noisy_sample(300)), Rules(4))
+    assert len(grown.lower) == 3 and grown.nodes(spark).count() > 8
+    assert len(files) >= 6 and not any(StoragePath(spark, name).exists() for name in files)
+
+
+def test_forest_is_the_same_however_the_rows_are_divided(spark):
     examples = as_examples(spark, *noisy_sample(600)).withColumn("label", F.col("label") + F.col("id") % 2)
+    one, seven = (Forest.fit(examples.repartition(parts), "id", trees=5, max_rows=200) for parts in (1, 7))
+    table = as_table(one.trees)
+    assert table == as_table(seven.trees) == as_table(Tree.from_rows(table.take([2, 0, 4, 1, 3])))
 
-    def grown(partitions):
-        return Forest.fit(examples.repartition(partitions), "id", trees=5, classes=3).trees.to_table()
 
-    in_one_task = grown(1)
-    for name, value in {"MIN_TASK_ROWS": 1, "BLOCK_ROWS": 1, "MERGE_COUNTS": 2000, "MERGE_FAN_IN": 2}.items():
-        monkeypatch.setattr(training, name, value)
-    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 15):
-        assert grown(7) == in_one_task
+def test_a_forest_learns_from_a_bounded_sample_that_a_hot_row_cannot_fill(spark):
+    examples = spark.range(3000).selectExpr("IF(id < 2000, 0, id) AS id")
+    examples = examples.selectExpr("id", "int(id % 2) AS label", "array(double(id)) AS features")
+    assert len(np.unique(training.Sample.draw(examples, "id", 500, seed=1).features)) == 500
+    assert sorted(training.Sample.draw(examples, "id", 5000, seed=1).copies)[-2:] == [1, 2000]
 
 
-def test_each_forest_tree_makes_the_best_cuts_of_its_own_bootstrap_sample(spark):
+def test_each_forest_tree_grows_to_purity_by_the_best_cuts_of_its_own_bootstrap_sample():
     x, y = noisy_sample(400)
-    examples = as_examples(spark, x, y)
-    forest = Forest.fit(examples, "id", trees=6, seed=5)
-    trees, binned = forest.trees, forest.bins.apply(to_lists(x))
-    hashes = np.array(column(examples.select(training.bootstrap_hash("id", 5).alias("hash")), "hash")).view(np.uint64)
-    expected = np.zeros_like(trees.counts)
-    for number, weights in enumerate(training.bootstrap_weights(hashes, 6, seed=5)):
-        sample, paths = np.repeat(np.arange(len(y)), weights.astype(int)), walk(trees, number, binned)
-        np.add.at(expected[number], (paths, y), weights)
-        for depth in range(trees.depth):
-            offered = training.offered_features(6, 5, depth, seed=5)[number]
-            for path in set(paths[sample] % 2**depth):
-                rows, node = sample[paths[sample] % 2**depth == path], 2**depth - 1 + path
-                values, cut = binned[trees.feature[number, node], rows], trees.cut[number, node]
-                best = least_gini_cost(binned[offered][:, rows], y[rows])
-                assert split_cost(values, y[rows], cut, gini, 1) == pytest.approx(best)
-                assert (cut == NO_CUT) == (best == np.inf)
-    assert (trees.counts == expected).all()
-    assert len(set(map(tuple, trees.counts.sum(axis=1)))) == 6
-
-
-def test_tree_table_is_read_back_in_any_order(spark):
-    table = Forest.fit(as_examples(spark, *noisy_sample(30)), "id", trees=3).trees.to_table()
-    assert Trees.from_table(table.take([2, 0, 1]), classes=2).to_table() == table and len(table) == 3
+    y = y + 2 * (np.arange(len(y)) % 3 == 0)
+    sample, features_per_level = training.Sample.of(x, y, np.ones(len(y))), {}
+
+    def check(grown, node, rows, level):
+        assert (grown.left[node] == node) == (gini(y[rows]) == 0 or len(np.unique(x[rows], axis=0)) == 1)
+        if grown.left[node] == node:
+            votes = slice(grown.first_vote[node], grown.first_vote[node + 1])
+            assert np.bincount(grown.label[votes], grown.share[votes]) == pytest.approx(np.bincount(y[rows]) / len(rows))
+            return
+        features_per_level.setdefault(level, set()).add(grown.feature[node])
+        values = x[rows, grown.feature[node]]
+        goes_left = values <= grown.threshold[node]
+        # Two of the five features are offered, so the chosen one is at least as good as one other.
+        costs = sorted(cost for column in x[rows].T if (cost := least_gini_cost([column], y[rows])) < np.inf)
+        own = split_cost(values, y[rows], grown.threshold[node], gini, 1)
+        assert own == pytest.approx(least_gini_cost([values], y[rows])) and own <= costs[-2:][0] + 1e-9
+        assert grown.threshold[node] == (values[goes_left].max() + values[~goes_left].min()) / 2
+        for child, part in enumerate((rows[goes_left], rows[~goes_left])):
+            check(grown, grown.left[node] + child, part, (level[0], level[1] + 1))
+
+    for number in range(3):
+        weights = training.bootstrap_weights(sample, number, seed=5).astype(int)
+        check(training.grow_tree(sample, number, seed=5), 0, np.repeat(np.arange(len(y)), weights), (number, 0))
+    assert max(map(len, features_per_level.values())) > 2
+
+
+@pytest.mark.parametrize("trees", [1, 256, 1000])
+def test_a_forest_of_any_size_fits_alternating_labels(spark, trees):
+    examples = spark.range(960).selectExpr("id", "int(id % 2) AS label", "array(double(id % 32)) AS features")
+    assert Forest.fit(examples, "id", trees).predict(examples).where("probability <> label").isEmpty()
+
+
+def test_a_hot_value_hides_no_threshold(spark):
+    examples = spark.range(12_800).selectExpr("id", "IF(id < 320, id % 32, 32) AS value")
+    examples = examples.selectExpr("id", "int(value < 16) AS label", "array(double(value)) AS features")
+    assert Forest.fit(examples, "id", 20).predict(examples).where("round(probability) <> label").isEmpty()
 
 
 def test_forest_averages_its_trees_and_survives_saving(spark, output):
@@ -180,15 +224,13 @@ def test_forest_averages_its_trees_and_survives_saving(spark, output):
     Forest.fit(examples.where("id % 2 = 0"), "id", trees=30).save(spark, output)
     forest = Forest.load(spark, output)
     found = np.array(column(forest.predict(examples).orderBy("id"), "probability"))
-    binned = forest.bins.apply(to_lists(x))
-    shares = [forest.trees.shares()[number, walk(forest.trees, number, binned), 1] for number in range(30)]
-    assert found == pytest.approx(np.mean(shares, axis=0))
+    assert found == pytest.approx([np.mean([share_of_ones(grown, row) for grown in forest.trees]) for row in x])
     assert ((found > 0.5) == y)[335::2].mean() > 0.8
 
 
 def test_bootstrap_samples_are_poisson_and_independent():
-    hashes = np.random.default_rng(0).integers(1 << 64, size=50_000, dtype=np.uint64)
-    weights = np.array(list(training.bootstrap_weights(hashes, trees=2, seed=42)), float)
+    sample = training.Sample.of(np.zeros((50_000, 1)), np.zeros(50_000), np.ones(50_000))
+    weights = np.array([training.bootstrap_weights(sample, number, seed=42) for number in range(2)])
     assert np.cov(weights) == pytest.approx(np.eye(2), abs=0.03)
     assert weights.mean() == pytest.approx(1, abs=0.02)
 
@@ -228,13 +270,8 @@ def test_a_forest_too_large_to_broadcast_is_refused(spark):
         Forest.fit(as_examples(spark, *noisy_sample(9)), "id", trees=1_000_000)
 
 
-@pytest.mark.parametrize("trees, depth", [(1, 8), (100, 8), (256, 8), (257, 7), (1000, 6)])
-def test_larger_forests_have_shallower_trees(trees, depth):
-    assert forest_depth(trees) == depth
-
-
 def test_a_tree_whose_bootstrap_sample_is_empty_abstains(spark):
     examples = as_examples(spark, np.array([[1.0]]), [1])
     forests = [Forest.fit(examples, "id", trees=1, seed=seed) for seed in range(4)]
-    outcomes = {(forest.trees.counts.any(), forest.predict(examples).first().probability) for forest in forests}
+    outcomes = {(forest.trees[0].share.any(), forest.predict(examples).first().probability) for forest in forests}
     assert outcomes == {(True, 1.0), (False, 0.0)}
