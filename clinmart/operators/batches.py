@@ -25,6 +25,11 @@ def to_lists(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.arange(rows + 1, dtype=np.int32) * width, matrix.ravel())
 
 
+def with_columns(table: pa.Table, **columns: np.ndarray) -> pa.Table:
+    """The table with these columns' values replaced."""
+    return pa.table({name: columns.get(name, table[name]) for name in table.column_names})
+
+
 def groups(labels: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each label with the positions that hold it."""
     order = np.argsort(labels, kind="stable")

@@ -1,69 +1,98 @@
-"""Cutting the donors into cells of one task's size, and finding the cells that a gap must visit."""
+"""A tree that cuts one block of donors into smaller ones, and finds those that a gap must visit."""
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import numpy as np
-import pyarrow as pa
 
-from clinmart.operators.batches import groups
-from clinmart.operators.neighbours.kdtree import KdTree
+from clinmart.operators.neighbours.kdtree import ROUNDING_MARGIN, squared_gap, widest_cut
 
-# Gap patterns beyond this many use the common tree, which costs more visits and finds the same donors.
-MAX_PATTERN_TREES = 7
+# Donors that lack a cut's axis are copied to both sides while they are at most this share of the node.
+COPIED_SHARE = 0.4
 
+Placement = tuple[np.ndarray, np.ndarray]
 
-class Cells:
-    """The cells of all donors, and the blocks of bounded size that they are stored in.
 
-    A receiver that lacks a coordinate lies in every cell along that axis. Where a gap pattern is so
-    common that copying its receivers would cost more than copying the donors, it gets a tree of its
-    own that is never cut along its missing axes.
+class CellTree:
+    """Node i has the children `left[i]`, for values up to `cut[i]` on `axis[i]`, and `left[i] + 1`.
+
+    A donor without that value can be near gaps on either side, so it goes to both. Where such donors
+    are many, a node with a NaN cut sets them apart on its right instead, and gaps look on both
+    sides. `low` and `high` bound each node's region. The leaf i is the block `first_block + i`.
     """
 
-    def __init__(self, donors: np.ndarray, receivers: np.ndarray, leaf_rows: int):
-        self.trees = [KdTree(donors, np.ones(donors.shape[1]), leaf_rows)]
-        patterns, counts = np.unique(np.isnan(receivers), axis=0, return_counts=True)
-        copies = counts * (self.trees[0].leaves_crossed(patterns) - 1)
-        costliest = np.argsort(-copies, kind="stable")[:MAX_PATTERN_TREES]
-        self.patterns = patterns[costliest[copies[costliest] > len(donors)]]
-        self.trees += [KdTree(donors, 1.0 - pattern, leaf_rows) for pattern in self.patterns]
-        self.starts = np.cumsum([0, *map(len, self.trees)])
-
-    def cells_of(self, donors: np.ndarray) -> Iterator[np.ndarray]:
-        """Per tree, the cell of each donor."""
-        return (start + tree.leaf_of(donors) for tree, start in zip(self.trees, self.starts))
-
-    def measure(self, boxes: pa.Table, columns: int, block_rows: int) -> None:
-        """Take each cell's true extent and size, one row per cell and axis."""
-        shape, where = (self.starts[-1], columns), (boxes["cell"].to_numpy(), boxes["axis"].to_numpy())
-        low, high, have, rows = np.full(shape, np.inf), np.full(shape, -np.inf), np.zeros(shape), np.zeros(shape[0])
-        low[where], high[where], have[where] = (boxes[name].to_numpy() for name in ("low", "high", "have"))
-        low[np.isnan(high)] = np.nan
-        rows[where[0]] = boxes["rows"].to_numpy()
-        for tree, start, end in zip(self.trees, self.starts, self.starts[1:]):
-            tree.enclose(low[start:end], high[start:end], have[start:end])
-        self.blocks = np.ceil(rows / block_rows).clip(1).astype(np.int32)
-        self.first_block = (np.cumsum(self.blocks) - self.blocks).astype(np.int32)
-
-    def _by_tree(self, receivers: np.ndarray) -> Iterator[tuple[KdTree, int, np.ndarray]]:
-        chosen = np.zeros(len(receivers), np.intp)
-        for number, pattern in enumerate(self.patterns, 1):
-            chosen[(np.isnan(receivers) == pattern).all(axis=1)] = number
-        return ((self.trees[number], self.starts[number], rows) for number, rows in groups(chosen))
-
-    def home_blocks(self, receivers: np.ndarray, targets: np.ndarray, k: int) -> np.ndarray:
-        """For each gap, the first block of a near cell that has donors for it."""
-        cells = np.zeros(len(receivers), np.intp)
-        for tree, start, rows in self._by_tree(receivers):
-            cells[rows] = start + tree.leaf_of(receivers[rows], targets[rows], k)
-        return self.first_block[cells]
-
-    def blocks_within(
-        self, receivers: np.ndarray, targets: np.ndarray, radius: np.ndarray, slack: float
-    ) -> Iterator[tuple[int, np.ndarray]]:
-        """Each block with the gaps for which it may hold a donor within `radius / slack`."""
-        for tree, start, rows in self._by_tree(receivers):
-            for leaf, asking in tree.leaves_within(receivers[rows], radius[rows], slack):
-                served = rows[asking][tree.have[leaf, targets[rows[asking]]] > 0]
-                first = self.first_block[start + leaf]
-                yield from ((block, served) for block in range(first, first + self.blocks[start + leaf]))
+    def __init__(self, sample: np.ndarray, axes: np.ndarray, leaf_rows: int, first_block: int):
+        unbounded = np.full(len(axes), np.inf)
+        nodes, waiting = [], [(np.arange(len(sample)), -unbounded, unbounded)]
+        for node, (rows, low, high) in enumerate(waiting):
+            waiting[node] = None
+            if len(rows) <= leaf_rows or not (found := widest_cut(sample, rows, axes.astype(float))):
+                nodes.append((0, np.nan, 0, low, high))
+                continue
+            axis, cut = found
+            values, is_axis = sample[rows, axis], np.arange(len(axes)) == axis
+            if (lacking := np.isnan(values)).mean() > COPIED_SHARE:
+                cut, sides = np.nan, [(rows[~lacking], low, high), (rows[lacking], low, high)]
+            else:
+                below, above = np.where(is_axis, cut, high), np.where(is_axis, cut, low)
+                sides = [(rows[~(values > cut)], low, below), (rows[~(values <= cut)], above, high)]
+            nodes.append((axis, cut, len(waiting), low, high))
+            waiting += sides
+        self.axis, self.cut, self.left, self.low, self.high = map(np.array, zip(*nodes))
+        self.first_block, self.have = first_block, np.zeros((len(nodes), 0))
+
+    def measure(self, blocks: np.ndarray, have: np.ndarray) -> None:
+        """Take, per block and column, the true number of donors that have a value, and sum it up the tree."""
+        self.have = np.zeros((len(self.left), have.shape[1]))
+        self.have[blocks - self.first_block] = have
+        for node in np.flatnonzero(self.left)[::-1]:
+            self.have[node] = self.have[self.left[node]] + self.have[self.left[node] + 1]
+
+    def _descend(self, count: int, enters: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]) -> Placement:
+        """The rows and leaves that meet if each row moves from a parent to every child that it `enters`."""
+        rows, nodes, arrived = np.arange(count), np.zeros(count, np.intp), [np.empty((2, 0), np.intp)]
+        while len(rows):
+            inner = self.left[nodes] > 0
+            arrived.append(np.stack((rows[~inner], nodes[~inner])))
+            rows, parents = np.repeat(rows[inner], 2), np.repeat(nodes[inner], 2)
+            nodes = self.left[parents] + np.arange(len(rows)) % 2
+            entering = enters(rows, parents, nodes)
+            rows, nodes = rows[entering], nodes[entering]
+        return tuple(np.hstack(arrived))
+
+    def leaves_holding(self, donors: np.ndarray) -> Placement:
+        """Each donor with every leaf that it is stored in."""
+
+        def enters(rows: np.ndarray, parents: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+            values, cuts, is_right = donors[rows, self.axis[parents]], self.cut[parents], nodes > self.left[parents]
+            return np.where(np.isnan(values), is_right | ~np.isnan(cuts), (values > cuts) == is_right)
+
+        return self._descend(len(donors), enters)
+
+    def home_leaves(self, gaps: np.ndarray, targets: np.ndarray, k: int) -> Placement:
+        """Each gap with one leaf: its own, or a near one if that has fewer than k donors for it."""
+
+        def enters(rows: np.ndarray, parents: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+            values, left = gaps[rows, self.axis[parents]], self.left[parents]
+            on_left, on_right = self.have[left, targets[rows]], self.have[left + 1, targets[rows]]
+            undecided = (np.minimum(on_left, on_right) < k) | np.isnan(values)
+            return np.where(undecided, on_right > on_left, values > self.cut[parents]) == (nodes > left)
+
+        return self._descend(len(gaps), enters)
+
+    def least_distances(self, gaps: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """The distance from each gap to a node's region.
+
+        No donor is nearer than the region of one of its leaves: the one that the gap's own values
+        lead to wherever the donor has none.
+        """
+        scale = gaps.shape[1] * (1 - 1e-9) / np.maximum((~np.isnan(gaps)).sum(axis=1), 1)
+        return squared_gap(gaps, self.low[nodes], self.high[nodes]).sum(axis=1) * scale
+
+    def leaves_within(self, gaps: np.ndarray, targets: np.ndarray, radius: np.ndarray) -> Placement:
+        """Each gap with every leaf that has donors for it and lies within its radius."""
+
+        def enters(rows: np.ndarray, _: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+            is_near = self.least_distances(gaps[rows], nodes) <= radius[rows] + ROUNDING_MARGIN
+            return is_near & (self.have[nodes, targets[rows]] > 0)
+
+        return self._descend(len(gaps), enters)

@@ -1,4 +1,4 @@
-"""A k-d tree over points with gaps. It cuts the search into tasks, and each task's donors into leaves."""
+"""A k-d tree over points with gaps. It cuts the donors of one task into leaves."""
 
 from collections.abc import Iterator
 
@@ -8,11 +8,8 @@ import numpy as np
 ROUNDING_MARGIN = 2e-6
 
 
-def _split(points: np.ndarray, rows: np.ndarray, weights: np.ndarray) -> tuple[int, float] | None:
-    """The axis of widest weighted spread and the cut that halves the rows on it.
-
-    Rows that lack the axis are first set apart, by an infinite cut.
-    """
+def widest_cut(points: np.ndarray, rows: np.ndarray, weights: np.ndarray) -> tuple[int, float] | None:
+    """The axis of widest weighted spread, and a cut between two values that halves the rows which have it."""
     sample = points[rows[:: 1 + len(rows) // 200]]
     present = ~np.isnan(sample)
     values = np.where(present, sample, 0.0)
@@ -23,11 +20,18 @@ def _split(points: np.ndarray, rows: np.ndarray, weights: np.ndarray) -> tuple[i
         ordered = ordered[: np.searchsorted(ordered, np.nan)]
         if len(ordered) and ordered[0] < ordered[-1]:
             middle = min(len(ordered) // 2, np.searchsorted(ordered, ordered[-1])) - 1
-            return axis, np.inf if len(ordered) < len(rows) else ordered[middle]
+            low, high = float(ordered[middle]), float(ordered[np.searchsorted(ordered, ordered[middle], "right")])
+            return axis, halfway if low < (halfway := low / 2 + high / 2) < high else low
     return None
 
 
-def _squared_gap(values: np.ndarray, low: np.ndarray | float, high: np.ndarray | float) -> np.ndarray:
+def _split(points: np.ndarray, rows: np.ndarray, weights: np.ndarray) -> tuple[int, float] | None:
+    """The widest cut; but rows that lack its axis are first set apart, by an infinite cut."""
+    found = widest_cut(points, rows, weights)
+    return (found[0], np.inf) if found and np.isnan(points[rows, found[0]]).any() else found
+
+
+def squared_gap(values: np.ndarray, low: np.ndarray | float, high: np.ndarray | float) -> np.ndarray:
     """The squared distance of values to a range; 0 where the value or the range is NaN."""
     return np.fmax(np.fmax(low - values, values - high), 0.0) ** 2
 
@@ -44,12 +48,12 @@ class KdTree:
         # `members` is a queue: a node that splits adds its two children's rows to the end.
         for node, rows in enumerate(members):
             split = _split(points, rows, axis_weights) if len(rows) > leaf_rows else None
-            nodes.append((*split, len(members), len(rows)) if split else (0, np.inf, 0, len(rows)))
+            nodes.append((*split, len(members)) if split else (0, np.inf, 0))
             if split:
                 below = points[rows, split[0]] <= split[1]
                 members += [rows[below], rows[~below]]
             members[node] = None
-        self.axis, self.cut, self.left, self.rows = map(np.array, zip(*nodes))
+        self.axis, self.cut, self.left = map(np.array, zip(*nodes))
 
     def __len__(self) -> int:
         return len(self.left)
@@ -64,14 +68,6 @@ class KdTree:
             low[node], high[node] = np.minimum(low[a], low[b]), np.maximum(high[a], high[b])
             have[node] = have[a] + have[b]
 
-    def leaves_crossed(self, lacking: np.ndarray) -> np.ndarray:
-        """For each line of missing-axis flags, how many leaves a typical point with those gaps lies in."""
-        crossed = np.ones((len(self), len(lacking)))
-        for node, a, b in self._inner_nodes_upwards():
-            either = (crossed[a] * self.rows[a] + crossed[b] * self.rows[b]) / self.rows[node]
-            crossed[node] = np.where(lacking[:, self.axis[node]], crossed[a] + crossed[b], either)
-        return crossed[0]
-
     def leaf_of(self, points: np.ndarray, wanted: np.ndarray | None = None, k: int = 0) -> np.ndarray:
         """Each point's leaf. Given the column that each one wants, a near leaf with `k` points that have it."""
         leaves = np.zeros(len(points), np.intp)
@@ -85,15 +81,15 @@ class KdTree:
             leaves[moving] = self.left[node] + ~below
         return leaves
 
-    def leaves_within(self, queries: np.ndarray, radius: np.ndarray, slack: float) -> Iterator[tuple[int, np.ndarray]]:
-        """Each leaf with the queries for which it may hold a point within `radius / slack`.
+    def leaves_within(self, queries: np.ndarray, radius: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """Each leaf with the queries for which it may hold a point within `radius`.
 
         A query's least squared distance is updated along the axis of each split on the way down.
         The caller may shrink `radius` between leaves.
         """
         width, columns = queries.shape[1], np.ascontiguousarray(queries.T)
-        scale = width * slack * (1 - 1e-9) / np.maximum((~np.isnan(queries)).sum(axis=1), 1)
-        outside = _squared_gap(queries, self.low[0, :width], self.high[0, :width]).sum(axis=1)
+        scale = width * (1 - 1e-9) / np.maximum((~np.isnan(queries)).sum(axis=1), 1)
+        outside = squared_gap(queries, self.low[0, :width], self.high[0, :width]).sum(axis=1)
         # Each entry is a node, per axis the ancestor whose range counts in `least`, the queries, and their `least`.
         pending = [(0, {}, np.arange(len(queries)), outside)] if self.have[0].any() else []
         while pending:
@@ -102,10 +98,10 @@ class KdTree:
             asking, axis = asking.take(close), self.axis[node]
             if len(asking) and self.left[node]:
                 values, counted = columns[axis].take(asking), last_split.get(axis, 0)
-                others = least.take(close) - _squared_gap(values, self.low[counted, axis], self.high[counted, axis])
+                others = least.take(close) - squared_gap(values, self.low[counted, axis], self.high[counted, axis])
                 for child in (self.left[node], self.left[node] + 1):
                     if self.have[child].any():
-                        gap = _squared_gap(values, self.low[child, axis], self.high[child, axis])
+                        gap = squared_gap(values, self.low[child, axis], self.high[child, axis])
                         pending.append((child, last_split | {axis: child}, asking, others + gap))
             elif len(asking):
                 yield node, asking

@@ -69,7 +69,7 @@ def _tree_for(points: np.ndarray, queries: np.ndarray) -> tuple[KdTree, dict[int
     return tree, members
 
 
-def _shortlist(points: np.ndarray, queries: np.ndarray, radius: np.ndarray, k: int, slack: float) -> np.ndarray:
+def _shortlist(points: np.ndarray, queries: np.ndarray, radius: np.ndarray, k: int) -> np.ndarray:
     """The positions of queries and points in pairs that include each query's `k` nearest within its radius."""
     distances, (tree, members) = _RoughDistances(points, queries), _tree_for(points, queries)
     radius, found = radius.copy(), [(np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0))]
@@ -92,7 +92,7 @@ def _shortlist(points: np.ndarray, queries: np.ndarray, radius: np.ndarray, k: i
     home = tree.leaf_of(queries, np.zeros(len(queries), np.intp), k)
     for leaf, visitors in groups(home):
         scan(members[leaf], visitors)
-    for leaf, visitors in tree.leaves_within(queries, radius, slack):
+    for leaf, visitors in tree.leaves_within(queries, radius):
         scan(members[leaf], visitors[home[visitors] != leaf])
     query, point, rough = map(np.concatenate, zip(*found))
     return np.array([query, point])[:, rough <= widened(radius[query], query)]
@@ -106,16 +106,14 @@ def _query_groups(queries: np.ndarray, points: int) -> Iterator[np.ndarray]:
 
 
 @np.errstate(divide="ignore", invalid="ignore", over="ignore")
-def nearest(
-    points: np.ndarray, ids: np.ndarray, queries: np.ndarray, radius: np.ndarray, k: int, slack: float
-) -> Pairs:
+def nearest(points: np.ndarray, ids: np.ndarray, queries: np.ndarray, radius: np.ndarray, k: int) -> Pairs:
     """Up to `k` nearest points within each query's radius, the smaller id first on ties.
 
     Returns the positions of query and point and their distance, sorted by query and then by rank.
     """
     found = []
     for asking in _query_groups(queries, len(points)):
-        pairs = _shortlist(points, queries[asking], radius[asking], k, slack)
+        pairs = _shortlist(points, queries[asking], radius[asking], k)
         for query, point in np.array_split(pairs, 1 + pairs.size * points.shape[1] // _PAIRS_AT_ONCE, axis=1):
             squares = (queries.take(asking[query], axis=0) - points.take(point, axis=0)).T.copy() ** 2
             distance = np.fmax(squares, 0.0).sum(axis=0) * points.shape[1] / (squares >= 0).sum(axis=0)

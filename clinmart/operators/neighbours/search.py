@@ -1,150 +1,198 @@
 """Filling gaps from the nearest rows, exactly and without comparing all pairs.
 
 1. Rows with equal features collapse to one receiver and at most k donors, which removes hot groups.
-2. A k-d tree, drawn from a sample, cuts the donors into cells of one task's size.
-3. Each gap searches its own cell. The k-th distance found there bounds the true one.
-4. The gap is sent to just those other cells whose bounding box lies within that bound.
+2. Trees cut the donors into blocks of one task's size. A gap that lacks a feature would lie in every
+   block along it, so each common set of lacking features gets its own copy, cut along the others.
+3. Each gap searches its own block. The k-th distance found there bounds the true one.
+4. The gap is sent to just those other blocks whose region lies within that bound.
 5. The k best candidates of each gap are kept.
-
-The sample only balances the work; every donor is placed in a cell and the result is the same for
-any sample. Its fixed size bounds the number of cells, which are broadcast. Cells that come out too
-large, in donors or in gaps, are split by hash.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
-from clinmart.operators.batches import cogroup_in_shards, to_matrix
-from clinmart.operators.frames import is_complete, nan_to_null, small_frame
+from clinmart.operators.batches import cogroup_in_shards
+from clinmart.operators.frames import is_complete, nan_to_null
 from clinmart.operators.moments import column_extents
-from clinmart.operators.neighbours.cells import Cells
-from clinmart.operators.neighbours.visits import PLACED_SCHEMA, POINT, SEARCHED_SCHEMA, VISITS_SCHEMA, Visits
+from clinmart.operators.neighbours.blocks import Level, Step, cut_into_blocks
+from clinmart.operators.neighbours.visits import FINDS, POINT, Visits
+from clinmart.operators.sampling import uniform
 from clinmart.session import task_count, together
-from clinmart.sources.scratch import materialize, materialize_counted, ship_package
+from clinmart.sources.scratch import materialize, ship_package
 
 NEIGHBOURS = 5
 
 MIN_CELL_ROWS = 2_000
 MAX_CELL_ROWS = 300_000
-SAMPLE_ROWS_PER_CELL = 200
-MAX_SAMPLE_ROWS = 1_000_000
-MIN_SAMPLE_ROWS_PER_CELL = 24
+
+# What a block that a gap lies in costs, with the neighbouring ones that it must then visit, in donor copies.
+CROSSING_COST = 4
+
+# An approximate search tries these shares of the radius on about so many gaps of each target; 0 is no visit at all.
+TRIAL_REACHES = (0.0, 1 / 1024, 1 / 64, 1 / 16, 1 / 4)
+TRIAL_GAPS = 2000
+
+
+@dataclass(frozen=True)
+class _Index:
+    """The `donors` in their blocks, and the `levels` that lead to those."""
+
+    donors: DataFrame
+    levels: Sequence[Level]
+    visits: Visits
+    cell_rows: int
+
+    def _routed(self, gaps: DataFrame, step: Step) -> DataFrame:
+        routed = gaps.withColumn("block", F.col("ignored"))
+        for level in self.levels:
+            routed = level.route(routed, step)
+        return routed
+
+    def _search(self, planned: DataFrame) -> DataFrame:
+        stored, donors = materialize(planned), self.donors.select("block", "donor", "serial", "vector")
+        schema = StructType(list(stored.schema)).add("finds", DataType.fromDDL(FINDS))
+        return cogroup_in_shards(stored, donors, "block", self.cell_rows, self.visits.search, schema)
+
+    def search_home(self, gaps: DataFrame) -> DataFrame:
+        """Each gap's visit to its own block, with its `finds` and its radius after them."""
+        unbounded = gaps.withColumns({"radius": F.lit(math.inf), "depth": F.lit(-1.0)})
+        return materialize(self._search(self._routed(unbounded, self.visits.go_home)))
+
+    def search_around(self, home: DataFrame, reach: Mapping[int, float]) -> DataFrame:
+        """The visits of those gaps to the other blocks within reach."""
+        left = home.drop("finds").withColumn("home", F.col("block"))
+        return self._search(self._routed(left, partial(self.visits.fan_out, reach)).where("block <> home").drop("home"))
+
+
+def _distinct_finds(visits: DataFrame) -> DataFrame:
+    """Each donor found for a gap, once, with the least `depth` at which it was; a gap has at most k per visit."""
+    finds = visits.where("size(finds) > 0").select(*POINT, "target", "depth", "finds").repartition(*POINT)
+    listed = finds.select(*POINT, "target", "depth", F.inline("finds"))
+    return listed.groupBy(*listed.drop("depth").columns).agg(F.min("depth").alias("depth"))
 
 
 @dataclass(frozen=True)
 class NeighbourSearch:
     """Finds, for each gap in `targets`, the `k` rows nearest on `features` that have the value.
 
-    With `slack` above 1 the search skips cells that could improve the k-th squared distance by less
-    than that factor, so the farthest donor is within that factor of the true k-th one.
+    With `slack` above 1 the search is approximate: in a share `within` of each target's gaps, the
+    farthest donor's squared distance is at most `slack` times the true k-th. Gaps then visit only as
+    far as an exact search of a sample of them shows to be needed. If `within` is 1, the factor is
+    guaranteed for every gap.
     """
 
     features: Sequence[str]
     targets: Sequence[str]
     k: int = NEIGHBOURS
     slack: float = 1.0
+    within: float = 1.0
 
     @property
     def _columns(self) -> list[str]:
         return [*self.features, *(name for name in self.targets if name not in self.features)]
 
-    @property
-    def _visits(self) -> Visits:
-        targets = [self._columns.index(name) for name in self.targets]
-        return Visits(len(self.features), len(self._columns), targets, self.k, self.slack)
-
-    def _point(self) -> dict[str, Column]:
-        parts = [f"coalesce(double(`{name}`), double('NaN'))" for name in self.features]
+    def _point(self, ignored: str = "0L") -> dict[str, Column]:
+        """The fingerprint of a row's gaps and of its features, but for those in the bit mask `ignored`."""
+        compared = [f"IF(getbit({ignored}, {axis}) = 0, `{name}`, NULL)" for axis, name in enumerate(self.features)]
+        parts = [f"coalesce(double({value}), double('NaN'))" for value in compared]
         parts += [f"isnull(`{name}`)" for name in self.targets]
         return {name: F.expr(f"xxhash64({seed}L, {', '.join(parts)})") for seed, name in enumerate(POINT)}
 
-    def _vector(self) -> Column:
-        values = ", ".join(f"coalesce(double(`{name}`), double('NaN'))" for name in self._columns)
+    @staticmethod
+    def _vector(columns: Sequence[str]) -> Column:
+        values = ", ".join(f"coalesce(double(`{name}`), double('NaN'))" for name in columns)
         return F.expr(f"array({values}) AS vector")
 
-    def _distinct_receivers(self, rows: DataFrame) -> DataFrame:
-        """Each point that has a gap, once."""
+    def _gap_targets(self) -> Column:
+        lacking = [F.when(F.isnull(name), self._columns.index(name)) for name in self.targets]
+        return F.explode(F.array_compact(F.array(*lacking))).alias("target")
+
+    def _distinct_gaps(self, rows: DataFrame) -> DataFrame:
+        """Each gap of each point, once, with a bit mask of the features that the point is `lacking`."""
         points = rows.where(~is_complete(rows.select(*self.targets))).select(*self._columns).withColumns(self._point())
-        return points.dropDuplicates(list(POINT)).select(*POINT, self._vector())
-
-    def _eligible_donors(self, rows: DataFrame, key: str) -> DataFrame:
-        """The first k rows of each point by key, as later ones lose every tie. Spark also limits before the shuffle."""
-        points = rows.dropna("all", subset=list(self.targets)).withColumns(self._point())
-        copy = F.row_number().over(Window.partitionBy(*POINT).orderBy(key))
-        first = points.withColumn("_copy", copy).where(F.col("_copy") <= self.k)
-        return first.select(F.col(key).cast("bigint").alias("donor"), self._vector())
-
-    def _draw_cells(self, donors: DataFrame, receivers: DataFrame, rows: int) -> tuple[Cells, int]:
-        """The cells for tables of up to `rows` rows, and the rows that each should hold."""
-        spark = donors.sparkSession
-        cell_rows = math.ceil(rows / task_count(spark, rows, MIN_CELL_ROWS, MAX_CELL_ROWS))
-        share = min(1.0, SAMPLE_ROWS_PER_CELL / cell_rows, MAX_SAMPLE_ROWS / rows)
-
-        def sample(points: DataFrame) -> np.ndarray:
-            drawn = points.sample(share, seed=0).select("vector").toArrow()
-            return to_matrix(drawn["vector"], len(self._columns))[:, : len(self.features)]
-
-        leaf_rows = max(math.ceil(cell_rows * share), MIN_SAMPLE_ROWS_PER_CELL)
-        samples = together(spark, partial(sample, donors), partial(sample, receivers))
-        return Cells(*samples, leaf_rows), cell_rows
-
-    def _store_in_blocks(self, donors: DataFrame, cells: Cells, block_rows: int) -> DataFrame:
-        """The donors with their `block`; `cells` learns its true boxes on the way."""
-        spark = donors.sparkSession
-        place = partial(self._visits.place_donors, spark.sparkContext.broadcast(cells))
-        placed = materialize(donors.mapInArrow(place, PLACED_SCHEMA))
-        # Spark ranks NaN above all numbers, so `high` is NaN exactly where some donor has a gap.
-        coordinates = placed.selectExpr("cell", "posexplode(vector) AS (axis, value)")
-        boxes = coordinates.groupBy("cell", "axis").agg(
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
-            F.count_if(~F.isnan("value")).alias("have"),
-            F.count("*").alias("rows"),
-        )
-        cells.measure(boxes.toArrow(), len(self._columns), block_rows)
-        ranges = zip(range(len(cells.blocks)), cells.first_block.tolist(), cells.blocks.tolist())
-        located = placed.join(F.broadcast(small_frame(spark, ranges, "cell int, first int, blocks int")), "cell")
-        return located.selectExpr("int(first + pmod(xxhash64(donor, vector), blocks)) AS block", "donor", "vector")
+        lacking = F.expr(" + ".join(f"nvl2(`{name}`, 0L, {1 << axis}L)" for axis, name in enumerate(self.features)))
+        gap = lacking.alias("lacking"), self._vector(self.features), self._gap_targets()
+        return materialize(points.dropDuplicates(list(POINT)).select(*POINT, *gap))
+
+    def _masks(self, gaps: DataFrame, spreads: Sequence[float | None], donors: int, cell_rows: int) -> list[int]:
+        """The sets of lacking features, as bit masks, whose gaps would cost more to copy than all donors do."""
+        widths, halvings = np.nan_to_num(np.array(spreads, float)), Counter()
+        for _ in range(max(donors // cell_rows - 1, 0).bit_length()):
+            halvings[widest := int(widths.argmax())] += 1
+            widths[widest] /= 2
+        cut = sum(1 << axis for axis in halvings)
 
-    def _candidates(self, receivers: DataFrame, donors: DataFrame, key: str) -> DataFrame:
+        def crossings(mask: int) -> int:
+            return 2 ** sum(count for axis, count in halvings.items() if mask >> axis & 1) - 1
+
+        counts = gaps.groupBy(F.col("lacking").bitwiseAND(cut)).count().collect()
+        costly = [mask for mask, count in counts if CROSSING_COST * count * crossings(mask) > donors]
+        return sorted({0, *costly}, key=lambda mask: (-crossings(mask), mask))
+
+    def _eligible_donors(self, rows: DataFrame, key: str, masks: Sequence[int]) -> DataFrame:
+        """Per mask, the first k rows of each point by key, as later ones lose every tie.
+
+        Spark also applies that limit before the shuffle.
+        """
+        copies = rows.withColumn("_ignored", F.explode(F.lit(list(masks)).cast("array<long>")))
+        place = F.row_number().over(Window.partitionBy("_ignored", *POINT).orderBy(key))
+        first = copies.withColumns(self._point("_ignored")).withColumn("_place", place).where(F.col("_place") <= self.k)
+        named = {"ignored": F.col("_ignored"), "donor": F.col(key).cast("long"), "serial": F.xxhash64(*POINT, "_place")}
+        return materialize(first.select(*[named[name].alias(name) for name in named], self._vector(self._columns)))
+
+    def _needed_reach(self, index: _Index, home: DataFrame) -> dict[int, float]:
+        """Per target, the shortest reach that keeps enough of a sample of its gaps within the slack."""
+        safe = dict.fromkeys(map(self._columns.index, self.targets), 1 / self.slack)
+        if self.slack == 1 or self.within >= 1:
+            return safe
+        gaps = dict(home.groupBy("target").count().collect())
+        shares = [TRIAL_GAPS / gaps.get(column, 1) for column in range(len(self._columns))]
+        tried = home.where(uniform(0, *POINT) < F.get(F.lit(shares), "target"))
+
+        def kth(found: Column) -> Column:
+            return F.get(F.sort_array(F.collect_list(F.when(found, F.col("distance")))), self.k - 1)
+
+        allowed = kth(F.lit(True)) * self.slack
+        trials = [F.coalesce(kth(F.col("depth") < reach) <= allowed, F.lit(False)) for reach in TRIAL_REACHES]
+        finds = _distinct_finds(tried.union(index.search_around(tried, {})))
+        outcomes = finds.groupBy(*POINT, "target").agg(F.array(*trials).cast("array<int>").alias("within"))
+        enough = [F.when(F.avg(F.col("within")[at]) >= self.within, reach) for at, reach in enumerate(TRIAL_REACHES)]
+        return safe | dict(outcomes.groupBy("target").agg(F.least(*enough, F.lit(1 / self.slack))).collect())
+
+    def _visited(self, receivers: DataFrame, donors: DataFrame, key: str) -> DataFrame:
         """Per gap and visited block, up to k `finds`."""
-        spark = receivers.sparkSession
+        spark, donors = receivers.sparkSession, nan_to_null(donors).dropna("all", subset=list(self.targets))
         ship_package(spark)
-        (donors, donor_count), (receivers, receiver_count) = together(
-            spark,
-            lambda: materialize_counted(self._eligible_donors(donors, key)),
-            lambda: materialize_counted(self._distinct_receivers(receivers)),
+        gaps, (rows, *spreads) = together(
+            spark, partial(self._distinct_gaps, receivers), donors.agg(F.count("*"), *map(F.stddev, self.features)).first
         )
-        cells, cell_rows = self._draw_cells(donors, receivers, max(1, donor_count, receiver_count))
-        blocks = self._store_in_blocks(donors, cells, 2 * cell_rows)
-        visits, measured = self._visits, spark.sparkContext.broadcast(cells)
-
-        def searched(planned: DataFrame) -> DataFrame:
-            return cogroup_in_shards(materialize(planned), blocks, "block", cell_rows, visits.search, SEARCHED_SCHEMA)
+        cell_rows = max(MIN_CELL_ROWS, math.ceil(rows / task_count(spark, rows, MIN_CELL_ROWS, MAX_CELL_ROWS)))
+        masks, visits = self._masks(gaps, spreads, rows, cell_rows), Visits(len(self.features), len(self._columns), self.k)
+        blocks = cut_into_blocks(self._eligible_donors(donors, key, masks), visits.features, visits.columns, cell_rows)
+        index = _Index(*blocks, visits, cell_rows)
 
-        near = materialize(searched(receivers.mapInArrow(partial(visits.first, measured), VISITS_SCHEMA)))
-        far = searched(near.drop("finds").mapInArrow(partial(visits.further, measured), VISITS_SCHEMA))
-        return near.union(far).where("size(finds) > 0").select(*POINT, "target", "finds")
+        fitting = [F.when(F.col("lacking").bitwiseAND(mask) == mask, mask) for mask in masks]
+        home = index.search_home(gaps.withColumn("ignored", F.coalesce(*fitting).cast("long")).drop("lacking"))
+        return home.union(index.search_around(home, self._needed_reach(index, home))) if index.levels else home
 
     def _ranked_finds(self, receivers: DataFrame, donors: DataFrame, key: str) -> DataFrame:
         """Per point and `target`, each `donor` found with its `rank` from 1, and its `value` if among the first k."""
-        # A gap has at most k finds per block that it visited.
-        finds = self._candidates(receivers, nan_to_null(donors), key).repartition(*POINT)
         rank = F.row_number().over(Window.partitionBy(*POINT, "target").orderBy("distance", "donor"))
-        ranked = finds.select(*POINT, "target", F.inline("finds")).withColumn("rank", rank)
+        ranked = _distinct_finds(self._visited(receivers, donors, key)).withColumn("rank", rank)
         return ranked.withColumn("value", F.when(F.col("rank") <= self.k, F.col("value")))
 
     def donors_of(self, receivers: DataFrame, donors: DataFrame, key: str) -> DataFrame:
         """One row per distinct gap: `key`, `column_name`, the donors' mean `value` and their `donor_ids`."""
         receivers = nan_to_null(receivers)
-        lacking = F.array_compact(F.array(*[F.when(F.isnull(n), self._columns.index(n)) for n in self.targets]))
-        gaps = receivers.withColumns(self._point()).select(key, *POINT, F.explode(lacking).alias("target"))
+        gaps = receivers.withColumns(self._point()).select(key, *POINT, self._gap_targets())
         ids = [F.expr(f"max(donor) FILTER (WHERE rank = {rank})") for rank in range(1, self.k + 1)]
         answers = F.avg("value").alias("value"), F.sort_array(F.array_compact(F.array(*ids))).alias("donor_ids")
         chosen, distinct_gaps = together(
@@ -174,8 +222,9 @@ class NeighbourSearch:
         filled = {name: F.coalesce(name, f"_{name}", F.lit(extents[name].mean)) for name in self.targets}
 
         def fill(rows: DataFrame) -> DataFrame:
-            joined = nan_to_null(rows).withColumns(self._point()).join(fills, list(POINT), "left")
-            return joined.withColumns(filled).select(*rows.columns)
+            rows, has_targets = nan_to_null(rows), is_complete(rows.select(*self.targets))
+            joined = rows.where(~has_targets).withColumns(self._point()).join(fills, list(POINT), "left")
+            return rows.where(has_targets).union(joined.withColumns(filled).select(*rows.columns))
 
         return fill
 

@@ -1,96 +1,69 @@
-"""The steps of the search that run inside tasks, on Arrow batches.
+"""The steps of the search that run inside tasks, on Arrow tables.
 
-A *visit* sends one gap to one block of donors. It carries the gap's features, the `target` column that it
-lacks, and the `radius` beyond which no donor can be among its nearest.
+A *visit* sends one gap to one `block` of donors. It carries the gap's features as `vector`, the `target`
+column that it lacks, and the `radius` beyond which no donor can be among its nearest.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 
-from clinmart.operators.batches import groups, rebatch, to_lists, to_matrix
+from clinmart.operators.batches import groups, to_matrix, with_columns
+from clinmart.operators.neighbours.cells import CellTree
 from clinmart.operators.neighbours.nearest import nearest
 
 # A 128-bit fingerprint of a row's features and gaps. Rows that agree in it have the same neighbours.
 POINT = ("_point_high", "_point_low")
 
-PLACED_SCHEMA = "donor bigint, vector array<double>, cell int"
-VISITS_SCHEMA = "_point_high bigint, _point_low bigint, target int, block int, vector array<double>, radius double"
-SEARCHED_SCHEMA = f"{VISITS_SCHEMA}, finds array<struct<distance double, donor bigint, value double>>"
-
-_VISITS_PER_BATCH = 10_000
-
-Batches = Iterator[pa.RecordBatch]
+FINDS = "array<struct<distance double, donor bigint, serial bigint, value double>>"
 
 
 @dataclass(frozen=True)
 class Visits:
-    """A row's `vector` has `columns` entries. The first `features` are compared, and `targets` are filled."""
+    """A donor's `vector` has `columns` entries, of which the first `features` are compared."""
 
     features: int
     columns: int
-    targets: Sequence[int]
     k: int
-    slack: float
 
-    def place_donors(self, cells: Broadcast, donors: Batches) -> Batches:
-        """Each donor with its `cell`, once per tree."""
-        for batch in donors:
-            for cell in cells.value.cells_of(to_matrix(batch["vector"], self.columns)):
-                yield batch.append_column("cell", pa.array(cell, pa.int32()))
+    def go_home(self, tree: CellTree, visits: pa.Table) -> pa.Table:
+        """Send each gap to one block near it."""
+        rows, leaves = tree.home_leaves(to_matrix(visits["vector"], self.features), visits["target"].to_numpy(), self.k)
+        return with_columns(visits.take(rows), block=tree.first_block + leaves)
+
+    def fan_out(self, reach: Mapping[int, float], tree: CellTree, visits: pa.Table) -> pa.Table:
+        """Send each gap to every block within its target's `reach`, a share of its radius that is 1 if not given.
 
-    def first(self, cells: Broadcast, receivers: Batches) -> Batches:
-        """One visit per gap, to a block near it, with an infinite radius."""
-        for batch in receivers:
-            points = to_matrix(batch["vector"], self.columns)
-            rows, gaps = np.nonzero(np.isnan(points[:, self.targets]))
-            features, targets = points[rows, : self.features], np.array(self.targets, np.int32)[gaps]
-            yield pa.record_batch(
-                {
-                    **{name: batch[name].take(rows) for name in POINT},
-                    "target": targets,
-                    "block": cells.value.home_blocks(features, targets, self.k),
-                    "vector": to_lists(features),
-                    "radius": np.full(len(rows), np.inf),
-                }
-            )
+        A gap that has found too few donors goes everywhere. `depth` is the share of the radius at which a block starts.
+        """
+        gaps = to_matrix(visits["vector"], self.features)
+        targets, radius = visits["target"].to_numpy(), visits["radius"].to_numpy()
+        shares = np.array([reach.get(column, 1.0) for column in range(self.columns)])[targets]
+        shares[np.isinf(radius)] = 1
+        rows, leaves = tree.leaves_within(gaps, targets, np.where(shares > 0, radius * shares, -1))
+        depth = tree.least_distances(gaps[rows], leaves) / np.maximum(radius[rows], 1e-12)
+        return with_columns(visits.take(rows), block=tree.first_block + leaves, depth=depth)
 
     def search(self, visits: pa.Table, donors: pa.Table) -> pa.Table:
         """The visits to a block with their `finds` there, nearest first, and their radius shrunk to the k-th."""
         features, radius = to_matrix(visits["vector"], self.features), visits["radius"].to_numpy()
         points, ids = to_matrix(donors["vector"], self.columns), donors["donor"].to_numpy()
         distances, values = np.full((2, len(visits), self.k), np.inf)
-        donor_ids = np.zeros(distances.shape, np.int64)
+        chosen = np.zeros(distances.shape, np.intp)
         for target, asking in groups(visits["target"].to_numpy()):
             able = np.flatnonzero(~np.isnan(points[:, target]))
             if not len(able):
                 continue
             offered = points[able, : self.features]
-            visit, point, distance = nearest(offered, ids[able], features[asking], radius[asking], self.k, self.slack)
-            rank = np.arange(len(visit)) - np.searchsorted(visit, visit)
-            distances[asking[visit], rank] = distance
-            donor_ids[asking[visit], rank] = ids[able[point]]
-            values[asking[visit], rank] = points[able[point], target]
+            visit, point, distance = nearest(offered, ids[able], features[asking], radius[asking], self.k)
+            place = asking[visit], np.arange(len(visit)) - np.searchsorted(visit, visit)
+            distances[place], chosen[place], values[place] = distance, able[point], points[able[point], target]
 
         found = np.isfinite(distances)
-        finds = pa.record_batch({"distance": distances[found], "donor": donor_ids[found], "value": values[found]})
+        fields = distances[found], ids[chosen[found]], donors["serial"].to_numpy()[chosen[found]], values[found]
+        finds = pa.StructArray.from_arrays(fields, ["distance", "donor", "serial", "value"])
         offsets = np.append(0, found.sum(axis=1).cumsum()).astype(np.int32)
-        narrowed = visits.drop_columns("radius").append_column("radius", pa.array(np.minimum(radius, distances[:, -1])))
-        return narrowed.append_column("finds", pa.ListArray.from_arrays(offsets, finds.to_struct_array()))
-
-    def _further_by_block(self, cells: Broadcast, searched: Batches) -> Batches:
-        for batch in searched:
-            home, targets, radius = (batch[name].to_numpy() for name in ("block", "target", "radius"))
-            features = to_matrix(batch["vector"], self.features)
-            for block, asking in cells.value.blocks_within(features, targets, radius, self.slack):
-                if len(away := asking[home[asking] != block]):
-                    blocks = np.full(len(away), block, np.int32)
-                    yield batch.take(away).set_column(batch.schema.get_field_index("block"), "block", blocks)
-
-    def further(self, cells: Broadcast, searched: Batches) -> Batches:
-        """For gaps that had their first visit, one to every other block that could hold a nearer donor."""
-        for visits in rebatch(self._further_by_block(cells, searched), _VISITS_PER_BATCH):
-            yield from visits.combine_chunks().to_batches()
+        narrowed = with_columns(visits, radius=np.minimum(radius, distances[:, -1]))
+        return narrowed.append_column("finds", pa.ListArray.from_arrays(offsets, finds))

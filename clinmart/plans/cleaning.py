@@ -1,4 +1,7 @@
-"""Finding and filling the gaps of raw assessments. Repeated rows stay, and observed values never change."""
+"""Finding and filling the gaps of raw assessments. Repeated rows stay, and observed values never change.
+
+The forests that learn gaps use at most `forest_rows` of the complete rows, chosen by a seeded hash of the id.
+"""
 
 from collections.abc import Callable, Sequence
 from functools import partial
@@ -7,9 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinmart.functions import SEED, cut, recode, sentinel_to_null
-from clinmart.models.imputer import IMPUTER_TREES, ForestImputer
+from clinmart.models.imputer import IMPUTER_ROWS, IMPUTER_TREES, ForestImputer
 from clinmart.operators import fill
-from clinmart.operators.distribution import HISTOGRAM_BINS, histogram, iqr_outliers
+from clinmart.operators.distribution import (
+    HISTOGRAM_BINS,
+    QUARTILES,
+    box_stats,
+    density_curve,
+    describe,
+    histogram,
+    iqr_outliers,
+)
 from clinmart.operators.encode import Vocabulary
 from clinmart.operators.frames import complete_rows, drop_sentinel_rows, incomplete_rows, small_frame, union_all
 from clinmart.operators.iterative import IterativeImputer
@@ -59,8 +70,9 @@ def cholesterol_repair(rows: DataFrame, neighbours: int = NEIGHBOURS) -> Callabl
     return lambda same_rows: filler(_comparable(same_rows)).drop("sex_code")
 
 
-def _learn_heavy_gaps(filled: DataFrame, trees: int) -> ForestImputer:
-    return ForestImputer.fit(filled.select(*ASSESSMENT.names), "id", LEARNED_FROM, LEARNED_COLUMNS, trees)
+def _learn_heavy_gaps(filled: DataFrame, trees: int, forest_rows: int) -> ForestImputer:
+    rows = filled.select(*ASSESSMENT.names)
+    return ForestImputer.fit(rows, "id", LEARNED_FROM, LEARNED_COLUMNS, trees, max_rows=forest_rows)
 
 
 def _coded_assessments(spark: SparkSession, folder: str) -> tuple[Vocabulary, DataFrame]:
@@ -109,11 +121,49 @@ def repair_cholesterol(spark: SparkSession, folder: str, neighbours: int = NEIGH
     return rows.transform(cholesterol_repair(rows, neighbours)).select("id", "chol", "repaired")
 
 
+def _repaired_readings(filled: DataFrame) -> DataFrame:
+    kept = drop_sentinel_rows(filled, "trestbps")
+    return materialize(kept.transform(cholesterol_repair(kept)).select(*SENTINEL_COLUMNS))
+
+
 def repaired_histograms(spark: SparkSession, folder: str, bins: int = HISTOGRAM_BINS) -> DataFrame:
-    """Histograms of blood pressure and cholesterol once their zeros are treated, to hold against the raw ones."""
-    kept = drop_sentinel_rows(read_assessments(spark, folder), "trestbps")
-    repaired = kept.transform(cholesterol_repair(kept)).select(*SENTINEL_COLUMNS)
-    return histogram(materialize(repaired), SENTINEL_COLUMNS, bins)
+    """Histograms of blood pressure and cholesterol once gaps and zeros are treated, to hold against the raw ones."""
+    filled, _ = fill_light_gaps(read_assessments(spark, folder))
+    return histogram(_repaired_readings(filled), SENTINEL_COLUMNS, bins)
+
+
+def cleaning_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """The figures for reviewing a cleaning run, one per row.
+
+    Stage 'filled' has box plots and outlier counts of the continuous columns once light gaps are
+    filled. Stage 'repaired' has statistics and density curves of blood pressure and cholesterol once
+    zero pressures are dropped and cholesterol is repaired as well.
+    """
+    filled, _ = fill_light_gaps(read_assessments(spark, folder))
+    boxes, outliers, repaired = together(
+        spark,
+        partial(box_stats, filled, CONTINUOUS),
+        partial(iqr_outliers, filled, CONTINUOUS),
+        partial(_repaired_readings, filled),
+    )
+
+    def figures(stage: str, per_column: DataFrame, *names: str) -> DataFrame:
+        numbers = [F.col(name).cast("double") for name in names]
+        listed = per_column.where("present > 0").unpivot("column_name", numbers, "figure", "value")
+        return listed.withColumns({"stage": F.lit(stage), "point": F.lit(0)})
+
+    statistics = ("present", "mean", "std", "min_value", *QUARTILES, "max_value", "mode")
+    curves = density_curve(repaired, SENTINEL_COLUMNS).selectExpr(
+        "'repaired' AS stage", "column_name", "'density' AS figure", "point", "x", "height AS value"
+    )
+    return union_all(
+        [
+            curves,
+            figures("filled", boxes, "whisker_low", *QUARTILES, "whisker_high"),
+            figures("filled", outliers, "outlier_count"),
+            figures("repaired", describe(repaired, SENTINEL_COLUMNS), *statistics),
+        ]
+    )
 
 
 def impute_knn(spark: SparkSession, folder: str, neighbours: int = NEIGHBOURS) -> DataFrame:
@@ -123,13 +173,16 @@ def impute_knn(spark: SparkSession, folder: str, neighbours: int = NEIGHBOURS) -
     return filled.select("id", *NUMERIC_FEATURES)
 
 
-def impute_knn_approx(spark: SparkSession, folder: str, neighbours: int = NEIGHBOURS, slack: float = 1.5) -> DataFrame:
-    """Each numeric gap with its donors and their mean, from a search that skips cells of little promise.
+def impute_knn_approx(
+    spark: SparkSession, folder: str, neighbours: int = NEIGHBOURS, slack: float = 1.5, within: float = 0.93
+) -> DataFrame:
+    """Each numeric gap with its donors and their mean, from a search that skips blocks of little promise.
 
-    The farthest donor's squared distance is at most `slack` times that of the exact search.
+    In about a share `within` of each column's gaps or more, the farthest donor's squared distance
+    is at most `slack` times that of the exact search.
     """
     _, rows = _coded_assessments(spark, folder)
-    return NeighbourSearch(FEATURES, NUMERIC_FEATURES, neighbours, slack).donors_of(rows, rows, "id")
+    return NeighbourSearch(FEATURES, NUMERIC_FEATURES, neighbours, slack, within).donors_of(rows, rows, "id")
 
 
 def impute_iterative(spark: SparkSession, folder: str, output: str | None = None, max_rounds: int = 10) -> DataFrame:
@@ -140,22 +193,30 @@ def impute_iterative(spark: SparkSession, folder: str, output: str | None = None
     return imputer.transform(rows).select("id", *NUMERIC_FEATURES, F.lit(imputer.rounds).alias("rounds"))
 
 
-def impute_by_forest(spark: SparkSession, folder: str, trees: int = IMPUTER_TREES) -> DataFrame:
+def impute_by_forest(
+    spark: SparkSession, folder: str, trees: int = IMPUTER_TREES, forest_rows: int = IMPUTER_ROWS
+) -> DataFrame:
     """Learn slope, vessel count and thal from the complete assessments, and fill their gaps."""
     filled, _ = fill_light_gaps(read_assessments(spark, folder))
-    imputer = _learn_heavy_gaps(filled, trees)
+    imputer = _learn_heavy_gaps(filled, trees, forest_rows)
     predictions = [f"{name}_predicted" for name in LEARNED_COLUMNS]
     return imputer.fill(imputer.predict(filled)).select("id", "role", *LEARNED_COLUMNS, *predictions)
 
 
-def imputer_quality(spark: SparkSession, folder: str, trees: int = IMPUTER_TREES) -> DataFrame:
+def imputer_quality(
+    spark: SparkSession, folder: str, trees: int = IMPUTER_TREES, forest_rows: int = IMPUTER_ROWS
+) -> DataFrame:
     """Held-out accuracy and per-class scores of the forests that `impute_by_forest` trains."""
     filled, _ = fill_light_gaps(read_assessments(spark, folder))
-    return _learn_heavy_gaps(filled, trees).quality()
+    return _learn_heavy_gaps(filled, trees, forest_rows).quality()
 
 
 def clean_assessments(
-    spark: SparkSession, folder: str, output: str | None = None, trees: int = IMPUTER_TREES
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    trees: int = IMPUTER_TREES,
+    forest_rows: int = IMPUTER_ROWS,
 ) -> DataFrame:
     """The cleaning chain: add times, fill light gaps, learn heavy ones, drop zero pressures, repair cholesterol.
 
@@ -168,7 +229,7 @@ def clean_assessments(
     # The forests change no column that the repair or the outlier count reads, so all three can start at once.
     imputer, repair, outliers = together(
         spark,
-        partial(_learn_heavy_gaps, filled, trees),
+        partial(_learn_heavy_gaps, filled, trees, forest_rows),
         partial(cholesterol_repair, kept),
         partial(iqr_outliers, filled, CONTINUOUS),
     )

@@ -1,7 +1,7 @@
 """The cleaning results that involve no learning, stated in DuckDB SQL. Neighbours are found by brute force."""
 
-from clinmart.plans.common_sql import IS_COMPLETE, RAW, for_each, percent_half_even, without_nan
-from clinmart.plans.exploration_sql import HISTOGRAMS
+from clinmart.plans.common_sql import IS_COMPLETE, RAW, for_each, percent_half_even
+from clinmart.plans.exploration_sql import BOX_STATS, DENSITY_CURVES, HISTOGRAMS, IQR_OUTLIERS
 from clinmart.plans.features_sql import LABEL_CODES
 from clinmart.schema import CATEGORICAL_FEATURES, FEATURES, NUMERIC_FEATURES
 
@@ -60,11 +60,33 @@ SELECT id, coalesce(points.chol, value, avg(points.chol) OVER ()) AS chol, point
 FROM points LEFT JOIN ({_nearest_mean("chol", ("age", "sex", "trestbps", "thalch"))}) USING (id)
 """
 
-REPAIRED_HISTOGRAMS = f"""
-WITH kept AS (SELECT * FROM {without_nan("assessments")} WHERE trestbps IS DISTINCT FROM 0),
+_TREATED = f"""
+filled AS MATERIALIZED ({IMPUTE_LIGHT_GAPS}),
+kept AS (SELECT * FROM filled WHERE trestbps IS DISTINCT FROM 0),
 repairs AS (SELECT DISTINCT * FROM ({REPAIR_CHOLESTEROL.replace("assessments", "kept")})),
-treated AS (SELECT kept.* REPLACE (repairs.chol AS chol) FROM kept JOIN repairs USING (id))
-SELECT * FROM ({HISTOGRAMS.replace("assessments", "treated")})
+treated AS MATERIALIZED (SELECT kept.* REPLACE (repairs.chol AS chol) FROM kept JOIN repairs USING (id))"""
+
+REPAIRED_HISTOGRAMS = f"""WITH {_TREATED} SELECT * FROM ({HISTOGRAMS.replace("assessments", "treated")})"""
+
+_STATISTICS = """
+SELECT '{0}' AS column_name, count({0}) AS present, avg({0}) AS mean, stddev_samp({0}) AS std, min({0}) AS min_value,
+       quantile_cont({0}, 0.25) AS q1, median({0}) AS median, quantile_cont({0}, 0.75) AS q3, max({0}) AS max_value,
+       mode({0} ORDER BY {0}) AS mode
+FROM treated HAVING present > 0"""
+
+CLEANING_FIGURES = f"""
+WITH {_TREATED},
+box_plots AS (
+    SELECT column_name, whisker_low, q1, median, q3, whisker_high, outlier_count
+    FROM ({BOX_STATS.replace("assessments", "filled")})
+    JOIN ({IQR_OUTLIERS.replace("assessments", "filled")}) USING (column_name) WHERE sex IS NULL),
+described AS ({for_each(_STATISTICS, ("trestbps", "chol"), " UNION ALL ")})
+SELECT 'repaired' AS stage, column_name, 'density' AS figure, point, x, height AS value
+FROM ({DENSITY_CURVES.replace("assessments", "treated")})
+UNION ALL SELECT 'filled', column_name, figure, 0, NULL, value
+FROM box_plots UNPIVOT (value FOR figure IN (COLUMNS(* EXCLUDE column_name)))
+UNION ALL SELECT 'repaired', column_name, figure, 0, NULL, value
+FROM described UNPIVOT INCLUDE NULLS (value FOR figure IN (COLUMNS(* EXCLUDE column_name)))
 """
 
 _NEAREST_MEANS = " ".join(f"LEFT JOIN ({_nearest_mean(c, FEATURES)}) near_{c} USING (id)" for c in NUMERIC_FEATURES)

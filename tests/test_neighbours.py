@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from clinmart.operators.frames import small_frame
-from clinmart.operators.neighbours import NeighbourSearch, search
+from clinmart.operators.neighbours import NeighbourSearch, blocks, search
 from clinmart.operators.neighbours.nearest import nearest
 from clinmart.plans import cleaning
 from clinmart.schema import FEATURES, NUMERIC_FEATURES
@@ -44,7 +45,7 @@ def test_tree_search_equals_brute_force(seed, rows, width, gap_share, levels, of
     rng = np.random.default_rng(seed)
     points, queries = np.split(cloud(rng, rows + 25, width, gap_share, levels) + offset, [rows])
     ids = rng.permutation(rows)
-    who, found, _ = nearest(points, ids, queries, np.full(len(queries), np.inf), 5, 1.0)
+    who, found, _ = nearest(points, ids, queries, np.full(len(queries), np.inf), 5)
     for number, query in enumerate(queries):
         assert list(found[who == number]) == brute_force(points, ids, query)
 
@@ -53,12 +54,13 @@ def test_tree_search_equals_brute_force(seed, rows, width, gap_share, levels, of
 def tiny_cells(monkeypatch):
     monkeypatch.setattr(search, "MIN_CELL_ROWS", 10)
     monkeypatch.setattr(search, "MAX_CELL_ROWS", 40)
-    monkeypatch.setattr(search, "MIN_SAMPLE_ROWS_PER_CELL", 2)
 
 
-@pytest.mark.parametrize("sample_rows", [3, 10_000], ids=["oversized cells", "trees per gap pattern"])
-def test_search_across_many_cells_equals_brute_force(spark, tiny_cells, monkeypatch, sample_rows):
-    monkeypatch.setattr(search, "MAX_SAMPLE_ROWS", sample_rows)
+@pytest.mark.parametrize("as_if_huge", [False, True], ids=["one broadcast level", "several shuffled levels"])
+def test_search_across_many_cells_equals_brute_force(spark, tiny_cells, monkeypatch, as_if_huge):
+    if as_if_huge:
+        monkeypatch.setattr(blocks, "MAX_SAMPLE_ROWS", 80)
+        monkeypatch.setattr(blocks, "BROADCAST_TREE_BYTES", 0)
     rng = np.random.default_rng(3)
     points = np.where(rng.random((900, 4)) < 0.08, np.nan, rng.integers(0, 30, (900, 4)) * [9.0, 8.0, 1.0, 1.0])
     points[:300, :2] = np.nan
@@ -94,14 +96,56 @@ def test_nothing_to_fill_or_nothing_to_fill_from(spark, rows):
     assert impute(spark, rows) == [y for _, y in rows]
 
 
-def test_approximate_donors_are_within_the_slack(spark, folder):
+@pytest.fixture
+def visits(monkeypatch):
+    """Per search, its visits per gap, with blocks of a fixed size."""
+    counted, visited = [], NeighbourSearch._visited
+
+    def counting(*arguments):
+        made = visited(*arguments)
+        counted.append(made.agg(F.count("*") / F.count_if(F.col("depth") < 0)).first()[0])
+        return made
+
+    monkeypatch.setattr(NeighbourSearch, "_visited", counting)
+    monkeypatch.setattr(search, "MIN_CELL_ROWS", 1000)
+    monkeypatch.setattr(search, "MAX_CELL_ROWS", 1000)
+    return counted
+
+
+def shares_within_slack(folder, gaps, step=1):
+    """Per column, the share of the gaps whose farthest donor is within 1.5 times the true fifth distance."""
     ids, points = coded_features(folder)
-    gaps = cleaning.impute_knn_approx(spark, folder).collect()
     expected = {(id_, name) for name in NUMERIC_FEATURES for id_ in ids[np.isnan(points[:, FEATURES.index(name)])]}
     assert sorted((gap.id, gap.column_name) for gap in gaps) == sorted(expected)
-    for gap in gaps:
+    within = {}
+    for gap in sorted(gaps)[::step]:
         values = points[:, FEATURES.index(gap.column_name)]
         apart = distances(points, points[ids == gap.id][0])
         donors = [np.flatnonzero(ids == donor)[0] for donor in gap.donor_ids]
         assert len(donors) == 5 and gap.value == pytest.approx(values[donors].mean())
-        assert apart[donors].max() <= 1.5 * np.sort(apart[~np.isnan(values)])[4] + 1e-5
+        fifth = np.partition(apart[~np.isnan(values)], 4)[4]
+        within.setdefault(gap.column_name, []).append(apart[donors].max() <= 1.5 * fifth + 1e-5)
+    return [np.mean(outcomes) for outcomes in within.values()]
+
+
+def test_the_slack_can_be_guaranteed_for_every_gap(spark, folder, visits):
+    assert min(shares_within_slack(folder, cleaning.impute_knn_approx(spark, folder, within=1).collect())) == 1
+
+
+def test_ten_times_the_donors_at_most_double_the_visits_of_a_gap(spark, medium, large, visits, monkeypatch):
+    monkeypatch.setattr(search, "MIN_CELL_ROWS", 3000)
+    monkeypatch.setattr(search, "MAX_CELL_ROWS", 3000)
+    # One gap in fifty is searched, and stands for fifty when the blocks are planned.
+    monkeypatch.setattr(search, "CROSSING_COST", 50 * search.CROSSING_COST)
+    for folder in (medium, large):
+        _, rows = cleaning._coded_assessments(spark, folder)
+        NeighbourSearch(FEATURES, NUMERIC_FEATURES)._visited(rows.where("id % 50 = 0"), rows, "id")
+    assert visits[1] <= 2 * visits[0]
+
+
+def test_the_approximate_search_saves_most_visits_and_keeps_its_promise(spark, medium, visits):
+    gaps = cleaning.impute_knn_approx(spark, medium).collect()
+    _, rows = cleaning._coded_assessments(spark, medium)
+    NeighbourSearch(FEATURES, NUMERIC_FEATURES)._visited(rows, rows, "id")
+    assert visits[0] < 0.42 * visits[1]
+    assert min(shares_within_slack(medium, gaps, step=4)) >= 0.9
