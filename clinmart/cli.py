@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clinmart.operators.preparation import CHOICES, Options
 from clinmart.plans import (
     cleaning,
+    database,
     exploration,
     features,
     ingestion,
@@ -25,7 +26,7 @@ from clinmart.plans import (
 )
 from clinmart.session import build_session
 
-_MODULES = (ingestion, exploration, cleaning, features, loading, reports, modelling, mining, watchers, replays)
+_MODULES = (ingestion, exploration, cleaning, features, loading, database, reports, modelling, mining, watchers, replays)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame | StreamingQuery]]:

@@ -1,5 +1,6 @@
 """Selecting, filtering and reshaping rows and columns. Missing means null or NaN."""
 
+import operator
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
@@ -12,6 +13,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 BROADCAST_ROWS = 1_000_000
 
+# Text keys of this length or more share one range.
+_KEY_LENGTHS = 32
+
 
 def _columns_of(df: DataFrame, *kinds: type) -> list[str]:
     return [column.name for column in df.schema if isinstance(column.dataType, kinds)]
@@ -59,9 +63,14 @@ def within_range_of(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The stored rows whose `key` lies between the least and the greatest in `batch`.
 
     The bounds reach the Parquet scan, which skips the row groups outside them; a join alone would read them all.
+    Numbers in a text sort by value only among texts of one length, so a text key has a range per length.
     """
-    low, high = batch.agg(F.min(key), F.max(key)).first()
-    return stored.where(F.col(key).between(low, high))
+    if key not in _columns_of(batch, T.StringType):
+        return stored.where(F.col(key).between(*batch.agg(F.min(key), F.max(key)).first()))
+    length = F.least(F.length(key), F.lit(_KEY_LENGTHS))
+    extents = batch.dropna(subset=key).groupBy(length).agg(F.min(key), F.max(key)).collect()
+    ranges = [(length == size) & F.col(key).between(low, high) for size, low, high in sorted(extents)]
+    return stored.where(reduce(operator.or_, ranges, F.lit(False)))
 
 
 def align_columns(df: DataFrame, columns: Sequence[str], fill: Any = 0) -> DataFrame:

@@ -17,35 +17,69 @@ from clinmart.plans.inputs import DELIVERY_LINES, read_delivery_lines
 from clinmart.plans.loading import stage_in_place
 from clinmart.plans.mining import mine_warehouse_tree
 from clinmart.plans.reports import with_disease_rate
-from clinmart.schema import FACTS, STAGING
-from clinmart.sources.deliveries import accepted_rows, parse_lines, read_deliveries, rejected_lines, unpack_deliveries
+from clinmart.schema import ASSESSMENT, FACTS, STAGING
+from clinmart.sources.deliveries import (
+    accepted_rows,
+    parse_lines,
+    read_deliveries,
+    rejected_lines,
+    unpack_numbered,
+    with_line_numbers,
+)
 from clinmart.sources.files import StoragePath
-from clinmart.sources.scratch import scratch_path
+from clinmart.sources.scratch import materialize, scratch_path
 from clinmart.sources.tables import current_edition, publish, read_table, table_path
+from clinmart.sources.untyped import load_untyped, stored_cells
 from clinmart.warehouse import Warehouse
 from clinmart.warehouse.load import load_and_reconcile
 from clinmart.warehouse.snapshot import refresh_snapshot
 
 
-def _csv_folder(spark: SparkSession, folder: str) -> str:
-    if not StoragePath(spark, table_path(folder, DELIVERY_LINES)).exists():
-        return folder
+class InputChanged(ValueError):
+    """A chain was restarted on other input than its stored steps were made from."""
+
+
+def _is_archive(spark: SparkSession, folder: str) -> bool:
+    return StoragePath(spark, table_path(folder, DELIVERY_LINES)).exists()
+
+
+def _file_lines(spark: SparkSession, folder: str) -> DataFrame:
+    if not _is_archive(spark, folder):
+        return read_deliveries(spark, folder)
     unpacked = scratch_path(spark, "deliveries")
-    unpack_deliveries(read_delivery_lines(spark, folder), unpacked)
-    return unpacked
+    unpack_numbered(read_delivery_lines(spark, folder), unpacked)
+    return read_deliveries(spark, unpacked)
+
+
+def _parsed_once(lines: DataFrame, *unwanted: str) -> DataFrame:
+    """The verdict and values of every line as a stored table, in which only rejected lines keep their text."""
+    text = F.when(F.col("status") == "rejected", F.col("line_text"))
+    return materialize(parse_lines(lines).withColumn("line_text", text).drop(*unwanted))
 
 
 def csv_ingest(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Replace the typed `assessments` table and the `quarantine` of broken lines; returns the typed table."""
-    parsed = parse_lines(read_deliveries(spark, _csv_folder(spark, folder)))
-    tables = {"assessments": accepted_rows(parsed), "quarantine": rejected_lines(parsed)}
+    parsed = _parsed_once(_file_lines(spark, folder))
+    tables = {"assessments": accepted_rows(parsed), "quarantine": rejected_lines(with_line_numbers(parsed))}
     return publish(spark, output, tables)["assessments"]
 
 
 def csv_rejects(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """The archived lines that cannot be loaded, with line number and reason, so that sites can resend them."""
-    rejected = rejected_lines(parse_lines(read_delivery_lines(spark, folder)))
-    return publish(spark, output, {"quarantine": rejected})["quarantine"]
+    """The delivered lines that cannot be loaded, with line number and reason, so that sites can resend them."""
+    if _is_archive(spark, folder):
+        parsed = parse_lines(read_delivery_lines(spark, folder))
+    else:
+        parsed = with_line_numbers(_parsed_once(read_deliveries(spark, folder), *ASSESSMENT.names))
+    return publish(spark, output, {"quarantine": rejected_lines(parsed)})["quarantine"]
+
+
+def csv_load_inferred(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Load any headed CSV files without a schema, inferring each column's type from all its values.
+
+    Replaces the typed `rows`, the list of their `columns` and the `quarantine`, and returns the stored cells.
+    """
+    lines = with_line_numbers(materialize(_file_lines(spark, folder)))
+    return stored_cells(publish(spark, output, load_untyped(lines)))
 
 
 def deliveries_to_disease_rates(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -62,6 +96,22 @@ def deliveries_to_disease_rates(spark: SparkSession, folder: str, output: str |
     return with_disease_rate(counts).orderBy(F.desc("disease_rate"), "sex", "cp_type")
 
 
+def _files_fingerprint(spark: SparkSession, folder: str) -> str:
+    """A digest of the names, sizes and modification times of the delivered or archived files."""
+    path = table_path(folder, DELIVERY_LINES) if _is_archive(spark, folder) else folder
+    files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    return files.agg(F.expr("concat_ws('/', count(*), bit_xor(xxhash64(path, length, modificationTime)))")).first()[0]
+
+
+def _claim(spark: SparkSession, output: str, inputs: dict[str, object]) -> None:
+    """Note what a chain at `output` is made from, or check that against the note of its earlier run."""
+    note = StoragePath(spark, f"{output}/_inputs.json")
+    if not note.exists():
+        note.write_json(inputs)
+    elif changed := [name for name, value in note.read_json().items() if inputs[name] != value]:
+        raise InputChanged(f"{output} was made from other {' and '.join(changed)}; name a new output folder")
+
+
 def deliveries_to_tree(
     spark: SparkSession,
     folder: str,
@@ -72,9 +122,11 @@ def deliveries_to_tree(
     """Ingest, clean, stage, load a new warehouse and mine it; returns one row of counts and the tree's accuracy.
 
     Each job reads what the one before stored under `output`. Run again with the same `output`, the
-    chain skips the jobs that finished, and stages and loads no row twice.
+    chain skips the jobs that finished, and stages and loads no row twice. It refuses to if the
+    deliveries or the number of trees have changed, as the stored steps would not reflect that.
     """
     output = output or scratch_path(spark, "output")
+    _claim(spark, output, {"deliveries": _files_fingerprint(spark, folder), "trees": trees})
     ingested, cleaned, mined = (f"{output}/{step}" for step in ("ingested", "cleaned", "mined"))
 
     def run_once(job: Callable[..., DataFrame], source: str, target: str, *arguments: object) -> None:

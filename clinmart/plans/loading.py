@@ -1,4 +1,4 @@
-"""Filling, checking and publishing the warehouse.
+"""Filling and checking the warehouse.
 
 The jobs that load a stored star work on a copy at `output` and leave `folder` as it is.
 `stage_in_place`, `load_in_place` and `refresh_reports` are the ones to schedule on a live warehouse.
@@ -7,20 +7,17 @@ The jobs that load a stored star work on a copy at `output` and leave `folder` a
 import re
 from contextlib import suppress
 from datetime import datetime, timezone
-from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clinmart.operators.constraints import audit
-from clinmart.operators.dimensions import observed_dimension
+from clinmart.operators.dimensions import new_members, observed_dimension
 from clinmart.operators.frames import small_frame, union_all
 from clinmart.plans import reports
 from clinmart.plans.inputs import read_assessments
 from clinmart.schema import DATES, FACTS, LOOKUP_TABLES, PATIENTS, STAGING, STAR_TABLES, WAREHOUSE_TABLES
-from clinmart.session import together
-from clinmart.sources.jdbc import Database
 from clinmart.sources.scratch import materialize, scratch_path
 from clinmart.sources.tables import publish
 from clinmart.warehouse import Warehouse, load, members, snapshot, staging
@@ -106,11 +103,14 @@ def warehouse_first_load(
     """Create an empty warehouse and fill it from the folder's staging rows; returns the added facts.
 
     The tables are entered in the catalog under `namespace`, by default the name of their folder.
+    Run again with the same `output`, it loads the staging rows whose ids it has not seen.
     """
     output = output or scratch_path(spark, "warehouse")
     namespace = namespace or re.sub(r"\W", "_", output.rstrip("/").rpartition("/")[2], flags=re.ASCII)
     warehouse = Warehouse.create(spark, output, namespace)
-    warehouse.append(STAGING, Warehouse(spark, folder).read(STAGING), batch="first")
+    unseen = new_members(Warehouse(spark, folder).read(STAGING), warehouse.read(STAGING), "row_id")
+    if not unseen.isEmpty():
+        warehouse.append(STAGING, unseen)
     return load.facts_since(warehouse, load.load(warehouse, loaded_at).first_fact_id)
 
 
@@ -192,7 +192,12 @@ def load_and_refresh_reports(
 
 def reconcile_load(spark: SparkSession, location: str) -> DataFrame:
     """Staging and fact counts side by side, and how far the staged rows got. Nothing is loaded."""
-    return load.reconcile(Warehouse(spark, location)).drop("unexplained")
+    return load.reconcile(Warehouse(spark, location))
+
+
+def load_history(spark: SparkSession, location: str) -> DataFrame:
+    """The finished loads of a warehouse, oldest first, with their staging batches and row counts."""
+    return load.load_log(Warehouse(spark, location)).orderBy("loaded_at", "first_fact_id")
 
 
 def constraint_audit(spark: SparkSession, location: str) -> DataFrame:
@@ -221,46 +226,5 @@ def snapshot_star_refresh(
         .join(star["dim_patient"], "patient_key")
         .join(star["dim_clinical_test"], "test_key")
         .join(star["dim_thalassemia"], "thal_key", "left")
-        .select(
-            *snapshot.KEYS,
-            *snapshot.PATIENT_COLUMNS,
-            "thal_type",
-            *snapshot.TEST_COLUMNS,
-            *snapshot.MEASURES,
-            "has_disease",
-        )
-    )
-
-
-def database_round_trip(spark: SparkSession, location: str, connections: int = 8) -> DataFrame:
-    """Replace patients and facts in the database named by CLINMART_JDBC_URL, and read their join back from it."""
-    warehouse, database = Warehouse(spark, location), Database.from_environment(spark, connections)
-    patients, facts = together(
-        spark,
-        *[partial(database.replace, t, warehouse.read(t), WAREHOUSE_TABLES[t].key) for t in (PATIENTS, FACTS)],
-    )
-    return facts.join(patients, "patient_key").select(
-        *("fact_id", "unique_id", "age", "sex", "date_key"),
-        *("trestbps", "chol", "fbs", "oldpeak", "target_num", "event_time"),
-    )
-
-
-def snapshot_to_database(
-    spark: SparkSession, folder: str, prefix: str = "snapshot_", connections: int = 8
-) -> DataFrame:
-    """Rebuild the small star in the database named by CLINMART_JDBC_URL; returns each table's rows there.
-
-    The `prefix`, which may be a schema and a dot, keeps its tables apart from the warehouse's.
-    """
-    database = Database.from_environment(spark, connections)
-    star = snapshot.build_snapshot(read_assessments(spark, folder))
-    stored = {name: database.replace(prefix + name, rows, rows.columns[0]) for name, rows in star.items()}
-    return union_all(
-        rows.agg(F.lit(prefix + name).alias("table_name"), F.count("*").alias("row_count"))
-        for name, rows in stored.items()
+        .select(*snapshot.RESOLVED_COLUMNS)
     )
-
-
-def database_query(spark: SparkSession, query: str) -> DataFrame:
-    """The result of a query that the database named by CLINMART_JDBC_URL runs itself."""
-    return Database.from_environment(spark).query(query)

@@ -25,7 +25,7 @@ _KIND_PATTERNS = {
     "float": r"[+-]?(([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|Infinity)",
     "boolean": r"(?i:true|false)",
 }
-_KIND_TYPES = {"integer": "bigint", "float": "double", "boolean": "boolean", "text": "string"}
+KIND_TYPES = {"integer": "bigint", "float": "double", "boolean": "boolean", "text": "string"}
 
 
 def blanks_to_null(df: DataFrame) -> DataFrame:
@@ -78,9 +78,3 @@ def infer_kinds(texts: DataFrame) -> DataFrame:
         )
         .fillna(0)
     )
-
-
-def with_inferred_types(texts: DataFrame) -> DataFrame:
-    """Give each text column the type of its inferred kind. Unlike Spark's inference, it trims nothing."""
-    kinds = dict(infer_kinds(texts).select("column_name", "kind").collect())
-    return texts.select(*[F.col(f"`{name}`").cast(_KIND_TYPES[kinds[name]]) for name in texts.columns])

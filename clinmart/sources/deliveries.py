@@ -8,10 +8,11 @@ could not say why it refused a line.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinmart.schema import ASSESSMENT
+from clinmart.sources.scratch import materialize
 from clinmart.sources.tables import WATCH_OPTIONS
 
 HEADER = ",".join(ASSESSMENT.names)
@@ -30,31 +31,57 @@ _VALUE_PATTERNS = {
 _SAFE_DIGITS = {"bigint": 18, "int": 9, "double": 308}
 
 _FOLDER_NAME_LENGTH = 200
+PART_LINES = 500_000
 
 _KINDS = [column.dataType.simpleString() for column in ASSESSMENT]
 
 
+def _as_file_content(lines: DataFrame) -> DataFrame:
+    """Add each line's `delivery`, the name of its folder, and escape the texts that need it."""
+    name = F.translate(F.base64(F.col("file_name").cast("binary")), "+/=\r\n", "-_")
+    # A reader would split a line at a line break and drop a leading byte-order mark, and a folder cannot
+    # take a very long name. Such lines are stored as a backslash and the URL-encoded name and text.
+    line, is_long = F.coalesce("line_text", F.lit("")), F.length(name) > _FOLDER_NAME_LENGTH
+    needs_escape = line.rlike(r"\A[\uFEFF\\]") | line.contains("\n") | is_long
+    escaped = F.when(needs_escape, F.concat_ws(",", F.lit("\\"), F.url_encode("file_name"), F.url_encode(line)))
+    delivery = F.concat(F.when(is_long, F.sha2("file_name", 256)).otherwise(name), F.lit(".d"))
+    return lines.withColumns({"delivery": delivery, "line_text": F.coalesce(escaped, line)})
+
+
 def unpack_deliveries(lines: DataFrame, folder: str, grouped_by: Sequence[str] = ()) -> None:
     """Restore archived lines (`file_name`, `line_no`, `line_text`) as CSV text under `folder`.
 
     Each delivery gets a folder `delivery=NAME.d`, with its name in URL-safe Base64, in which a large
     one is written as several parts. Columns in `grouped_by` add folder levels above it.
     """
-    name = F.translate(F.base64(F.col("file_name").cast("binary")), "+/=\r\n", "-_")
-    # A reader would split a line at a line break and drop a leading byte-order mark, and a folder cannot
-    # take a very long name. Such lines are stored as a backslash and the URL-encoded name and text.
-    line = F.col("line_text")
-    needs_escape = line.rlike(r"\A[\uFEFF\\]") | line.contains("\n") | (F.length(name) > _FOLDER_NAME_LENGTH)
-    escaped = F.when(needs_escape, F.concat_ws(",", F.lit("\\"), F.url_encode("file_name"), F.url_encode(line)))
     levels = [*grouped_by, "delivery"]
-    named = lines.withColumn("delivery", F.concat(F.substring(name, 1, _FOLDER_NAME_LENGTH), F.lit(".d")))
-    ordered = named.hint("rebalance", "delivery").sortWithinPartitions(*levels, "line_no")
-    ordered.select(*levels, F.coalesce(escaped, line).alias("line_text")).write.partitionBy(*levels).text(folder)
+    ordered = _as_file_content(lines).hint("rebalance", "delivery").sortWithinPartitions(*levels, "line_no")
+    ordered.select(*levels, "line_text").write.partitionBy(*levels).text(folder)
 
 
-def _named_lines(text: DataFrame) -> DataFrame:
-    parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    is_part = parent.like("delivery=%.d")
+def unpack_numbered(lines: DataFrame, folder: str) -> None:
+    """`unpack_deliveries` such that `with_line_numbers` gives every line its archived number.
+
+    Each part lies under `lines_before=N`, and empty lines stand in for numbers that the archive skips.
+    """
+    levels, number = ["lines_before", "delivery"], F.col("line_no")
+    parted = _as_file_content(lines).withColumn("lines_before", number - 1 - F.pmod(number - 1, F.lit(PART_LINES)))
+    previous = F.coalesce(F.lag(number).over(Window.partitionBy(*levels).orderBy(number)), "lines_before")
+    padded = F.concat(F.repeat(F.lit("\n"), (number - previous - 1).cast("int")), "line_text")
+    ordered = parted.withColumn("line_text", padded).sortWithinPartitions(*levels, number)
+    ordered.select(*levels, "line_text").write.partitionBy(*levels).text(folder)
+
+
+def _parent_folder(path: str) -> Column:
+    return F.substring_index(F.substring_index(path, "/", -2), "/", 1)
+
+
+def _is_part(path: str) -> Column:
+    return _parent_folder(path).like("delivery=%.d")
+
+
+def _named_lines(text: DataFrame, *extra: Column) -> DataFrame:
+    parent, is_part = _parent_folder("_metadata.file_path"), _is_part("_metadata.file_path")
     encoded = F.substring_index(F.substring_index(parent, "=", -1), ".", 1)
     unpacked_name = F.unbase64(F.translate(encoded, "-_", "+/")).cast("string")
     plain_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
@@ -67,16 +94,39 @@ def _named_lines(text: DataFrame) -> DataFrame:
         .when(line.endswith("\r") & ~is_part, F.left(line, F.length(line) - 1))
         .otherwise(line)
         .alias("line_text"),
+        *extra,
     )
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The `file_name` and `line_text` of every line of the plain or unpacked deliveries in a folder."""
-    return _named_lines(spark.read.text(folder, lineSep="\n", recursiveFileLookup=True))
+    """The `file_name` and `line_text` of every line of the plain or unpacked deliveries in a folder.
+
+    `split` and `position` say where the line was read, for `with_line_numbers`.
+    """
+    split = F.struct("_metadata.file_path", "_metadata.file_block_start").alias("split")
+    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    return _named_lines(text, split, F.monotonically_increasing_id().alias("position"))
+
+
+def with_line_numbers(stored: DataFrame) -> DataFrame:
+    """Add `line_no`, from 1 in each file, and a `file_id` that tells files of the same name apart.
+
+    `stored` is a stored table with a row for every line of `read_deliveries`. Only the line counts of
+    a large file's splits are added up, so no file has to pass through one task.
+    """
+    path = "split.file_path"
+    earlier = Window.partitionBy(path).orderBy("split.file_block_start").rowsBetween(Window.unboundedPreceding, -1)
+    unpacked = F.regexp_extract(path, r"/lines_before=(-?\d+)/delivery=[^/]*/[^/]*$", 1).try_cast("long")
+    before = F.coalesce(unpacked, F.lit(0)) + F.coalesce(F.sum("lines").over(earlier), F.lit(0))
+    splits = stored.groupBy("split").agg(F.min("position").alias("first"), F.count("*").alias("lines"))
+    offsets = materialize(splits.select("split", (before + 1 - F.col("first")).alias("offset")))
+    file_id = F.when(_is_part(path), F.col("file_name")).otherwise(F.col(path))
+    numbered = stored.join(offsets, "split").withColumns({"line_no": F.expr("position + offset"), "file_id": file_id})
+    return numbered.drop("split", "position", "offset")
 
 
 def watch_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """`read_deliveries` as a stream of the files that arrive."""
+    """The `file_name` and `line_text` of the files that arrive in a folder, as a stream."""
     return _named_lines(spark.readStream.options(**WATCH_OPTIONS).text(folder, lineSep="\n"))
 
 
@@ -100,6 +150,13 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inside).otherwise(field)
 
 
+def split_fields(line: Column) -> Column:
+    """The texts of a line's fields, with null for an empty one; null if its quoting is broken."""
+    return F.transform(
+        F.array(_fields(line)), lambda fields: F.when(F.array_join(fields, ",") == line, F.transform(fields, _unquoted))
+    )[0]
+
+
 def _fits(field: Column, kind: Column) -> Column:
     """Whether a field is empty or holds a value of the named type, within its range."""
     text, fits = _unquoted(field), F.lit(True)

@@ -23,6 +23,9 @@ class StoragePath:
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        return self._files.isFile(self._path)
+
     def size(self) -> int:
         """The length of this file in bytes."""
         return self._files.getFileStatus(self._path).getLen()

@@ -61,6 +61,12 @@ def has_batch(spark: SparkSession, folder: str, name: str, batch: str) -> bool:
     return StoragePath(spark, f"{table_path(folder, name)}/batch-{batch}").exists()
 
 
+def list_batches(spark: SparkSession, table: str) -> list[str]:
+    """The paths of a table's visible batches and loose files; a table that is one file is its only batch."""
+    path = StoragePath(spark, table)
+    return [table] if path.is_file() else [f"{table}/{name}" for name in path.children() if name[0] not in "_."]
+
+
 def append_batch(
     df: DataFrame, folder: str, name: str, batch: str | None = None, check: Callable[[], None] | None = None
 ) -> None:

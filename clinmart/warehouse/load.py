@@ -1,30 +1,38 @@
 """Loading staged rows into the star.
 
 Every step adds only what is absent and commits all of it or none, and dimensions are committed
-before facts. A load can therefore stop anywhere and simply be run again.
+before facts. A load can therefore stop anywhere and simply be run again. Its last step enters its
+counts and its staging batches in the load log, and later loads leave those batches alone.
 """
 
 import logging
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clinmart.functions import load_stamp, utc_date
 from clinmart.operators.constraints import ConstraintViolation, enforce
 from clinmart.operators.dimensions import known_members, lookup_keys
-from clinmart.operators.frames import side_by_side, within_range_of
+from clinmart.operators.frames import side_by_side, small_frame, within_range_of
 from clinmart.operators.ranking import number_rows
 from clinmart.schema import DATES, FACTS, LOOKUP_TABLES, LOOKUPS, PATIENTS, STAGING, WAREHOUSE_TABLES
 from clinmart.session import together
 from clinmart.sources.files import StoragePath
-from clinmart.sources.tables import Tables, append_batch, read_table, table_path
+from clinmart.sources.tables import Tables, append_batch, read_paths, read_table, table_path
 from clinmart.warehouse.members import append_members, unseen_dates, unseen_lookups, with_unique_id
 from clinmart.warehouse.star import Warehouse
 
 LOAD_QUARANTINE = "load_quarantine"
+LOAD_LOG = "load_log"
+
+_LOG_SCHEMA = (
+    "loaded_at timestamp, batches array<string>, "
+    "staged_rows bigint, fact_rows bigint, new_facts bigint, first_fact_id bigint"
+)
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +43,7 @@ class LoadIncomplete(RuntimeError):
 
 @dataclass(frozen=True)
 class LoadReport:
-    """Row counts after a load. The facts it added have ids from `first_fact_id` on."""
+    """The staged rows that a load took, and the facts after it. Those it added have ids from `first_fact_id` on."""
 
     staged_rows: int
     fact_rows: int
@@ -86,23 +94,28 @@ class Load:
     loaded_at: datetime
 
     @classmethod
-    def prepare(cls, warehouse: Warehouse, staged: DataFrame, loaded_at: datetime | None = None) -> "Load":
+    def prepare(
+        cls, warehouse: Warehouse, staged: DataFrame, loaded_at: datetime | None = None, among: DataFrame | None = None
+    ) -> "Load":
         """Check the staged rows and work out what they add; the warehouse is only read.
 
         Patients and facts take their not-null columns and unique ids from the staged rows, so the
-        check covers them as well.
+        check covers them as well. It includes the rows of the table `among` that could share an id with them.
         """
 
         def keys_and_lookups() -> tuple[dict[str, int], Tables]:
             keys = warehouse.highest_keys([FACTS, PATIENTS, *LOOKUP_TABLES])
             return keys, unseen_lookups(warehouse, staged, keys)
 
+        checked = staged
+        if among is not None:
+            checked = within_range_of(among, staged, "row_id").union(staged.where("row_id IS NULL"))
         pending, (highest, lookups), dates, _ = together(
             warehouse.spark,
             partial(_pending_rows, warehouse, staged),
             keys_and_lookups,
             partial(unseen_dates, warehouse, staged),
-            partial(enforce, {STAGING: staged}, WAREHOUSE_TABLES),
+            partial(enforce, {STAGING: checked}, WAREHOUSE_TABLES),
         )
         return cls(warehouse, {**lookups, **dates}, pending, highest, loaded_at or datetime.now(timezone.utc))
 
@@ -165,16 +178,46 @@ class Load:
         return seen.get["rows"]
 
 
-def load(warehouse: Warehouse, loaded_at: datetime | None = None, staged: DataFrame | None = None) -> LoadReport:
-    """Load the staging table, or the given staged rows: check them, fill the dimensions, then the facts."""
-    staged = warehouse.read(STAGING) if staged is None else staged
-    run = Load.prepare(warehouse, staged, loaded_at)
-    _, staged_rows, old_facts = together(
-        warehouse.spark, run.store_dimensions, staged.count, warehouse.read(FACTS).count
-    )
+def load_log(warehouse: Warehouse) -> DataFrame:
+    """A row per finished load: when it ran, the staging batches that it took, and its `LoadReport`."""
+    if not StoragePath(warehouse.spark, table_path(warehouse.location, LOAD_LOG)).exists():
+        return small_frame(warehouse.spark, [], _LOG_SCHEMA)
+    return read_table(warehouse.spark, warehouse.location, LOAD_LOG, StructType.fromDDL(_LOG_SCHEMA))
+
+
+def _unfinished_batches(warehouse: Warehouse) -> dict[str, str]:
+    finished = {name for (name,) in load_log(warehouse).select(F.explode("batches")).collect()}
+    return {name: path for name, path in warehouse.batches(STAGING).items() if name not in finished}
+
+
+def _verify(warehouse: Warehouse, staged: DataFrame) -> None:
+    missed = load_progress(warehouse, staged).where("patient_key IS NULL OR event_time IS NOT NULL AND NOT is_loaded")
+    if count := missed.count():
+        raise LoadIncomplete(f"{count} staged rows did not reach the star")
+
+
+def load(
+    warehouse: Warehouse, loaded_at: datetime | None = None, staged: DataFrame | None = None, verify: bool = False
+) -> LoadReport:
+    """Load the staging batches that no load has finished, or the given rows: check, fill dimensions, add facts.
+
+    With `verify`, the load counts as finished only once storage shows a fact for each of its loadable rows.
+    """
+    spark, batches, among = warehouse.spark, {}, None
+    if staged is None:
+        if not (batches := _unfinished_batches(warehouse)):
+            return LoadReport(0, warehouse.read(FACTS).count(), 0, warehouse.highest_keys([FACTS])[FACTS] + 1)
+        among = warehouse.read(STAGING)
+        staged = read_paths(spark, *batches.values(), schema=among.schema)
+    run = Load.prepare(warehouse, staged, loaded_at, among)
+    _, staged_rows, old_facts = together(spark, run.store_dimensions, staged.count, warehouse.read(FACTS).count)
     new_facts = run.store_facts()
+    if verify:
+        _verify(warehouse, staged)
     warehouse.note_highest_keys(run.highest)
     report = LoadReport(staged_rows, old_facts + new_facts, new_facts, run.highest[FACTS] + 1)
+    entry = (run.loaded_at, list(batches), *astuple(report))
+    append_batch(small_frame(spark, [entry], _LOG_SCHEMA), warehouse.location, LOAD_LOG)
     log.info("loaded %s: %s", warehouse.location, report)
     return report
 
@@ -191,29 +234,21 @@ def facts_since(warehouse: Warehouse, first_fact_id: int) -> DataFrame:
 
 
 def reconcile(warehouse: Warehouse) -> DataFrame:
-    """One row that sets staging and fact counts side by side and says how far the staged rows got.
-
-    `unexplained` counts rows that a finished load should have taken and did not.
-    """
+    """One row that sets staging and fact counts side by side and says how far all staged rows got."""
     staging = load_progress(warehouse, warehouse.read(STAGING)).selectExpr(
         "count(*) AS staged",
         "count_if(patient_key IS NULL) AS staged_no_patient",
         "count_if(patient_key IS NOT NULL AND NOT is_loaded) AS staged_no_fact",
         "count_if(is_loaded) AS staged_loaded",
-        "count_if(patient_key IS NULL OR event_time IS NOT NULL AND NOT is_loaded) AS unexplained",
     )
     facts = warehouse.read(FACTS).selectExpr(
         "count(*) AS facts", "count(*) - count(DISTINCT patient_key) AS surplus_facts"
     )
     return side_by_side(staging, facts).select(
-        "staged", "facts", "staged_no_patient", "staged_no_fact", "staged_loaded", "surplus_facts", "unexplained"
+        "staged", "facts", "staged_no_patient", "staged_no_fact", "staged_loaded", "surplus_facts"
     )
 
 
 def load_and_reconcile(warehouse: Warehouse, loaded_at: datetime | None = None) -> LoadReport:
-    """`load`, then check from storage that every loadable staged row has a fact."""
-    report = load(warehouse, loaded_at)
-    balance = reconcile(warehouse).drop("surplus_facts").first()
-    if balance.unexplained:
-        raise LoadIncomplete(f"{balance.unexplained} staged rows did not reach the star: {balance}")
-    return report
+    """`load`, checking from storage that every loadable row of its batches has a fact."""
+    return load(warehouse, loaded_at, verify=True)

@@ -9,7 +9,7 @@ from clinmart.operators.frames import union_all
 from clinmart.schema import FACTS, STAR_TABLES, WAREHOUSE_TABLES
 from clinmart.sources.files import StoragePath
 from clinmart.sources.scratch import scratch_path
-from clinmart.sources.tables import append_batch, current_edition, publish, read_paths, table_path
+from clinmart.sources.tables import append_batch, current_edition, list_batches, publish, read_paths, table_path
 
 _INHERITED = "_inherited.json"
 _NOTED_KEYS = "_highest_keys"
@@ -62,6 +62,11 @@ class Warehouse:
         """A table as it is now; later appends do not show in the returned DataFrame."""
         return read_paths(self.spark, *self._paths(name), schema=WAREHOUSE_TABLES[name].schema)
 
+    def batches(self, name: str) -> dict[str, str]:
+        """The paths of a table's batches, by names that stay the same if the warehouse is moved."""
+        paths = [batch for path in self._paths(name) for batch in list_batches(self.spark, path)]
+        return {path.removeprefix(f"{table_path(self.location, name)}/"): path for path in paths}
+
     def read_together(self, names: Sequence[str]) -> dict[str, DataFrame]:
         """Several tables. The facts are taken first, so that during a load none appears without its dimension rows."""
         return {name: self.read(name) for name in sorted(names, key=lambda name: name != FACTS)}

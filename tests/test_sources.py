@@ -7,15 +7,14 @@ import pytest
 
 from clinmart import session
 from clinmart.operators.frames import small_frame
-from clinmart.plans import ingestion, loading
-from clinmart.plans.common_sql import FACTS
+from clinmart.plans import ingestion, ingestion_sql
 from clinmart.session import together
-from clinmart.sources import csv, jdbc, tables
+from clinmart.sources import csv, deliveries, tables
 from clinmart.sources.deliveries import HEADER, parse_lines
 from clinmart.sources.files import StoragePath
 from clinmart.sources.scratch import materialize, scratch_path, scratch_scope
-from tests.awkward import CHOICES, GOOD_LINE, LINES
-from tests.helpers import assert_same_rows, column, read_pandas, run_sql
+from tests.awkward import CHOICES, GOOD_LINE, LINES, write_tables
+from tests.helpers import assert_same_rows, column, run_sql, setting
 
 
 def failing_halfway(spark):
@@ -102,7 +101,6 @@ def test_a_kind_must_fit_every_field(spark):
     table = small_frame(spark, zip(*(values for values, _ in fields.values())), schema)
     found = {row.column_name: row.kind for row in csv.infer_kinds(table).collect()}
     assert found == {name: kind for name, (_, kind) in fields.items()}
-    assert tuple(csv.with_inferred_types(table).collect()[1]) == (-20, 2.0, False, "true", " 2", None)
 
 
 def test_each_line_gets_its_verdict(spark):
@@ -124,33 +122,58 @@ def test_plain_csv_files_are_ingested_and_a_rerun_replaces(spark, tmp_path, outp
         typed = ingestion.csv_ingest(spark, str(inbox), output)
         assert sorted(column(typed, "file_name")) == ["from windows+1.csv", "unix.csv"]
     quarantine = tables.read_table(spark, output, "quarantine").collect()
-    assert list(map(tuple, quarantine)) == [("from windows+1.csv", "field_count", None, "broken")]
-
-
-def test_tables_survive_the_database_and_a_second_publication(spark, folder, monkeypatch):
-    monkeypatch.setenv(jdbc.URL_VARIABLE, "jdbc:derby:memory:published;create=true")
-    expected = f"""
-        SELECT fact_id, unique_id, age, sex, date_key, trestbps, chol, fbs, oldpeak, target_num, event_time
-        FROM {FACTS} JOIN dim_patient USING (patient_key)"""
-    for _ in range(2):
-        assert_same_rows(loading.database_round_trip(spark, folder), run_sql(folder, expected))
-
-
-def test_the_small_star_can_be_queried_in_the_database(spark, awkward, monkeypatch):
-    monkeypatch.setenv(jdbc.URL_VARIABLE, "jdbc:derby:memory:snapshot;create=true")
-    raw, counts = read_pandas(awkward), dict(loading.snapshot_to_database(spark, awkward).collect())
-    assert (counts["snapshot_fact_outcome"], counts["snapshot_dim_patient"]) == (len(raw), raw["id"].nunique())
-    query = """SELECT COUNT(*) AS cases FROM snapshot_fact_outcome JOIN snapshot_dim_patient USING ("patient_key")
-               WHERE "has_disease" AND "age" > 50"""
-    assert loading.database_query(spark, query).first()[0] == ((raw["num"] > 0) & (raw["age"] > 50)).sum()
-
-
-def test_an_unusable_database_is_reported_without_its_url(spark, small, monkeypatch):
-    monkeypatch.delenv(jdbc.URL_VARIABLE, raising=False)
-    with pytest.raises(jdbc.DatabaseError, match=f"set {jdbc.URL_VARIABLE}"):
-        loading.database_round_trip(spark, small)
-    # The password is made up for the test.
-    monkeypatch.setenv(jdbc.URL_VARIABLE, "jdbc:nothing:warehouse;password=made-up")
-    with pytest.raises(jdbc.DatabaseError, match="cannot reach") as failure:
-        loading.database_round_trip(spark, small)
-    assert "made-up" not in str(failure.value)
+    assert list(map(tuple, quarantine)) == [("from windows+1.csv", 3, "field_count", None, "broken")]
+
+
+def test_lines_are_numbered_across_the_splits_of_large_files(spark, tmp_path):
+    broken = {"a/site.csv": [2, 77, 400], "b/site.csv": [3]}
+    for name, numbers in broken.items():
+        (tmp_path / name).parent.mkdir()
+        # The broken lines are made up for the test.
+        lines = [f"broken {name} {n}" if n in numbers else GOOD_LINE * (n % 9 > 0) for n in range(2, 401)]
+        (tmp_path / name).write_text("\n".join([HEADER, *lines]))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "3k"):
+        rejected = ingestion.csv_rejects(spark, str(tmp_path)).collect()
+    expected = [(n, f"broken {name} {n}") for name, numbers in broken.items() for n in numbers]
+    assert sorted((row.line_no, row.line_text) for row in rejected) == sorted(expected)
+
+
+# The files, with their broken lines, are made up for the test.
+ODD_HEADER = 'n,"a.`b`",N,line_no,flag'
+UNTYPED_FILES = {
+    "one.csv": ["", ODD_HEADER, "1,2,x,,TRUE", "-20,3, 4,,false", "1,2", '1,2,"open,,', ODD_HEADER],
+    "two.csv": ["a.`b`,n,big", "1e3,,9223372036854775808"],
+    "twice.csv": ["n,n", "x,y"],
+}
+
+
+def test_files_without_a_schema_get_typed_columns(spark, tmp_path, output):
+    (tmp_path / "inbox").mkdir()
+    for name, lines in UNTYPED_FILES.items():
+        (tmp_path / "inbox" / name).write_text("\n".join(lines))
+    assert ingestion.csv_load_inferred(spark, str(tmp_path / "inbox"), output).count() == 2 * 5 + 3
+    typed = tables.read_table(spark, output, "rows").orderBy("file_name", "line_no").drop("file_columns")
+    assert typed.columns[2:] == ["a.`b`", "n", "N_", "big", "line_no_", "flag"]
+    assert list(map(tuple, typed.collect())) == [
+        ("one.csv", 3, 2.0, 1, "x", None, None, True),
+        ("one.csv", 4, 3.0, -20, " 4", None, None, False),
+        ("two.csv", 2, 1000.0, None, None, 2.0**63, None, None),
+    ]
+    assert sorted(row[:3] for row in tables.read_table(spark, output, "quarantine").collect()) == [
+        ("one.csv", 5, "field_count"),
+        ("one.csv", 6, "unclosed_quote"),
+        ("twice.csv", 1, "bad_header"),
+        ("twice.csv", 2, "bad_header"),
+    ]
+
+
+def test_archived_line_numbers_survive_gaps_and_parts(spark, tmp_path, monkeypatch, empty):
+    monkeypatch.setattr(deliveries, "PART_LINES", 7)
+    lines = [
+        {"file_name": name, "line_no": 3 * number - 4, "line_text": text}
+        for name, texts in UNTYPED_FILES.items()
+        for number, text in enumerate(texts)
+    ]
+    folder = write_tables(tmp_path, {"delivery_lines": lines})
+    assert_same_rows(ingestion.csv_load_inferred(spark, folder), run_sql(folder, ingestion_sql.CSV_LOAD_INFERRED))
+    assert ingestion.csv_load_inferred(spark, empty).isEmpty()

@@ -4,14 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from clinmart.operators.constraints import ConstraintViolation
-from clinmart.operators.frames import small_frame, within_range_of
+from clinmart.operators.frames import within_range_of
 from clinmart.plans import ingestion, ingestion_sql, loading, loading_sql, reports, reports_sql
 from clinmart.plans.common_sql import RAW
 from clinmart.schema import FACTS, LOOKUPS, PATIENTS, STAGING, STAR_TABLES, WAREHOUSE_TABLES
 from clinmart.sources.tables import current_edition, read_table
 from clinmart.warehouse import Warehouse, load, staging
 from tests.awkward import awkward_tables, write_tables
-from tests.helpers import assert_same_rows, column, plan_of, read_pandas, run_sql
+from tests.helpers import assert_same_rows, column, plan_of, read_pandas, run_sql, setting
 
 
 def stored_files(location):
@@ -79,10 +79,38 @@ def test_keys_above_the_noted_ones_are_found(spark, awkward, output):
     assert warehouse.highest_keys([FACTS, PATIENTS]) == {FACTS: last_fact.first().fact_id, PATIENTS: 10**15}
 
 
-def test_a_batch_bounds_the_scan_of_the_stored_patients(spark, small):
-    batch = small_frame(spark, [("UCI-17",), (None,), ("UCI-100",)], "unique_id string")
-    narrowed = within_range_of(Warehouse(spark, small).read(PATIENTS), batch, "unique_id")
-    assert "GreaterThanOrEqual(unique_id,UCI-100), LessThanOrEqual(unique_id,UCI-17)" in plan_of(narrowed)
+def test_a_batch_across_a_power_of_ten_bounds_the_scan_of_the_stored_patients(spark, output):
+    spark.range(1, 1_000_500).selectExpr("concat('UCI-', id) AS unique_id").write.parquet(output)
+    batch = spark.range(999_000, 1_001_001).selectExpr("concat('UCI-', nullif(id, 1001000)) AS unique_id")
+    narrowed = within_range_of(spark.read.parquet(output), batch, "unique_id")
+    with setting(spark, "spark.sql.maxMetadataStringLength", 1000):
+        pushed = plan_of(narrowed).partition("PushedFilters")[2]
+    assert "GreaterThanOrEqual(unique_id,UCI-999000),LessThanOrEqual(unique_id,UCI-999999)" in pushed
+    assert "GreaterThanOrEqual(unique_id,UCI-1000000),LessThanOrEqual(unique_id,UCI-1000999)" in pushed
+    assert narrowed.count() == 1500
+
+
+def test_a_load_takes_only_unfinished_batches_and_logs_its_counts(spark, awkward, output, monkeypatch):
+    added = loading.warehouse_incremental_load(spark, awkward, output).count()
+    warehouse, matched, progress = Warehouse(spark, output), [], load.load_progress
+    monkeypatch.setattr(load, "load_progress", lambda star, rows: matched.append(rows.count()) or progress(star, rows))
+    assert loading.load_in_place(spark, output).isEmpty() and matched == []
+
+    late = warehouse.read(STAGING).dropna().orderBy("row_id").limit(2).withColumn("row_id", F.col("row_id") + 1000)
+    warehouse.append(STAGING, late, batch="late")
+    assert loading.load_in_place(spark, output).count() == 2 and matched == [2]
+    history, facts = loading.load_history(spark, output).collect(), len(read_pandas(awkward, FACTS)) + added
+    counts = [(entry.staged_rows, entry.new_facts, entry.fact_rows) for entry in history]
+    assert counts == [(len(read_pandas(awkward, STAGING)), added, facts), (2, 2, facts + 2)]
+    assert history[1].batches == ["batch-late"]
+
+
+def test_a_first_load_run_again_takes_the_new_staging_rows(spark, awkward, tmp_path, output):
+    start = write_tables(tmp_path, {STAGING: awkward_tables()[STAGING][:30]})
+    runs = (loading.warehouse_first_load(spark, source, output, namespace="rerun") for source in (start, awkward))
+    loaded = [column(facts, "unique_id") for facts in runs]
+    expected = run_sql(awkward, loading_sql.WAREHOUSE_FIRST_LOAD)["unique_id"].to_pylist()
+    assert all(loaded) and sorted(loaded[0] + loaded[1]) == sorted(expected)
 
 
 def test_a_stopped_load_resumes_to_the_state_of_an_unbroken_one(spark, awkward, tmp_path):
@@ -159,6 +187,12 @@ def test_chain_restarted_after_staging_loads_no_row_twice(spark, small, output,
     assert counts.test_rows == -(-len(kept) // 5) and counts.accuracy > 0.6
 
 
+def test_the_whole_chain_predicts_well_and_refuses_a_rerun_on_other_deliveries(spark, medium, small, output):
+    assert ingestion.deliveries_to_tree(spark, medium, output).first().accuracy >= 0.72
+    with pytest.raises(ingestion.InputChanged, match="other deliveries"):
+        ingestion.deliveries_to_tree(spark, small, output)
+
+
 def test_reports_on_an_empty_warehouse(spark, output):
     Warehouse.create(spark, output)
     assert list(map(tuple, reports.rollup_sex_age(spark, output).collect())) == [(2, None, None, 0, 0)]
