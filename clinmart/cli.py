@@ -6,6 +6,7 @@ import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -26,14 +27,14 @@ from clinmart.plans import (
 )
 from clinmart.session import build_session
 
-_MODULES = (ingestion, exploration, cleaning, features, loading, database, reports, modelling, mining, watchers, replays)
+MODULES = (ingestion, exploration, cleaning, features, loading, database, reports, modelling, mining, watchers, replays)
 
 
-def jobs() -> dict[str, Callable[..., DataFrame | StreamingQuery]]:
+def jobs(modules: Sequence[ModuleType] = MODULES) -> dict[str, Callable[..., DataFrame | StreamingQuery]]:
     """Every public function of the job modules that starts from a session."""
     return {
         name: function
-        for module in _MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -60,11 +61,11 @@ def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
         )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = MODULES) -> argparse.ArgumentParser:
     """One command per job, with the job's parameters as its arguments."""
     parser = argparse.ArgumentParser(prog="clinmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         summary = job.__doc__.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=job.__doc__)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -74,9 +75,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = MODULES) -> None:
     """Run one job and show the first rows of its result, or save all of them."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(modules).parse_args(argv))
     job, result_path = arguments.pop("job"), arguments.pop("save_result")
     if "gaps" in arguments:
         arguments["options"] = Options(**{name: arguments.pop(name) for name in CHOICES})

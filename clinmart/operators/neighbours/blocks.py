@@ -22,6 +22,7 @@ from clinmart.operators.sampling import uniform
 from clinmart.sources.scratch import materialize
 
 SAMPLE_ROWS_PER_CELL = 200
+MIN_SAMPLE_ROWS_PER_CELL = 24
 MAX_SAMPLE_ROWS = 400_000
 BROADCAST_TREE_BYTES = 64 << 20
 _ROUTED_ROWS = 100_000
@@ -70,7 +71,7 @@ def _tree_row(block: int, tree: CellTree) -> pa.Table:
 def _draw_trees(donors: DataFrame, oversized: DataFrame, features: int, cell_rows: int) -> Level:
     def draw(sample: pa.Table) -> pa.Table:
         block, ignored, rows = (sample[name][0].as_py() for name in ("block", "ignored", "rows"))
-        leaf_rows = max(math.ceil(len(sample) * cell_rows / rows), min(SAMPLE_ROWS_PER_CELL, cell_rows, len(sample)) // 2)
+        leaf_rows = max(math.ceil(len(sample) * cell_rows / rows), MIN_SAMPLE_ROWS_PER_CELL)
         axes = (ignored >> np.arange(features)) % 2 == 0
         first_block = int(np.random.default_rng(block).integers(1 << 61, 1 << 62))
         return _tree_row(block, CellTree(to_matrix(sample["vector"], features), axes, leaf_rows, first_block))

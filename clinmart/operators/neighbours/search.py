@@ -171,11 +171,11 @@ class NeighbourSearch:
         """Per gap and visited block, up to k `finds`."""
         spark, donors = receivers.sparkSession, nan_to_null(donors).dropna("all", subset=list(self.targets))
         ship_package(spark)
-        gaps, (rows, *spreads) = together(
-            spark, partial(self._distinct_gaps, receivers), donors.agg(F.count("*"), *map(F.stddev, self.features)).first
-        )
+        summary = donors.agg(F.count("*"), *map(F.stddev, self.features))
+        gaps, (rows, *spreads) = together(spark, partial(self._distinct_gaps, receivers), summary.first)
         cell_rows = max(MIN_CELL_ROWS, math.ceil(rows / task_count(spark, rows, MIN_CELL_ROWS, MAX_CELL_ROWS)))
-        masks, visits = self._masks(gaps, spreads, rows, cell_rows), Visits(len(self.features), len(self._columns), self.k)
+        masks = self._masks(gaps, spreads, rows, cell_rows)
+        visits = Visits(len(self.features), len(self._columns), self.k)
         blocks = cut_into_blocks(self._eligible_donors(donors, key, masks), visits.features, visits.columns, cell_rows)
         index = _Index(*blocks, visits, cell_rows)
 

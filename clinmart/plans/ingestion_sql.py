@@ -54,12 +54,14 @@ cells AS (
       AND len(list_distinct(names)) = len(names) AND NOT list_contains(names, '')),
 kinds AS (
     SELECT column_name, CASE
-        WHEN bool_and(regexp_full_match(field, '-?\d+')) AND count(try_cast(field AS BIGINT)) = count(field) THEN 'integer'
+        WHEN bool_and(regexp_full_match(field, '-?\d+'))
+            AND count(try_cast(field AS BIGINT)) = count(field) THEN 'integer'
         WHEN bool_and(regexp_full_match(field, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')) THEN 'float'
         WHEN bool_and(lower(field) IN ('true', 'false')) THEN 'boolean' ELSE 'text' END AS kind
     FROM cells GROUP BY column_name)
 SELECT file_name, line_no, column_name, kind,
-       IF(kind = 'integer', field, NULL)::BIGINT AS integer_value, IF(kind = 'float', field, NULL)::DOUBLE AS float_value,
+       IF(kind = 'integer', field, NULL)::BIGINT AS integer_value,
+       IF(kind = 'float', field, NULL)::DOUBLE AS float_value,
        IF(kind = 'boolean', field, NULL)::BOOLEAN AS boolean_value, IF(kind = 'text', field, NULL) AS text_value
 FROM cells JOIN kinds USING (column_name)
 """

@@ -97,8 +97,9 @@ def stored_cells(stored: Tables) -> DataFrame:
     columns = sorted(stored["columns"].collect())
 
     def cell(name: str | None, kind: str | None, value: Column) -> Column:
-        values = {f"{other}_value": (value if other == kind else F.lit(None)).cast(to) for other, to in KIND_TYPES.items()}
-        parts = {"column_name": F.lit(name).cast("string"), "kind": F.lit(kind).cast("string"), **values}
+        parts = {"column_name": F.lit(name).cast("string"), "kind": F.lit(kind).cast("string")}
+        for other, stored_as in KIND_TYPES.items():
+            parts[f"{other}_value"] = value if other == kind else F.lit(None).cast(stored_as)
         return F.struct(*[part.alias(label) for label, part in parts.items()])
 
     rows = stored["rows"].toDF(*ORIGIN, *[f"column_{column.position}" for column in columns])

@@ -62,7 +62,8 @@ def test_hundreds_of_misspelt_classes_and_shared_ids_do_not_stop_the_forests(spa
 
 def test_every_one_of_many_classes_is_predicted_and_numbers_are_named_in_full(spark):
     table = spark.range(1200).selectExpr(
-        "id", "double(id % 40) AS x", "concat('kind ', id % 40) AS kind", "array(2D, 2.26D, 1e7D, 1e-5D)[int(id % 4)] AS ca"
+        *("id", "double(id % 40) AS x", "concat('kind ', id % 40) AS kind"),
+        "array(2D, 2.26D, 1e7D, 1e-5D)[int(id % 4)] AS ca",
     )
     quality = ForestImputer.fit(table, "id", ["x"], ["kind", "ca"], trees=10).quality()
     assert set(column(quality, "accuracy")) == {1.0} and quality.where("target = 'kind'").count() == 40

@@ -187,7 +187,8 @@ def test_each_forest_tree_grows_to_purity_by_the_best_cuts_of_its_own_bootstrap_
         assert (grown.left[node] == node) == (gini(y[rows]) == 0 or len(np.unique(x[rows], axis=0)) == 1)
         if grown.left[node] == node:
             votes = slice(grown.first_vote[node], grown.first_vote[node + 1])
-            assert np.bincount(grown.label[votes], grown.share[votes]) == pytest.approx(np.bincount(y[rows]) / len(rows))
+            shares = np.bincount(grown.label[votes], grown.share[votes])
+            assert shares == pytest.approx(np.bincount(y[rows]) / len(rows))
             return
         features_per_level.setdefault(level, set()).add(grown.feature[node])
         values = x[rows, grown.feature[node]]

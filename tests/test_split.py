@@ -67,9 +67,9 @@ def test_splits_of_assessments_have_exact_sizes(spark, folder):
         assert abs(members["is_test"].sum() - stratified["is_test"].mean() * len(members)) < 1
 
 
-@pytest.mark.parametrize("job, share, spread", [(features.split_random, 0.15, 2), (features.split_stratified, 0.2, 2.5)])
-def test_splits_favour_no_site_and_no_range_of_ids(spark, medium, job, share, spread):
+@pytest.mark.parametrize("job, share, room", [(features.split_random, 0.15, 2), (features.split_stratified, 0.2, 2.5)])
+def test_splits_favour_no_site_and_no_range_of_ids(spark, medium, job, share, room):
     rows = job(spark, medium).toArrow().to_pandas().merge(read_pandas(medium).drop_duplicates("id"))
     for groups in (rows["dataset"], (rows["id"].rank() - 1) * 10 // len(rows)):
         tested = rows.groupby(groups)["is_test"].agg(["sum", "size"])
-        assert ((tested["sum"] - share * tested["size"]).abs() <= spread * tested["size"] ** 0.5 + 1).all()
+        assert ((tested["sum"] - share * tested["size"]).abs() <= room * tested["size"] ** 0.5 + 1).all()
