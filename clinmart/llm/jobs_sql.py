@@ -28,12 +28,13 @@ scored AS (
 SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
 FROM scored QUALIFY rank <= 10"""
 
+# DuckDB has no CRC-32, so `folds` computes it bit by bit.
 ADD_ONE_SCORES = f"""
 WITH tokens AS (
     SELECT doc_id, unnest(list_append(regexp_extract_all({_LOWERED}, '{_WORD}'), '')) AS token FROM documents),
 folds AS (
     SELECT doc_id, xor(4294967295, list_reduce(
-        flatten(list_transform(string_split(doc_id::VARCHAR, ''), lambda digit: [ascii(digit)::BIGINT, 0, 0, 0, 0, 0, 0, 0])),
+        flatten([[ascii(digit)::BIGINT, 0, 0, 0, 0, 0, 0, 0] FOR digit IN string_split(doc_id::VARCHAR, '')]),
         lambda crc, byte: xor(xor(crc, byte) >> 1, (xor(crc, byte) & 1) * 3988292384), 4294967295)) % 7 = 2 AS held_out
     FROM documents),
 counts AS (SELECT token, count(*) AS seen FROM tokens JOIN folds USING (doc_id) WHERE NOT held_out GROUP BY token)
@@ -56,7 +57,8 @@ SELECT doc_id, len(words) AS n_words, coalesce(length(array_to_string(words, '')
 FROM split LEFT JOIN covered USING (doc_id)"""
 
 BASE_LICENSE_PHRASES = rf"""
-WITH split AS (SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words FROM documents),
+WITH split AS (
+    SELECT doc_id, regexp_extract_all({_LOWERED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words FROM documents),
 places AS (
     SELECT doc_id, start, CASE
         WHEN words[start + 1:start + 4] = ['under', 'the', 'mit', 'license'] THEN 'mit'

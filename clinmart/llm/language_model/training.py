@@ -18,9 +18,9 @@ from clinmart.llm.language_model.vocabulary import Vocabulary
 from clinmart.operators.sampling import uniform
 from clinmart.sources.scratch import materialize
 
-# Each phase's share of the corpus and its learning rate. A short first one settles what the units
-# stand for, so that the later averages combine like with like.
-PHASES = ((0.1, 0.02), (0.3, 0.01), (0.6, 0.005))
+# Each phase's range of the documents' hashes, and its learning rate. A short first one settles what
+# the units stand for, so that the later averages combine like with like.
+PHASES = ((0.0, 0.1, 0.02), (0.1, 0.4, 0.01), (0.4, 1.0, 0.005))
 WINDOW_STEPS = 16
 
 # A task runs as many lanes as leave it this many updates, and gets at least this many tokens.
@@ -87,8 +87,8 @@ def train_network(texts: DataFrame, vocabulary: Vocabulary, tokens: int, seed: i
             yield pa.record_batch({"slots": from_bytes(bounds * slots.itemsize, slots).cast(pa.binary())})
 
     encoded = materialize(texts.mapInArrow(encode, "slots binary").withColumn("draw", uniform(seed, "slots")))
-    weights, done = initial_weights(shape, vocabulary.slot_counts, seed).flat, 0.0
-    for share, rate in PHASES:
-        rows = encoded.where((F.col("draw") >= done) & (F.col("draw") < round(done + share, 9)))
-        weights, done = _train_phase(rows, tokens * share, weights, shape, rate), round(done + share, 9)
+    weights = initial_weights(shape, vocabulary.slot_counts, seed).flat
+    for low, high, rate in PHASES:
+        rows = encoded.where((F.col("draw") >= low) & (F.col("draw") < high))
+        weights = _train_phase(rows, tokens * (high - low), weights, shape, rate)
     return weights

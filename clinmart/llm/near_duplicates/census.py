@@ -55,8 +55,8 @@ def _messages(batch: pa.RecordBatch, width: int, buckets: int) -> Iterator[pa.Re
     shingles, holder = np.concatenate(sets), owners(edges(sizes))
     repeated = _repeated(shingles)
     fingerprints = [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets]
-    shared = np.bincount(holder[repeated], minlength=len(ids))
-    yield _rows(_MESSAGE, bucket=scramble(ids) % buckets, doc_id=ids, size=sizes, fingerprint=fingerprints, shared=shared)
+    shared, homes = np.bincount(holder[repeated], minlength=len(ids)), scramble(ids) % buckets
+    yield _rows(_MESSAGE, bucket=homes, doc_id=ids, size=sizes, fingerprint=fingerprints, shared=shared)
 
     lone, common = shingles[~repeated], np.unique(shingles[repeated])
     (lone_buckets, lone_order), (common_buckets, common_order) = _by_bucket(lone, buckets), _by_bucket(common, buckets)

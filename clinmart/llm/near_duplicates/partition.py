@@ -139,7 +139,8 @@ def _choose_hubs(sets: pa.Table, lists: pa.Table, percent: int) -> pa.Table:
     posted = {"whole": indexed & whole, "short": indexed & ~whole}
 
     # Whoever probes a signature's one-deletion postings probes its whole ones too, so they may share a hub.
-    leaders = {"whole": lists["whole_leader"], "short": pc.min_element_wise(lists["whole_leader"], lists["short_leader"])}
+    leader = lists["whole_leader"]
+    leaders = {"whole": leader, "short": pc.min_element_wise(leader, lists["short_leader"])}
     reach = {"whole": lengths["whole"], "short": lengths["whole"] + lengths["short"]}
 
     def members(kind: str) -> pa.Table:

@@ -35,8 +35,8 @@ def quantize(embeddings: DataFrame, scale: int = 1024) -> DataFrame:
     """
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
-    usable = embeddings.where(F.isnotnull("vec_id") & finite).select(F.col("vec_id").cast("long"), vector.alias("vector"))
-    return usable.groupBy("vec_id").agg(F.max("vector").alias("vector"))
+    usable = embeddings.where(F.isnotnull("vec_id") & finite)
+    return usable.groupBy(F.col("vec_id").cast("long").alias("vec_id")).agg(F.max(vector).alias("vector"))
 
 
 def _fitted(vectors: DataFrame, width: int) -> DataFrame:
@@ -45,7 +45,11 @@ def _fitted(vectors: DataFrame, width: int) -> DataFrame:
     return vectors.select("vec_id", F.slice(padded, 1, width).alias("vector"))
 
 
-def _in_blocks(df: DataFrame, width: int, work: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch], schema: str):
+def _in_blocks(
+    df: DataFrame, width: int, work: Callable[[pa.RecordBatch, np.ndarray], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """Apply `work` to a few rows at a time, together with their vectors as a matrix."""
+
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first in range(0, len(batch), QUERY_BLOCK):
@@ -108,7 +112,8 @@ class VectorIndex:
         homes = _in_blocks(_fitted(queries, width), width, go_home, placed)
         homes = materialize(homes.withColumn("floor", F.lit(mtree.NO_SCORE)))
         near = materialize(self._visit(homes, k, skip_own))
-        kth = near.groupBy(F.col("query_id").alias("vec_id")).agg(F.when(F.count("*") == k, F.min("score")).alias("kth"))
+        kth_score = F.when(F.count("*") == k, F.min("score")).alias("kth")
+        kth = near.groupBy(F.col("query_id").alias("vec_id")).agg(kth_score)
         floored = homes.join(kth, "vec_id", "left").withColumn("floor", F.coalesce("kth", "floor")).drop("kth")
         around = f"{placed}, floor long, cells array<struct<first long, last long>>"
         cells = _in_blocks(floored, width, look_around, around).select(*floored.columns, F.inline("cells"))

@@ -41,7 +41,7 @@ class ToxicityModel:
     lexicon: Lexicon
     calibration: Calibration
 
-    def _judge(self, texts: pa.Array) -> pa.StructArray:
+    def _rate(self, texts: pa.Array) -> pa.StructArray:
         words = split_tokens(texts)
         lengths, found = np.diff(words.bounds), maximal_segments(self.lexicon.score(words), words.bounds)
         score = self.calibration.probability(found.owners, found.scores, lengths)
@@ -65,11 +65,11 @@ class ToxicityModel:
         model = docs.sparkSession.sparkContext.broadcast(self)
 
         @F.arrow_udf(_VERDICT)
-        def judge(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([model.value._judge(texts[rows]) for rows in byte_slices(texts)])
+        def toxicity(texts: pa.Array) -> pa.Array:
+            return pa.concat_arrays([model.value._rate(texts[rows]) for rows in byte_slices(texts)])
 
-        judged = docs.select(F.struct("*").alias("row"), judge(F.make_valid_utf8("text")).alias("verdict"))
-        return unpack_rows(judged.select("row", "verdict.*"))
+        rated = docs.select(F.struct("*").alias("row"), toxicity(F.make_valid_utf8("text")).alias("verdict"))
+        return unpack_rows(rated.select("row", "verdict.*"))
 
     def keep_clean(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows that score below the threshold, unchanged."""
@@ -96,7 +96,8 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     for batch in text_batches(batches):
         words = split_tokens(batch["text"])
         cell_of = 2 * batch["fold"].to_numpy() + batch["toxic"].to_numpy()
-        tokens, texts = np.divmod(np.unique(words.codes.astype(np.int64) * len(batch) + owners(words.bounds)), len(batch))
+        distinct_pairs = np.unique(words.codes.astype(np.int64) * len(batch) + owners(words.bounds))
+        tokens, texts = np.divmod(distinct_pairs, len(batch))
         counts = np.bincount(tokens * 2 * FOLDS + cell_of[texts], minlength=len(words.vocabulary) * 2 * FOLDS)
         yield pa.record_batch({"token": words.vocabulary, "counts": to_lists(counts.reshape(-1, 2 * FOLDS))})
 

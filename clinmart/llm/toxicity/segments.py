@@ -46,4 +46,5 @@ def maximal_segments(scores: np.ndarray, bounds: np.ndarray) -> Segments:
         for values, value in zip(stack, (first, last, low, high, at)):
             values.append(value)
     firsts, lasts = np.array(firsts, np.int64), np.array(lasts, np.int64)
-    return Segments(np.searchsorted(bounds, firsts, side="right") - 1, firsts, lasts, totals[lasts + 1] - totals[firsts])
+    owners = np.searchsorted(bounds, firsts, side="right") - 1
+    return Segments(owners, firsts, lasts, totals[lasts + 1] - totals[firsts])

@@ -27,7 +27,8 @@ def test_only_maximal_conversations_stay(spark, monkeypatch, as_if_large):
     turns = with_extra_columns(small_frame(spark, rng.sample(rows, len(rows)), SCHEMA), "prefix", "place", "whole")
 
     def is_covered(n):
-        return any(other[: len(logs[n])] == logs[n] and (len(other), -m) > (len(logs[n]), -n) for m, other in logs.items())
+        own = logs[n]
+        return any(other[: len(own)] == own and (len(other), -m) > (len(own), -n) for m, other in logs.items())
 
     assert_same_rows(collapse_snapshots(turns), turns.where(turns.conv_id.isin([n for n in logs if not is_covered(n)])))
 
@@ -45,7 +46,8 @@ def test_odd_turns_are_rendered_and_spans_cover_the_replies(spark):
 
 def test_tied_turns_have_one_order_whatever_the_order_of_the_rows(spark):
     rows = [(1, 0, "user", "a"), (1, 0, "user", "b"), (2, 0, "user", "b"), (2, 0, "user", "a")]
-    assert [(chat.conv_id, chat.n_turns) for chat in format_chats(small_frame(spark, rows, SCHEMA)).collect()] == [(1, 2)]
+    (chat,) = format_chats(small_frame(spark, rows, SCHEMA)).collect()
+    assert (chat.conv_id, chat.n_turns) == (1, 2)
 
 
 def test_a_runaway_conversation_goes_on_in_parts(spark):

@@ -85,7 +85,8 @@ def test_odd_rows_score_alike_whether_counts_are_broadcast_or_joined(spark):
 def test_the_model_learns_word_order(spark):
     sentence = "the quick brown fox jumps over a lazy dog".split()
     model = fit_language_model(documents(spark, [" ".join(sentence * (1 + n % 40)) for n in range(200)]))
-    right, wrong = model.score(documents(spark, map(" ".join, (sentence * 3, sentence[::-1] * 3)))).sort("doc_id").collect()
+    both_ways = documents(spark, map(" ".join, (sentence * 3, sentence[::-1] * 3)))
+    right, wrong = model.score(both_ways).orderBy("doc_id").collect()
     assert right.base_score == pytest.approx(wrong.base_score)
     assert wrong.score < right.base_score < right.score * 4
 

@@ -53,7 +53,8 @@ def families(seed, count=40, large_family=150):
     boilerplate, popular = prose(rng, 40), prose(rng, 68)
     for _ in range(count):
         base = prose(rng, rng.choice([2, 6, 8, 12, 20, 36, 70, 133])) + boilerplate * (rng.random() < 0.3)
-        texts += [edited(rng, base[: len(base) - rng.randrange(1 + len(base) // 3)], rng.randrange(3)) for _ in range(6)]
+        shortened = (base[: len(base) - rng.randrange(1 + len(base) // 3)] for _ in range(6))
+        texts += [edited(rng, words, rng.randrange(3)) for words in shortened]
     texts += [edited(rng, popular, rng.randrange(6)) for _ in range(large_family)]
     return rng.sample(range(-(10**12), 10**12), len(texts)), texts
 
@@ -95,7 +96,7 @@ def test_exactly_the_threshold_links_also_in_very_long_texts(spark):
 
 
 def test_one_row_of_each_group_stays_unchanged(spark):
-    rows = [(1, "a b"), (1, "a b"), (2, "A  B"), (2, "c d"), (3, "c d"), (None, "a b"), (None, "a b"), (4, None), (5, "")]
+    rows = [(1, "a b"), (1, "a b"), (2, "A  B"), (2, "c d"), (3, "c d"), (4, None), (5, ""), *[(None, "a b")] * 2]
     ids, texts = zip(*rows)
     docs = with_extra_columns(documents(spark, texts, ids), "component_id", "size", "count", "leads")
     expected = docs.where("doc_id = 1").limit(1).union(docs.where("doc_id IS NULL OR doc_id > 3"))

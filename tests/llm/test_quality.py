@@ -50,7 +50,10 @@ def test_labels_that_are_pure_noise_give_no_rules():
 
 
 def test_the_first_matching_rule_decides_and_a_threshold_counts_as_below(spark):
-    rules = [Rule((Condition("n_words", True, 22), Condition("digit_share", False, 1))), Rule((Condition("n_words", True, 21),))]
+    rules = [
+        Rule((Condition("n_words", True, 22), Condition("digit_share", False, 1))),
+        Rule((Condition("n_words", True, 21),)),
+    ]
     repeats = [f"{'a ' * 9}{distinct_words(21)}", f"{'a ' * 9}{distinct_words(20)}"]
     judged = apply_rules(documents(spark, [None, "", *map(distinct_words, range(19, 24)), *repeats]), rules)
     assert column(judged.orderBy("doc_id"), "rejected_by") == [

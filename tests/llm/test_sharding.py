@@ -17,7 +17,7 @@ def least_capacity(sizes, shards):
     totals = np.cumsum([0, *sizes])
     best = totals
     for _ in range(shards - 1):
-        best = np.array([np.maximum(best[: end + 1], total - totals[: end + 1]).min() for end, total in enumerate(totals)])
+        best = [np.maximum(best[: end + 1], total - totals[: end + 1]).min() for end, total in enumerate(totals)]
     return best[-1]
 
 
