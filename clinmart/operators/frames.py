@@ -69,7 +69,7 @@ def within_range_of(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
         return stored.where(F.col(key).between(*batch.agg(F.min(key), F.max(key)).first()))
     length = F.least(F.length(key), F.lit(_KEY_LENGTHS))
     extents = batch.dropna(subset=key).groupBy(length).agg(F.min(key), F.max(key)).collect()
-    ranges = [(length == size) & F.col(key).between(low, high) for size, low, high in sorted(extents)]
+    ranges = [F.col(key).between(low, high) for _, low, high in sorted(extents)]
     return stored.where(reduce(operator.or_, ranges, F.lit(False)))
 
 

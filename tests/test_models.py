@@ -201,9 +201,9 @@ def test_each_forest_tree_grows_to_purity_by_the_best_cuts_of_its_own_bootstrap_
         for child, part in enumerate((rows[goes_left], rows[~goes_left])):
             check(grown, grown.left[node] + child, part, (level[0], level[1] + 1))
 
-    for number in range(3):
+    for number, grown in enumerate(training.grow_together(sample, range(3), seed=5)):
         weights = training.bootstrap_weights(sample, number, seed=5).astype(int)
-        check(training.grow_tree(sample, number, seed=5), 0, np.repeat(np.arange(len(y)), weights), (number, 0))
+        check(grown, 0, np.repeat(np.arange(len(y)), weights), (number, 0))
     assert max(map(len, features_per_level.values())) > 2
 
 

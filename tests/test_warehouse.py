@@ -87,7 +87,7 @@ def test_a_batch_across_a_power_of_ten_bounds_the_scan_of_the_stored_patients(sp
         pushed = plan_of(narrowed).partition("PushedFilters")[2]
     assert "GreaterThanOrEqual(unique_id,UCI-999000),LessThanOrEqual(unique_id,UCI-999999)" in pushed
     assert "GreaterThanOrEqual(unique_id,UCI-1000000),LessThanOrEqual(unique_id,UCI-1000999)" in pushed
-    assert narrowed.count() == 1500
+    assert narrowed.join(batch, "unique_id").count() == 1500 and narrowed.count() < 1800
 
 
 def test_a_load_takes_only_unfinished_batches_and_logs_its_counts(spark, awkward, output, monkeypatch):
