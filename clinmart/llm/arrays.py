@@ -66,6 +66,14 @@ def from_bytes(bounds: np.ndarray, content: np.ndarray | bytes) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
+def positions_in(many: pa.Array, wanted: pa.Array) -> np.ndarray:
+    """Where each `wanted` value stands in `many`, or -1. Neither repeats a value; the hash table is of `wanted`."""
+    found = pc.index_in(many, wanted)
+    positions = np.full(len(wanted), -1)
+    positions[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+    return positions
+
+
 def is_among(content: bytes, members: bytes) -> np.ndarray:
     """For each byte of `content`, whether it is one of `members`."""
     return np.frombuffer(content.translate(bytes(byte in members for byte in range(256))), bool)

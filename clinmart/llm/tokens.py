@@ -9,14 +9,13 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from clinmart.llm.arrays import WHITE_SPACE, from_bytes, is_among, to_bytes
+from clinmart.llm.arrays import WHITE_SPACE, from_bytes, is_among, positions_in, to_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
-# A worker remembers the ids of this many chunks, of at most this many bytes each.
-CACHED_CHUNKS = 900_000
-CACHED_CHUNK_BYTES = 48
+# What a worker spends on remembering the ids of chunks.
+CACHE_BYTES = 40 << 20
 _CHUNKS_PER_CALL = 256
 
 # Bytes that start a character which cannot be white space: printable ASCII, and every UTF-8 lead
@@ -56,26 +55,27 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = True
-        self._known: dict[bytes, bytes] = {}
+        self._forget()
 
-    def _encode_new(self, chunks: list[bytes]) -> list[bytes]:
-        decoded = [chunk.decode(errors="replace") for chunk in chunks]
+    def _forget(self) -> None:
+        self._chunks = self._ids = pa.array([], pa.large_binary())
+
+    def _encode_new(self, chunks: pa.Array) -> pa.Array:
+        decoded = [chunk.decode(errors="replace") for chunk in chunks.to_numpy(zero_copy_only=False)]
         encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
         bounds = np.searchsorted(encoding.word_ids, np.arange(len(chunks) + 1))
-        return from_bytes(bounds * ID_TYPE.itemsize, np.array(encoding.ids, ID_TYPE)).to_pylist()
-
-    def _encode_distinct(self, chunks: np.ndarray) -> pa.Array:
-        ids = list(map(self._known.get, chunks))
-        missing = [index for index, found in enumerate(ids) if found is None]
-        if len(self._known) + len(missing) > CACHED_CHUNKS:
-            self._known.clear()
-        for first in range(0, len(missing), _CHUNKS_PER_CALL):
-            part = missing[first : first + _CHUNKS_PER_CALL]
-            for index, encoded in zip(part, self._encode_new(chunks[part].tolist())):
-                ids[index] = encoded
-                if len(chunks[index]) <= CACHED_CHUNK_BYTES:
-                    self._known[chunks[index]] = encoded
-        return pa.array(ids, pa.large_binary())
+        return from_bytes(bounds * ID_TYPE.itemsize, np.array(encoding.ids, ID_TYPE))
+
+    def _encode_distinct(self, chunks: pa.Array) -> pa.Array:
+        if self._chunks.nbytes + self._ids.nbytes > CACHE_BYTES:
+            self._forget()
+        places = positions_in(self._chunks, chunks)
+        new = chunks.filter(places < 0)
+        places[places < 0] = len(self._chunks) + np.arange(len(new))
+        parts = (new[first : first + _CHUNKS_PER_CALL] for first in range(0, len(new), _CHUNKS_PER_CALL))
+        ids = pa.concat_arrays([self._ids, *map(self._encode_new, parts)])
+        self._chunks, self._ids = pa.concat_arrays([self._chunks, new]), ids
+        return ids.take(places)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The bounds of each text's ids, and all the ids."""
@@ -90,7 +90,7 @@ class Encoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         chunks = from_bytes(cuts, content).dictionary_encode()
-        encoded = self._encode_distinct(chunks.dictionary.to_numpy(zero_copy_only=False))
+        encoded = self._encode_distinct(chunks.dictionary)
         chunk_bounds, ids = to_bytes(encoded.take(chunks.indices))
         return chunk_bounds[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize, ids.view(ID_TYPE)
 

@@ -48,7 +48,7 @@ def test_chunked_encoding_equals_encoding_whole_texts(encoder, ids_of, texts):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_other_tokenizers_and_a_full_cache_give_the_same_ids(monkeypatch, name):
-    monkeypatch.setattr(tokens, "CACHED_CHUNKS", 3)
+    monkeypatch.setattr(tokens, "CACHE_BYTES", 3)
     definition = read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], name))
     encoder = Encoder(definition)
     assert encoded(encoder, ODD_TEXTS) == encoded(encoder, ODD_TEXTS) == list(map(plain_ids(definition), ODD_TEXTS))
