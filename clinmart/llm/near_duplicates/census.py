@@ -96,7 +96,8 @@ def take_census(texts: DataFrame, width: int) -> DataFrame:
         for batch in text_batches(batches):
             yield from _messages(batch, width, buckets)
 
-    messages = texts.mapInArrow(send, from_arrow_schema(_MESSAGE))
+    # What is sent depends on which texts share a batch, so a retried task must see its rows in the same order.
+    messages = texts.sortWithinPartitions("doc_id", "text").mapInArrow(send, from_arrow_schema(_MESSAGE))
     counts = messages.groupBy("bucket").applyInArrow(_count_bucket, from_arrow_schema(_DOCUMENT))
     summed = counts.groupBy("doc_id", "size", "fingerprint").agg(F.sum("shared").alias("shared"))
     return summed.withColumn("shared", F.expr("sum(shared) OVER (PARTITION BY doc_id)")).dropna()
