@@ -30,7 +30,8 @@ FEATURES = {
     "words_per_line": "n_words / greatest(n_lines, 1)",
     "duplicate_line_share": "n_dup_lines / greatest(n_lines, 1)",
     "repeated_word_share": "n_repeat_words / greatest(n_words, 1)",
-    "distinct_word_share": "n_distinct_words / greatest(n_words, 1)",
+    # Herdan's C. The plain share of distinct words falls with length, so a rule on it would reject long texts.
+    "vocabulary_richness": "ln(n_distinct_words + 1) / ln(greatest(n_words, 1) + 1)",
 }
 
 

@@ -10,7 +10,7 @@ from clinmart.llm.quality.covering import cover
 from clinmart.operators.frames import small_frame
 from clinmart.sources.tables import read_table
 from tests.helpers import assert_same_rows, column, plan_of, to_pandas
-from tests.llm.corpus import ODD_TEXTS, documents, runs_python, with_extra_columns, words_of
+from tests.llm.corpus import ODD_TEXTS, documents, prose, runs_python, with_extra_columns, words_of
 
 
 def brute_force(text):
@@ -82,6 +82,16 @@ def test_without_both_labels_there_are_no_rules(spark, labels):
     assert keep_good(docs.limit(0), []).isEmpty()
 
 
+def test_a_rule_against_stuttering_spares_very_long_texts(spark):
+    rng = random.Random(3)
+    # The stuttering junk is made up for the test.
+    texts = [" ".join(word for word in prose(rng, 60, 9000) for _ in range(1 + 3 * (n % 2))) for n in range(100)]
+    labels = spark.range(100).selectExpr("id AS doc_id", "1 - id % 2 AS quality")
+    rules = learn_rules(documents(spark, texts), labels)
+    unseen = documents(spark, [" ".join(prose(rng, 80_000, 9000)), texts[1]])
+    assert column(keep_good(unseen, rules), "doc_id") == [0]
+
+
 def test_rules_hold_on_unseen_documents(spark, medium):
     docs, labels = read_table(spark, medium, "documents"), read_table(spark, medium, "labels")
     judged = apply_rules(docs, learn_rules(docs, labels.where("doc_id % 2 = 0")))
