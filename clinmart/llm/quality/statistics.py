@@ -30,6 +30,7 @@ FEATURES = {
     "words_per_line": "n_words / greatest(n_lines, 1)",
     "duplicate_line_share": "n_dup_lines / greatest(n_lines, 1)",
     "repeated_word_share": "n_repeat_words / greatest(n_words, 1)",
+    "stutter_share": "n_stutters / greatest(n_words, 1)",
     # Herdan's C. The plain share of distinct words falls with length, so a rule on it would reject long texts.
     "vocabulary_richness": "ln(n_distinct_words + 1) / ln(greatest(n_words, 1) + 1)",
 }
@@ -68,6 +69,7 @@ def _counts(parts: Column) -> Column:
         "word_chars": F.length(F.array_join(tokens, "")),
         "n_distinct_words": F.size(F.array_distinct(tokens)),
         "n_repeat_words": _repeat_words(tokens),
+        "n_stutters": F.size(F.filter(tokens, lambda word, i: word == F.get(tokens, i - 1))),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         **{name: F.regexp_count(marks, F.lit(pattern)) for name, pattern in _CHARACTER_CLASSES.items()},
@@ -80,6 +82,7 @@ def with_statistics(docs: DataFrame) -> DataFrame:
 
     * `n_words`, `n_distinct_words` and `word_chars`, the code points in words;
     * `n_repeat_words`: words inside an eight-word window that occurs twice or more, the first time included;
+    * `n_stutters`: words that equal the one before;
     * `n_lines` with a word, and `n_dup_lines`, those of them that equal an earlier line;
     * `n_symbols`, `n_capitals`, `n_digits`, `n_shouts` and `n_stops`: characters of these kinds.
     """

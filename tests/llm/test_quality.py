@@ -85,7 +85,7 @@ def test_without_both_labels_there_are_no_rules(spark, labels):
 def test_a_rule_against_stuttering_spares_very_long_texts(spark):
     rng = random.Random(3)
     # The stuttering junk is made up for the test.
-    texts = [" ".join(word for word in prose(rng, 60, 9000) for _ in range(1 + 3 * (n % 2))) for n in range(100)]
+    texts = [" ".join(word for word in prose(rng, 60 // times, 9000) for _ in range(times)) for times in (1, 4) * 50]
     labels = spark.range(100).selectExpr("id AS doc_id", "1 - id % 2 AS quality")
     rules = learn_rules(documents(spark, texts), labels)
     unseen = documents(spark, [" ".join(prose(rng, 80_000, 9000)), texts[1]])
