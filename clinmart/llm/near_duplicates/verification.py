@@ -120,9 +120,11 @@ def verified_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFra
     copies at a linear cost. Only the sets left outside it are then held against every tile.
     """
     members = materialize(members)
-    useful = F.max("probes") & F.max("indexed") & (F.count("*") > 1)
-    tiles = F.when(useful, F.ceil(F.sum(_weight()) / TILE_WEIGHT)).alias("tiles")
-    hubs = materialize(members.groupBy("hub").agg(tiles).dropna())
+    probing = members.where("probes").groupBy("hub").agg(F.min("size").alias("least"), F.max("size").alias("most"))
+    in_range = members.join(materialize(probing), "hub").where(f"size <= most AND 100 * size >= {int(percent)} * least")
+    members = materialize(in_range.select(*members.columns))
+    tiles = F.when(F.max("indexed") & (F.count("*") > 1), F.ceil(F.sum(_weight()) / TILE_WEIGHT))
+    hubs = materialize(members.groupBy("hub").agg(tiles.alias("tiles")).dropna())
     placed = members.join(hubs, "hub").withColumn("label", F.col("doc_id"))
     deals = F.array(*[F.xxhash64("hub", F.lit(deal), _tile(deal, "tiles")) for deal in (0, 1)])
     meeting = F.explode(F.slice(deals, 1, F.when(F.col("tiles") > 1, 2).otherwise(1)))
