@@ -53,10 +53,14 @@ def impute_simple(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return fill_gaps(df, simple_fills(df, columns))
 
 
-def light_gap_columns(df: DataFrame, percent: float = LIGHT_GAP_PERCENT) -> DataFrame:
-    """The numeric and categorical columns that miss strictly under `percent` of their values."""
+def light_gap_columns(df: DataFrame, percent: float = LIGHT_GAP_PERCENT, report: DataFrame | None = None) -> DataFrame:
+    """The numeric and categorical columns that miss strictly under `percent` of their values.
+
+    A null `report` that covers these columns spares the scan.
+    """
     numeric = numeric_columns(df)
+    names = [*numeric, *categorical_columns(df)]
     role = F.when(F.col("column_name").isin(numeric), "numeric").otherwise("categorical")
-    gaps = null_report(df.select(*numeric, *categorical_columns(df)))
+    gaps = null_report(df.select(*names)) if report is None else report.where(F.col("column_name").isin(names))
     light = gaps.where(F.col("missing") * 100 < F.col("total_rows") * percent)
     return light.select("column_name", role.alias("role"), "missing", "missing_pct")

@@ -26,7 +26,7 @@ from clinmart.operators.neighbours.blocks import Level, Step, cut_into_blocks
 from clinmart.operators.neighbours.visits import FINDS, POINT, Visits
 from clinmart.operators.sampling import uniform
 from clinmart.session import task_count, together
-from clinmart.sources.scratch import materialize, ship_package
+from clinmart.sources.scratch import keep_result, materialize, ship_package
 
 NEIGHBOURS = 5
 
@@ -189,6 +189,13 @@ class NeighbourSearch:
         ranked = _distinct_finds(self._visited(receivers, donors, key)).withColumn("rank", rank)
         return ranked.withColumn("value", F.when(F.col("rank") <= self.k, F.col("value")))
 
+    def _answers(
+        self, receivers: DataFrame, donors: DataFrame, key: str, by: Sequence[str], figures: Sequence[Column]
+    ) -> DataFrame:
+        """Aggregates of the ranked finds as a stored table, which is all that the search leaves in scratch space."""
+        spark = receivers.sparkSession
+        return keep_result(spark, lambda: self._ranked_finds(receivers, donors, key).groupBy(*by).agg(*figures))
+
     def donors_of(self, receivers: DataFrame, donors: DataFrame, key: str) -> DataFrame:
         """One row per distinct gap: `key`, `column_name`, the donors' mean `value` and their `donor_ids`."""
         receivers = nan_to_null(receivers)
@@ -197,7 +204,7 @@ class NeighbourSearch:
         answers = F.avg("value").alias("value"), F.sort_array(F.array_compact(F.array(*ids))).alias("donor_ids")
         chosen, distinct_gaps = together(
             receivers.sparkSession,
-            lambda: materialize(self._ranked_finds(receivers, donors, key).groupBy(*POINT, "target").agg(*answers)),
+            partial(self._answers, receivers, donors, key, [*POINT, "target"], answers),
             lambda: materialize(gaps.distinct()),
         )
         return distinct_gaps.join(chosen, [*POINT, "target"], "left").select(
@@ -216,7 +223,7 @@ class NeighbourSearch:
         means = [F.expr(f"avg(value) FILTER (WHERE target = {self._columns.index(n)}) AS `_{n}`") for n in self.targets]
         fills, extents = together(
             receivers.sparkSession,
-            lambda: materialize(self._ranked_finds(nan_to_null(receivers), donors, key).groupBy(*POINT).agg(*means)),
+            partial(self._answers, nan_to_null(receivers), donors, key, POINT, means),
             partial(column_extents, donors, self.targets),
         )
         filled = {name: F.coalesce(name, f"_{name}", F.lit(extents[name].mean)) for name in self.targets}

@@ -63,7 +63,7 @@ def running_totals(
     """Add, for each weight, `<name>_before` (its sum over the group's earlier rows) and `<name>_total`.
 
     Weights are SQL expressions. `stored` is a stored table of at most `rows` rows; one that fits a
-    single range is read once and not shuffled, so it need not be stored.
+    single range is read by one task and not shuffled.
     """
     ranges = range_count(stored.sparkSession, rows)
     if ranges == 1:

@@ -51,9 +51,9 @@ CHOLESTEROL_FEATURES = ("age", "sex_code", "trestbps", "thalch")
 SEX_CODES = {"Male": 1, "Female": 0}
 
 
-def fill_light_gaps(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+def fill_light_gaps(rows: DataFrame, report: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The rows with medians and modes in the columns that miss under 10%, and the list of those columns."""
-    listing = fill.light_gap_columns(rows.select(*ASSESSMENT.names).drop(OUTCOME))
+    listing = fill.light_gap_columns(rows.select(*ASSESSMENT.names).drop(OUTCOME), report=report)
     light = listing.collect()
     filled = fill.impute_simple(rows, [column.column_name for column in light if column.missing])
     return filled.withColumn("age", F.col("age").cast("double")), small_frame(rows.sparkSession, light, listing.schema)
@@ -224,7 +224,8 @@ def clean_assessments(
     and the `outliers` found, and kept, before the zeros are treated.
     """
     raw = with_event_time(read_assessments(spark, folder, keep_event_time=True))
-    filled, _ = fill_light_gaps(raw)
+    before = spark.createDataFrame(null_report(raw).toArrow())
+    filled, _ = fill_light_gaps(raw, before)
     kept = drop_sentinel_rows(filled, "trestbps")
     # The forests change no column that the repair or the outlier count reads, so all three can start at once.
     imputer, repair, outliers = together(
@@ -236,8 +237,8 @@ def clean_assessments(
     cleaned = kept.transform(imputer.transform).transform(repair)
 
     def gap_report(stored: Tables) -> Tables:
-        stages = {"before": raw, "after": stored["assessments"]}
-        return {"gaps": union_all(null_report(rows).withColumn("stage", F.lit(name)) for name, rows in stages.items())}
+        stages = {"before": before, "after": null_report(stored["assessments"])}
+        return {"gaps": union_all(report.withColumn("stage", F.lit(name)) for name, report in stages.items())}
 
     tables = {"assessments": cleaned, "imputer_quality": imputer.quality(), "outliers": outliers}
     return publish(spark, output, tables, reports=gap_report)["assessments"]

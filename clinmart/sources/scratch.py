@@ -5,7 +5,7 @@ import tempfile
 import threading
 import uuid
 import zipfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -85,6 +85,13 @@ def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
     return stored, written.get["rows"]
 
 
+def keep_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what `build` returns, and remove the scratch tables that it wrote on the way."""
+    path = scratch_path(spark, "rows")
+    with scratch_scope(spark):
+        return materialize(build(), path)
+
+
 class ScratchSlot(ExitStack):
     """Room for one table of a loop: each is removed once the next is written, and the last when the block ends."""
 
