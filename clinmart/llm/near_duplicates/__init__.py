@@ -1,5 +1,5 @@
 """An exact Jaccard self-join on word shingles, by partitioning the shingle universe, and its linked groups."""
 
-from clinmart.llm.near_duplicates.join import drop_near_duplicates, link_near_duplicates
+from clinmart.llm.near_duplicates.join import drop_near_duplicates, link_near_duplicates, similar_pairs
 
-__all__ = ["drop_near_duplicates", "link_near_duplicates"]
+__all__ = ["drop_near_duplicates", "link_near_duplicates", "similar_pairs"]

@@ -1,6 +1,7 @@
 """The join from end to end: census, equal sets, partition index, verification and components."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -12,10 +13,10 @@ from clinmart.llm.arrays import edges, lists, text_batches
 from clinmart.llm.near_duplicates.census import take_census
 from clinmart.llm.near_duplicates.components import connected_components, with_least
 from clinmart.llm.near_duplicates.partition import hub_members
-from clinmart.llm.near_duplicates.verification import verified_links
+from clinmart.llm.near_duplicates.verification import verified_links, verified_pairs
 from clinmart.llm.shingles import scramble, shingle_sets
 from clinmart.operators.frames import broadcast_if_few
-from clinmart.sources.scratch import materialize, materialize_counted, ship_package
+from clinmart.sources.scratch import keep_result, materialize, materialize_counted, ship_package
 
 # The text of the sets that are indexed together.
 BLOCK_BYTES = 2 << 20
@@ -39,7 +40,49 @@ def _indexed_sets(texts: DataFrame, hopeful: DataFrame, width: int) -> DataFrame
 
     own = hopeful.groupBy("doc_id").agg(F.min(F.col("size") - F.col("shared")).alias("own"))
     chosen = texts.join(broadcast_if_few(*materialize_counted(own)), "doc_id").distinct()
-    return materialize(chosen.mapInArrow(shingle, "doc_id long, shingles array<long>, rank long, block long"))
+    sets = chosen.mapInArrow(shingle, "doc_id long, shingles array<long>, rank long, block long")
+    return materialize(sets.where("size(shingles) > 0"))
+
+
+@dataclass(frozen=True)
+class _Join:
+    """The texts, and their stored `census`, in which `least` is the smallest id that has the same set."""
+
+    texts: DataFrame
+    census: DataFrame
+    percent: int
+    width: int
+
+    @classmethod
+    def of(cls, docs: DataFrame, percent: int, width: int) -> "_Join":
+        if not 0 < percent <= 100 or width < 1:
+            raise ValueError("the similarity must be from 1 to 100 percent, and a shingle at least one word")
+        ship_package(docs.sparkSession)
+        texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.isnotnull("doc_id"))
+
+        def classify() -> DataFrame:
+            classes = with_least(materialize(take_census(texts, width)), "fingerprint", "doc_id")
+            return classes.selectExpr("doc_id", "size", "shared", "IF(size > 0, least, doc_id) AS least")
+
+        return cls(texts, keep_result(docs.sparkSession, classify), percent, width)
+
+    def verified(self, verify: Callable[[DataFrame, DataFrame, int], DataFrame]) -> DataFrame:
+        """Index one document of each class that can link at all, and verify the candidates."""
+        hopeful = self.census.where(f"doc_id = least AND size > 0 AND 100 * shared >= {int(self.percent)} * size")
+        sets = _indexed_sets(self.texts, hopeful, self.width)
+        return verify(hub_members(sets, self.percent), sets, self.percent)
+
+
+def similar_pairs(docs: DataFrame, percent: int = 75, width: int = 5) -> tuple[DataFrame, DataFrame]:
+    """The join itself, as each document's class and all linked pairs of classes.
+
+    A class is the documents with one set, named by the smallest: `doc_id` and `class_id`. A pair has
+    two such names as `doc_id` and `other_id`, and the sizes of their `intersection` and `union`. Sets,
+    links and odd rows are as in `link_near_duplicates`, which is far cheaper where groups are large.
+    """
+    join = _Join.of(docs, percent, width)
+    pairs = keep_result(docs.sparkSession, lambda: join.verified(verified_pairs))
+    return join.census.selectExpr("doc_id", "least AS class_id"), pairs
 
 
 def link_near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
@@ -53,17 +96,10 @@ def link_near_duplicates(docs: DataFrame, percent: int = 75, width: int = 5) ->
     Rows without an id are left out. Rows with the same id are one document, which links through any
     of its texts and reports its largest set. Other columns are ignored, and an empty table gives no rows.
     """
-    if not 0 < percent <= 100 or width < 1:
-        raise ValueError("the similarity must be from 1 to 100 percent, and a shingle at least one word")
-    ship_package(docs.sparkSession)
-    texts = docs.select(F.col("doc_id").cast("long"), "text").where(F.isnotnull("doc_id"))
-    census = materialize(take_census(texts, width))
-    classes = materialize(with_least(census.where("size > 0"), "fingerprint", "doc_id").drop("fingerprint"))
-    copies = classes.where("doc_id <> least").selectExpr("doc_id AS node", "least AS other")
-
-    sets = _indexed_sets(texts, classes.where(f"doc_id = least AND 100 * shared >= {int(percent)} * size"), width)
-    reached = connected_components(copies.union(verified_links(hub_members(sets, percent), sets, percent)))
-    sizes = census.groupBy("doc_id").agg(F.max("size").alias("n_shingles"))
+    join = _Join.of(docs, percent, width)
+    copies = join.census.where("doc_id <> least").selectExpr("doc_id AS node", "least AS other")
+    reached = keep_result(docs.sparkSession, lambda: connected_components(copies.union(join.verified(verified_links))))
+    sizes = join.census.groupBy("doc_id").agg(F.max("size").alias("n_shingles"))
     labelled = sizes.join(reached.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     return labelled.select("doc_id", "n_shingles", F.coalesce("other", "doc_id").alias("component_id"))
 

@@ -1,20 +1,15 @@
-"""Exact verification of the candidates of each hub.
-
-Only connectivity is wanted, so sets that are already connected are not compared, and a task returns
-a spanning forest of its links. Sets meet in groups of a bounded size, however large their hub is.
-"""
+"""Bringing the candidates of each hub together for exact verification, in meetings of a bounded size."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clinmart.llm.arrays import edges, flat, spans
 from clinmart.llm.near_duplicates.components import connected_components
-from clinmart.operators.batches import groups
+from clinmart.llm.near_duplicates.meetings import LINKS, PAIRS, linked_pairs, spanning_links
 from clinmart.operators.frames import union_all
 from clinmart.sources.scratch import materialize
 
@@ -22,48 +17,9 @@ from clinmart.sources.scratch import materialize
 TILE_WEIGHT = 1_500_000
 _SET_WEIGHT = 100
 
-# A set first tries this many candidates, the likeliest ones, and then ever more at a time.
-_FIRST_TRIES = 8
-
-
-def _forest(
-    sizes: np.ndarray, shingles: np.ndarray, probes: np.ndarray, indexed: np.ndarray, labels: np.ndarray, percent: int
-) -> np.ndarray:
-    """Merge the `labels` of linked sets, which come in order of size and id; a set probes those before it."""
-    bounds = edges(sizes)
-    codes = pa.array(shingles).dictionary_encode().indices.to_numpy()
-    holders = np.bincount(codes)
-    shared = np.add.reduceat(holders[codes] > 1, bounds[:-1])
-    likeliest = np.argsort(sizes - shared, kind="stable")
-    likeliest, held = likeliest[indexed[likeliest]], np.zeros(len(holders), bool)
-
-    def linked(overlap: np.ndarray, probe: int, others: np.ndarray) -> np.ndarray:
-        return 100 * overlap >= percent * (sizes[probe] + sizes[others] - overlap)
-
-    for probe in np.flatnonzero(probes):
-        waiting = likeliest[likeliest < probe]
-        waiting = waiting[linked(np.minimum(shared[probe], shared[waiting]), probe, waiting)]
-        own, tries = codes[bounds[probe] : bounds[probe + 1]], _FIRST_TRIES
-        held[own] = True
-        while len(waiting := waiting[labels[waiting] != labels[probe]]):
-            tried, waiting, tries = waiting[:tries], waiting[tries:], 8 * tries
-            overlap = np.add.reduceat(held[codes[spans(bounds[tried], sizes[tried])]], edges(sizes[tried])[:-1])
-            merged = labels[np.append(tried[linked(overlap, probe, tried)], probe)]
-            labels[np.isin(labels, merged)] = merged.min()
-        held[own] = False
-    return labels
-
-
-def _verify_pack(pack: pa.Table, percent: int) -> pa.Table:
-    bounds, shingles = flat(pack["shingles"])
-    sizes = np.diff(bounds)
-    ids, labels, probes, indexed = (pack[name].to_numpy() for name in ("doc_id", "label", "probes", "indexed"))
-    merged = labels.copy()
-    for _, rows in groups(pack["meeting"].to_numpy()):
-        rows = rows[np.lexsort((ids[rows], sizes[rows]))]
-        sets = shingles[spans(bounds[rows], sizes[rows])]
-        merged[rows] = _forest(sizes[rows], sets, probes[rows], indexed[rows], labels[rows], percent)
-    return pa.table({"node": labels, "other": merged}).filter(labels != merged)
+# Packs are much lighter than tiles and never few, so that two heavy meetings seldom share one.
+_PACKS_PER_TILE = 8
+_MIN_PACKS = 256
 
 
 def _weight() -> Column:
@@ -74,14 +30,30 @@ def _tile(seed: int, tiles: str) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.col(tiles))
 
 
-def _verify(meetings: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links within each `meeting`. Small meetings travel in packs, to spare a Python call for each."""
+def _placed(members: DataFrame, percent: int) -> DataFrame:
+    """The members that may have a partner in their hub, with its number of `tiles` and a `label` of their own."""
+    members = materialize(members)
+    probing = members.where("probes").groupBy("hub").agg(F.min("size").alias("least"), F.max("size").alias("most"))
+    in_range = members.join(materialize(probing), "hub").where(f"size <= most AND 100 * size >= {int(percent)} * least")
+    members = materialize(in_range.select(*members.columns))
+    tiles = F.when(F.max("indexed") & (F.count("*") > 1), F.ceil(F.sum(_weight()) / TILE_WEIGHT))
+    hubs = materialize(members.groupBy("hub").agg(tiles.alias("tiles")).dropna())
+    return members.join(hubs, "hub").withColumn("label", F.col("doc_id"))
+
+
+def _verify(
+    meetings: DataFrame, sets: DataFrame, compare: Callable[[pa.Table], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """Compare the sets of each `meeting`. Small meetings travel in packs, to spare a Python call for each."""
+
+    def compare_pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from compare(pa.Table.from_batches(batches))
+
     meetings = materialize(meetings.select("meeting", "doc_id", "size", "label", "probes", "indexed"))
     weight = meetings.agg(F.sum(_weight())).first()[0] or 0
-    packs = max(math.ceil(8 * weight / TILE_WEIGHT), 256)
+    packs = max(math.ceil(_PACKS_PER_TILE * weight / TILE_WEIGHT), _MIN_PACKS)
     filled = meetings.join(sets.select("doc_id", "shingles"), "doc_id")
-    packed = filled.groupBy(F.pmod("meeting", F.lit(packs)).alias("pack"))
-    return materialize(packed.applyInArrow(lambda pack: _verify_pack(pack, percent), "node long, other long"))
+    return filled.groupBy(F.pmod("meeting", F.lit(packs)).alias("pack")).applyInArrow(compare_pack, schema)
 
 
 def _grid(probing: DataFrame, posted: DataFrame, name: int) -> Iterator[DataFrame]:
@@ -119,16 +91,17 @@ def verified_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFra
     A hub too large for one task is dealt into tiles at random, twice. That joins up a group of near
     copies at a linear cost. Only the sets left outside it are then held against every tile.
     """
-    members = materialize(members)
-    probing = members.where("probes").groupBy("hub").agg(F.min("size").alias("least"), F.max("size").alias("most"))
-    in_range = members.join(materialize(probing), "hub").where(f"size <= most AND 100 * size >= {int(percent)} * least")
-    members = materialize(in_range.select(*members.columns))
-    tiles = F.when(F.max("indexed") & (F.count("*") > 1), F.ceil(F.sum(_weight()) / TILE_WEIGHT))
-    hubs = materialize(members.groupBy("hub").agg(tiles.alias("tiles")).dropna())
-    placed = members.join(hubs, "hub").withColumn("label", F.col("doc_id"))
+    placed, compare = _placed(members, percent), partial(spanning_links, percent=percent)
     deals = F.array(*[F.xxhash64("hub", F.lit(deal), _tile(deal, "tiles")) for deal in (0, 1)])
     meeting = F.explode(F.slice(deals, 1, F.when(F.col("tiles") > 1, 2).otherwise(1)))
-    links = _verify(placed.withColumn("meeting", meeting), sets, percent)
-    if hubs.where("tiles > 1").isEmpty():
+    links = materialize(_verify(placed.withColumn("meeting", meeting), sets, compare, LINKS))
+    if (tiled := placed.where("tiles > 1")).isEmpty():
         return links
-    return links.union(_verify(_unsettled_meetings(placed.where("tiles > 1"), links), sets, percent))
+    return links.union(_verify(_unsettled_meetings(tiled, links), sets, compare, LINKS))
+
+
+def verified_pairs(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Every linked pair among the candidates of the hubs, once."""
+    placed = _placed(members, percent)
+    meetings = union_all(_grid(placed.where("probes"), placed.where("indexed"), 0))
+    return _verify(meetings, sets, partial(linked_pairs, percent=percent), PAIRS).where("doc_id <> other_id").distinct()

@@ -19,10 +19,13 @@ from clinmart.llm.search import mtree
 from clinmart.operators.batches import cogroup_in_shards, to_matrix
 from clinmart.operators.frames import small_frame
 from clinmart.operators.sampling import bounded_sample
+from clinmart.session import task_count
 from clinmart.sources.scratch import materialize, ship_package
 
 MAX_ROOT_ENTRIES = 4096
 QUERY_BLOCK = 1024
+MIN_SHARD_ROWS = 8192
+MAX_SHARD_VALUES = 4_000_000
 
 _HITS = "query_id long, vec_id long, score long"
 
@@ -134,11 +137,11 @@ class VectorIndex:
         return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def build_index(vectors: DataFrame, shard_rows: int = 8192, page_size: int = 128, seed: int = 42) -> VectorIndex:
+def build_index(vectors: DataFrame, shard_rows: int | None = None, page_size: int = 128, seed: int = 42) -> VectorIndex:
     """Index every row that `quantize` gives. Shorter vectors count as padded with zeros.
 
     The routing vectors of the root, at most `MAX_ROOT_ENTRIES`, are a seeded sample; the results do
-    not depend on them.
+    not depend on them. By default, shards are as large as keeps all cores busy and fits a task.
     """
     if page_size < 2:
         raise ValueError("a page must hold at least two entries")
@@ -148,6 +151,7 @@ def build_index(vectors: DataFrame, shard_rows: int = 8192, page_size: int = 128
     if not rows:
         return VectorIndex(None, small_frame(spark, [], f"{mtree.ENTRIES}, shard long"))
     vectors = _fitted(vectors, width)
+    shard_rows = shard_rows or math.ceil(rows / task_count(spark, rows, MIN_SHARD_ROWS, MAX_SHARD_VALUES // width + 1))
     sample = bounded_sample(vectors, "vec_id", min(math.ceil(2 * rows / shard_rows), MAX_ROOT_ENTRIES), seed)
     pivots = spark.sparkContext.broadcast(to_matrix(sample.toArrow().sort_by("vec_id")["vector"], width))
 

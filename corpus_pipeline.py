@@ -12,7 +12,7 @@ from clinmart.llm.near_duplicates import drop_near_duplicates
 from clinmart.llm.packing import pack_documents
 from clinmart.llm.quality import keep_good, learn_rules
 from clinmart.session import spread
-from clinmart.sources.scratch import materialize
+from clinmart.sources.scratch import ScratchSlot, materialize
 from clinmart.sources.tables import read_table
 
 
@@ -52,8 +52,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each result is written to shared scratch space and read again."""
+    """Apply the stages to the folder's `documents`.
+
+    Each result is written to shared scratch space and read again, and is removed once the next is there.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with ScratchSlot() as slot:
+        for stage in earlier:
+            docs = slot.store(stage(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir))

@@ -4,6 +4,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from clinmart import cli
 from clinmart.llm import jobs, jobs_sql
 from tests.helpers import assert_same_rows, run_sql
 from tests.llm.corpus import ODD_TEXTS
@@ -44,3 +45,10 @@ def corpus(tmp_path_factory, small) -> str:
 def test_job_equals_its_sql(spark, corpus, job):
     expected = run_sql(corpus, STATEMENTS[job], ODD_ROWS)
     assert_same_rows(job(spark, corpus).select(*expected.column_names), expected)
+
+
+def test_jobs_run_as_commands(spark, corpus, output):
+    assert len(cli.jobs([jobs])) == 10
+    cli.main(["nearest_vectors", corpus, "--k", "3", "--save-result", output], [jobs])
+    expected = run_sql(corpus, f"SELECT * FROM ({jobs_sql.NEAREST_VECTORS}) WHERE rank <= 3", ODD_ROWS)
+    assert_same_rows(spark.read.parquet(output), expected)

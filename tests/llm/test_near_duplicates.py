@@ -2,10 +2,19 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from clinmart.llm import jobs
-from clinmart.llm.near_duplicates import drop_near_duplicates, link_near_duplicates, verification
+from clinmart.llm.near_duplicates import (
+    drop_near_duplicates,
+    link_near_duplicates,
+    partition,
+    similar_pairs,
+    verification,
+)
 from clinmart.llm.near_duplicates.components import connected_components
 from clinmart.llm.near_duplicates.partition import allocate, segment_count
 from clinmart.operators import frames
@@ -73,6 +82,18 @@ def test_groups_too_large_for_a_task_or_a_broadcast_lose_no_link(spark, monkeypa
     assert sorted(map(tuple, link_near_duplicates(documents(spark, texts, ids)).collect())) == brute_force(ids, texts)
 
 
+def test_pairs_between_classes_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(verification, "TILE_WEIGHT", 8000)
+    ids, texts = families(2)
+    sets = {doc_id: shingles(text, 5) for doc_id, text in zip(ids, texts)}
+    expected_classes = {a: min(b for b in ids if sets[b] == sets[a]) if sets[a] else a for a in ids}
+    candidates = itertools.combinations(sorted(set(expected_classes.values())), 2)
+    sized = [(a, b, len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in candidates]
+    classes, pairs = similar_pairs(documents(spark, texts, ids))
+    assert dict(classes.collect()) == expected_classes
+    assert sorted(map(tuple, pairs.collect())) == [pair for pair in sized if 4 * pair[2] >= 3 * pair[3] > 0]
+
+
 def test_a_hot_group_of_near_copies_costs_linear_work(spark, monkeypatch):
     monkeypatch.setattr(verification, "TILE_WEIGHT", 20_000)
     base, shipped, verify = " ".join(f"w{n}" for n in range(100)), [], verification._verify
@@ -96,7 +117,8 @@ def test_exactly_the_threshold_links_also_in_very_long_texts(spark):
 
 
 def test_one_row_of_each_group_stays_unchanged(spark):
-    rows = [(1, "a b"), (1, "a b"), (2, "A  B"), (2, "c d"), (3, "c d"), (4, None), (5, ""), *[(None, "a b")] * 2]
+    rows = [(1, "a b"), (1, "a b"), (2, "A  B"), (2, "c d"), (3, "c d"), (3, None), (4, None), (5, "")]
+    rows += [(None, "a b")] * 2 + [(2, "")]
     ids, texts = zip(*rows)
     docs = with_extra_columns(documents(spark, texts, ids), "component_id", "size", "count", "leads")
     expected = docs.where("doc_id = 1").limit(1).union(docs.where("doc_id IS NULL OR doc_id > 3"))
@@ -113,6 +135,21 @@ def test_the_sample_corpus_equals_brute_force(spark, small):
     assert sorted(map(tuple, found)) == brute_force(docs["doc_id"].tolist(), docs["text"])
 
 
+@settings(max_examples=150, deadline=None, derandomize=True, database=None)
+@given(seed=st.integers(0, 10**6), universe=st.integers(2, 70), percent=st.sampled_from([20, 50, 75, 90]))
+def test_every_linked_pair_meets_in_a_hub(seed, universe, percent):
+    rng = np.random.default_rng(seed)
+    elements = rng.integers(-(2**63), 2**63, universe)
+    sets = [elements[rng.permutation(universe)[: rng.integers(1, universe + 1)]].tolist() for _ in range(25)]
+    block = pa.record_batch({"doc_id": range(25), "shingles": sets, "rank": rng.permutation(25)})
+    posting_lists = pa.table(partition._tally(block, 0, percent))
+    members = partition._choose_hubs(pa.table(block), posting_lists, percent).to_pandas()
+    probed, posted = (members[members[role]].groupby("doc_id")["hub"].agg(set) for role in ("probes", "indexed"))
+    for (a, larger), (b, smaller) in itertools.permutations(enumerate(map(set, sets)), 2):
+        if len(larger) >= len(smaller) and 100 * len(larger & smaller) >= percent * len(larger | smaller):
+            assert probed[a] & posted[b]
+
+
 def test_probes_go_to_the_cheapest_segments():
     visits, first, second = np.array([0, 0, 0, 1, 1]), np.array([900, 0, 2, 5, 1]), np.array([0, 1, 50, 0, 9])
     assert allocate(visits, first, second, np.array([3, 3])).tolist() == [0, 2, 1, 2, 1]
