@@ -68,6 +68,13 @@ def initial_weights(shape: Shape, slot_counts: np.ndarray, seed: int) -> Weights
     return weights
 
 
+def _to_sigmoid(values: np.ndarray) -> None:
+    values *= 0.5
+    np.tanh(values, out=values)
+    values += 1
+    values *= 0.5
+
+
 class _Softmax:
     """A softmax over each line of `logits`. States lie between -1 and 1, so the logits cannot overflow."""
 
@@ -94,15 +101,19 @@ class Window:
 
     def _recur(self, state: np.ndarray) -> np.ndarray:
         weights, hidden = self._weights, len(state)
-        self._embedded = weights.embedding.take(self._inputs, axis=0)
         self._kept = (self._inputs != END).astype(state.dtype)
         self._outputs = np.ones((*self._inputs.shape, hidden + 1), state.dtype)
         self._steps = []
-        for embedded, kept, output in zip(self._embedded, self._kept, self._outputs):
+        # There are fewer slots than tokens, so what each slot gives to the gates is computed once.
+        by_slot = weights.embedding @ weights.input_gates.T + weights.gate_bias.T
+        for inputs, kept, output in zip(self._inputs, self._kept, self._outputs):
             before = state * kept
-            driven, recalled = weights.input_gates @ embedded.T + weights.gate_bias, weights.state_gates @ before
-            gates = 0.5 + 0.5 * np.tanh(0.5 * (driven[: 2 * hidden] + recalled[: 2 * hidden]))
-            candidate = np.tanh(driven[2 * hidden :] + gates[:hidden] * recalled[2 * hidden :])
+            driven, recalled = by_slot.take(inputs, axis=0).T.copy(), weights.state_gates @ before
+            gates, candidate = driven[: 2 * hidden], driven[2 * hidden :]
+            gates += recalled[: 2 * hidden]
+            _to_sigmoid(gates)
+            candidate += gates[:hidden] * recalled[2 * hidden :]
+            np.tanh(candidate, out=candidate)
             state = candidate + gates[hidden:] * (before - candidate)
             output[:, :hidden] = state.T
             self._steps.append((before, recalled[2 * hidden :], gates, candidate))
@@ -152,7 +163,7 @@ class Window:
             of_driven[:hidden] = of_driven[2 * hidden :] * recalled
             of_driven[hidden : 2 * hidden] = of_state * (before - candidate)
             of_driven[: 2 * hidden] *= gates * (1 - gates)
-            total.input_gates[:] += of_driven @ self._embedded[step]
+            total.input_gates[:] += of_driven @ weights.embedding.take(self._inputs[step], axis=0)
             total.gate_bias[:] += of_driven.sum(axis=1, keepdims=True)
             of_embedded[:, step] = weights.input_gates.T @ of_driven
             of_driven[2 * hidden :] *= gates[:hidden]

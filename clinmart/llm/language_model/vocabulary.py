@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clinmart.llm.arrays import SLICE_BYTES, Words, split_words, text_batches, to_bytes
+from clinmart.llm.arrays import SLICE_BYTES, Words, positions_in, split_words, text_batches, to_bytes
 from clinmart.llm.language_model.gru import END, Shape
 from clinmart.llm.shingles import scramble
 from clinmart.sources.scratch import materialize
@@ -47,7 +47,7 @@ class Vocabulary:
 
     def look_up(self, words: pa.Array) -> np.ndarray:
         """The counts of these words; 0 for one that is not among the commonest."""
-        return np.append(self.counts, 0)[pc.index_in(words, self.words).fill_null(-1).to_numpy()]
+        return np.append(self.counts, 0)[positions_in(self.words, words)]
 
 
 def count_words(texts: DataFrame, shape: Shape) -> DataFrame:
