@@ -10,7 +10,7 @@
 
 import math
 from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -36,8 +36,7 @@ MAX_CELL_ROWS = 300_000
 # What a block that a gap lies in costs, with the neighbouring ones that it must then visit, in donor copies.
 CROSSING_COST = 4
 
-# An approximate search tries these shares of the radius on about so many gaps of each target; 0 is no visit at all.
-TRIAL_REACHES = (0.0, 1 / 1024, 1 / 64, 1 / 16, 1 / 4)
+# An approximate search learns how far to look from an exact search for about this many gaps of each target.
 TRIAL_GAPS = 2000
 
 
@@ -66,10 +65,10 @@ class _Index:
         unbounded = gaps.withColumns({"radius": F.lit(math.inf), "depth": F.lit(-1.0)})
         return materialize(self._search(self._routed(unbounded, self.visits.go_home)))
 
-    def search_around(self, home: DataFrame, reach: Mapping[int, float]) -> DataFrame:
-        """The visits of those gaps to the other blocks within reach."""
-        left = home.drop("finds").withColumn("home", F.col("block"))
-        return self._search(self._routed(left, partial(self.visits.fan_out, reach)).where("block <> home").drop("home"))
+    def search_around(self, home: DataFrame, reach: Column) -> DataFrame:
+        """The visits of those gaps to the other blocks within `reach`, a share of the radius."""
+        left = home.drop("finds").withColumns({"home": F.col("block"), "reach": reach}).where("reach > 0")
+        return self._search(self._routed(left, self.visits.fan_out).where("block <> home").drop("home", "reach"))
 
 
 def _distinct_finds(visits: DataFrame) -> DataFrame:
@@ -86,7 +85,7 @@ class NeighbourSearch:
     With `slack` above 1 the search is approximate: in a share `within` of each target's gaps, the
     farthest donor's squared distance is at most `slack` times the true k-th. Gaps then visit only as
     far as an exact search of a sample of them shows to be needed. If `within` is 1, the factor is
-    guaranteed for every gap.
+    guaranteed for every gap; it always is where rows share their features, as one miss would count many times.
     """
 
     features: Sequence[str]
@@ -116,11 +115,12 @@ class NeighbourSearch:
         return F.explode(F.array_compact(F.array(*lacking))).alias("target")
 
     def _distinct_gaps(self, rows: DataFrame) -> DataFrame:
-        """Each gap of each point, once, with a bit mask of the features that the point is `lacking`."""
+        """Each gap of each point, once, with a bit mask of its `lacking` features and whether it is `repeated`."""
         points = rows.where(~is_complete(rows.select(*self.targets))).select(*self._columns).withColumns(self._point())
         lacking = F.expr(" + ".join(f"nvl2(`{name}`, 0L, {1 << axis}L)" for axis, name in enumerate(self.features)))
         gap = lacking.alias("lacking"), self._vector(self.features), self._gap_targets()
-        return materialize(points.dropDuplicates(list(POINT)).select(*POINT, *gap))
+        distinct = points.groupBy(*points.columns).agg((F.count("*") > 1).alias("repeated"))
+        return materialize(distinct.select(*POINT, "repeated", *gap))
 
     def _masks(self, gaps: DataFrame, spreads: Sequence[float | None], donors: int, cell_rows: int) -> list[int]:
         """The sets of lacking features, as bit masks, whose gaps would cost more to copy than all donors do."""
@@ -148,24 +148,26 @@ class NeighbourSearch:
         named = {"ignored": F.col("_ignored"), "donor": F.col(key).cast("long"), "serial": F.xxhash64(*POINT, "_place")}
         return materialize(first.select(*[named[name].alias(name) for name in named], self._vector(self._columns)))
 
-    def _needed_reach(self, index: _Index, home: DataFrame) -> dict[int, float]:
-        """Per target, the shortest reach that keeps enough of a sample of its gaps within the slack."""
-        safe = dict.fromkeys(map(self._columns.index, self.targets), 1 / self.slack)
+    def _needed_reach(self, index: _Index, home: DataFrame) -> Column:
+        """Each gap's reach: the least that keeps enough of a sample of its target's gaps within the slack."""
+        safe = F.lit(1 / self.slack)
         if self.slack == 1 or self.within >= 1:
             return safe
-        gaps = dict(home.groupBy("target").count().collect())
+        must_be_safe = F.col("repeated") | (F.col("radius") == math.inf)
+        gaps = dict(home.where(~must_be_safe).groupBy("target").count().collect())
         shares = [TRIAL_GAPS / gaps.get(column, 1) for column in range(len(self._columns))]
-        tried = home.where(uniform(0, *POINT) < F.get(F.lit(shares), "target"))
-
-        def kth(found: Column) -> Column:
-            return F.get(F.sort_array(F.collect_list(F.when(found, F.col("distance")))), self.k - 1)
-
-        allowed = kth(F.lit(True)) * self.slack
-        trials = [F.coalesce(kth(F.col("depth") < reach) <= allowed, F.lit(False)) for reach in TRIAL_REACHES]
-        finds = _distinct_finds(tried.union(index.search_around(tried, {})))
-        outcomes = finds.groupBy(*POINT, "target").agg(F.array(*trials).cast("array<int>").alias("within"))
-        enough = [F.when(F.avg(F.col("within")[at]) >= self.within, reach) for at, reach in enumerate(TRIAL_REACHES)]
-        return safe | dict(outcomes.groupBy("target").agg(F.least(*enough, F.lit(1 / self.slack))).collect())
+        sample = home.where(~must_be_safe & (uniform(0, *POINT) < F.get(F.lit(shares), "target")))
+
+        # The least reach that finds k donors within the slack. The jitter orders the many gaps that tie at 0.
+        finds = _distinct_finds(sample.union(index.search_around(sample, F.lit(1.0))))
+        found, jitter = F.sort_array(F.collect_list(F.struct("distance", "depth"))), uniform(1, *POINT) * 1e-6
+        allowed = F.get("found", self.k - 1)["distance"] * self.slack
+        depths = F.sort_array(F.filter("found", lambda find: find["distance"] <= allowed)["depth"])
+        per_gap = finds.groupBy(*POINT, "target").agg(found.alias("found"))
+        needs = per_gap.select("target", (F.get(depths, self.k - 1) + jitter).alias("need"))
+        enough = needs.groupBy("target").agg(F.expr(f"percentile_disc({self.within}) WITHIN GROUP (ORDER BY need)"))
+        reaches = [F.when(F.col("target") == target, need + 1e-12 - jitter) for target, need in enough.collect()]
+        return F.when(must_be_safe, safe).otherwise(F.least(safe, F.coalesce(*reaches, safe)))
 
     def _visited(self, receivers: DataFrame, donors: DataFrame, key: str) -> DataFrame:
         """Per gap and visited block, up to k `finds`."""

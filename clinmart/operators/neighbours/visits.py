@@ -4,7 +4,6 @@ A *visit* sends one gap to one `block` of donors. It carries the gap's features
 column that it lacks, and the `radius` beyond which no donor can be among its nearest.
 """
 
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,16 +32,11 @@ class Visits:
         rows, leaves = tree.home_leaves(to_matrix(visits["vector"], self.features), visits["target"].to_numpy(), self.k)
         return with_columns(visits.take(rows), block=tree.first_block + leaves)
 
-    def fan_out(self, reach: Mapping[int, float], tree: CellTree, visits: pa.Table) -> pa.Table:
-        """Send each gap to every block within its target's `reach`, a share of its radius that is 1 if not given.
-
-        A gap that has found too few donors goes everywhere. `depth` is the share of the radius at which a block starts.
-        """
+    def fan_out(self, tree: CellTree, visits: pa.Table) -> pa.Table:
+        """Send each gap to every block that starts within its `reach`. That and `depth` are shares of its radius."""
         gaps = to_matrix(visits["vector"], self.features)
-        targets, radius = visits["target"].to_numpy(), visits["radius"].to_numpy()
-        shares = np.array([reach.get(column, 1.0) for column in range(self.columns)])[targets]
-        shares[np.isinf(radius)] = 1
-        rows, leaves = tree.leaves_within(gaps, targets, np.where(shares > 0, radius * shares, -1))
+        targets, radius, reach = (visits[name].to_numpy() for name in ("target", "radius", "reach"))
+        rows, leaves = tree.leaves_within(gaps, targets, radius * reach)
         depth = tree.least_distances(gaps[rows], leaves) / np.maximum(radius[rows], 1e-12)
         return with_columns(visits.take(rows), block=tree.first_block + leaves, depth=depth)
 
