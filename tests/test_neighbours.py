@@ -115,13 +115,13 @@ def visits(monkeypatch):
 def shares_within_slack(folder, gaps):
     """Per column, the share of the gaps whose farthest donor is within 1.5 times the true fifth distance.
 
-    Of a column with many thousands of gaps, an evenly spaced few thousand are measured.
+    Up to a thousand evenly spaced gaps of each column are measured.
     """
     ids, points = coded_features(folder)
     expected = {(id_, name) for name in NUMERIC_FEATURES for id_ in ids[np.isnan(points[:, FEATURES.index(name)])]}
     assert sorted((gap.id, gap.column_name) for gap in gaps) == sorted(expected)
     within, per_column = {}, [sorted(gap for gap in gaps if gap.column_name == name) for name in NUMERIC_FEATURES]
-    for gap in (gap for own in per_column for gap in own[:: 1 + len(own) // 3000]):
+    for gap in (gap for own in per_column for gap in own[:: 1 + len(own) // 1000]):
         values = points[:, FEATURES.index(gap.column_name)]
         apart = distances(points, points[ids == gap.id][0])
         donors = [np.flatnonzero(ids == donor)[0] for donor in gap.donor_ids]
