@@ -6,11 +6,22 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
 # Texts are worked on in slices of about this many bytes, which bounds a task's temporary arrays.
 SLICE_BYTES = 4 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have this session hand rows to Python a slice at a time, unless its owner has chosen a size.
+
+    Spark's default batches are many slices large, and each is held several times outside the JVM's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, SLICE_BYTES)
 
 
 def edges(lengths: np.ndarray) -> np.ndarray:
@@ -49,7 +60,9 @@ def byte_slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 
 def text_batches(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose `text` takes about `limit` bytes."""
-    return (batch[rows] for batch in batches for rows in byte_slices(batch["text"], limit))
+    yield from (batch[rows] for batch in batches for rows in byte_slices(batch["text"], limit))
+    # Arrow would hold on to a finished task's memory, also while the worker is idle.
+    pa.default_memory_pool().release_unused()
 
 
 def to_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

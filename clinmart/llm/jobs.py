@@ -6,6 +6,7 @@ The tables are `documents`, `labels`, `conversations` and `embeddings`.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinmart.llm.arrays import use_small_batches
 from clinmart.llm.chat import format_chats
 from clinmart.llm.language_model import fit_language_model
 from clinmart.llm.licenses import BASE_SIGNATURES, scan_licenses
@@ -60,6 +61,7 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizer_path: str | None =
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group, linked by a Jaccard similarity of at least 0.75 on five-word shingles."""
+    use_small_batches(spark)
     return link_near_duplicates(_texts(spark, folder))
 
 

@@ -6,6 +6,7 @@ whatever other columns they have, and every stage turns an empty table into an e
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clinmart.llm.arrays import use_small_batches
 from clinmart.llm.jobs import toxicity_model
 from clinmart.llm.mixing import mix_sources
 from clinmart.llm.near_duplicates import drop_near_duplicates
@@ -18,6 +19,7 @@ from clinmart.sources.tables import read_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that score 0.7 or more for toxicity. Null and empty texts get the lowest score."""
+    use_small_batches(spark)
     docs = spread(docs)
     return toxicity_model(docs, sf_dir).keep_clean(docs)
 
@@ -29,6 +31,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates. Rows without words or without an id are in no group."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -39,6 +42,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize every row, repeated ones too, and place its pieces in sequences of 2048 ids."""
+    use_small_batches(spark)
     return pack_documents(docs)
 
 
