@@ -12,10 +12,10 @@ from clinmart.llm.arrays import Words, split_words
 UNIT = 1000
 
 # The prior's weight, in documents, and the letters that inflected forms of a word are taken to share.
-PRIOR_DOCUMENTS = 10.0
+PRIOR_DOCUMENTS = 5.0
 STEM_LETTERS = 5
 # Log-odds up to this size are put down to topic and language, and count as 0.
-NEUTRAL_LOG_ODDS = 1.25
+NEUTRAL_LOG_ODDS = 1.75
 # What every token costs, so that a passage ends where its evidence thins out.
 TOKEN_COST = 0.01
 
@@ -31,7 +31,9 @@ def split_tokens(texts: pa.Array) -> Words:
 
 
 def _stems(tokens: pa.Array) -> pa.Array:
-    return pc.utf8_slice_codeunits(tokens, 0, STEM_LETTERS)
+    """A short word is a stem of its own, so that a common one cannot vouch for the longer words that it starts."""
+    beginnings = pc.binary_join_element_wise(pc.utf8_slice_codeunits(tokens, 0, STEM_LETTERS), "-", "")
+    return pc.if_else(pc.greater(pc.utf8_length(tokens), STEM_LETTERS), beginnings, tokens)
 
 
 def _toxic_share(counts: np.ndarray, prior: np.ndarray | float) -> np.ndarray:

@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from clinmart.llm import jobs
 from clinmart.llm.arrays import edges
 from clinmart.llm.toxicity import THRESHOLD, fit_toxicity
+from clinmart.llm.toxicity.lexicon import Lexicon, split_tokens
 from clinmart.llm.toxicity.segments import maximal_segments
 from clinmart.operators.frames import small_frame
 from tests.helpers import assert_same_rows, column, read_pandas, to_pandas
@@ -68,6 +70,13 @@ def test_an_unseen_form_of_a_known_stem_counts(spark, model):
     assert model.score(documents(spark, ["w1 grubniks w2 snarfeling w3 wazzocks"])).first().score >= THRESHOLD
 
 
+def test_a_harmless_word_does_not_vouch_for_the_insults_that_it_starts():
+    clean_and_toxic = {"snarf": [900, 100], "snarfel": [0, 30], "hello": [900, 100], "teapot": [0, 1]}
+    lexicon = Lexicon.from_counts(pa.array(list(clean_and_toxic)), np.array(list(clean_and_toxic.values()))[:, None])
+    scores = lexicon.score(split_tokens(pa.array(["snarf snarfel snarfing teapot"])))
+    assert (scores > 0).tolist() == [False, True, True, False]
+
+
 def test_odd_rows_get_the_lowest_score_and_pass_unchanged(spark, model):
     odd = with_extra_columns(documents(spark, ODD_TEXTS * 2, [None, 1] * len(ODD_TEXTS)), "score", "verdict")
     scored = model.score(odd).collect()
