@@ -5,10 +5,15 @@ corpus cannot link and need not be indexed. Most documents are such.
 
 Shingles travel in packed blocks, as 32-bit marks within hash buckets. A clash of marks can only
 raise a count, so no link is lost.
+
+A very large corpus has more buckets than a batch has shingles, which would leave one shingle to a
+block. Its blocks go through relays: with n * n buckets, a batch writes to n relays and a relay to n
+buckets. A relay also settles the repeats that it sees, so a hot shingle reaches its bucket n times.
 """
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +28,19 @@ from clinmart.llm.shingles import scramble, shingle_sets
 # A bucket takes the shingles of about this much text. Their least number keeps the tasks even.
 BUCKET_TEXT_BYTES = 16 << 20
 MIN_BUCKETS = 256
+# Up to this many buckets, a batch fills blocks of some twenty shingles without relays.
+MAX_DIRECT_BUCKETS = 1 << 15
 
 _DOCUMENT = pa.schema({"doc_id": pa.int64(), "size": pa.int64(), "fingerprint": pa.binary(), "shared": pa.int64()})
-# In a block, each lone mark comes with the step from the previous one's document id, which compresses well.
-_BLOCK = pa.schema({"lone": pa.list_(pa.int32()), "steps": pa.list_(pa.int64()), "common": pa.list_(pa.int32())})
-_MESSAGE = pa.schema([pa.field("bucket", pa.int64()), *_DOCUMENT, *_BLOCK])
+
+
+def _message_schema(mark: pa.DataType) -> pa.Schema:
+    """In a block, each lone mark comes with the step from the previous one's document id, which compresses well."""
+    block = pa.schema({"lone": pa.list_(mark), "steps": pa.list_(pa.int64()), "common": pa.list_(mark)})
+    return pa.schema([pa.field("address", pa.int64()), *_DOCUMENT, *block])
+
+
+_TO_BUCKET, _TO_RELAY = _message_schema(pa.int32()), _message_schema(pa.int64())
 
 
 def _rows(schema: pa.Schema, **columns) -> pa.RecordBatch:
@@ -41,63 +54,117 @@ def _repeated(values: np.ndarray) -> np.ndarray:
     return np.bincount(codes)[codes] > 1
 
 
-def _by_bucket(shingles: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
-    """The shingles' buckets in ascending order, and the permutation that sorts them so."""
-    bucket = ((shingles >> 32) % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket, kind="stable")
-    return bucket[order], order
-
-
-def _messages(batch: pa.RecordBatch, width: int, buckets: int) -> Iterator[pa.RecordBatch]:
-    """A row per document and a block per bucket. A shingle that repeats in the batch is sent once."""
+def _by_address(shingles: np.ndarray, addresses: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles' addresses in ascending order, and the permutation that sorts them so."""
+    address = ((shingles >> 32) % addresses).astype(np.min_scalar_type(addresses))
+    order = np.argsort(address, kind="stable")
+    return address[order], order
+
+
+class _Sightings(NamedTuple):
+    """The `lone` shingles, so far seen only in their `holders`, and the `common` ones, which are counted already."""
+
+    lone: np.ndarray
+    holders: np.ndarray
+    common: np.ndarray
+
+    @classmethod
+    def unpack(cls, messages: pa.Table) -> "_Sightings":
+        (bounds, lone), (_, steps), (_, common) = (flat(messages[name]) for name in ("lone", "steps", "common"))
+        totals = edges(steps)
+        return cls(lone, totals[1:] - np.repeat(totals[bounds[:-1]], np.diff(bounds)), common)
+
+    def pack(self, schema: pa.Schema, addresses: int, first_address: int = 0) -> pa.RecordBatch:
+        """A block for each of the consecutive addresses that gets a shingle."""
+        lone_addresses, lone_order = _by_address(self.lone, addresses)
+        common_addresses, common_order = _by_address(self.common, addresses)
+        used = np.union1d(lone_addresses, common_addresses)
+        lone_bounds = np.append(np.searchsorted(lone_addresses, used), len(self.lone))
+        common_bounds = np.append(np.searchsorted(common_addresses, used), len(self.common))
+        holders, mark = self.holders[lone_order], schema.field("lone").type.value_type.to_pandas_dtype()
+        steps, firsts = np.diff(holders, prepend=0), lone_bounds[lone_bounds < len(holders)]
+        steps[firsts] = holders[firsts]
+        return _rows(
+            schema,
+            address=first_address + used.astype(np.int64),
+            lone=lists(lone_bounds, self.lone[lone_order].astype(mark)),
+            steps=lists(lone_bounds, steps),
+            common=lists(common_bounds, self.common[common_order].astype(mark)),
+        )
+
+    def seen_again(self) -> np.ndarray:
+        """Whether each lone shingle turns out to be in another document too."""
+        return _repeated(np.concatenate((self.lone, self.common)))[: len(self.lone)]
+
+    def settled(self, again: np.ndarray) -> "_Sightings":
+        """What is left to send once the shingles seen `again` are counted: each of those goes on once, as common."""
+        common = np.unique(np.concatenate((self.lone[again], self.common)))
+        return _Sightings(self.lone[~again], self.holders[~again], common)
+
+
+def _messages(batch: pa.RecordBatch, width: int, buckets: int, fan_out: int) -> Iterator[pa.RecordBatch]:
+    """A row per document, and blocks for `fan_out` addresses: all buckets, or else one line of relays."""
+    schema = _TO_BUCKET if fan_out == buckets else _TO_RELAY
     ids, sets = batch["doc_id"].to_numpy(), shingle_sets(batch["text"], width)
     sizes = np.array([len(shingles) for shingles in sets])
-    shingles, holder = np.concatenate(sets), owners(edges(sizes))
-    repeated = _repeated(shingles)
+    shingles, rows = np.concatenate(sets), owners(edges(sizes))
+    again = _repeated(shingles)
     fingerprints = [xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets]
-    shared, homes = np.bincount(holder[repeated], minlength=len(ids)), scramble(ids) % buckets
-    yield _rows(_MESSAGE, bucket=homes, doc_id=ids, size=sizes, fingerprint=fingerprints, shared=shared)
-
-    lone, common = shingles[~repeated], np.unique(shingles[repeated])
-    (lone_buckets, lone_order), (common_buckets, common_order) = _by_bucket(lone, buckets), _by_bucket(common, buckets)
-    used = np.union1d(lone_buckets, common_buckets)
-    lone_bounds = np.append(np.searchsorted(lone_buckets, used), len(lone))
-    common_bounds = np.append(np.searchsorted(common_buckets, used), len(common))
-    lone_ids = ids[holder[~repeated][lone_order]]
-    steps, firsts = np.diff(lone_ids, prepend=0), lone_bounds[lone_bounds < len(lone)]
-    steps[firsts] = lone_ids[firsts]
-    yield _rows(
-        _MESSAGE,
-        bucket=used.astype(np.int64),
-        lone=lists(lone_bounds, lone[lone_order].astype(np.int32)),
-        steps=lists(lone_bounds, steps),
-        common=lists(common_bounds, common[common_order].astype(np.int32)),
-    )
+    shared, homes = np.bincount(rows[again], minlength=len(ids)), scramble(ids) % buckets
+    yield _rows(schema, address=homes, doc_id=ids, size=sizes, fingerprint=fingerprints, shared=shared)
+    line = xxhash.xxh3_64_intdigest(b"".join([ids.tobytes(), *fingerprints])) % (buckets // fan_out)
+    yield _Sightings(shingles, ids[rows], shingles[:0]).settled(again).pack(schema, fan_out, line * fan_out)
 
 
-def _count_bucket(messages: pa.Table) -> pa.Table:
-    (bounds, lone), (_, steps), (_, common) = (flat(messages[name]) for name in _BLOCK.names)
-    totals = edges(steps)
-    holders = totals[1:] - np.repeat(totals[bounds[:-1]], np.diff(bounds))
-    ids, shared = np.unique(holders[_repeated(np.concatenate((lone, common)))[: len(lone)]], return_counts=True)
-    documents = messages.select(_DOCUMENT.names).drop_null().cast(_DOCUMENT)
-    return pa.Table.from_batches([*documents.to_batches(), _rows(_DOCUMENT, doc_id=ids, shared=shared)])
+def _counts(messages: pa.Table, holders: np.ndarray) -> pa.Table:
+    """The documents' rows among the messages, and rows that count one more shared shingle per entry of `holders`."""
+    ids, shared = np.unique(holders, return_counts=True)
+    carried = messages.select(_DOCUMENT.names).filter(messages["doc_id"].is_valid()).cast(_DOCUMENT)
+    return pa.Table.from_batches([*carried.to_batches(), _rows(_DOCUMENT, doc_id=ids, shared=shared)])
 
 
-def take_census(texts: DataFrame, width: int) -> DataFrame:
-    """A row per id and distinct set: `doc_id`, `size`, a 128-bit `fingerprint`, and `shared`.
+def _relay(messages: pa.Table, buckets: int) -> pa.Table:
+    sightings = _Sightings.unpack(messages)
+    again = sightings.seen_again()
+    counts = [
+        _rows(_TO_BUCKET, address=scramble(part["doc_id"].to_numpy()) % buckets, **dict(zip(_DOCUMENT.names, part)))
+        for part in _counts(messages, sightings.holders[again]).to_batches()
+    ]
+    return pa.Table.from_batches([*counts, sightings.settled(again).pack(_TO_BUCKET, buckets)])
 
-    `shared` is at least the number of the set's shingles that another row has too.
-    """
+
+def _count_bucket(messages: pa.Table) -> pa.Table:
+    sightings = _Sightings.unpack(messages)
+    return _counts(messages, sightings.holders[sightings.seen_again()])
+
+
+def _bucket_messages(texts: DataFrame, width: int) -> DataFrame:
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(MIN_BUCKETS, math.ceil(text_bytes / BUCKET_TEXT_BYTES))
+    buckets = fan_out = max(MIN_BUCKETS, math.ceil(text_bytes / BUCKET_TEXT_BYTES))
+    if buckets > MAX_DIRECT_BUCKETS:
+        fan_out = math.ceil(math.sqrt(buckets))
+        buckets = fan_out * fan_out
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
-            yield from _messages(batch, width, buckets)
+            yield from _messages(batch, width, buckets, fan_out)
+
+    def relay(messages: pa.Table) -> pa.Table:
+        return _relay(messages, buckets)
 
     # What is sent depends on which texts share a batch, so a retried task must see its rows in the same order.
-    messages = texts.sortWithinPartitions("doc_id", "text").mapInArrow(send, from_arrow_schema(_MESSAGE))
-    counts = messages.groupBy("bucket").applyInArrow(_count_bucket, from_arrow_schema(_DOCUMENT))
+    ordered = texts.sortWithinPartitions("doc_id", "text")
+    if fan_out == buckets:
+        return ordered.mapInArrow(send, from_arrow_schema(_TO_BUCKET))
+    sent = ordered.mapInArrow(send, from_arrow_schema(_TO_RELAY))
+    return sent.groupBy("address").applyInArrow(relay, from_arrow_schema(_TO_BUCKET))
+
+
+def take_census(texts: DataFrame, width: int) -> DataFrame:
+    """A row per id and distinct set: `doc_id`, `size`, a 128-bit `fingerprint`, and `shared`.
+
+    `shared` is at least the number of the set's shingles that another row has too.
+    """
+    counts = _bucket_messages(texts, width).groupBy("address").applyInArrow(_count_bucket, from_arrow_schema(_DOCUMENT))
     summed = counts.groupBy("doc_id", "size", "fingerprint").agg(F.sum("shared").alias("shared"))
     return summed.withColumn("shared", F.expr("sum(shared) OVER (PARTITION BY doc_id)")).dropna()

@@ -1,5 +1,6 @@
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ from hypothesis import strategies as st
 
 from clinmart.llm import jobs
 from clinmart.llm.near_duplicates import (
+    census,
     drop_near_duplicates,
     link_near_duplicates,
     partition,
@@ -82,6 +84,27 @@ def test_groups_too_large_for_a_task_or_a_broadcast_lose_no_link(spark, monkeypa
     assert sorted(map(tuple, link_near_duplicates(documents(spark, texts, ids)).collect())) == brute_force(ids, texts)
 
 
+@pytest.mark.parametrize("direct_buckets", [census.MAX_DIRECT_BUCKETS, 0], ids=["direct", "relayed"])
+def test_the_census_counts_the_shingles_that_other_documents_hold(spark, monkeypatch, direct_buckets):
+    monkeypatch.setattr(census, "MAX_DIRECT_BUCKETS", direct_buckets)
+    monkeypatch.setattr(census, "MIN_BUCKETS", 14)
+    ids, texts = families(3)
+    sets = [shingles(text, 5) for text in texts]
+    holders = Counter(itertools.chain(*sets))
+    expected = [(doc_id, len(own), sum(holders[shingle] > 1 for shingle in own)) for doc_id, own in zip(ids, sets)]
+    found = census.take_census(documents(spark, texts, ids).repartition(12), 5).select("doc_id", "size", "shared")
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+    wordless = census.take_census(documents(spark, [None, ""]), 5).select("size", "shared")
+    assert list(map(tuple, wordless.collect())) == [(0, 0)] * 2
+
+
+def test_relays_keep_blocks_full_when_buckets_outnumber_the_shingles_of_a_batch():
+    texts = [" ".join(prose(random.Random(number), 500, 10**6)) for number in range(100)]
+    batch = pa.record_batch({"doc_id": range(100), "text": texts})
+    (_, direct), (_, relayed) = (census._messages(batch, 5, 1000**2, fan_out) for fan_out in (1000**2, 1000))
+    assert len(direct) > 45_000 and len(relayed) == 1000
+
+
 def test_pairs_between_classes_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(verification, "TILE_WEIGHT", 8000)
     ids, texts = families(2)
