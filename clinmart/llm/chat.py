@@ -46,14 +46,19 @@ def _messages(turns: DataFrame) -> DataFrame:
     return logged.select("conv_id", place.alias("place"), role.alias("role"), text.alias("text"))
 
 
+def _numbered(messages: DataFrame) -> tuple[DataFrame, int]:
+    """Each distinct `place` of a conversation with the `turns_before` it and `turns_total`, and the row count."""
+    places, count = materialize_counted(messages.select("conv_id", "place").distinct())
+    return materialize(running_totals(places, count, ["conv_id"], "place", {"turns": "1"})), count
+
+
 def prefix_hashes(turns: DataFrame) -> DataFrame:
     """For every turn, a 128-bit `prefix` hash of its conversation so far, and whether that is the `whole` of it.
 
     The hash rolls: it is the running sum of a hash of each turn's position, role and text. Turn
     numbers only give the order. No text is shuffled, and a very long conversation spans many tasks.
     """
-    places, count = materialize_counted(_messages(turns).select("conv_id", "place").distinct())
-    numbered = materialize(running_totals(places, count, ["conv_id"], "place", {"turns": "1"}))
+    numbered, count = _numbered(_messages(turns))
     terms = {f"sum_{seed}": f"cast(xxhash64(turns_before, place.digest_{seed}) as decimal(28))" for seed in (1, 2)}
     rolled = running_totals(numbered, count, ["conv_id"], "turns_before", terms)
     prefix = F.struct(*[F.expr(f"{name}_before + {term}").alias(name) for name, term in terms.items()])
@@ -85,28 +90,41 @@ def _trained_spans(messages: Column) -> Column:
     return F.aggregate(messages, nothing, step)["spans"]
 
 
+def _in_parts(messages: DataFrame, part_turns: int) -> DataFrame:
+    """Add each message's `part`. Only the conversations with too many rows for one part are numbered."""
+    lengths = messages.groupBy("conv_id").count()
+    overlong, count = materialize_counted(lengths.where(F.col("count") > part_turns).select("conv_id"))
+    whole = messages.withColumn("part", F.lit(0).cast("long"))
+    if not count:
+        return whole
+    overlong = broadcast_if_few(overlong, count)
+    runaway = messages.join(overlong, "conv_id", "left_semi")
+    parts = _numbered(runaway)[0].selectExpr("conv_id", "place", f"turns_before div {int(part_turns)} AS part")
+    divided = runaway.distinct().join(parts, ["conv_id", "place"])
+    return whole.join(overlong, "conv_id", "left_anti").unionByName(divided)
+
+
 def render(turns: DataFrame, template: Template = Template(), part_turns: int = 4096) -> DataFrame:
     """Conversations as training text: `conv_id`, `part`, `n_turns`, `text` and `trained_spans`.
 
     The spans, in characters from 0, cover what the trained role says, with the closing marker.
-    A conversation is one row, `part` 0, unless its turn numbers reach `part_turns`; it then goes on
-    in further parts, so that no row has to hold a runaway conversation.
+    A conversation is one row, `part` 0, unless it has more than `part_turns` turns; it then goes on
+    in further parts of that many, so that no row or task has to hold a runaway conversation.
 
-    Turns follow their numbers, with unnumbered ones at the end of the last part and ties in order
+    Turns follow their numbers, which may have any gaps, with unnumbered ones last and ties in order
     of a hash of the content. A repeated row is one turn. A null text is empty, a null role is
     `unknown`, and rows without a `conv_id` and other columns are left out. An empty table gives no rows.
     """
+    if part_turns < 1:
+        raise ValueError("a part must hold at least one turn")
     message = F.struct(
         "place",
         F.concat(F.lit(template.opening), template.defuse(F.col("role")), F.lit(template.separator)).alias("head"),
         F.concat(template.defuse(F.col("text")), F.lit(template.closing)).alias("body"),
         (F.col("role") == template.trained_role).alias("trained"),
     )
-    messages = _messages(turns).withColumn("part", F.expr(f"greatest(place.turn div {int(part_turns)}, 0)"))
-    last_parts = messages.where("part > 0").groupBy("conv_id").agg(F.max("part").alias("last_part"))
-    located = messages.join(broadcast_if_few(*materialize_counted(last_parts)), "conv_id", "left")
-    part = F.coalesce(F.when(F.col("place.unnumbered"), F.col("last_part")), "part").alias("part")
-    gathered = located.groupBy("conv_id", part).agg(F.sort_array(F.collect_set(message)).alias("messages"))
+    located = _in_parts(_messages(turns), part_turns)
+    gathered = located.groupBy("conv_id", "part").agg(F.sort_array(F.collect_set(message)).alias("messages"))
     return gathered.select(
         "conv_id",
         "part",

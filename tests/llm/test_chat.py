@@ -53,7 +53,16 @@ def test_tied_turns_have_one_order_whatever_the_order_of_the_rows(spark):
 def test_a_runaway_conversation_goes_on_in_parts(spark):
     rows = [(1, turn, "user", str(turn)) for turn in (-7, 0, 1, 2, 5, None)]
     parts = render(small_frame(spark, rows, SCHEMA), PLAIN, part_turns=2).orderBy("part").collect()
-    assert [part.text for part in parts] == ["[user:-7][user:0][user:1]", "[user:2]", "[user:5][user:None]"]
+    assert [part.text for part in parts] == ["[user:-7][user:0]", "[user:1][user:2]", "[user:5][user:None]"]
+
+
+def test_parts_are_bounded_whatever_the_turn_numbers(spark):
+    unnumbered, tied = ([(conv_id, turn, "user", str(n)) for n in range(25)] for conv_id, turn in ((1, None), (2, 0)))
+    timestamped = [(3, 1_700_000_000 + 9000 * n, "user", str(n)) for n in range(10)]
+    repeated = [(4, 0, "user", "again")] * 50
+    parts = render(small_frame(spark, unnumbered + tied + timestamped + repeated, SCHEMA), PLAIN, part_turns=10)
+    expected = [(conv_id, *part) for conv_id in (1, 2) for part in enumerate((10, 10, 5))] + [(3, 0, 10), (4, 0, 1)]
+    assert sorted(map(tuple, parts.select("conv_id", "part", "n_turns").collect())) == expected
 
 
 def test_an_empty_log_gives_no_rows(spark):
