@@ -1,20 +1,11 @@
 """Connected components by alternating large-star and small-star steps (Kiveris et al., 2014)."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clinmart.llm.salting import with_least
 from clinmart.sources.scratch import materialize
 
-SALTS = 4096
-
-
-def with_least(df: DataFrame, key: str, value: str) -> DataFrame:
-    """Add `least`, the smallest `value` of each row's `key`. A hot key is salted over many tasks."""
-    salted = df.withColumn("salt", F.pmod(F.xxhash64(value), F.lit(SALTS)))
-    parts = salted.groupBy(key, "salt").agg(F.min(value).alias("least"))
-    overall = parts.withColumn("least", F.min("least").over(Window.partitionBy(key)))
-    return salted.join(overall, [key, "salt"]).drop("salt")
-
 
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, node, other, other, node) AS (node, other)")

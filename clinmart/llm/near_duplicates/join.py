@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from clinmart.llm.arrays import edges, lists, text_batches
 from clinmart.llm.near_duplicates.census import take_census
-from clinmart.llm.near_duplicates.components import connected_components, with_least
+from clinmart.llm.near_duplicates.components import connected_components
 from clinmart.llm.near_duplicates.partition import hub_members
 from clinmart.llm.near_duplicates.verification import verified_links, verified_pairs
+from clinmart.llm.salting import with_least
 from clinmart.llm.shingles import scramble, shingle_sets
 from clinmart.operators.frames import broadcast_if_few
 from clinmart.sources.scratch import keep_result, materialize, materialize_counted, ship_package

@@ -2,7 +2,8 @@
 
 Each vector belongs to the cell of its nearest root entry, and a cell is split by hash into shards of
 a bounded size, so a hot vector makes more shards and not larger ones. A query first searches one
-shard of its own cell. Its k-th score there rules out the cells that cannot reach it.
+shard of its own cell. Its k-th score there rules out the cells that cannot reach it. Equal queries
+are searched for once, so the copies of a hot vector are not all held against each other.
 """
 
 import math
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinmart.llm.arrays import edges, lists
+from clinmart.llm.salting import salted_join, with_least
 from clinmart.llm.search import mtree
 from clinmart.operators.batches import cogroup_in_shards, to_matrix
 from clinmart.operators.frames import small_frame
@@ -65,6 +67,11 @@ def _in_blocks(
     return df.mapInArrow(apply, schema)
 
 
+def _best(hits: DataFrame, k: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
 @dataclass(frozen=True)
 class _Root:
     """Per cell: its routing vector, covering radius and largest squared norm, and the bounds of its shards."""
@@ -82,18 +89,18 @@ class VectorIndex:
     root: _Root | None
     entries: DataFrame
 
-    def _visit(self, visits: DataFrame, k: int, skip_own: bool) -> DataFrame:
+    def _visit(self, visits: DataFrame, k: int) -> DataFrame:
         width = self.root.vectors.shape[1]
 
         def search(block: pa.Table, entries: pa.Table) -> pa.Table:
             ids, floors = block["vec_id"].to_numpy(), block["floor"].to_numpy()
-            found = mtree.search(entries, to_matrix(block["vector"], width), ids if skip_own else None, floors, k)
+            found = mtree.search(entries, to_matrix(block["vector"], width), floors, k)
             hit = (found.scores > mtree.NO_SCORE) & (found.scores >= floors[:, None])
             return pa.table({"query_id": ids[hit.nonzero()[0]], "vec_id": found.ids[hit], "score": found.scores[hit]})
 
         return cogroup_in_shards(visits, self.entries, "shard", QUERY_BLOCK, search, _HITS)
 
-    def _hits(self, queries: DataFrame, k: int, skip_own: bool) -> DataFrame:
+    def _hits(self, queries: DataFrame, k: int) -> DataFrame:
         shared, width = queries.sparkSession.sparkContext.broadcast(self.root), self.root.vectors.shape[1]
 
         def go_home(block: pa.RecordBatch, vectors: np.ndarray) -> pa.RecordBatch:
@@ -114,14 +121,14 @@ class VectorIndex:
         placed = "vec_id long, vector array<long>, shard long"
         homes = _in_blocks(_fitted(queries, width), width, go_home, placed)
         homes = materialize(homes.withColumn("floor", F.lit(mtree.NO_SCORE)))
-        near = materialize(self._visit(homes, k, skip_own))
+        near = materialize(self._visit(homes, k))
         kth_score = F.when(F.count("*") == k, F.min("score")).alias("kth")
         kth = near.groupBy(F.col("query_id").alias("vec_id")).agg(kth_score)
         floored = homes.join(kth, "vec_id", "left").withColumn("floor", F.coalesce("kth", "floor")).drop("kth")
         around = f"{placed}, floor long, cells array<struct<first long, last long>>"
         cells = _in_blocks(floored, width, look_around, around).select(*floored.columns, F.inline("cells"))
         others = F.explode(F.array_remove(F.sequence("first", "last"), F.col("shard"))).alias("shard")
-        return near.union(self._visit(materialize(cells.select("vec_id", "vector", "floor", others)), k, skip_own))
+        return near.union(self._visit(materialize(cells.select("vec_id", "vector", "floor", others)), k))
 
     def top_k(self, queries: DataFrame, k: int = 10, skip_own: bool = True) -> DataFrame:
         """Each query's k highest inner products, exactly: `query_id`, `rank` from 1, `vec_id` and `score`.
@@ -132,9 +139,14 @@ class VectorIndex:
         """
         if k < 1:
             raise ValueError("k must be at least 1")
-        hits = self._hits(queries, k, skip_own) if self.root else small_frame(queries.sparkSession, [], _HITS)
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        if not self.root:
+            return _best(small_frame(queries.sparkSession, [], _HITS), k)
+        twins = materialize(with_least(queries.select("vec_id", "vector"), "vector", "vec_id"))
+        # One spare hit leaves k for each of several equal queries once its own row is taken out.
+        wanted = k + skip_own
+        found = _best(self._hits(twins.where("vec_id = least"), wanted), wanted).withColumnRenamed("query_id", "least")
+        hits = salted_join(twins.selectExpr("vec_id AS query_id", "least"), found, "least", "query_id")
+        return _best(hits.where("vec_id <> query_id") if skip_own else hits, k)
 
 
 def build_index(vectors: DataFrame, shard_rows: int | None = None, page_size: int = 128, seed: int = 42) -> VectorIndex:

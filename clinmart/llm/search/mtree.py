@@ -98,12 +98,12 @@ class Leaders:
         self.scores[queries], self.ids[queries] = np.take_along_axis(scores, best, 1), np.take_along_axis(ids, best, 1)
 
 
-def search(entries: pa.Table, queries: np.ndarray, own_ids: np.ndarray | None, floors: np.ndarray, k: int) -> Leaders:
+def search(entries: pa.Table, queries: np.ndarray, floors: np.ndarray, k: int) -> Leaders:
     """The k highest scores of each query, ties to the smaller id; those below its floor may be left out.
 
     A block of queries shares one queue of pages, nearest first, and a page is read once for all the
     queries that still need it. Before any product is computed, the triangle inequality on the stored
-    parent distances rules out entries and queries. A query never finds its `own_ids`.
+    parent distances rules out entries and queries.
     """
     leaders = Leaders(np.full((len(queries), k), NO_SCORE), np.zeros((len(queries), k), np.int64))
     if not len(entries) or not len(queries):
@@ -132,8 +132,6 @@ def search(entries: pa.Table, queries: np.ndarray, own_ids: np.ndarray | None, f
         products = (queries[active] @ vectors[rows].T).astype(np.int64)
         leaders.computed += products.size
         if children[rows[0]] == NO_CHILD:
-            if own_ids is not None:
-                products[own_ids[active, None] == ids[rows]] = NO_SCORE
             leaders.offer(active, products, ids[rows])
             continue
         apart = _distances(products, query_norms[active], norms[rows])

@@ -2,7 +2,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from clinmart.llm.search import build_index, mtree, quantize
+from clinmart.llm.search import VectorIndex, build_index, mtree, quantize
 from clinmart.operators.frames import small_frame
 from tests.llm.corpus import with_extra_columns
 
@@ -16,7 +16,7 @@ def brute_force(ids, vectors, query, own_id, k):
 
 def search_all(ids, vectors, queries, k, page_size):
     tree, floors = mtree.bulk_load(ids, vectors, page_size), np.full(len(queries), mtree.NO_SCORE)
-    return mtree.search(tree, vectors[queries], ids[queries], floors, k)
+    return mtree.search(tree, vectors[queries], floors, k)
 
 
 @settings(max_examples=80, deadline=None, derandomize=True, database=None)
@@ -33,7 +33,7 @@ def test_tree_search_equals_brute_force(seed, rows, width, span, page_size):
     found = search_all(ids, vectors, queries, 5, page_size)
     for query, found_ids, scores in zip(queries, found.ids, found.scores):
         hits = [hit for hit in zip(found_ids, scores) if hit[1] > mtree.NO_SCORE]
-        assert hits == brute_force(ids, vectors, vectors[query], ids[query], 5)
+        assert hits == brute_force(ids, vectors, vectors[query], None, 5)
 
 
 def clustered(rng, rows):
@@ -64,6 +64,20 @@ def test_search_across_many_shards_with_a_hot_vector_equals_brute_force(spark):
     assert max(row["count"] for row in leaves.collect()) < 100
 
 
+def test_equal_queries_visit_each_shard_once_between_them(spark, monkeypatch):
+    sent, visit = [], VectorIndex._visit
+
+    def counting(index, visits, k):
+        sent.append(visits.count())
+        return visit(index, visits, k)
+
+    monkeypatch.setattr(VectorIndex, "_visit", counting)
+    copies = quantize(small_frame(spark, [(n, [1.0, 0.5]) for n in range(600)], SCHEMA))
+    found = build_index(copies, shard_rows=100).top_k(copies, 2).select("query_id", "rank", "vec_id").collect()
+    expected = [(n, *hit) for n in range(600) for hit in enumerate(sorted({0, 1, 2} - {n})[:2], 1)]
+    assert sorted(map(tuple, found)) == expected and sum(sent) == 6
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, [1.0, -0.0001]), (1, [1.0, -0.0001]), (2, [1.0]), (3, []), (4, [0.0] * 999 + [5.0]), (9, [0.0, 1.0])]
