@@ -8,6 +8,24 @@ SELECT doc_id, len(regexp_extract_all(coalesce(text, ''), '{_WORD}')) AS size,
        (sum(size) OVER (PARTITION BY source))::BIGINT AS source_size
 FROM documents"""
 
+NEAR_DUPLICATE_GROUPS = f"""
+WITH RECURSIVE split AS (SELECT doc_id, regexp_extract_all({_LOWERED}, '{_WORD}') AS words FROM documents),
+placed AS (SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS place FROM split),
+shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER five AS shingle FROM placed
+    WINDOW five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    QUALIFY place <= greatest(n - 5, 0)),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
+links AS (
+    SELECT own.doc_id, other.doc_id AS other_id FROM sized own JOIN sized other USING (shingle)
+    GROUP BY own.doc_id, other.doc_id, own.size, other.size
+    HAVING 100 * count(*) >= 75 * (own.size + other.size - count(*))),
+reached AS (
+    SELECT doc_id, doc_id AS origin FROM documents
+    UNION SELECT other_id, origin FROM reached JOIN links USING (doc_id))
+SELECT doc_id, coalesce(max(size), 0) AS n_shingles, min(origin) AS component_id
+FROM reached LEFT JOIN (SELECT DISTINCT doc_id, size FROM sized) USING (doc_id) GROUP BY doc_id"""
+
 MAXIMAL_CHATS = """
 WITH chats AS (
     SELECT conv_id, count(*)::INT AS n_turns,

@@ -11,6 +11,7 @@ from tests.llm.corpus import ODD_TEXTS
 
 STATEMENTS = {
     jobs.source_mix: jobs_sql.SOURCE_SIZES,
+    jobs.near_duplicate_groups: jobs_sql.NEAR_DUPLICATE_GROUPS,
     jobs.rendered_chats: jobs_sql.MAXIMAL_CHATS,
     jobs.nearest_vectors: jobs_sql.NEAREST_VECTORS,
     jobs.language_model_scores: jobs_sql.ADD_ONE_SCORES,
