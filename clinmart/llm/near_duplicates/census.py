@@ -49,9 +49,12 @@ def _rows(schema: pa.Schema, **columns) -> pa.RecordBatch:
 
 
 def _repeated(values: np.ndarray) -> np.ndarray:
-    """Whether each value occurs more than once."""
-    codes = pa.array(values).dictionary_encode().indices.to_numpy()
-    return np.bincount(codes)[codes] > 1
+    """Whether each value occurs more than once. Most do not, so a sort takes far less memory than a hash table."""
+    order = np.argsort(values)
+    twins = np.flatnonzero(np.diff(values[order]) == 0)
+    repeated = np.zeros(len(values), bool)
+    repeated[order[twins]] = repeated[order[twins + 1]] = True
+    return repeated
 
 
 def _by_address(shingles: np.ndarray, addresses: int) -> tuple[np.ndarray, np.ndarray]:

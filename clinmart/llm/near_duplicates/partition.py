@@ -91,9 +91,9 @@ class _Signatures:
 def _tally(sets: pa.RecordBatch, block: int, percent: int) -> pa.RecordBatch:
     """Per signature of a block: how often it occurs at all and as a whole segment, and its postings."""
     found = _Signatures.of(sets, percent)
-    encoded = pa.array(found.values).dictionary_encode()
-    codes, count = encoded.indices.to_numpy(), len(encoded.dictionary)
-    columns = {"signature": encoded.dictionary, "block": np.full(count, block)}
+    signatures, codes = np.unique(found.values, return_inverse=True)
+    count = len(signatures)
+    columns = {"signature": signatures, "block": np.full(count, block)}
     postings = {"whole": found.indexed & found.whole, "short": found.indexed & ~found.whole}
     for name, among in zip(_COUNTS, (slice(None), found.whole, *postings.values())):
         columns[name] = np.bincount(codes[among], minlength=count).astype(np.int32)
