@@ -61,8 +61,9 @@ def byte_slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
 def text_batches(batches: Iterable[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose `text` takes about `limit` bytes."""
     yield from (batch[rows] for batch in batches for rows in byte_slices(batch["text"], limit))
-    # Arrow would hold on to a finished task's memory, also while the worker is idle.
+    # Arrow's allocator and the system's would hold on to a finished task's memory, also while the worker is idle.
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def to_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -7,15 +7,18 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from clinmart.llm.arrays import WHITE_SPACE, from_bytes, is_among, positions_in, to_bytes
+from clinmart.llm.arrays import WHITE_SPACE, from_bytes, is_among, to_bytes
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_TYPE = np.dtype("<u4")
 
 # What a worker spends on remembering the ids of chunks.
-CACHE_BYTES = 40 << 20
+CACHE_BYTES = 20 << 20
+_CACHE = pa.schema({"chunk": pa.binary(), "ids": pa.binary()})
+_CACHE_BATCHES = 100
 _CHUNKS_PER_CALL = 256
 
 # Bytes that start a character which cannot be white space: printable ASCII, and every UTF-8 lead
@@ -55,27 +58,34 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = True
-        self._forget()
-
-    def _forget(self) -> None:
-        self._chunks = self._ids = pa.array([], pa.large_binary())
+        self._known = _CACHE.empty_table()
 
     def _encode_new(self, chunks: pa.Array) -> pa.Array:
         decoded = [chunk.decode(errors="replace") for chunk in chunks.to_numpy(zero_copy_only=False)]
         encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
         bounds = np.searchsorted(encoding.word_ids, np.arange(len(chunks) + 1))
-        return from_bytes(bounds * ID_TYPE.itemsize, np.array(encoding.ids, ID_TYPE))
+        return from_bytes(bounds * ID_TYPE.itemsize, np.array(encoding.ids, ID_TYPE)).cast(pa.binary())
+
+    def _remember(self, chunks: pa.Array, ids: pa.Array) -> None:
+        """The cache grows by batches and is seldom copied. When full it keeps its older, and so commoner, chunks."""
+        if self._known.nbytes > CACHE_BYTES:
+            self._known = self._known[: len(self._known) * 3 // 4]
+        if len(chunks):
+            # In Arrow's own pool, lasting arrays would keep the pages of freed ones from being returned.
+            lasting = [pa.concat_arrays([column], pa.system_memory_pool()) for column in (chunks, ids)]
+            self._known = pa.concat_tables([self._known, pa.table(lasting, schema=_CACHE)])
+        if self._known["chunk"].num_chunks > _CACHE_BATCHES:
+            self._known = self._known.combine_chunks(pa.system_memory_pool())
 
     def _encode_distinct(self, chunks: pa.Array) -> pa.Array:
-        if self._chunks.nbytes + self._ids.nbytes > CACHE_BYTES:
-            self._forget()
-        places = positions_in(self._chunks, chunks)
-        new = chunks.filter(places < 0)
-        places[places < 0] = len(self._chunks) + np.arange(len(new))
+        places = pc.index_in(self._known["chunk"], chunks)
+        recalled, recalled_at = self._known["ids"].filter(places.is_valid()), places.drop_null().to_numpy()
+        new_at = np.delete(np.arange(len(chunks)), recalled_at)
+        new = chunks.take(new_at)
         parts = (new[first : first + _CHUNKS_PER_CALL] for first in range(0, len(new), _CHUNKS_PER_CALL))
-        ids = pa.concat_arrays([self._ids, *map(self._encode_new, parts)])
-        self._chunks, self._ids = pa.concat_arrays([self._chunks, new]), ids
-        return ids.take(places)
+        new_ids = pa.chunked_array(map(self._encode_new, parts), pa.binary()).combine_chunks()
+        self._remember(new, new_ids)
+        return pa.concat_arrays([*recalled.chunks, new_ids]).take(np.argsort(np.concatenate((recalled_at, new_at))))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The bounds of each text's ids, and all the ids."""
@@ -90,7 +100,7 @@ class Encoder:
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         chunks = from_bytes(cuts, content).dictionary_encode()
-        encoded = self._encode_distinct(chunks.dictionary)
+        encoded = self._encode_distinct(chunks.dictionary.cast(pa.binary()))
         chunk_bounds, ids = to_bytes(encoded.take(chunks.indices))
         return chunk_bounds[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize, ids.view(ID_TYPE)
 

@@ -54,6 +54,14 @@ def test_other_tokenizers_and_a_full_cache_give_the_same_ids(monkeypatch, name):
     assert encoded(encoder, ODD_TEXTS) == encoded(encoder, ODD_TEXTS) == list(map(plain_ids(definition), ODD_TEXTS))
 
 
+def test_the_cache_stays_bounded_while_new_words_keep_coming(monkeypatch, ids_of):
+    monkeypatch.setattr(tokens, "CACHE_BYTES", 20_000)
+    monkeypatch.setattr(tokens, "_CACHE_BATCHES", 5)
+    encoder = Encoder(read_tokenizer())
+    for text in (" ".join(f"w{n}" for n in range(start, start + 100)) for start in range(0, 5000, 50)):
+        assert encoded(encoder, [text]) == [ids_of(text)] and encoder._known.nbytes < 25_000
+
+
 def test_each_placement_minimises_the_sum_of_squares():
     rng, packer, fills = random.Random(1), SumOfSquaresPacker(20), {}
 
