@@ -5,8 +5,9 @@ import pytest
 from clinmart.models.examples import hold_out, prepare_examples
 from clinmart.operators.neighbours import search
 from clinmart.operators.preparation import Options
+from clinmart.plans import cleaning, cleaning_sql
 from clinmart.plans.inputs import read_assessments
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, run_sql
 
 
 def plan_as_if_large(monkeypatch):
@@ -24,3 +25,9 @@ def test_examples_are_the_same_however_their_donors_are_cut(spark, small, monkey
     probes = plan_as_if_large(monkeypatch)
     assert_same_rows(prepare_examples(rows, Options("knn", scaling="none"))[1], expected)
     assert len(probes) == 1
+
+
+def test_cholesterol_is_the_same_however_its_donors_are_cut(spark, small, monkeypatch):
+    probes = plan_as_if_large(monkeypatch)
+    assert_same_rows(cleaning.repair_cholesterol(spark, small), run_sql(small, cleaning_sql.REPAIR_CHOLESTEROL))
+    assert len(probes) == 1
