@@ -1,5 +1,6 @@
 """Random forests that are the same on every run, however the training rows are ordered or divided."""
 
 from clinmart.models.forest.model import FOREST_ROWS, Classifier, Forest, classifier
+from clinmart.models.forest.regions import Regions
 
-__all__ = ["FOREST_ROWS", "Classifier", "Forest", "classifier"]
+__all__ = ["FOREST_ROWS", "Classifier", "Forest", "Regions", "classifier"]

@@ -2,8 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from clinmart.models.forest import training, voting
+from clinmart.models.forest.trees import Tree
 from clinmart.models.forest.voting import Voter
 from clinmart.models.imputer import ForestImputer
 from tests.helpers import plan_of
@@ -38,6 +40,16 @@ def test_blocks_get_the_votes_that_each_row_would_get_alone(monkeypatch, trainin
     assert Voter(trees, 4, classes).votes(x).tolist() == [walked_votes(trees, classes, row).tolist() for row in x]
 
 
+@pytest.mark.parametrize("room", [20_000, 64 << 20])
+def test_hundreds_of_trees_each_vote_once_whatever_room_they_have(monkeypatch, room):
+    monkeypatch.setattr(voting, "_SET_BYTES", room)
+    monkeypatch.setattr(voting, "_TOGETHER_BYTES", room // 2)
+    rng = np.random.default_rng(5)
+    trees, classes = grown_forest(rng, 60, 400)
+    x = rng.random((150, 4)) * [30, 12, 2, 1]
+    assert Voter(trees, 4, classes).votes(x).tolist() == [walked_votes(trees, classes, row).tolist() for row in x]
+
+
 def test_more_rows_enter_fewer_branches_each(monkeypatch):
     monkeypatch.setattr(voting, "BLOCK_ROWS", 128)
     rng, reached, ballots = np.random.default_rng(0), [], Voter._ballots
@@ -62,3 +74,50 @@ def test_an_imputers_forests_share_one_pass_and_vote_only_on_gaps(spark):
     found = {row.id: (row.odd_predicted, row.rest_predicted) for row in predicted.collect()}
     assert found == {n: (None if n % 7 else n % 2, None if n % 5 else n % 3) for n in range(300)}
     assert plan_of(predicted).partition("Initial Plan")[0].count("forest_classes(") == 1
+
+
+@pytest.fixture
+def unmerged_partitions(spark):
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.set(setting, before)
+
+
+def banded(spark, x):
+    """Rows in random order whose `band` follows from `x`, and is missing in half of them."""
+    rows = spark.range(0, 4000, 1, 8).selectExpr("id", f"double({x}) AS x")
+    return rows.selectExpr("*", "IF(id % 2 = 0, NULL, int(x) div 2 % 3) AS band")
+
+
+def test_similar_rows_from_all_over_a_table_meet_in_one_task(spark, unmerged_partitions):
+    table = banded(spark, "pmod(hash(id), 64)")
+    predicted = ForestImputer.fit(table, "id", ["x"], ["band"], trees=5).predict(table)
+    rows = predicted.withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(row.id for row in rows) == list(range(4000))
+    assert all(row.band_predicted == row.x // 2 % 3 for row in rows)
+    assert len({row.task for row in rows}) == 8
+    assert len({(row.task, row.x) for row in rows}) < 1.5 * 64
+
+
+def test_a_hot_point_is_shared_out_among_the_tasks(spark, unmerged_partitions):
+    table = banded(spark, "IF(id < 3600, 7, id % 64)")
+    predicted = ForestImputer.fit(table, "id", ["x"], ["band"], trees=5).predict(table)
+    tasks = [task for task, _ in predicted.select(F.spark_partition_id(), "band_predicted").collect()]
+    assert len(tasks) == 4000 and np.bincount(tasks).max() < 1000
+
+
+def test_blocks_part_at_a_flag_that_halves_the_leaves(monkeypatch):
+    monkeypatch.setattr(voting, "BLOCK_ROWS", 128)
+    # The root asks for the flag, and only the lowest nodes ask for the other feature.
+    tree = Tree(
+        feature=np.array([1, 0, 2, 0, 0, 0, 0]),
+        threshold=np.array([0.5, 50, 0.5, *[np.inf] * 4]),
+        left=np.array([1, 3, 5, 3, 4, 5, 6]),
+        first_vote=np.array([0, 0, 0, 0, 1, 2, 3, 4]),
+        label=np.array([0, 1, 0, 1]),
+        share=np.ones(4),
+    )
+    ranks = np.array([np.arange(256) % 2, np.arange(256) // 2 % 2, np.zeros(256, int)])
+    assert sorted(ranks[1, rows].tolist() for rows in Voter([tree], 3, 2)._blocks(ranks)) == [[0] * 128, [1] * 128]
