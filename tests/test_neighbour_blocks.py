@@ -3,8 +3,8 @@
 import numpy as np
 
 from clinmart.operators.frames import small_frame
-from clinmart.operators.neighbours import NeighbourSearch, search
-from tests.test_neighbours import brute_force
+from clinmart.operators.neighbours import NeighbourSearch, nearest, search, slices
+from tests.test_neighbours import brute_force, distances
 
 
 def test_a_large_table_is_cut_where_its_donors_need_few_copies(spark, monkeypatch):
@@ -31,3 +31,22 @@ def test_a_large_table_is_cut_where_its_donors_need_few_copies(spark, monkeypatc
     for gap in gaps:
         able = ~np.isnan(points[:, "abc".index(gap.column_name)])
         assert gap.donor_ids == sorted(ids[able][brute_force(points[able], ids[able], points[gap.id])])
+
+
+def test_the_probe_finds_exact_distances_from_few_pairs(monkeypatch):
+    pairs, rough_distances = [], nearest.rough_distances
+
+    def counting(points, offers, queries, wants):
+        pairs.append(len(points) * len(queries))
+        return rough_distances(points, offers, queries, wants)
+
+    monkeypatch.setattr(nearest, "rough_distances", counting)
+    rng = np.random.default_rng(6)
+    points, gaps = rng.integers(0, 300, (120_000, 3)).astype(float), rng.integers(0, 300, (1000, 2)).astype(float)
+    points[::3, :2], points[::3, 2], points[1::7, 2] = gaps[0], 1, np.nan
+
+    best = slices._least_distances(np.split(points, 2), gaps, np.full(1000, 2), 5)
+
+    able = points[~np.isnan(points[:, 2]), :2]
+    assert best[:40].tolist() == [np.sort(distances(able, gap))[:5].tolist() for gap in gaps[:40]]
+    assert 0 < sum(pairs) < len(points) * len(gaps) / 5
